@@ -1,0 +1,78 @@
+"""Scoring the smaller forests that a fitted forest contains.
+
+Trees are independent and are grown from the root down. The first n trees of a forest, each stopped at depth d, are
+therefore a forest trained with n trees and depth d, and one fit answers for every such pair.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.functions.vectors import from_matrix, to_matrix
+from holdfast.operators.forest import ChurnForest, tree_inputs
+from holdfast.sources.workspace import scratch_folder
+
+
+class Shape(NamedTuple):
+    """The size of a forest."""
+
+    n_trees: int
+    max_depth: int
+
+
+def _node_arrays(spark: SparkSession, forest: ChurnForest) -> dict[str, np.ndarray]:
+    """The forest's nodes in (tree, id) order, from its saved form. A leaf is its own child.
+
+    Like the forest itself they are bounded by its settings, at 2^(depth + 1) nodes per tree, whatever the data.
+    """
+    path = scratch_folder(spark, "forest")
+    forest.trees.write().session(spark).save(path)
+    nodes = (
+        spark.read.parquet(f"{path}/data")
+        .select("treeID", "nodeData.*")
+        .selectExpr(
+            "treeID",
+            "id",
+            "prediction",
+            "greatest(split.featureIndex, 0) AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+            "if(leftChild < 0, id, leftChild) AS left_id",
+            "if(rightChild < 0, id, rightChild) AS right_id",
+        )
+        .toArrow()
+        .sort_by([("treeID", "ascending"), ("id", "ascending")])
+    )
+    arrays = {name: nodes[name].to_numpy() for name in nodes.column_names[2:]}
+    return {"roots": np.flatnonzero(nodes["id"].to_numpy() == 0), **arrays}
+
+
+def _score_shapes(inputs: np.ndarray, nodes: dict[str, np.ndarray], sizes: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    members = np.arange(len(inputs))
+    votes_by_depth = np.zeros((depths.max() + 1, len(inputs)))
+    scores = np.empty((len(sizes), len(inputs)))
+    for grown, root in enumerate(nodes["roots"], 1):
+        node = np.full(len(inputs), root)
+        for votes in votes_by_depth:
+            votes += nodes["prediction"][node]
+            goes_left = inputs[members, nodes["feature"][node]] <= nodes["threshold"][node]
+            node = root + np.where(goes_left, nodes["left_id"][node], nodes["right_id"][node])
+        scores[sizes == grown] = votes_by_depth[depths[sizes == grown]] / grown
+    return scores.T
+
+
+def subforest_probabilities(rows: DataFrame, forest: ChurnForest, shapes: Sequence[Shape]) -> Column:
+    """For `rows`, an array with the churn probability that the forest gives when cut to each of the shapes."""
+    sizes, depths = np.array(shapes).T
+    if sizes.max() > forest.trees.getNumTrees or depths.max() > forest.trees.getMaxDepth():
+        raise ValueError("A forest cannot be cut to more trees or levels than it was grown with.")
+    nodes = rows.sparkSession.sparkContext.broadcast(_node_arrays(rows.sparkSession, forest))
+
+    @F.arrow_udf("array<double>")
+    def score(inputs: pa.Array) -> pa.Array:
+        return from_matrix(_score_shapes(to_matrix(inputs), nodes.value, sizes, depths))
+
+    return score(tree_inputs(rows, forest.features))

@@ -1,0 +1,47 @@
+"""A made-up sentence model for tests: an ONNX graph that looks up one fixed vector per token, and its tokenizer."""
+
+from collections.abc import Sequence
+
+import numpy as np
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+FLOAT, INT64 = 1, 7
+
+
+def _varint(number: int) -> bytes:
+    low, rest = number & 0x7F, number >> 7
+    return bytes([low | 0x80]) + _varint(rest) if rest else bytes([low])
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    """A protocol buffer message from (field number, value) pairs."""
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(number << 3) + _varint(value)
+        else:
+            payload = value.encode() if isinstance(value, str) else value
+            encoded += _varint(number << 3 | 2) + _varint(len(payload)) + payload
+    return encoded
+
+
+def _tensor_slot(name: str, element_type: int) -> bytes:
+    return _message((1, name), (2, _message((1, _message((1, element_type))))))
+
+
+def lookup_model(words: Sequence[str], vectors: np.ndarray) -> tuple[bytes, str]:
+    """The serialized model and tokenizer. Token 0 is the unknown word, with a vector of zeros."""
+    table = np.vstack([np.zeros(vectors.shape[1]), vectors]).astype("<f4")
+    graph = _message(
+        (1, _message((1, "table"), (1, "input_ids"), (2, "token_vectors"), (4, "Gather"))),
+        (2, "lookup"),
+        (5, _message((1, table.shape[0]), (1, table.shape[1]), (2, FLOAT), (8, "table"), (9, table.tobytes()))),
+        (11, _tensor_slot("input_ids", INT64)),
+        (11, _tensor_slot("attention_mask", INT64)),
+        (12, _tensor_slot("token_vectors", FLOAT)),
+    )
+    vocabulary = {word: number for number, word in enumerate(["[UNK]", *words])}
+    tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="[UNK]"))
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Replace(Regex("[^A-Za-z]+"), " "), normalizers.Lowercase()])
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    return _message((1, 8), (7, graph), (8, _message((2, 13)))), tokenizer.to_str()
