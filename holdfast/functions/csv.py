@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from holdfast.functions.columns import literal_array
+
 # What exporters write for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A")
 
@@ -37,8 +39,8 @@ def unquote(field: Column) -> Column:
 
 def field_text(field: Column) -> Column:
     """A field's text, or null for a null token, quoted or not."""
-    tokens = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
-    return F.when(~field.isin(tokens), unquote(field))
+    tokens = literal_array([*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)], "string")
+    return F.when(~F.array_contains(tokens, field), unquote(field))
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:

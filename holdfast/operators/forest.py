@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -95,6 +96,20 @@ def _training_set(rows: DataFrame, features: Sequence[str], settings: ForestSett
     )
 
 
+class _Forest(RandomForestRegressionModel):
+    """PySpark wraps every tree of a new forest just to list the forest's parameters, at 50 JVM calls per tree.
+
+    It passes over plain properties, so this class makes the trees one.
+    """
+
+    trees = property(lambda self: super(_Forest, self).trees)
+
+
+class _ForestTrainer(RandomForestRegressor):
+    def _create_model(self, java_model: JavaObject) -> _Forest:
+        return _Forest(java_model)
+
+
 @dataclass(frozen=True)
 class ChurnForest:
     """A fitted forest and the feature columns that it expects."""
@@ -113,7 +128,7 @@ class ChurnForest:
         """Train on the rows whose label is 0 or 1. Rows of only one class are an error."""
         training = _training_set(rows, features, settings, target_col)
         per_split = max(1, int(FEATURES_PER_SPLIT[settings.max_features](len(features))))
-        estimator = RandomForestRegressor(
+        estimator = _ForestTrainer(
             featuresCol="_features",
             predictionCol="_mean",
             weightCol="weight",

@@ -1,9 +1,13 @@
 """Searching forest settings for the best cross-validated AUC.
 
 Growing trees is nearly all of the cost, so trials share forests: those that differ only in size and depth are cut
-from one fit per fold. The search has two stages, because more trees only steady a forest and hardly change which
-other settings are best. The first screens leaf sizes, feature rules and depths with the smallest forest. The second
-gives the winner more trees. Forty trials take 15 fits instead of 120.
+from one fit per fold. The search narrows in three stages, each starting from the best trial so far:
+
+1. One small, deep forest is cut at depths across the whole range.
+2. Leaf sizes and feature rules are drawn at random and tried near the best depth.
+3. The winner gets more trees. That comes last because more trees only steady a forest.
+
+Forty trials thus take 18 fits instead of 120, and only three of them need reach the greatest depth.
 """
 
 import math
@@ -11,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import cycle
+from itertools import cycle, islice, product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +31,14 @@ from holdfast.operators.validation import SEARCH_FOLDS, split_fold, with_folds
 from holdfast.sources.tables import small_table
 from holdfast.sources.workspace import materialize
 
-DEPTHS_PER_FOREST = 8
+# The shares of the trials that go to the first and the last stage.
+DEPTH_SHARE = 0.4
 GROWTH_SHARE = 0.2
 
+# The middle stage grows at least this many forests, and more if each would have to serve more depths than this.
+MIN_LEAF_FORESTS = 4
+MAX_DEPTHS_PER_LEAF_FOREST = 5
+
 
 @dataclass(frozen=True)
 class SearchSpace:
@@ -40,6 +49,10 @@ class SearchSpace:
     min_leaf: tuple[int, int] = (2, 10)
     max_features: tuple[str, ...] = ("sqrt", "log2")
 
+    def depths(self) -> range:
+        """Every allowed depth."""
+        return range(self.max_depth[0], self.max_depth[1] + 1)
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -54,21 +67,22 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: trial.mean_auc)
 
 
-def _stratified_draws(bounds: tuple[int, int], count: int, random: np.random.Generator) -> list[int]:
-    """One random whole number from each of `count` equal parts of an inclusive range."""
-    low, high = bounds
-    return [low + int((part + random.random()) / count * (high - low + 1)) for part in range(count)]
+def depth_candidates(space: SearchSpace, count: int, seed: int = SEED) -> list[ForestSettings]:
+    """The smallest forest at evenly spaced depths. It has the largest leaves, which tolerate the most depth."""
+    smallest = ForestSettings(space.n_trees[0], min_leaf=space.min_leaf[1], max_features=space.max_features[0], seed=seed)
+    return [replace(smallest, max_depth=round(depth)) for depth in np.linspace(*space.max_depth, count)]
 
 
-def screening_candidates(space: SearchSpace, count: int, seed: int = SEED) -> list[ForestSettings]:
-    """Smallest forests that spread over the leaf sizes and feature rules, each at depths spread over their range."""
-    random = np.random.default_rng(seed)
-    shares = [len(part) for part in np.array_split(range(count), math.ceil(count / DEPTHS_PER_FOREST))]
-    forests = zip(shares, _stratified_draws(space.min_leaf, len(shares), random), cycle(space.max_features))
+def leaf_candidates(space: SearchSpace, count: int, winner: ForestSettings) -> list[ForestSettings]:
+    """A random leaf size from each part of its range, with the feature rules in turn, at depths near the winner's."""
+    forests = min(count, max(MIN_LEAF_FORESTS, math.ceil(count / MAX_DEPTHS_PER_LEAF_FOREST)))
+    low, high = space.min_leaf
+    strata = (np.arange(forests) + np.random.default_rng(winner.seed).random(forests)) / forests
+    variants = list(zip((low + int(stratum * (high - low + 1)) for stratum in strata), cycle(space.max_features)))
+    depths = sorted(space.depths(), key=lambda depth: abs(depth - winner.max_depth))
     return [
-        ForestSettings(space.n_trees[0], depth, min_leaf, max_features, seed=seed)
-        for share, min_leaf, max_features in forests
-        for depth in _stratified_draws(space.max_depth, share, random)
+        replace(winner, max_depth=depth, min_leaf=min_leaf, max_features=max_features)
+        for depth, (min_leaf, max_features) in islice(cycle(product(depths, variants)), count)
     ]
 
 
@@ -108,10 +122,12 @@ def search_settings(
         raise ValueError(f"Each class needs a member in each of {SEARCH_FOLDS} folds, but the rows have {counts}.")
 
     folded = with_folds(rows, {"fold": SEARCH_FOLDS}, seed)
-    growth = int(n_trials * GROWTH_SHARE)
-    trials = evaluate_candidates(folded, features, screening_candidates(space, n_trials - growth, seed))
-    if growth:
-        trials += evaluate_candidates(folded, features, growth_candidates(space, growth, best_trial(trials).settings))
+    on_depth = min(math.ceil(n_trials * DEPTH_SHARE), len(space.depths()))
+    on_growth = int(n_trials * GROWTH_SHARE)
+    trials = evaluate_candidates(folded, features, depth_candidates(space, on_depth, seed))
+    for propose, count in ((leaf_candidates, n_trials - on_depth - on_growth), (growth_candidates, on_growth)):
+        if count:
+            trials += evaluate_candidates(folded, features, propose(space, count, best_trial(trials).settings))
     return trials
 
 
