@@ -14,7 +14,9 @@ from holdfast.functions.columns import literal_array
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A")
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_PLAIN_TEXT = '[^",]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _VALUE_FORMATS = {
     "int": r"-?\d+",
@@ -25,22 +27,16 @@ _VALUE_FORMATS = {
 
 
 def split_record(line: Column) -> Column:
-    """The fields of one line with their quotes still on, or null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    """The fields of one line without their outer quotes, or null if its quoting is broken. Inner quotes stay doubled."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',"?((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?'))
     is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, fields)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without its outer quotes and with doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def field_text(field: Column) -> Column:
-    """A field's text, or null for a null token, quoted or not."""
-    tokens = literal_array([*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)], "string")
-    return F.when(~F.array_contains(tokens, field), unquote(field))
+    """The text of a field from `split_record`, or null for a null token."""
+    is_null = F.array_contains(literal_array(NULL_TOKENS, "string"), field)
+    return F.when(~is_null, F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:

@@ -1,11 +1,12 @@
 """Reading ICD-10 diagnosis codes."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import upper
+from holdfast.functions.columns import literal_array
 
 # Severity by the code's first letter, from 3 (cancer, endocrine, circulatory) to 0 (check-ups and counselling).
 SEVERITY_BY_CATEGORY = {"C": 3, "E": 3, "I": 3, "M": 2, "K": 2, "J": 1, "H": 1, "Z": 0}
@@ -23,15 +24,19 @@ def is_coded(code: Column) -> Column:
 
 def diagnosis_category(code: Column, uncoded: str = UNCODED_CATEGORY) -> Column:
     """The code's first character in upper case, letter or not."""
-    return F.when(is_coded(code), upper(F.substring(code, 1, 1))).otherwise(uncoded)
+    first = F.substring(code, 1, 1)
+    # Plain ASCII bypasses the Unicode case tables, which take each JVM seconds to load.
+    capital = F.when(first < "a", first).when(first <= "z", F.chr(F.ascii(first) - 32)).otherwise(F.upper(first))
+    return F.when(is_coded(code), capital).otherwise(uncoded)
 
 
 def diagnosis_severity(category: Column, severities: Mapping[str, int] = SEVERITY_BY_CATEGORY) -> Column:
     """How serious a category is."""
-    lookup = F.create_map(*[F.lit(item) for pair in severities.items() for item in pair])
+    lookup = F.map_from_arrays(literal_array(severities, "string"), literal_array(severities.values(), "int"))
     return F.coalesce(F.try_element_at(lookup, category), F.lit(DEFAULT_SEVERITY))
 
 
-def canonical_code(code: Column) -> Column:
-    """The whole code without case, spaces and dots, so that 'e119' and ' E11.9' compare equal."""
-    return upper(F.translate(code, " .", ""))
+def is_code(code: Column, wanted: str) -> Column:
+    """True if the whole code is the wanted one, ignoring case, spaces and dots: 'e119' and ' E11.9' are the same."""
+    characters = [re.escape(character) for character in wanted if character not in " ."]
+    return code.rlike("[ .]*".join([r"(?iu)\A", *characters, r"\z"]))

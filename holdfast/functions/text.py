@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import fingerprint
 
 PAGE_COLUMNS = ("title", "description")
+PAGE_KEY_TYPE = "struct<high: bigint, low: bigint>"
 
 
 def page_key() -> Column:
@@ -23,9 +24,3 @@ def page_text() -> Column:
 def words(text: Column | str) -> Column:
     """The maximal runs of ASCII letters in a text, lower-cased."""
     return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit("[a-z]+"), 0)
-
-
-def upper(text: Column) -> Column:
-    """Upper case. Plain ASCII bypasses the Unicode case tables, which take each JVM seconds to load."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.translate(text, ascii_lowercase, ascii_uppercase)).otherwise(F.upper(text))

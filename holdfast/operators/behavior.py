@@ -89,8 +89,8 @@ def behavior_history(
     spans = days.select(
         "member_id",
         "last_event",
-        F.sum("events").over(in_order).alias("event_count"),
-        F.count("*").over(in_order).alias("day_count"),
+        F.sum("events").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("event_count"),
+        F.row_number().over(in_order).cast("bigint").alias("day_count"),
         F.greatest(F.date_add("day", 1), F.lit(first_cutoff)).alias("holds_from"),
         F.coalesce(F.lead("day").over(in_order), F.lit(last_cutoff)).alias("holds_until"),
     )
@@ -113,15 +113,6 @@ def activity_aggregates(time_col: str = "timestamp") -> list[Column]:
     ]
 
 
-def merged_activity_aggregates() -> list[Column]:
-    """Combine several rows made by `activity_aggregates` into one."""
-    return [
-        F.max("last_event").alias("last_event"),
-        F.sum("event_count").alias("event_count"),
-        F.array_distinct(F.flatten(F.collect_list("active_days"))).alias("active_days"),
-    ]
-
-
 def with_behavior(activity: DataFrame, cutoff: datetime, prefix: str) -> DataFrame:
     """Add the behaviour features to rows made by `activity_aggregates`."""
     counted = activity.withColumn("day_count", F.size("active_days").cast("bigint"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.diagnosis import canonical_code
+from holdfast.functions.diagnosis import is_code
 from holdfast.functions.text import page_key
 from holdfast.operators.anchors import READER_SCORE, AnchorScorer
 from holdfast.operators.claims import claim_features
@@ -28,9 +28,7 @@ def _ever(labels: DataFrame, events: DataFrame, conditions: Sequence[Column]) ->
 
 def diagnosis_outcomes(labels: DataFrame, claims: DataFrame, codes: Sequence[str] = PRIORITY_CODES) -> DataFrame:
     """Churn with and without a call for the members with each diagnosis, and for those with 'none' of them."""
-    coded = claims.select("member_id", canonical_code(F.col("icd_code")).alias("code"))
-    wanted = [F.col("code") == code.upper().replace(".", "") for code in codes]
-    members, has_code = _ever(labels, coded, wanted)
+    members, has_code = _ever(labels, claims, [is_code(F.col("icd_code"), code) for code in codes])
     cohorts = {**dict(zip(codes, has_code)), "none": ~F.array_contains(F.array(*has_code), True)}
     return cohort_outcomes(members, cohorts, "cohort").select("cohort", "members", *OUTCOME_COLUMNS)
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from holdfast.functions.columns import fingerprint
 from holdfast.functions.text import words
 from holdfast.functions.vectors import from_matrix, to_matrix, unit_rows
+from holdfast.sources.workspace import materialize
 
 MAX_BROADCAST_VOCABULARY_BYTES = 128 * 2**20
 
@@ -116,3 +117,18 @@ class SentenceModelEncoder:
     def encode(self, rows: DataFrame, text_col: str) -> DataFrame:
         """Add `embedding`."""
         return rows.withColumn("embedding", self._encode(text_col))
+
+
+class CachedEncoder:
+    """Takes a text's vector from a table of `text` and `embedding`, and asks `fallback` only for texts not in it."""
+
+    def __init__(self, vectors: DataFrame, fallback: TextEncoder):
+        self._vectors = vectors.select(fingerprint("text").alias("_text_key"), "embedding").dropDuplicates(["_text_key"])
+        self._fallback = fallback
+
+    def encode(self, rows: DataFrame, text_col: str) -> DataFrame:
+        """Add `embedding`."""
+        keyed = materialize(rows.withColumn("_text_key", fingerprint(text_col)), "texts")
+        cached = keyed.join(self._vectors, "_text_key")
+        encoded = self._fallback.encode(keyed.join(self._vectors, "_text_key", "left_anti"), text_col)
+        return cached.union(encoded.select(cached.columns)).drop("_text_key")

@@ -6,6 +6,7 @@ page, into a catalog; everything per member works on a 16-byte page key.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,9 +62,12 @@ class PageCatalog:
 
 
 def favorite_order(count: Column) -> Column:
-    """An aggregate: the `page_order` with the highest positive count, the lowest on ties."""
-    is_candidate = F.col("page_order").isNotNull() & (count > 0)
-    return F.min(F.when(is_candidate, F.struct((-count).alias("fewer"), "page_order")))["page_order"]
+    """An aggregate: the `page_order` with the highest positive count, the lowest on ties.
+
+    Count and order are packed into one exact decimal. Comparing structs instead would force a sort of all rows.
+    """
+    preference = count.cast("decimal(17, 0)") * F.lit(Decimal(10**19)) - F.col("page_order")
+    return F.max_by("page_order", F.when(count > 0, preference))
 
 
 def member_favorites(visits: DataFrame, catalog: PageCatalog) -> DataFrame:

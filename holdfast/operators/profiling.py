@@ -127,7 +127,7 @@ def with_z_scores(table: DataFrame, features: Sequence[str]) -> DataFrame:
     scaled = ["0D"] * len(features)
     for index, mean, stddev in moments:
         if stddev > 0:
-            scaled[index] = f"({quoted(features[index])} - double('{mean!r}')) / double('{stddev!r}')"
+            scaled[index] = f"({quoted(features[index])} - double('{mean!r}')) * double('{1 / stddev!r}')"
     return filled.withColumn("z_scores", F.expr(f"array({', '.join(scaled)})"))
 
 

@@ -44,7 +44,7 @@ def audit_scores(scored: DataFrame, output_dir: str) -> Audit:
     }
 
     def write(name: str) -> tuple[str, DataFrame]:
-        return name, write_table(tables[name](), f"{output_dir}/{name}")
+        return name, write_table(tables[name](), output_dir, name)
 
     audit = Audit(**dict(run_together(scored.sparkSession, [partial(write, name) for name in tables])))
     figures = {row.arm: row for row in audit.arms.collect()}

@@ -73,17 +73,17 @@ def run_tuning(
         [
             lambda: best_f1_threshold(out_of_fold_scores(prepared.train, prepared.names, best.settings)).first().threshold,
             lambda: ChurnForest.fit(prepared.train, prepared.names, best.settings),
-            lambda: write_table(trial_table(spark, trials), f"{output_dir}/trials"),
+            lambda: write_table(trial_table(spark, trials), output_dir, "trials"),
         ],
     )
     log.info("Decision threshold: %.4f", threshold)
 
     scored = forest.with_probability(prepared.test).withColumn("prediction", predict_at(threshold))
-    predictions = write_table(_prediction_columns(scored), f"{output_dir}/predictions")
+    predictions = write_table(_prediction_columns(scored), output_dir, "predictions")
     test_auc, report = _report_test_auc(predictions), None
     if "churn" in predictions.columns:
         report = classification_report(predictions, predictions["prediction"])
-        report = write_table(report, f"{output_dir}/classification_report")
+        report = write_table(report, output_dir, "classification_report")
         for line in report.collect():
             log.info("%-12s precision %.2f, recall %.2f, F1 %.2f, support %d", *line)
 

@@ -19,7 +19,7 @@ from holdfast.sources.tables import small_table, write_table
 def run_comparison(predictions: DataFrame, labels: DataFrame, output_dir: str, baseline: str = "random") -> DataFrame:
     """Write and return `model_comparison` for a table of `member_id`, `model` and `churn_prob`."""
     comparison = compare_models(with_labels(predictions, labels, "inner"), baseline)
-    return write_table(comparison, f"{output_dir}/model_comparison")
+    return write_table(comparison, output_dir, "model_comparison")
 
 
 def feature_sets(features: Sequence[str]) -> dict[str, list[str]]:

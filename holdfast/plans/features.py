@@ -56,4 +56,4 @@ def run_features(tables: MemberTables, builder: FeatureBuilder, output_dir: str)
     is_training = F.col("split") == "train" if "split" in tables.churn_labels.columns else None
     model, table = builder.fit_transform(tables, is_training)
     model.save(table.sparkSession, f"{output_dir}/feature_model.json")
-    return model, write_table(table, f"{output_dir}/member_features")
+    return model, write_table(table, output_dir, "member_features")

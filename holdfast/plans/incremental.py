@@ -3,29 +3,29 @@
 from abc import ABC, abstractmethod
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.defaults import CUTOFF
-from holdfast.functions.text import PAGE_COLUMNS, page_key, page_text
+from holdfast.functions.text import PAGE_COLUMNS, PAGE_KEY_TYPE, page_key, page_text
 from holdfast.operators.behavior import (
     activity_aggregates,
     activity_schema,
     before_cutoff,
     behavior_history,
-    merged_activity_aggregates,
     with_behavior,
 )
-from holdfast.operators.encoders import TextEncoder
+from holdfast.operators.encoders import CachedEncoder, TextEncoder
 from holdfast.sources.files import child_names
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.workspace import materialize
 
 _LOAD_SPAN = "first_load_date date, last_load_date date"
+_MERGED_LOAD_SPAN = ("least(old.first_load_date, new.first_load_date) AS first_load_date", "new.last_load_date")
 
 
-def _load_span(first: str = "load_date", last: str = "load_date") -> list:
-    return [F.min(first).alias("first_load_date"), F.max(last).alias("last_load_date")]
+def _load_span() -> list[Column]:
+    return [F.min("load_date").alias("first_load_date"), F.max("load_date").alias("last_load_date")]
 
 
 class DeliveryStore(ABC):
@@ -38,13 +38,19 @@ class DeliveryStore(ABC):
     table: KeyedTable
 
     @abstractmethod
-    def changed_rows(self, delivery: DataFrame) -> DataFrame:
-        """The new state of every key that the delivery touches."""
+    def _upsert(self, delivery: DataFrame, version: int) -> None:
+        """Commit the new state of every key that the delivery touches."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as its users see it."""
 
     def merge(self, delivery: DataFrame, load_date: date) -> bool:
         """Merge everything delivered since the last merge up to `load_date`. Returns whether it was new."""
-        version = load_date.toordinal()
-        return not self.table.has_applied(version) and self.table.upsert(self.changed_rows(delivery), version)
+        is_new = not self.table.has_applied(load_date.toordinal())
+        if is_new:
+            self._upsert(delivery, load_date.toordinal())
+        return is_new
 
     def catch_up(self, rows: DataFrame, history_before: date | None = None) -> DataFrame:
         """Merge the pending deliveries in `rows` and return the table.
@@ -58,7 +64,7 @@ class DeliveryStore(ABC):
         pending = rows if merged is None else rows.where(load_date > date.fromordinal(merged))
         for (day,) in sorted(pending.select("load_date").distinct().collect()):
             self.merge(rows.where(load_date == day), day)
-        return self.table.read()
+        return self.read()
 
 
 class BehaviorStore(DeliveryStore):
@@ -69,32 +75,48 @@ class BehaviorStore(DeliveryStore):
         self.prefix = prefix
         self.cutoff = cutoff
 
-    def changed_rows(self, delivery: DataFrame) -> DataFrame:
+    def _upsert(self, delivery: DataFrame, version: int) -> None:
         events = before_cutoff(delivery, self.cutoff).where("member_id IS NOT NULL")
         delivered = events.groupBy("member_id").agg(*activity_aggregates(), *_load_span())
-        stored = self.table.matching(delivered.select("member_id")).select(delivered.columns)
-        merged = (
-            delivered.union(stored)
-            .groupBy("member_id")
-            .agg(*merged_activity_aggregates(), *_load_span("first_load_date", "last_load_date"))
+        merged = self.table.beside_stored(delivered).selectExpr(
+            "member_id",
+            "greatest(old.last_event, new.last_event) AS last_event",
+            "coalesce(old.event_count, 0) + new.event_count AS event_count",
+            "array_union(coalesce(old.active_days, array()), new.active_days) AS active_days",
+            *_MERGED_LOAD_SPAN,
         )
-        return with_behavior(merged, self.cutoff, self.prefix)
+        self.table.upsert(with_behavior(merged, self.cutoff, self.prefix), version)
+
+    def read(self) -> DataFrame:
+        """Each member's features, and the first and last delivery that added to them."""
+        return self.table.read().drop("last_event", "event_count", "active_days")
 
 
 class PageVectorStore(DeliveryStore):
-    """Every page ever delivered with its vector, so that the encoder sees each page only once."""
+    """Every page ever delivered with its vector, so that the encoder sees each page only once.
+
+    Vectors are large and never change, so they are kept apart from the dates and are not rewritten with them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, encoder: TextEncoder):
-        columns = f"page_key struct<high: bigint, low: bigint>, title string, description string, {_LOAD_SPAN}"
-        self.table = KeyedTable(spark, path, f"{columns}, embedding array<double>", ["page_key"])
+        columns = f"page_key {PAGE_KEY_TYPE}, title string, description string, embedding array<double>"
+        self.vectors = KeyedTable(spark, f"{path}/vectors", columns, ["page_key"], insert_only=True)
+        self.table = KeyedTable(spark, f"{path}/dates", f"page_key {PAGE_KEY_TYPE}, {_LOAD_SPAN}", ["page_key"])
         self.encoder = encoder
 
-    def changed_rows(self, delivery: DataFrame) -> DataFrame:
-        pages = materialize(delivery.groupBy(*PAGE_COLUMNS).agg(*_load_span()).select("*", page_key()), "delivered-pages")
-        inserted = self.encoder.encode(self.table.unseen(pages).select("*", page_text()), "page_text")
-        stored = self.table.matching(pages).drop("last_load_date")
-        updated = stored.join(pages.select("page_key", "last_load_date"), "page_key")
-        return updated.union(inserted.select(updated.columns))
+    def _upsert(self, delivery: DataFrame, version: int) -> None:
+        pages = materialize(delivery.groupBy(*PAGE_COLUMNS).agg(*_load_span()).select("*", page_key()), "pages")
+        self.vectors.upsert(self.encoder.encode(self.vectors.unseen(pages).select("*", page_text()), "page_text"), version)
+        self.table.upsert(self.table.beside_stored(pages).selectExpr("page_key", *_MERGED_LOAD_SPAN), version)
+
+    def read(self) -> DataFrame:
+        """Each page with the first and last delivery that held it, and its `embedding`."""
+        dated = self.vectors.read().join(self.table.read(), "page_key", "left")
+        return dated.select(*PAGE_COLUMNS, "first_load_date", "last_load_date", "embedding")
+
+    def cached_encoder(self) -> CachedEncoder:
+        """An encoder for the feature job that draws on the stored vectors."""
+        return CachedEncoder(self.vectors.read().select(page_text().alias("text"), "embedding"), self.encoder)
 
 
 def backfill_behavior(events: DataFrame, path: str, first_cutoff: date, last_cutoff: date, prefix: str = "") -> DataFrame:

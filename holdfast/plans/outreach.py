@@ -27,8 +27,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ExportedList:
-    """A written call list: its rows as read back, its size and its projected profit."""
+    """A written call list: where it is, its rows as read back, its size and its projected profit."""
 
+    path: str
     rows: DataFrame
     size: int
     projected_profit: float
@@ -41,24 +42,27 @@ def run_sizing(
     _, best_sizes = run_together(
         scores.sparkSession,
         [
-            lambda: write_table(scenario_curves(profit_curve(scores, economics), costs), f"{output_dir}/profit_curves"),
-            lambda: write_table(cost_sensitivity(scores, costs, economics.member_value), f"{output_dir}/best_sizes"),
+            lambda: write_table(scenario_curves(profit_curve(scores, economics), costs), output_dir, "profit_curves"),
+            lambda: write_table(cost_sensitivity(scores, costs, economics.member_value), output_dir, "best_sizes"),
         ],
     )
     return best_sizes
 
 
 def export_call_list(
-    scores: DataFrame, path: str, economics: Economics = Economics(), single_file: bool = False
+    scores: DataFrame, output_dir: str, economics: Economics = Economics(), single_file: bool = False
 ) -> ExportedList:
-    """Rank the members worth calling and write them as CSV to the folder `path`, in place of an earlier list."""
+    """Rank the members worth calling and write them as the CSV `call_list`, in place of an earlier list."""
     spark = scores.sparkSession
-    _, (size, profit) = run_together(
+    path, (size, profit) = run_together(
         spark,
-        [lambda: write_call_list(call_list(scores, economics), path, single_file), best_list_size(scores, economics).first],
+        [
+            lambda: write_call_list(call_list(scores, economics), output_dir, single_file),
+            lambda: best_list_size(scores, economics).first(),
+        ],
     )
     log.info("Listed %d members in %s for a projected profit of %.2f", size, path, profit)
-    return ExportedList(read_call_list(spark, path), size, profit)
+    return ExportedList(path, read_call_list(spark, path), size, profit)
 
 
 def backtest_call_list(spark: SparkSession, list_path: str, labels_path: str, n: int | None = None) -> DataFrame | None:

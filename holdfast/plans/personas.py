@@ -21,4 +21,4 @@ def run_personas(
     readers = materialize(favorites.select("member_id", "page_order", is_training.alias("is_training")), "favorites")
     axes = fit_personas(readers.where("is_training"), catalog)
     write_json(members.sparkSession, f"{output_dir}/persona_axes.json", axes.to_document())
-    return write_table(with_personas(readers.drop("is_training"), catalog, axes), f"{output_dir}/personas")
+    return write_table(with_personas(readers.drop("is_training"), catalog, axes), output_dir, "personas")

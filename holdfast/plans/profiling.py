@@ -27,7 +27,7 @@ def profile_features(table: DataFrame, output_dir: str, target_col: str = "churn
     columns = profiled_columns(table, target_col)
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows, f"{output_dir}/{name}")
+        return write_table(rows, output_dir, name)
 
     def against_target() -> DataFrame:
         profile = checkpoint(target_profile(table, columns, target_col))

@@ -34,8 +34,8 @@ class Campaign:
     test_auc: float | None
 
 
-def _deliver(scores: DataFrame, labels: DataFrame, path: str, economics: Economics) -> tuple[ExportedList, dict | None]:
-    exported = export_call_list(scores, path, economics)
+def _deliver(scores: DataFrame, labels: DataFrame, output_dir: str, economics: Economics) -> tuple[ExportedList, dict | None]:
+    exported = export_call_list(scores, output_dir, economics)
     if not set(LABELS) <= set(labels.columns):
         return exported, None
     backtest = list_outcome(exported.rows, labels).first().asDict()
@@ -65,12 +65,12 @@ def run_targeting(
 
     def target() -> tuple:
         model = UpliftModel.fit(prepared.train, prepared.names, settings)
-        scores = write_table(model.score(prepared.test).select(*SCORE_COLUMNS), f"{output_dir}/uplift_scores")
+        scores = write_table(model.score(prepared.test).select(*SCORE_COLUMNS), output_dir, "uplift_scores")
         best_sizes, delivered = run_together(
             spark,
             [
                 lambda: run_sizing(scores, output_dir, economics, sorted({*COST_SCENARIOS, economics.cost_per_call})),
-                lambda: _deliver(scores, test.churn_labels, f"{output_dir}/call_list", economics),
+                lambda: _deliver(scores, test.churn_labels, output_dir, economics),
             ],
         )
         return scores, best_sizes, *delivered

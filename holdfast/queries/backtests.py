@@ -24,9 +24,8 @@ ARM_OUTCOMES_SQL = """
 
 def realized_uplift(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """Write the call list, read it back, and compare the churn of its called and uncalled members."""
-    path = scratch_folder(spark, "call-list")
-    exported = export_call_list(pilot_uplift(spark, data_dir), path)
-    return backtest_call_list(spark, path, table_path(data_dir, "churn_labels"), exported.size)
+    exported = export_call_list(pilot_uplift(spark, data_dir), scratch_folder(spark, "call-list"))
+    return backtest_call_list(spark, exported.path, table_path(data_dir, "churn_labels"), exported.size)
 
 
 REALIZED_UPLIFT_SQL = f"""

@@ -98,7 +98,7 @@ WHERE table_name = 'app_usage' AND reason IS NULL
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every delivered line that cannot be loaded, with its cause."""
     parsed = ParsedLines.of(read_table(spark, data_dir, "csv_lines"))
-    return write_table(parsed.rejects(), scratch_folder(spark, "quarantine"))
+    return write_table(parsed.rejects(), scratch_folder(spark, "validation"), "quarantine")
 
 
 REJECTED_LINES_SQL = f"""

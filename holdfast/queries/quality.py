@@ -5,14 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators.quality import leakage_audit, quality_report
 from holdfast.queries import inputs
 from holdfast.queries.claims import CLASSIFIED_CLAIMS_SQL
-from holdfast.sources.schemas import DELIVERED
-from holdfast.sources.tables import MemberTables, read_table, table_path
+from holdfast.sources.tables import read_member_tables, read_table
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the four input tables against their schemas, and count the rows that fail each data rule."""
-    as_stored = {name: spark.read.parquet(table_path(data_dir, name)) for name in DELIVERED}
-    return quality_report(MemberTables(**as_stored))
+    return quality_report(read_member_tables(spark, data_dir, as_stored=True))
 
 
 INPUT_QUALITY_SQL = """
@@ -21,13 +19,15 @@ WITH rows AS (
     UNION ALL SELECT 'web_visits', member_id, "timestamp", load_date, [url, title, description] FROM web_visits
     UNION ALL SELECT 'claims', member_id, diagnosis_date, load_date, [icd_code] FROM claims
 ), counts AS (
-    SELECT table_name, count(*) AS total_rows, count(*) FILTER (member_id IS NULL) AS null_member,
-           count(*) FILTER (member_id NOT IN (SELECT member_id FROM churn_labels)) AS unknown_member,
-           count(*) FILTER (time IS NULL) AS null_time, count(*) FILTER (time < '2025-07-01') AS before_window,
-           count(*) FILTER (time >= '2025-07-15') AS after_window, count(*) FILTER (load_date - time::DATE > 1) AS late,
-           count(*) - count(DISTINCT (member_id, time, rest)) AS repeated,
-           if(table_name = 'app_usage', count(*) FILTER (rest[1] IS DISTINCT FROM 'session'), NULL) AS bad_event_type
-    FROM rows GROUP BY table_name
+    SELECT table_name, count(rest) AS total_rows, count(rest) - count(member_id) AS null_member,
+           count(member_id) FILTER (member_id NOT IN (SELECT member_id FROM churn_labels)) AS unknown_member,
+           count(rest) - count(time) AS null_time, count(*) FILTER (time < '2025-07-01') AS before_window,
+           count(*) FILTER (time >= '2025-07-15') AS after_window,
+           count(*) FILTER (load_date - time::DATE > 1) AS late,
+           count(rest) - count(DISTINCT (member_id, time, rest)) FILTER (rest IS NOT NULL) AS repeated,
+           if(table_name = 'app_usage', count(rest) - count(*) FILTER (rest[1] = 'session'), NULL) AS bad_event_type
+    FROM (SELECT unnest(['app_usage', 'web_visits', 'claims']) AS table_name) LEFT JOIN rows USING (table_name)
+    GROUP BY table_name
     UNION ALL BY NAME
     SELECT 'churn_labels' AS table_name, count(*) AS total_rows, count(*) FILTER (signup_date IS NULL) AS null_signup,
            count(*) FILTER (signup_date > '2025-07-15') AS future_signup,

@@ -44,8 +44,8 @@ def optimal_outreach_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEST_LIST_SIZE_SQL = f"""
-SELECT rank AS best_n, roi_profit AS peak_profit
-FROM (SELECT rank, roi_profit FROM ({PROFIT_CURVE_SQL}) UNION ALL SELECT 0, 0) ORDER BY roi_profit DESC, rank LIMIT 1
+SELECT coalesce(max(rank) FILTER (is_peak), 0) AS best_n, greatest(max(roi_profit), 0) AS peak_profit
+FROM ({PROFIT_CURVE_SQL})
 """
 
 

@@ -7,14 +7,16 @@ from holdfast.sources.schemas import BIGINT, DOUBLE, schema_of
 CALL_LIST = schema_of(member_id=BIGINT, uplift_score=DOUBLE, rank=BIGINT)
 
 
-def write_call_list(ranking: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the list in place of an earlier one. Part files taken in name order are in rank order.
+def write_call_list(ranking: DataFrame, output_dir: str, single_file: bool = False) -> str:
+    """Write the folder `call_list` in place of an earlier one and return its path.
 
-    `single_file` is for lists short enough for one task to write.
+    Part files taken in name order are in rank order. `single_file` is for lists short enough for one task to write.
     """
+    path = f"{output_dir}/call_list"
     rows = ranking.select(*CALL_LIST.names)
     ordered = rows.repartition(1).sortWithinPartitions("rank") if single_file else rows.orderBy("rank")
     ordered.write.mode("overwrite").csv(path, header=True)
+    return path
 
 
 def read_call_list(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from holdfast.functions.csv import field_text, parse_value, split_record, unquote
+from holdfast.functions.csv import field_text, parse_value, split_record
 from holdfast.sources.schemas import DELIVERED, delivered_schema
 from holdfast.sources.tables import write_table
 from holdfast.sources.workspace import materialize
@@ -47,7 +47,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") <= F.lit(latest_start))
         .groupBy(*FILE)
         .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header"))
-        .withColumn("names", _once(F.transform(split_record(F.col("header")), unquote)))
+        .withColumn("names", _once(split_record(F.col("header"))))
         .withColumn("table_name", table_of_file())
     )
     positions = []
@@ -111,9 +111,9 @@ class ParsedLines:
         wanted = lines.where(table_of_file().isin(*table_names))
         return cls(parse_lines(wanted, file_headers(wanted), table_names))
 
-    def write(self, path: str) -> "ParsedLines":
+    def write(self, output_dir: str, name: str = "lines") -> "ParsedLines":
         """Store the lines in one pass, with a folder for each table's accepted rows and one for its rejects."""
-        return ParsedLines(write_table(self.lines, path, partition_by=("table_name", "status")))
+        return ParsedLines(write_table(self.lines, output_dir, name, partition_by=("table_name", "status")))
 
     def rows(self, table_name: str) -> DataFrame:
         """One table's accepted lines with its declared columns."""

@@ -78,7 +78,7 @@ def load_deliveries(lines: DataFrame, output_dir: str, splits: Sequence[str] = t
     headers = file_headers(lines)
     chosen = _choose_files(headers, splits)
     parsed = parse_lines(lines, headers.join(chosen, list(FILE), "left_semi"), list(DELIVERED))
-    stored = ParsedLines(parsed).write(f"{output_dir}/lines")
+    stored = ParsedLines(parsed).write(output_dir)
 
     contents = stored.lines.groupBy(*FILE).agg(
         F.count("*").alias("lines"), F.expr("count_if(reason IN ('bad_quoting', 'extra_fields')) AS broken_lines")
@@ -94,7 +94,7 @@ def load_deliveries(lines: DataFrame, output_dir: str, splits: Sequence[str] = t
         .withColumn("data_rows", F.expr("if(status = 'loaded', coalesce(lines, 0), NULL)"))
         .drop("lines")
     )
-    return Deliveries(write_table(report, f"{output_dir}/load_report"), headers, stored)
+    return Deliveries(write_table(report, output_dir, "load_report"), headers, stored)
 
 
 @dataclass(frozen=True)

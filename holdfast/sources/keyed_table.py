@@ -1,12 +1,10 @@
 """Upserts into plain Parquet, for state that is kept between deliveries or micro-batches."""
 
-import operator
 import re
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,7 +22,7 @@ class _Commit(NamedTuple):
 
 
 class KeyedTable:
-    """A stored table with one current row per key, for a single writer. Null keys equal each other.
+    """A stored table with one current row per key, for a single writer. Keys are never null.
 
     An upsert writes only the changed rows, into a folder of its own that counts once it is marked as committed.
     A writer that stops half way therefore leaves the table as it was, and a version that is offered again is
@@ -33,13 +31,21 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        insert_only: bool = False,
     ):
+        """With `insert_only` the writer promises never to offer a key twice, which spares every read a shuffle."""
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.insert_only = insert_only
 
     def latest_version(self) -> int | None:
         """The last version that was applied, if any."""
@@ -54,15 +60,13 @@ class KeyedTable:
         """The current rows."""
         return self._newest(self._stored()).drop(_VERSION)
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `rows`."""
-        stored = self._stored()
-        return self._newest(stored.join(rows, self._same_key(stored, rows), "left_semi")).drop(_VERSION)
-
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not in the table."""
-        stored = self._stored()
-        return rows.join(stored, self._same_key(stored, rows), "left_anti")
+        return rows.join(self._stored(), self.keys, "left_anti")
+
+    def beside_stored(self, rows: DataFrame) -> DataFrame:
+        """Each row, under the alias `new`, beside the current row of its key, under `old`, which is null if absent."""
+        return rows.alias("new").join(self.read().alias("old"), self.keys, "left")
 
     def upsert(self, changes: DataFrame, version: int) -> bool:
         """Insert or replace rows, one per key. Returns False, and does nothing, for a version already applied."""
@@ -93,8 +97,7 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*[commit.folder for commit in self._live_commits()])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        if self.insert_only:
+            return rows
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _same_key(self, left: DataFrame, right: DataFrame) -> Column:
-        return reduce(operator.and_, [left[key].eqNullSafe(right[key]) for key in self.keys])

@@ -45,15 +45,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(STORED[name]).parquet(table_path(data_dir, name))
 
 
-def read_member_tables(spark: SparkSession, data_dir: str, events: Iterable[str] = tuple(EVENT_TIME)) -> MemberTables:
-    """The members, with whichever columns they have, and those of the named event tables that exist."""
+def read_member_tables(
+    spark: SparkSession, data_dir: str, events: Iterable[str] = tuple(EVENT_TIME), as_stored: bool = False
+) -> MemberTables:
+    """The members, with whichever columns they have, and those of the named event tables that exist.
+
+    With `as_stored`, the event tables too have the schema of their files instead of the declared one.
+    """
+
+    def read(name: str) -> DataFrame:
+        is_declared = name in EVENT_TIME and not as_stored
+        return read_table(spark, data_dir, name) if is_declared else spark.read.parquet(table_path(data_dir, name))
+
     present = [name for name in events if exists(spark, table_path(data_dir, name))]
-    members = spark.read.parquet(table_path(data_dir, "churn_labels"))
-    return MemberTables(members, **{name: read_table(spark, data_dir, name) for name in present})
+    return MemberTables(**{name: read(name) for name in ("churn_labels", *present)})
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a result table in place of its earlier version and return it as stored."""
+def write_table(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a named result in place of its earlier version and return it as stored. Its neighbours are untouched."""
+    path = f"{output_dir}/{name}"
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

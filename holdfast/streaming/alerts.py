@@ -3,24 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import page_key
+from holdfast.functions.text import PAGE_KEY_TYPE, page_key
 from holdfast.operators.anchors import READER_SCORE, AnchorScorer
 from holdfast.operators.pages import distinct_pages
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.workspace import materialize
 from holdfast.streaming.job import StreamJob
 
-_PAGE_SCORES = "page_key struct<high: bigint, low: bigint>, score double"
+_PAGE_SCORES = f"page_key {PAGE_KEY_TYPE}, score double"
 _ALERTS = "member_id bigint, alert_date date, risk_visits bigint, max_score double, first_visit timestamp_ntz"
-_ALERT_KEY = ("member_id", "alert_date")
-
-
-def _combine(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy(*_ALERT_KEY).agg(
-        F.sum("risk_visits").alias("risk_visits"),
-        F.max("max_score").alias("max_score"),
-        F.min("first_visit").alias("first_visit"),
-    )
 
 
 def risk_alerts_job(
@@ -32,8 +22,8 @@ def risk_alerts_job(
     that they have already taken in, which makes a repeat after a crash harmless.
     """
     spark = visits.sparkSession
-    page_scores = KeyedTable(spark, f"{output_dir}/page_scores", _PAGE_SCORES, ["page_key"])
-    alerts = KeyedTable(spark, f"{output_dir}/table", _ALERTS, _ALERT_KEY)
+    page_scores = KeyedTable(spark, f"{output_dir}/page_scores", _PAGE_SCORES, ["page_key"], insert_only=True)
+    alerts = KeyedTable(spark, f"{output_dir}/table", _ALERTS, ["member_id", "alert_date"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new_pages = scorer.score_pages(page_scores.unseen(distinct_pages(batch).select("*", page_key())))
@@ -41,9 +31,16 @@ def risk_alerts_job(
 
         risky_pages = page_scores.read().where(F.col("score") >= min_score)
         risk_visits = batch.select("member_id", "timestamp", page_key()).join(risky_pages, "page_key")
-        singles = risk_visits.selectExpr("member_id", "date(timestamp)", "1L", "score", "timestamp")
-        raised = materialize(_combine(singles.toDF(*alerts.schema.names)), "alerts")
-        alerts.upsert(_combine(raised.unionByName(alerts.matching(raised))), batch_id)
+        raised = risk_visits.groupBy("member_id", F.to_date("timestamp").alias("alert_date")).agg(
+            F.count("*").alias("risk_visits"), F.max("score").alias("max_score"), F.min("timestamp").alias("first_visit")
+        )
+        merged = alerts.beside_stored(raised).selectExpr(
+            *alerts.keys,
+            "coalesce(old.risk_visits, 0) + new.risk_visits AS risk_visits",
+            "greatest(old.max_score, new.max_score) AS max_score",
+            "least(old.first_visit, new.first_visit) AS first_visit",
+        )
+        alerts.upsert(merged, batch_id)
 
     identified = visits.where("member_id IS NOT NULL AND timestamp IS NOT NULL")
     return StreamJob(identified.writeStream.foreachBatch(process), output_dir, alerts.read)

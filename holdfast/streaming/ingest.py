@@ -26,7 +26,7 @@ def ingest_job(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        ParsedLines.of(lines_of(batch), [table_name]).write(f"{output_dir}/lines/batch={batch_id}")
+        ParsedLines.of(lines_of(batch), [table_name]).write(output_dir, f"lines/batch={batch_id}")
 
     def rows() -> DataFrame:
         return read_parsed(arrivals.sparkSession, f"{output_dir}/lines", [table_name]).rows(table_name)

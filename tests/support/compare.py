@@ -1,9 +1,12 @@
 """Comparing Spark results with SQL and with expected tables."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -51,3 +54,20 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             np.testing.assert_allclose(_numbers(ours), _numbers(theirs), rtol=1e-12, atol=tolerance, err_msg=field.name)
         else:
             assert ours.equals(theirs), field.name
+
+
+def by_member(rows: DataFrame) -> pd.DataFrame:
+    """A small result in pandas, indexed and sorted by member."""
+    return rows.toArrow().to_pandas().set_index("member_id").sort_index()
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """A small result as plain tuples, sorted with nulls first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan, which after an action on `rows` is the plan that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
