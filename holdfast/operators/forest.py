@@ -114,7 +114,7 @@ class _ForestTrainer(RandomForestRegressor):
 class ChurnForest:
     """A fitted forest and the feature columns that it expects."""
 
-    trees: RandomForestRegressionModel
+    model: RandomForestRegressionModel
     features: Sequence[str]
 
     @classmethod
@@ -145,7 +145,7 @@ class ChurnForest:
 
     def with_probability(self, rows: DataFrame, name: str = "churn_prob") -> DataFrame:
         """Add each row's churn probability. Features that the rows lack count as 0."""
-        scored = self.trees.transform(rows.withColumn("_features", array_to_vector(tree_inputs(rows, self.features))))
+        scored = self.model.transform(rows.withColumn("_features", array_to_vector(tree_inputs(rows, self.features))))
         return scored.withColumn(name, F.expr("least(greatest(_mean, 0D), 1D)")).drop("_features", "_mean")
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -154,21 +154,21 @@ class ChurnForest:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each `feature` with its share of the impurity decrease and its `position` by that share."""
-        shares = zip(self.features, self.trees.featureImportances.toArray().tolist())
+        shares = zip(self.features, self.model.featureImportances.toArray().tolist())
         ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
         rows = [(feature, share, position) for position, (feature, share) in enumerate(ranked, 1)]
         return small_table(spark, rows, "feature string, importance double, position int")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest to a new folder."""
-        self.trees.write().session(spark).save(f"{path}/trees")
+        self.model.write().session(spark).save(f"{path}/trees")
         write_json(spark, f"{path}/features.json", list(self.features))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnForest":
         """Read a saved forest."""
-        trees = RandomForestRegressionModel.read().session(spark).load(f"{path}/trees")
-        return cls(trees, read_json(spark, f"{path}/features.json"))
+        model = RandomForestRegressionModel.read().session(spark).load(f"{path}/trees")
+        return cls(model, read_json(spark, f"{path}/features.json"))
 
 
 def boosted_scores(

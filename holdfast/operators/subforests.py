@@ -30,7 +30,7 @@ def _node_arrays(spark: SparkSession, forest: ChurnForest) -> dict[str, np.ndarr
     Like the forest itself they are bounded by its settings, at 2^(depth + 1) nodes per tree, whatever the data.
     """
     path = scratch_folder(spark, "forest")
-    forest.trees.write().session(spark).save(path)
+    forest.model.write().session(spark).save(path)
     nodes = (
         spark.read.parquet(f"{path}/data")
         .select("treeID", "nodeData.*")
@@ -67,7 +67,7 @@ def _score_shapes(inputs: np.ndarray, nodes: dict[str, np.ndarray], sizes: np.nd
 def subforest_probabilities(rows: DataFrame, forest: ChurnForest, shapes: Sequence[Shape]) -> Column:
     """For `rows`, an array with the churn probability that the forest gives when cut to each of the shapes."""
     sizes, depths = np.array(shapes).T
-    if sizes.max() > forest.trees.getNumTrees or depths.max() > forest.trees.getMaxDepth():
+    if sizes.max() > forest.model.getNumTrees or depths.max() > forest.model.getMaxDepth():
         raise ValueError("A forest cannot be cut to more trees or levels than it was grown with.")
     nodes = rows.sparkSession.sparkContext.broadcast(_node_arrays(rows.sparkSession, forest))
 

@@ -19,13 +19,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-        # On tiny tables the optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    }
+    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -48,8 +42,14 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan small tables like large ones: in many partitions, and with nothing broadcast on Spark's own accord."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Plan small tables like large ones: in several partitions, and with nothing broadcast on Spark's own accord."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
 
 
 @pytest.fixture(scope="session")
