@@ -20,8 +20,9 @@ from holdfast.plans.audit import run_audit
 from holdfast.plans.churn import run_tuning
 from holdfast.plans.comparison import run_experiments
 from holdfast.plans.features import prepare_features, run_features
-from holdfast.plans.outreach import backtest_call_list
+from holdfast.plans.outreach import backtest_call_list, export_call_list
 from holdfast.plans.profiling import run_profiling
+from holdfast.plans.scoring import ScoringModel
 from holdfast.plans.targeting import run_targeting
 from holdfast.session import build_session
 from holdfast.sources.deliveries import load_split
@@ -78,6 +79,18 @@ def target(spark: SparkSession, options: Options) -> None:
     run_targeting(*_splits(spark, options), options.output, builder, economics, settings, options.profile)
 
 
+def score(spark: SparkSession, options: Options) -> None:
+    """List the test members worth calling with a kept model, which is trained first only if it does not exist."""
+    if ScoringModel.is_saved(spark, options.model):
+        (test,) = _splits(spark, options, ["test"])
+        model = ScoringModel.load(spark, options.model, _encoder(spark, options))
+    else:
+        train, test = _splits(spark, options)
+        model = ScoringModel.load_or_train(options.model, train, _builder(spark, options), settings=_settings(options))
+    scores = write_table(model.score(test), options.output, "uplift_scores")
+    export_call_list(scores, options.output, Economics(options.cost, options.value))
+
+
 def tune(spark: SparkSession, options: Options) -> None:
     """Search the churn forest's settings and decision threshold, and evaluate the winner on the test members."""
     run_tuning(*_splits(spark, options), options.output, _builder(spark, options), options.trials)
@@ -142,6 +155,10 @@ def build_parser() -> argparse.ArgumentParser:
     forest.add_argument("--max-features", choices=FEATURES_PER_SPLIT, default=standard.max_features)
     forest.add_argument("--unweighted", action="store_true", help="keep probabilities on the true churn scale")
 
+    money = argparse.ArgumentParser(add_help=False)
+    money.add_argument("--cost", type=float, default=defaults.COST_PER_CALL, help="the cost of a call")
+    money.add_argument("--value", type=float, default=defaults.MEMBER_VALUE, help="the worth of a saved member")
+
     parser = argparse.ArgumentParser(prog="holdfast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -150,10 +167,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    targeting = add(target, data, text, forest)
-    targeting.add_argument("--cost", type=float, default=defaults.COST_PER_CALL, help="the cost of a call")
-    targeting.add_argument("--value", type=float, default=defaults.MEMBER_VALUE, help="the worth of a saved member")
+    targeting = add(target, data, text, forest, money)
     targeting.add_argument("--profile", action="store_true", help="profile the training features too")
+    add(score, data, text, forest, money).add_argument("--model", required=True, help="the folder of the kept model")
     add(tune, data, text).add_argument("--trials", type=int, default=40)
     add(audit, data, text, forest)
     add(experiments, data, text, forest)

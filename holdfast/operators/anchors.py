@@ -53,7 +53,8 @@ class AnchorScorer:
 
     def score_pages(self, pages: DataFrame) -> DataFrame:
         """Add each page's `embedding` and `scores`: its cosine with every anchor, 0 if either vector is zero."""
-        return self.encoder.encode(pages, "page_text").withColumn("scores", dot_products("embedding", self.vectors))
+        scored = self.encoder.encode(pages, "page_text").withColumn("scores", dot_products("embedding", self.vectors))
+        return scored.withColumn("scores", F.expr("transform(scores, score -> greatest(-1D, least(1D, score)))"))
 
     def score(self, anchor: str) -> Column:
         """One anchor's entry of `scores`."""

@@ -46,13 +46,22 @@ def learn_categories(members: DataFrame) -> list[str]:
     return sorted(row[0] for row in members.select(F.explode("categories")).distinct().collect())
 
 
+def flag_name(category: str) -> str:
+    """The column of a category's flag.
+
+    Column names ignore case, so the few capitals that pass for another one, such as the dotted I, get their code point.
+    """
+    is_distinct = category.lower().upper() == category
+    return FLAG_PREFIX + (category if is_distinct else f"U+{ord(category[0]):04X}")
+
+
 def _has_category(category: Column | str) -> Column:
     return F.coalesce(F.array_contains("categories", category).cast("int"), F.lit(0))
 
 
 def category_flags(categories: Sequence[str]) -> dict[str, Column]:
     """One 0/1 column per learned category, for rows that have `categories`."""
-    return {FLAG_PREFIX + category: _has_category(category) for category in categories}
+    return {flag_name(category): _has_category(category) for category in categories}
 
 
 def category_flag_rows(members: DataFrame, categories: Sequence[str]) -> DataFrame:

@@ -59,8 +59,10 @@ class PrincipalAxes:
         return cls(np.array(document["mean"]), np.array(document["axes"]))
 
 
-def fit_principal_axes(rows: DataFrame, vector_col: str, components: int, weight_col: str | None = None) -> PrincipalAxes:
-    """Fit the leading axes in one pass. A row of weight w counts as w equal rows.
+def fit_principal_axes(
+    rows: DataFrame, vector_col: str, components: int, weight_col: str | None = None, min_vectors: int = 1
+) -> PrincipalAxes:
+    """Fit the leading axes in one pass. A row of weight w counts as w equal vectors.
 
     Each axis is signed so that its entry of largest magnitude is positive.
     """
@@ -72,10 +74,10 @@ def fit_principal_axes(rows: DataFrame, vector_col: str, components: int, weight
     weight = F.col(weight_col) if weight_col else F.lit(1)
     sums = sum_of_matrices(rows.select(vector_col, weight.cast("double").alias("weight")), moments)
     if sums is None:
-        raise NoVectorsError(f"Fitting {components} principal axes needs as many vectors, but there are none.")
+        raise NoVectorsError("There are no vectors to fit principal axes on.")
     count = sums[0, 0]
-    if round(count) < components:
-        raise ValueError(f"Fitting {components} principal axes needs as many vectors, but there are {count:.0f}.")
+    if round(count) < min_vectors:
+        raise ValueError(f"Fitting these principal axes needs {min_vectors} vectors, but there are {count:.0f}.")
 
     mean = sums[0, 1:] / count
     _, ascending = np.linalg.eigh(sums[1:, 1:] / count - np.outer(mean, mean))

@@ -14,13 +14,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import run_together
 from holdfast.defaults import CUTOFF
 from holdfast.functions.columns import quoted
 from holdfast.functions.times import elapsed_days, instant
 from holdfast.operators.alignment import LABELS, fill_features, fill_labels, numeric_columns
 from holdfast.operators.anchors import AnchorScorer, reading_profiles, score_feature_names
 from holdfast.operators.behavior import before_cutoff, behavior_features, behavior_names
-from holdfast.operators.claims import CLAIM_FEATURES, FLAG_PREFIX, category_flags, claim_features, learn_categories
+from holdfast.operators.claims import CLAIM_FEATURES, category_flags, claim_features, flag_name, learn_categories
 from holdfast.operators.components import NoVectorsError, PrincipalAxes
 from holdfast.operators.encoders import TextEncoder
 from holdfast.operators.pages import PageCatalog
@@ -38,7 +39,7 @@ IDENTITY_COLUMNS = ("member_id", "split", *LABELS)
 def standard_features(anchors: Sequence[str], categories: Sequence[str]) -> list[str]:
     """The features of a complete delivery, in training order."""
     text = [*score_feature_names(anchors), *PERSONA_FEATURES] if anchors else []
-    return [*ENGAGEMENT_FEATURES, *text, *CLAIM_FEATURES, *(FLAG_PREFIX + category for category in categories)]
+    return [*ENGAGEMENT_FEATURES, *text, *CLAIM_FEATURES, *map(flag_name, categories)]
 
 
 def with_tenure(members: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -48,6 +49,13 @@ def with_tenure(members: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     return members.withColumn("tenure_days", elapsed_days(F.col("signup_date"), instant(cutoff))).drop("signup_date")
 
 
+def _fit_personas_if_any(training: DataFrame, catalog: PageCatalog | None) -> PrincipalAxes | None:
+    try:
+        return fit_personas(training, catalog) if catalog else None
+    except NoVectorsError:
+        return None
+
+
 @dataclass(frozen=True)
 class Activity:
     """The event tables reduced to `blocks` of one row per member, and the pages that the reading block refers to."""
@@ -108,12 +116,13 @@ class FeatureBuilder:
         members = with_tenure(tables.churn_labels, self.cutoff)
         profiles = materialize(activity.joined_to(members), "profiles")
         training = profiles if is_training is None else profiles.where(is_training)
-
-        categories = learn_categories(training) if "categories" in profiles.columns else []
-        try:
-            personas = fit_personas(training, activity.catalog) if activity.catalog else None
-        except NoVectorsError:
-            personas = None
+        categories, personas = run_together(
+            profiles.sparkSession,
+            [
+                lambda: learn_categories(training) if "categories" in training.columns else [],
+                lambda: _fit_personas_if_any(training, activity.catalog),
+            ],
+        )
 
         standard = standard_features(self.scorer.names if activity.catalog else [], categories)
         absent = {*ENGAGEMENT_FEATURES, *CLAIM_FEATURES} - set(profiles.columns)
@@ -193,6 +202,6 @@ def engagement_features(tables: MemberTables, cutoff: datetime = CUTOFF) -> Data
 
 def with_flag_list(features: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Fold the claim flags into one text column, `claim_flags`, so that the schema does not depend on the data."""
-    flagged = [F.when(F.expr(f"{quoted(FLAG_PREFIX + category)} = 1"), category) for category in categories]
-    others = [quoted(name) for name in features.columns if not name.startswith(FLAG_PREFIX)]
+    flagged = [F.when(F.expr(f"{quoted(flag_name(category))} = 1"), category) for category in categories]
+    others = [quoted(name) for name in features.columns if name not in map(flag_name, categories)]
     return features.withColumn("claim_flags", F.concat_ws(",", *flagged)).selectExpr(*others, "claim_flags")

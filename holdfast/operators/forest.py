@@ -160,8 +160,8 @@ class ChurnForest:
         return small_table(spark, rows, "feature string, importance double, position int")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the forest to a new folder."""
-        self.model.write().session(spark).save(f"{path}/trees")
+        """Write `trees` and `features.json` into a folder, in place of earlier or half-written ones."""
+        self.model.write().session(spark).overwrite().save(f"{path}/trees")
         write_json(spark, f"{path}/features.json", list(self.features))
 
     @classmethod

@@ -24,7 +24,8 @@ def fit_personas(members: DataFrame, catalog: PageCatalog) -> PrincipalAxes:
     A page enters once, weighted by the members who favour it, so no vector is ever copied per member.
     """
     fans = members.groupBy("page_order").agg(F.count("*").alias("fans"))
-    return fit_principal_axes(catalog.pages.join(fans, "page_order"), "embedding", len(PERSONA_FEATURES), "fans")
+    axes = len(PERSONA_FEATURES)
+    return fit_principal_axes(catalog.pages.join(fans, "page_order"), "embedding", axes, "fans", min_vectors=axes)
 
 
 def with_personas(members: DataFrame, catalog: PageCatalog, axes: PrincipalAxes) -> DataFrame:

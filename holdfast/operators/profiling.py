@@ -140,7 +140,10 @@ def z_score_rows(table: DataFrame, features: Sequence[str]) -> DataFrame:
 def project_to_plane(table: DataFrame, features: Sequence[str], target_col: str = "churn") -> DataFrame:
     """Every member's `x` and `y` on the two leading principal axes of the z-scores, with their label."""
     scaled = with_z_scores(table, features)
-    point = fit_principal_axes(scaled, "z_scores", 2).project("z_scores")
+    try:
+        point = fit_principal_axes(scaled, "z_scores", 2).project("z_scores")
+    except NoVectorsError:
+        point = F.lit(None).cast("array<double>")
     placed = scaled.select("member_id", target_col, point.alias("point"))
     return placed.select("member_id", target_col, F.expr("point[0] AS x"), F.expr("coalesce(get(point, 1), 0D) AS y"))
 

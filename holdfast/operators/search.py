@@ -79,7 +79,8 @@ def leaf_candidates(space: SearchSpace, count: int, winner: ForestSettings) -> l
     low, high = space.min_leaf
     strata = (np.arange(forests) + np.random.default_rng(winner.seed).random(forests)) / forests
     variants = list(zip((low + int(stratum * (high - low + 1)) for stratum in strata), cycle(space.max_features)))
-    depths = sorted(space.depths(), key=lambda depth: abs(depth - winner.max_depth))
+    # Smaller leaves than the winner's overfit sooner, so the depths lean to the shallow side.
+    depths = sorted(space.depths(), key=lambda depth: abs(depth - winner.max_depth + 0.5))
     return [
         replace(winner, max_depth=depth, min_leaf=min_leaf, max_features=max_features)
         for depth, (min_leaf, max_features) in islice(cycle(product(depths, variants)), count)

@@ -91,7 +91,7 @@ class UpliftModel:
         return control.unionByName(treated)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write both forests to a new folder."""
+        """Write both forests into a folder."""
         run_together(spark, [partial(getattr(self, arm).save, spark, f"{path}/{arm}") for arm in ARMS])
 
     @classmethod

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.plans.scoring import ScoringModel
 from holdfast.queries import inputs
 from holdfast.queries.backtests import ARM_OUTCOMES_SQL
 from holdfast.queries.behavior import WEB_BEHAVIOR_SQL
@@ -10,13 +11,13 @@ from holdfast.queries.content import SCORED_VISITS_SQL
 from holdfast.queries.loading import TYPED_LINES_SQL
 from holdfast.sources.csv_lines import FILE, table_of_file
 from holdfast.sources.tables import read_table
-from holdfast.sources.workspace import materialize, scratch_folder
+from holdfast.sources.workspace import scratch_folder
 from holdfast.streaming.alerts import risk_alerts_job
 from holdfast.streaming.ingest import ingest_job
 from holdfast.streaming.members import behavior_job, claims_job
 from holdfast.streaming.monitors import campaign_job, daily_activity_job
-from holdfast.streaming.replay import replay
-from holdfast.streaming.scoring import ScoringModel, scoring_job
+from holdfast.streaming.replay import replay, replay_whole_groups
+from holdfast.streaming.scoring import scoring_job
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -26,12 +27,8 @@ def _replay(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Dat
 def stream_csv_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed claims table after every delivered claim file has arrived."""
     lines = read_table(spark, data_dir, "csv_lines").where(table_of_file() == "claims")
-    arrivals = replay(materialize(lines.select(*FILE).distinct(), "arrivals"))
-
-    def lines_of(files: DataFrame) -> DataFrame:
-        return lines.join(files, list(FILE), "left_semi")
-
-    return ingest_job(arrivals, lines_of, "claims", scratch_folder(spark, "claims-ingest")).catch_up()
+    output_dir = scratch_folder(spark, "claims-ingest")
+    return replay_whole_groups(lines, FILE, lambda files: ingest_job(files, "claims", output_dir))
 
 
 DELIVERED_CLAIMS_SQL = f"""

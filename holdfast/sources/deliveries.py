@@ -77,8 +77,8 @@ def load_deliveries(lines: DataFrame, output_dir: str, splits: Sequence[str] = t
     """
     headers = file_headers(lines)
     chosen = _choose_files(headers, splits)
-    parsed = parse_lines(lines, headers.join(chosen, list(FILE), "left_semi"), list(DELIVERED))
-    stored = ParsedLines(parsed).write(output_dir)
+    chosen_headers = materialize(headers.join(chosen, list(FILE), "left_semi"), "csv-headers")
+    stored = ParsedLines(parse_lines(lines, chosen_headers, list(DELIVERED))).write(output_dir)
 
     contents = stored.lines.groupBy(*FILE).agg(
         F.count("*").alias("lines"), F.expr("count_if(reason IN ('bad_quoting', 'extra_fields')) AS broken_lines")

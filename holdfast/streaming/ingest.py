@@ -1,13 +1,8 @@
-"""Ingesting CSV files as they arrive.
-
-The stream is one of arrivals, a row of `drop_id` and `file_path` per file. A batch thus always holds whole files with
-their headers, while their lines are still read and parsed in parallel.
-"""
+"""Ingesting CSV files as they arrive. A batch always holds whole files, so every line comes with its header."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.sources.csv_files import read_lines, relative_path
 from holdfast.sources.csv_lines import ParsedLines, read_parsed
@@ -17,19 +12,20 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 
 
 def ingest_job(
-    arrivals: DataFrame, lines_of: Callable[[DataFrame], DataFrame], table_name: str, output_dir: str
+    files: DataFrame, table_name: str, output_dir: str, lines_of: Callable[[DataFrame], DataFrame] | None = None
 ) -> StreamJob:
     """Append the typed rows of each arriving file to a table, and its bad lines to the rejects beside it.
 
-    `lines_of` fetches the lines of a batch of arrivals. Every batch has its own partition, which a repeat after a
-    crash writes anew, so each row is stored exactly once.
+    `files` is a stream of lines, or of anything for whose batches `lines_of` can fetch the lines. Every batch has its
+    own partition, which a repeat after a crash writes anew, so each row is stored exactly once.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        ParsedLines.of(lines_of(batch), [table_name]).write(output_dir, f"lines/batch={batch_id}")
+        lines = lines_of(batch) if lines_of else batch
+        ParsedLines.of(lines, [table_name]).write(output_dir, f"lines/batch={batch_id}")
 
     def rows() -> DataFrame:
-        return read_parsed(arrivals.sparkSession, f"{output_dir}/lines", [table_name]).rows(table_name)
+        return read_parsed(files.sparkSession, f"{output_dir}/lines", [table_name]).rows(table_name)
 
     return StreamJob(arrivals.writeStream.foreachBatch(append), output_dir, rows)
 
@@ -37,16 +33,18 @@ def ingest_job(
 def folder_ingest_job(
     spark: SparkSession, folder: str, table_name: str, output_dir: str, files_per_batch: int = 1000
 ) -> StreamJob:
-    """Ingest every file under `folder` whose name ends in the table's name and '.csv'. Files must appear whole."""
+    """Ingest every file under `folder` whose name ends in the table's name and '.csv'. Files must appear whole.
+
+    Only file names are streamed, so that the lines of a large file can be read and numbered by many tasks.
+    """
     listing = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING)
         .options(pathGlobFilter=f"*{table_name}.csv", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         .load(folder)
     )
-    arrivals = listing.select(F.lit(0).cast("bigint").alias("drop_id"), relative_path(spark, folder))
 
     def lines_of(batch: DataFrame) -> DataFrame:
         return read_lines(spark, folder, [row.file_path for row in batch.collect()])
 
-    return ingest_job(arrivals, lines_of, table_name, output_dir)
+    return ingest_job(listing.select(relative_path(spark, folder)), table_name, output_dir, lines_of)

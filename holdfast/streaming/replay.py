@@ -1,10 +1,13 @@
 """Reading a stored table as a stream, to seed a streaming job with history or to rerun it."""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.sources.workspace import scratch_folder
+from holdfast.streaming.job import StreamJob
 
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -21,3 +24,18 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(folder)
+
+
+def replay_whole_groups(
+    rows: DataFrame, keys: Sequence[str], job_for: Callable[[DataFrame], StreamJob], batches: int = 3
+) -> DataFrame:
+    """Run a job over all the rows, unchanged, with rows of equal keys in the same batch, and return its result.
+
+    A large group spans many files, so each batch is delivered in full before the job is resumed on it.
+    """
+    spark = rows.sparkSession
+    inbox = scratch_folder(spark, "replay")
+    for batch in range(batches):
+        rows.where(F.pmod(F.xxhash64(*keys), F.lit(batches)) == batch).write.mode("append").parquet(inbox)
+        result = job_for(spark.readStream.schema(rows.schema).parquet(inbox)).catch_up()
+    return result

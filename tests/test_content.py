@@ -1,9 +1,12 @@
 """Encoders, pages and personas."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from holdfast.operators import pages
 from holdfast.operators.anchors import AnchorScorer, encode_pages_and_anchors, reading_profiles
@@ -15,8 +18,6 @@ from holdfast.queries import content
 from holdfast.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import assert_same_table, by_member, physical_plan, run_sql, tuples
-from tests.support.onnx_model import lookup_model
-from tests.support.warehouse import text_tables
 
 VISITS = "member_id bigint, title string, description string"
 WORD_VECTORS = "word string, weights array<float>"
@@ -40,12 +41,28 @@ def test_vectors_of_different_widths_are_refused(table):
         WordVectorEncoder(table(WORD_VECTORS, ("a", [1, 0]), ("b", [1])))
 
 
-def test_a_sentence_model_reads_texts_far_longer_than_its_window(spark, odd_dir):
-    words, vectors = zip(*text_tables()["word_vectors"])
-    sentence_model = SentenceModelEncoder(onnx_sentence_model(*lookup_model(words, np.array(vectors)), max_tokens=4), 5)
-    word_sums = WordVectorEncoder(read_table(spark, odd_dir, "word_vectors"))
-    texts = read_table(spark, odd_dir, "web_visits"), read_table(spark, odd_dir, "anchor_phrases")
-    assert_same_table(encode_pages_and_anchors(*texts, sentence_model), encode_pages_and_anchors(*texts, word_sums))
+def test_a_supplied_model_encodes_each_page_text_and_anchor_once(table):
+    encoder = SentenceModelEncoder(lambda: lambda texts: [[len(text) - 1, 4 * text.count("x")] for text in texts], 2)
+    visits = table(VISITS, (1, "x y", None), (2, "x", "y "), (3, None, None))
+    encoded = encode_pages_and_anchors(visits, table("anchor string, phrase string", ("risk", "x")), encoder)
+    expected = [("anchor", "risk", "x", [0, 1]), ("page", None, " ", [0, 0]), ("page", None, "x y ", [0.6, 0.8])]
+    assert tuples(encoded) == expected
+
+
+def test_an_onnx_model_averages_over_every_window_of_a_long_text(monkeypatch):
+    tokenizer = Tokenizer(models.WordLevel({"[UNK]": 0, "[CLS]": 1, "a": 2, "b": 3}, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.post_processor = processors.TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 1)])
+
+    def one_hot(outputs, inputs):
+        assert inputs["input_ids"].shape[1] <= 4
+        return [np.eye(4)[inputs["input_ids"]]]
+
+    session = SimpleNamespace(run=one_hot, get_inputs=lambda: [SimpleNamespace(name="input_ids")])
+    monkeypatch.setattr("onnxruntime.InferenceSession", lambda *arguments, **options: session)
+    encode = onnx_sentence_model("model.onnx", tokenizer.to_str(), max_tokens=4)()
+    expected = [[0, 100 / 400, 299 / 400, 1 / 400], [0, 1, 0, 0], [0, 0.5, 0, 0.5]]
+    np.testing.assert_allclose(encode(["a " * 299 + "b", "", "b"]), expected)
 
 
 def test_a_page_without_a_title_is_scored_but_is_never_the_favourite(table):
@@ -93,7 +110,7 @@ def test_components_are_centred_signed_and_weighted(table):
     axes = fit_principal_axes(points, "point", 1, "weight")
     assert [row[0][0] for row in points.select(axes.project("point")).collect()] == pytest.approx([-2.5, -0.5, 1.5])
     with pytest.raises(ValueError, match="but there are 2"):
-        fit_principal_axes(points.where("weight = 1"), "point", 3)
+        fit_principal_axes(points.where("weight = 1"), "point", 1, min_vectors=3)
 
 
 @pytest.mark.parametrize("warehouse", ["small_dir", "odd_dir"])

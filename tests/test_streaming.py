@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.operators.forest import ForestSettings
-from holdfast.operators.uplift import SCORE_COLUMNS, UpliftModel
+from holdfast.operators.uplift import UpliftModel
+from holdfast.plans.scoring import ScoringModel
 from holdfast.queries import inputs, streams
 from holdfast.sources.csv_lines import ParsedLines, read_parsed
 from holdfast.sources.keyed_table import KeyedTable
@@ -16,7 +17,7 @@ from holdfast.streaming.alerts import risk_alerts_job
 from holdfast.streaming.ingest import folder_ingest_job
 from holdfast.streaming.job import StreamJob
 from holdfast.streaming.replay import replay
-from holdfast.streaming.scoring import ScoringModel, scoring_job
+from holdfast.streaming.scoring import scoring_job
 from tests.support.compare import assert_same_table, run_sql, tuples
 from tests.support.encoders import RecordingEncoder
 
@@ -90,5 +91,4 @@ def test_streamed_scores_equal_batch_scores_and_a_restart_does_not_retrain(spark
     deliver_and_score("member_id % 2 = 0")
     monkeypatch.delattr(UpliftModel, "fit")
     model, streamed = deliver_and_score("member_id % 2 != 0")
-    in_one_batch = model.uplift.score(model.features.transform(test))
-    assert_same_table(streamed, in_one_batch.selectExpr(*SCORE_COLUMNS, "100 * uplift_score > 5 AS worth_calling"))
+    assert_same_table(streamed, model.score(test).selectExpr("*", "100 * uplift_score > 5 AS worth_calling"))

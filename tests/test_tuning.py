@@ -62,8 +62,9 @@ def test_cross_validation_reports_the_auc_of_each_held_out_fold(members):
     )
 
 
-def test_a_cut_forest_is_the_forest_of_that_shape(members):
-    # With a single feature nothing but the bootstrap is random, so equal seeds must give equal trees.
+def test_a_cut_forest_is_the_forest_of_that_shape(members, monkeypatch):
+    # With a single feature only the bootstrap is random, so equal seeds and partitions must give equal trees.
+    monkeypatch.setattr("holdfast.operators.forest._training_partitions", lambda rows, max_depth: 2)
     deep, shallow = (ChurnForest.fit(members, ["signal"], ForestSettings(6, depth, min_leaf=20)) for depth in (6, 2))
     cuts = subforest_probabilities(members, deep, [Shape(6, 6), Shape(6, 2), Shape(2, 6)])
     scored = by_member(shallow.with_probability(deep.with_probability(members.withColumn("cuts", cuts), "deep"), "shallow"))
