@@ -27,7 +27,7 @@ _VALUE_FORMATS = {
 
 
 def split_record(line: Column) -> Column:
-    """The fields of one line without their outer quotes, or null if its quoting is broken. Inner quotes stay doubled."""
+    """A line's fields without their outer quotes, or null if its quoting is broken. Inner quotes stay doubled."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',"?((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?'))
     is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, fields)

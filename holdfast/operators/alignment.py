@@ -19,7 +19,8 @@ INACTIVE_DAYS = 999
 
 def numeric_columns(table: DataFrame, exclude: Collection[str] = NOT_FEATURES) -> list[str]:
     """The numeric columns of any table that may serve as features, in table order."""
-    return [field.name for field in table.schema if isinstance(field.dataType, NumericType) and field.name not in exclude]
+    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numeric if name not in exclude]
 
 
 def fill_features(table: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -67,8 +67,9 @@ class AnchorScorer:
 
 
 def encode_pages_and_anchors(visits: DataFrame, phrases: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """The `embedding` of every distinct page `text` (`kind` 'page') and of every `anchor`'s phrase (`kind` 'anchor')."""
-    texts = visits.select(page_text()).distinct().selectExpr("'page' AS kind", "string(NULL) AS anchor", "page_text AS text")
+    """The `embedding` of each distinct page `text` (`kind` 'page') and each `anchor`'s phrase (`kind` 'anchor')."""
+    page_texts = visits.select(page_text()).distinct()
+    texts = page_texts.selectExpr("'page' AS kind", "string(NULL) AS anchor", "page_text AS text")
     everything = texts.union(phrases.selectExpr("'anchor'", "anchor", "phrase"))
     return encoder.encode(everything, "text").select("kind", "anchor", "text", "embedding")
 

@@ -59,7 +59,8 @@ def uplift_interval(
     return small_table(
         listed.sparkSession,
         [(arms.control_members, arms.treated_members, arms.realized_uplift, *bounds)],
-        "control_members bigint, treated_members bigint, realized_uplift double, lower_bound double, upper_bound double",
+        "control_members bigint, treated_members bigint, "
+        "realized_uplift double, lower_bound double, upper_bound double",
     )
 
 

@@ -40,7 +40,8 @@ def reader_outcomes(
     keyed = visits.where("member_id IS NOT NULL").select("member_id", page_key())
     scored = scorer.catalog(visits).attach(keyed, "page_key", "scores")
     members, reads = _ever(labels, scored, [scorer.score(anchor) >= min_score for anchor in scorer.names])
-    return cohort_outcomes(members, dict(zip(scorer.names, reads)), "anchor").select("anchor", "members", *OUTCOME_COLUMNS)
+    outcomes = cohort_outcomes(members, dict(zip(scorer.names, reads)), "anchor")
+    return outcomes.select("anchor", "members", *OUTCOME_COLUMNS)
 
 
 def list_by_severity(

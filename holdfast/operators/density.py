@@ -85,7 +85,9 @@ def _density_curves(values: DataFrame, curves: int, margin: float, points: int)
     )
 
 
-def histogram_overlay(rows: DataFrame, value_col: str, bins: int = HISTOGRAM_BINS, points: int = CURVE_POINTS) -> DataFrame:
+def histogram_overlay(
+    rows: DataFrame, value_col: str, bins: int = HISTOGRAM_BINS, points: int = CURVE_POINTS
+) -> DataFrame:
     """The density of finite values across their range, and as `scaled_count` on the scale of their histogram."""
     values = rows.select(F.lit(0).alias("curve"), F.col(value_col).alias("value"))
     return _density_curves(values, curves=1, margin=0, points=points).selectExpr(

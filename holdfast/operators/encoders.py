@@ -123,7 +123,8 @@ class CachedEncoder:
     """Takes a text's vector from a table of `text` and `embedding`, and asks `fallback` only for texts not in it."""
 
     def __init__(self, vectors: DataFrame, fallback: TextEncoder):
-        self._vectors = vectors.select(fingerprint("text").alias("_text_key"), "embedding").dropDuplicates(["_text_key"])
+        keyed = vectors.select(fingerprint("text").alias("_text_key"), "embedding")
+        self._vectors = keyed.dropDuplicates(["_text_key"])
         self._fallback = fallback
 
     def encode(self, rows: DataFrame, text_col: str) -> DataFrame:

@@ -32,7 +32,7 @@ from holdfast.sources.tables import MemberTables
 from holdfast.sources.workspace import materialize
 
 BEHAVIOR_PREFIXES = {"app_usage": "app_", "web_visits": "web_"}
-ENGAGEMENT_FEATURES = ("tenure_days", *(name for prefix in BEHAVIOR_PREFIXES.values() for name in behavior_names(prefix)))
+ENGAGEMENT_FEATURES = ("tenure_days", *behavior_names("app_"), *behavior_names("web_"))
 IDENTITY_COLUMNS = ("member_id", "split", *LABELS)
 
 

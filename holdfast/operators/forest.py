@@ -179,5 +179,6 @@ def boosted_scores(
     estimator = GBTClassifier(
         featuresCol="_features", weightCol="weight", maxIter=iterations, maxDepth=max_depth, stepSize=0.15, seed=SEED
     )
-    scored = estimator.fit(training).transform(test.withColumn("_features", array_to_vector(tree_inputs(test, features))))
+    vectors = test.withColumn("_features", array_to_vector(tree_inputs(test, features)))
+    scored = estimator.fit(training).transform(vectors)
     return scored.withColumn("churn_prob", vector_to_array(F.col("probability"))[1])

@@ -127,7 +127,8 @@ def classification_report(scored: DataFrame, prediction: Column, by: Sequence[st
     def class_figures(label: int) -> Column:
         support = F.expr(f"count_if(churn = {label})")
         right = F.expr(f"count_if(churn = {label} AND predicted = {label})")
-        return F.struct(*_class_rates(right, F.expr(f"count_if(predicted = {label})"), support), support.alias("support"))
+        guessed = F.expr(f"count_if(predicted = {label})")
+        return F.struct(*_class_rates(right, guessed, support), support.alias("support"))
 
     groups = predicted.groupBy(*by).agg(
         class_figures(0).alias("kept"),

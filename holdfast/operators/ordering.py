@@ -61,13 +61,14 @@ def with_running_sums(
     group = Window.partitionBy(_GROUP)
     earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     slice_sums = [F.sum(value).alias(name) for name, value in {**running, **totals}.items()]
+    carries = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in running]
     carried = (
         sliced.groupBy(_GROUP, SLICE)
         .agg(*slice_sums)
         .select(
             _GROUP,
             SLICE,
-            F.struct(*[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in running]).alias("_carry"),
+            F.struct(*carries).alias("_carry"),
             *[F.sum(name).over(group).alias(name) for name in totals],
         )
     )

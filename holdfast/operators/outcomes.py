@@ -34,7 +34,10 @@ def with_churn_rates(counts: DataFrame) -> DataFrame:
     """Add both arms' churn rates and `realized_uplift` to arm counts. They are null for an empty arm."""
     control, treated = "try_divide(control_churners, control_members)", "try_divide(treated_churners, treated_members)"
     return counts.selectExpr(
-        "*", f"{control} AS control_churn_rate", f"{treated} AS treated_churn_rate", f"{control} - {treated} AS realized_uplift"
+        "*",
+        f"{control} AS control_churn_rate",
+        f"{treated} AS treated_churn_rate",
+        f"{control} - {treated} AS realized_uplift",
     )
 
 

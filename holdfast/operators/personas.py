@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import run_together
@@ -49,15 +49,17 @@ def _fit_centers(personas: DataFrame, clusters: int, restarts: int, seed: int) -
     return min(run_together(personas.sparkSession, [partial(attempt, number) for number in range(restarts)]))[1]
 
 
+def _distance_to(center: Column) -> Column:
+    return F.sqrt(sum((center[axis] - F.col(name)) ** 2 for axis, name in enumerate(PERSONA_FEATURES)))
+
+
 def cluster_personas(personas: DataFrame, clusters: int = 4, restarts: int = 6, seed: int = SEED) -> DataFrame:
     """Assign every member to the nearest of `clusters` k-means centres, the best of several starts.
 
     Members who share a point are clustered as one weighted point. With few distinct points, each is a cluster.
     """
     centers = literal_array(_fit_centers(personas, clusters, restarts, seed), "array<double>")
-    distances = F.transform(
-        centers, lambda center: F.sqrt(sum((center[axis] - F.col(name)) ** 2 for axis, name in enumerate(PERSONA_FEATURES)))
-    )
+    distances = F.transform(centers, _distance_to)
     nearest = personas.select("member_id", distances.alias("distances")).selectExpr(
         "member_id",
         "int(array_position(distances, array_min(distances)) - 1) AS cluster_id",

@@ -149,7 +149,10 @@ def project_to_plane(table: DataFrame, features: Sequence[str], target_col: str
 
 
 def class_quantiles(
-    table: DataFrame, features: Sequence[str], percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99), accuracy: int = 10_000
+    table: DataFrame,
+    features: Sequence[str],
+    percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99),
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Percentiles of each feature among retained and among churned members, to within 1 / `accuracy` of rank."""
     quantiles = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)
@@ -169,7 +172,8 @@ def feature_drift(train: DataFrame, test: DataFrame, features: Sequence[str]) ->
     # A row without a value for each feature keeps the feature in the report when both deliveries are empty.
     values = train.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS index")
     for split, table in {"train": train, "test": test}.items():
-        values = values.unionByName(unpivot(table, features).withColumn("split", F.lit(split)), allowMissingColumns=True)
+        tagged = unpivot(table, features).withColumn("split", F.lit(split))
+        values = values.unionByName(tagged, allowMissingColumns=True)
     moments = values.groupBy("index").agg(*_moments("train", "split = 'train'"), *_moments("test", "split = 'test'"))
     shift = F.expr("try_divide(test_mean - train_mean, train_stddev) AS shift")
     return moments.select(feature_name(features), "train_mean", "test_mean", "train_stddev", "test_stddev", shift)

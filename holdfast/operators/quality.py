@@ -33,7 +33,9 @@ def _member_rules(members: DataFrame, cutoff: datetime) -> DataFrame:
     return _rule_rows(members, "churn_labels", failures, F.count("*"))
 
 
-def _event_rules(events: DataFrame, table_name: str, members: DataFrame, cutoff: datetime, window_days: int) -> DataFrame:
+def _event_rules(
+    events: DataFrame, table_name: str, members: DataFrame, cutoff: datetime, window_days: int
+) -> DataFrame:
     """All rules from one scan: rows collapse into distinct events, then members, and only then meet the member list."""
     time = F.col(EVENT_TIME[table_name])
     row_rules = {
@@ -78,7 +80,8 @@ def leakage_audit(members: DataFrame, visits: DataFrame, claims: DataFrame, cuto
     """
     future_visits = F.count_if(F.col("timestamp") >= instant(cutoff)).alias("future_visits")
     counts = PageCatalog.build(visits).attach(page_visit_counts(visits, future_visits), "page_key", "page_order")
-    same_favorite = favorite_order(F.col("visit_count")).eqNullSafe(favorite_order(F.expr("visit_count - future_visits")))
+    past_favorite = favorite_order(F.expr("visit_count - future_visits"))
+    same_favorite = favorite_order(F.col("visit_count")).eqNullSafe(past_favorite)
     reading = counts.groupBy("member_id").agg(
         F.sum("future_visits").alias("future_visits"), (~same_favorite).cast("int").alias("favorite_changes")
     )

@@ -69,7 +69,8 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 def depth_candidates(space: SearchSpace, count: int, seed: int = SEED) -> list[ForestSettings]:
     """The smallest forest at evenly spaced depths. It has the largest leaves, which tolerate the most depth."""
-    smallest = ForestSettings(space.n_trees[0], min_leaf=space.min_leaf[1], max_features=space.max_features[0], seed=seed)
+    leaf, rule = space.min_leaf[1], space.max_features[0]
+    smallest = ForestSettings(n_trees=space.n_trees[0], min_leaf=leaf, max_features=rule, seed=seed)
     return [replace(smallest, max_depth=round(depth)) for depth in np.linspace(*space.max_depth, count)]
 
 
@@ -92,7 +93,9 @@ def growth_candidates(space: SearchSpace, count: int, winner: ForestSettings) ->
     return [replace(winner, n_trees=int(size)) for size in np.linspace(*space.n_trees, count + 1)[1:]]
 
 
-def evaluate_candidates(folded: DataFrame, features: Sequence[str], candidates: Sequence[ForestSettings]) -> list[Trial]:
+def evaluate_candidates(
+    folded: DataFrame, features: Sequence[str], candidates: Sequence[ForestSettings]
+) -> list[Trial]:
     """Cross-validate any settings on the same folds, with one fit per fold for all that differ only in shape."""
     families: dict[ForestSettings, dict[int, Shape]] = defaultdict(dict)
     for number, settings in enumerate(candidates):
@@ -134,7 +137,8 @@ def search_settings(
 
 def reported_settings(settings: ForestSettings) -> dict[str, int | str]:
     """The settings that a search reports, by column name."""
-    return {name: getattr(settings, name) for name in ("n_trees", "max_depth", "min_leaf", "max_features", "class_weight")}
+    names = ("n_trees", "max_depth", "min_leaf", "max_features", "class_weight")
+    return {name: getattr(settings, name) for name in names}
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
@@ -142,7 +146,10 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     best = best_trial(trials)
     return small_table(
         spark,
-        [(n, *reported_settings(trial.settings).values(), trial.mean_auc, trial is best) for n, trial in enumerate(trials)],
+        [
+            (number, *reported_settings(trial.settings).values(), trial.mean_auc, trial is best)
+            for number, trial in enumerate(trials)
+        ],
         "trial int, n_trees int, max_depth int, min_leaf int, max_features string, class_weight string, "
         "mean_auc double, is_best boolean",
     )

@@ -50,7 +50,9 @@ def _node_arrays(spark: SparkSession, forest: ChurnForest) -> dict[str, np.ndarr
     return {"roots": np.flatnonzero(nodes["id"].to_numpy() == 0), **arrays}
 
 
-def _score_shapes(inputs: np.ndarray, nodes: dict[str, np.ndarray], sizes: np.ndarray, depths: np.ndarray) -> np.ndarray:
+def _score_shapes(
+    inputs: np.ndarray, nodes: dict[str, np.ndarray], sizes: np.ndarray, depths: np.ndarray
+) -> np.ndarray:
     members = np.arange(len(inputs))
     votes_by_depth = np.zeros((depths.max() + 1, len(inputs)))
     scores = np.empty((len(sizes), len(inputs)))

@@ -119,7 +119,9 @@ def uplift_segments(scores: DataFrame, clear_effect: float = CLEAR_EFFECT) -> Da
     )
 
 
-def capacity_cutoffs(scores: DataFrame, percents: Sequence[int] = (1, 5, 10, 20, 50), accuracy: int = 10_000) -> DataFrame:
+def capacity_cutoffs(
+    scores: DataFrame, percents: Sequence[int] = (1, 5, 10, 20, 50), accuracy: int = 10_000
+) -> DataFrame:
     """The score at which to cut the list to call a given percentage of members, to within 1 / `accuracy` of rank."""
     cutoffs = F.percentile_approx("uplift_score", [1 - percent / 100 for percent in percents], accuracy)
     sketched = scores.agg(F.count("*").alias("members"), cutoffs.alias("cutoffs"))

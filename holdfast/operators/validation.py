@@ -59,4 +59,5 @@ def cross_validated_auc(
     aucs = [auc for _, _, auc in results.values()]
     mean_auc = None if None in aucs else sum(aucs) / folds
     report = [(fold, *result, mean_auc) for fold, result in results.items()]
-    return small_table(rows.sparkSession, report, "fold int, members bigint, churners bigint, auc double, mean_auc double")
+    columns = "fold int, members bigint, churners bigint, auc double, mean_auc double"
+    return small_table(rows.sparkSession, report, columns)

@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 
 
 def _prediction_columns(scored: DataFrame) -> DataFrame:
-    return scored.select([name for name in ("member_id", "churn", "churn_prob", "prediction") if name in scored.columns])
+    wanted = ("member_id", "churn", "churn_prob", "prediction")
+    return scored.select([name for name in wanted if name in scored.columns])
 
 
 def _report_test_auc(predictions: DataFrame) -> float | None:
@@ -30,7 +31,9 @@ def _report_test_auc(predictions: DataFrame) -> float | None:
     return auc
 
 
-def score_churn(prepared: PreparedFeatures, settings: ForestSettings = ForestSettings()) -> tuple[DataFrame, float | None]:
+def score_churn(
+    prepared: PreparedFeatures, settings: ForestSettings = ForestSettings()
+) -> tuple[DataFrame, float | None]:
     """Train one forest on all training members; return the test members' predictions and the test AUC."""
     forest = ChurnForest.fit(prepared.train, prepared.names, settings)
     predictions = materialize(_prediction_columns(forest.predict(prepared.test)), "churn-predictions")
@@ -71,7 +74,7 @@ def run_tuning(
     threshold, forest, _ = run_together(
         spark,
         [
-            lambda: best_f1_threshold(out_of_fold_scores(prepared.train, prepared.names, best.settings)).first().threshold,
+            lambda: _choose_threshold(prepared, best.settings),
             lambda: ChurnForest.fit(prepared.train, prepared.names, best.settings),
             lambda: write_table(trial_table(spark, trials), output_dir, "trials"),
         ],

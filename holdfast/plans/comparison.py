@@ -57,5 +57,6 @@ def run_experiments(prepared: PreparedFeatures, settings: ForestSettings = Fores
     return small_table(
         spark,
         [(name, len(features), *figures[name]) for name, features in experiments.items()],
-        "experiment string, n_features int, test_members bigint, auc double, churn_recall double, churn_precision double",
+        "experiment string, n_features int, test_members bigint, "
+        "auc double, churn_recall double, churn_precision double",
     )

@@ -106,7 +106,8 @@ class PageVectorStore(DeliveryStore):
 
     def _upsert(self, delivery: DataFrame, version: int) -> None:
         pages = materialize(delivery.groupBy(*PAGE_COLUMNS).agg(*_load_span()).select("*", page_key()), "pages")
-        self.vectors.upsert(self.encoder.encode(self.vectors.unseen(pages).select("*", page_text()), "page_text"), version)
+        unseen = self.vectors.unseen(pages).select("*", page_text())
+        self.vectors.upsert(self.encoder.encode(unseen, "page_text"), version)
         self.table.upsert(self.table.beside_stored(pages).selectExpr("page_key", *_MERGED_LOAD_SPAN), version)
 
     def read(self) -> DataFrame:
@@ -119,7 +120,9 @@ class PageVectorStore(DeliveryStore):
         return CachedEncoder(self.vectors.read().select(page_text().alias("text"), "embedding"), self.encoder)
 
 
-def backfill_behavior(events: DataFrame, path: str, first_cutoff: date, last_cutoff: date, prefix: str = "") -> DataFrame:
+def backfill_behavior(
+    events: DataFrame, path: str, first_cutoff: date, last_cutoff: date, prefix: str = ""
+) -> DataFrame:
     """Write one snapshot of behaviour features per midnight in the range, and return these snapshots.
 
     The table is partitioned by `cutoff_date`. A rerun replaces the snapshots of its own dates and no others.

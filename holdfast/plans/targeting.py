@@ -34,7 +34,9 @@ class Campaign:
     test_auc: float | None
 
 
-def _deliver(scores: DataFrame, labels: DataFrame, output_dir: str, economics: Economics) -> tuple[ExportedList, dict | None]:
+def _deliver(
+    scores: DataFrame, labels: DataFrame, output_dir: str, economics: Economics
+) -> tuple[ExportedList, dict | None]:
     exported = export_call_list(scores, output_dir, economics)
     if not set(LABELS) <= set(labels.columns):
         return exported, None

@@ -59,7 +59,8 @@ def qini_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QINI_CURVE_SQL = f"""
-SELECT *, control_churners / nullif(control_members, 0) - treated_churners / nullif(treated_members, 0) AS realized_uplift,
+SELECT *,
+       control_churners / nullif(control_members, 0) - treated_churners / nullif(treated_members, 0) AS realized_uplift,
        realized_uplift * treated_members AS members_saved
 FROM (SELECT member_id, row_number() OVER down AS rank,
              count(*) FILTER (outreach = 0) OVER down AS control_members,
@@ -81,7 +82,7 @@ WITH scores AS (SELECT *, 100 * uplift_score > 5 AS is_listed FROM ({PILOT_UPLIF
     SELECT 'everyone' AS policy, * FROM scores
     UNION ALL SELECT 'uplift', * FROM scores WHERE is_listed
     UNION ALL SELECT 'risk', * FROM scores
-              QUALIFY row_number() OVER (ORDER BY prob_if_ignored DESC, member_id) <= count(*) FILTER (is_listed) OVER ()
+    QUALIFY row_number() OVER (ORDER BY prob_if_ignored DESC, member_id) <= count(*) FILTER (is_listed) OVER ()
 )
 SELECT policy, count(member_id) AS members, count(*) FILTER (is_listed) AS overlap, {ARM_OUTCOMES_SQL}
 FROM (SELECT unnest(['uplift', 'risk', 'everyone']) AS policy) LEFT JOIN chosen USING (policy) GROUP BY policy
@@ -95,7 +96,8 @@ def outreach_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OUTREACH_BY_SEVERITY_SQL = f"""
-SELECT coalesce(max_severity, -1) AS max_severity, count(*) AS members, count(*) FILTER (100 * uplift_score > 5) AS listed,
+SELECT coalesce(max_severity, -1) AS max_severity, count(*) AS members,
+       count(*) FILTER (100 * uplift_score > 5) AS listed,
        sum(greatest(100 * uplift_score - 5, 0)) AS projected_profit, avg(churn) FILTER (churn IN (0, 1)) AS churn_rate
 FROM ({PILOT_UPLIFT_SQL}) LEFT JOIN ({CLAIM_FEATURES_SQL}) USING (member_id) GROUP BY 1
 """
@@ -114,7 +116,8 @@ WITH cohorts AS (SELECT unnest(['E11.9', 'I10', 'Z71.3', 'none']) AS cohort), di
     SELECT member_id, churn, outreach, coalesce(cohort, 'none') AS cohort
     FROM churn_labels LEFT JOIN diagnosed USING (member_id)
 )
-SELECT cohort, count(member_id) AS members, {ARM_OUTCOMES_SQL} FROM cohorts LEFT JOIN members USING (cohort) GROUP BY cohort
+SELECT cohort, count(member_id) AS members, {ARM_OUTCOMES_SQL}
+FROM cohorts LEFT JOIN members USING (cohort) GROUP BY cohort
 """
 
 
@@ -142,7 +145,8 @@ def treatment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TREATMENT_BALANCE_SQL = f"""
-SELECT split, feature, avg(value) FILTER (outreach = 0) AS control_mean, avg(value) FILTER (outreach = 1) AS treated_mean,
+SELECT split, feature,
+       avg(value) FILTER (outreach = 0) AS control_mean, avg(value) FILTER (outreach = 1) AS treated_mean,
        (treated_mean - control_mean)
        / nullif(sqrt((var_pop(value) FILTER (outreach = 0) + var_pop(value) FILTER (outreach = 1)) / 2), 0)
            AS standardized_diff

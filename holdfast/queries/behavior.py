@@ -17,7 +17,8 @@ def behavior_measures_sql(prefix: str, time: str = '"timestamp"', cutoff: str =
     """The five behaviour features as SQL aggregates."""
     days_since = f"(epoch_us({cutoff}) - epoch_us(max({time}))) // 86400000000"
     return f"""{days_since} AS {prefix}days_since, count(*) AS {prefix}total_events,
-       count(DISTINCT {time}::DATE) AS {prefix}unique_days, count(*) / count(DISTINCT {time}::DATE) AS {prefix}intensity,
+       count(DISTINCT {time}::DATE) AS {prefix}unique_days,
+       count(*) / count(DISTINCT {time}::DATE) AS {prefix}intensity,
        ({days_since} <= 3)::INT AS {prefix}is_active_late"""
 
 

@@ -22,10 +22,12 @@ def _encoded_sql(rows: str, text: str) -> str:
     return f"""
 WITH texts AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM ({rows})), entries AS (
     SELECT id, unnest(range(len(weights))) AS axis, unnest(weights)::DOUBLE AS weight
-    FROM (SELECT id, lower(unnest(regexp_extract_all({text}, '[A-Za-z]+'))) AS word FROM texts) JOIN word_vectors USING (word)
+    FROM (SELECT id, lower(unnest(regexp_extract_all({text}, '[A-Za-z]+'))) AS word FROM texts)
+    JOIN word_vectors USING (word)
 ), sums AS (
     SELECT id, max(words) AS words, list(if(norm > 0, total / norm, 0) ORDER BY axis) AS vector
-    FROM (SELECT id, axis, count(*) AS words, sum(weight) AS total, sqrt(sum(total * total) OVER (PARTITION BY id)) AS norm
+    FROM (SELECT id, axis, count(*) AS words, sum(weight) AS total,
+                 sqrt(sum(total * total) OVER (PARTITION BY id)) AS norm
           FROM entries GROUP BY id, axis)
     GROUP BY id
 )
@@ -63,7 +65,8 @@ STORED_PAGE_VECTORS_SQL = f"""
 SELECT v.*, embedding
 FROM (SELECT title, description, min(load_date) AS first_load_date, max(load_date) AS last_load_date
       FROM web_visits GROUP BY ALL) v
-JOIN ({PAGE_EMBEDDINGS_SQL}) p ON v.title IS NOT DISTINCT FROM p.title AND v.description IS NOT DISTINCT FROM p.description
+JOIN ({PAGE_EMBEDDINGS_SQL}) p
+ON v.title IS NOT DISTINCT FROM p.title AND v.description IS NOT DISTINCT FROM p.description
 """
 
 
@@ -73,7 +76,8 @@ def anchor_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ANCHOR_SIMILARITY_SQL = f"""
-WITH concepts AS (SELECT list({{anchor: anchor, vector: embedding}}) FROM ({_encoded_sql("FROM anchor_phrases", "phrase")}))
+WITH phrases AS ({_encoded_sql("FROM anchor_phrases", "phrase")}),
+concepts AS (SELECT list({{anchor: anchor, vector: embedding}}) FROM phrases)
 SELECT title, description, concept.anchor, list_dot_product(embedding, concept.vector) AS score
 FROM (SELECT *, unnest((FROM concepts)) AS concept FROM ({PAGE_EMBEDDINGS_SQL}))
 """
@@ -83,14 +87,16 @@ def scored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit with its page's score for each concept."""
     visits, scorer = _visits(spark, data_dir), inputs.anchor_scorer(spark, data_dir)
     scored = scorer.catalog(visits).attach(visits.select("member_id", "timestamp", page_key()), "page_key", "scores")
-    return scored.select("member_id", "timestamp", *[scorer.score(name).alias(f"score_{name}") for name in scorer.names])
+    scores = [scorer.score(name).alias(f"score_{name}") for name in scorer.names]
+    return scored.select("member_id", "timestamp", *scores)
 
 
 SCORED_VISITS_SQL = f"""
 SELECT member_id, "timestamp", COLUMNS('^score_')
 FROM web_visits v JOIN (
     SELECT title, description, max(score) FILTER (anchor = 'risk') AS score_risk,
-           max(score) FILTER (anchor = 'medical') AS score_medical, max(score) FILTER (anchor = 'fitness') AS score_fitness,
+           max(score) FILTER (anchor = 'medical') AS score_medical,
+           max(score) FILTER (anchor = 'fitness') AS score_fitness,
            max(score) FILTER (anchor = 'lifestyle') AS score_lifestyle
     FROM ({ANCHOR_SIMILARITY_SQL}) GROUP BY ALL
 ) p ON v.title IS NOT DISTINCT FROM p.title AND v.description IS NOT DISTINCT FROM p.description

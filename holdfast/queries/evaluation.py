@@ -18,7 +18,8 @@ def _summary_sql(scored: str, group: str) -> str:
     """Per group, the figures of predicting churn above 0.5, and the AUC by the rank-sum formula."""
     return f"""
 SELECT {group}, count(*) AS members, sum(churn)::BIGINT AS churners, avg((predicted = churn)::INT) AS accuracy,
-       coalesce(avg(churn) FILTER (predicted = 1), 0) AS precision, coalesce(avg(predicted) FILTER (churn = 1), 0) AS recall,
+       coalesce(avg(churn) FILTER (predicted = 1), 0) AS precision,
+       coalesce(avg(predicted) FILTER (churn = 1), 0) AS recall,
        coalesce(2 * sum(churn * predicted) / nullif(sum(churn + predicted), 0), 0) AS f1,
        (sum(mid_rank * churn) - churners * (churners + 1) / 2) / nullif(churners * (members - churners), 0) AS auc
 FROM (SELECT *, (churn_prob > 0.5)::INT AS predicted,
@@ -35,7 +36,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROC_AUC_SQL = f"""
-SELECT model, churners AS positives, members - churners AS negatives, auc FROM ({_summary_sql(PILOT_OUTCOMES_SQL, "model")})
+SELECT model, churners AS positives, members - churners AS negatives, auc
+FROM ({_summary_sql(PILOT_OUTCOMES_SQL, "model")})
 """
 
 
@@ -72,7 +74,8 @@ classes AS (
     FROM (SELECT *, unnest([0, 1]) AS class FROM predicted) GROUP BY model, class
 )
 FROM classes
-UNION ALL SELECT model, 'macro_avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM classes GROUP BY model
+UNION ALL SELECT model, 'macro_avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT
+          FROM classes GROUP BY model
 UNION ALL SELECT model, 'weighted_avg', weighted_avg(precision, support), weighted_avg(recall, support),
                  weighted_avg(f1, support), sum(support)::BIGINT FROM classes GROUP BY model
 UNION ALL SELECT model, 'accuracy', avg((churn = prediction)::INT) AS accuracy, accuracy, accuracy, count(*)
@@ -86,7 +89,8 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRECISION_RECALL_SQL = f"""
-SELECT DISTINCT model, churn_prob AS threshold, count(*) OVER down AS predicted, (sum(churn) OVER down)::BIGINT AS true_pos,
+SELECT DISTINCT model, churn_prob AS threshold, count(*) OVER down AS predicted,
+       (sum(churn) OVER down)::BIGINT AS true_pos,
        avg(churn) OVER down AS precision,
        coalesce(sum(churn) OVER down / nullif(sum(churn) OVER (PARTITION BY model), 0), 1) AS recall
 FROM ({PILOT_OUTCOMES_SQL}) WINDOW down AS (PARTITION BY model ORDER BY churn_prob DESC)
@@ -113,7 +117,8 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCORE_CALIBRATION_SQL = f"""
-SELECT model, least(greatest(floor(10 * churn_prob), 0), 9)::INT AS bin, count(*) AS members, avg(churn_prob) AS mean_prob,
+SELECT model, least(greatest(floor(10 * churn_prob), 0), 9)::INT AS bin,
+       count(*) AS members, avg(churn_prob) AS mean_prob,
        avg(churn) AS churn_rate, any_value(brier) AS brier_score
 FROM (SELECT *, avg((churn_prob - churn) ** 2) OVER (PARTITION BY model) AS brier FROM ({PILOT_OUTCOMES_SQL}))
 GROUP BY ALL
@@ -142,8 +147,10 @@ def per_arm_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OWN_ARM_PREDICTIONS_SQL = """
-SELECT if(outreach = 0, 'control', 'treated') AS arm, if(outreach = 0, prob_if_ignored, prob_if_called) AS churn_prob, churn
-FROM pilot_scores JOIN churn_labels USING (member_id) WHERE churn IN (0, 1) AND outreach IN (0, 1) AND isfinite(churn_prob)
+SELECT if(outreach = 0, 'control', 'treated') AS arm,
+       if(outreach = 0, prob_if_ignored, prob_if_called) AS churn_prob, churn
+FROM pilot_scores JOIN churn_labels USING (member_id)
+WHERE churn IN (0, 1) AND outreach IN (0, 1) AND isfinite(churn_prob)
 """
 
 PER_ARM_AUDIT_SQL = _summary_sql(OWN_ARM_PREDICTIONS_SQL, "arm")

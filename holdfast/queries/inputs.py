@@ -41,7 +41,8 @@ def prepared_features(spark: SparkSession, data_dir: str) -> PreparedFeatures:
 
 def training_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """The feature table of the training members and its feature columns."""
-    model, table = prepare_training(read_member_tables(spark, data_dir).split("train"), feature_builder(spark, data_dir))
+    train, _ = train_and_test(spark, data_dir)
+    model, table = prepare_training(train, feature_builder(spark, data_dir))
     return table, list(model.features)
 
 

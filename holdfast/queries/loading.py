@@ -31,14 +31,17 @@ WITH cleaned AS (
            if(table_name IN ('app_usage', 'web_visits'), cells[list_position(header, 'timestamp')], NULL) AS time_text,
            cells[list_position(header, 'url')] AS url, cells[list_position(header, 'title')] AS title,
            cells[list_position(header, 'description')] AS description,
-           cells[list_position(header, 'event_type')] AS event_type, cells[list_position(header, 'icd_code')] AS icd_code
+           cells[list_position(header, 'event_type')] AS event_type,
+           cells[list_position(header, 'icd_code')] AS icd_code
     FROM cleaned
 ), typed AS (
     SELECT *, if(regexp_full_match(member_text, '-?[0-9]+'), try_cast(member_text AS BIGINT), NULL) AS member_id,
            if(regexp_full_match(churn_text, '-?[0-9]+'), try_cast(churn_text AS INT), NULL) AS churn,
            if(regexp_full_match(outreach_text, '-?[0-9]+'), try_cast(outreach_text AS INT), NULL) AS outreach,
-           if(regexp_full_match(signup_text, '\\d{{4}}-\\d\\d-\\d\\d'), try_cast(signup_text AS DATE), NULL) AS signup_date,
-           if(regexp_full_match(diagnosis_text, '\\d{{4}}-\\d\\d-\\d\\d'), try_cast(diagnosis_text AS DATE), NULL) AS diagnosis_date,
+           if(regexp_full_match(signup_text, '\\d{{4}}-\\d\\d-\\d\\d'),
+              try_cast(signup_text AS DATE), NULL) AS signup_date,
+           if(regexp_full_match(diagnosis_text, '\\d{{4}}-\\d\\d-\\d\\d'),
+              try_cast(diagnosis_text AS DATE), NULL) AS diagnosis_date,
            if(regexp_full_match(time_text, '\\d{{4}}-\\d\\d-\\d\\d[ T]\\d\\d:\\d\\d:\\d\\d'),
               try_strptime(replace(time_text, 'T', ' '), '%Y-%m-%d %H:%M:%S'), NULL) AS "timestamp"
     FROM named
@@ -51,7 +54,8 @@ WITH cleaned AS (
                    WHEN time_text IS NOT NULL AND "timestamp" IS NULL THEN 'timestamp' END AS failing
     FROM typed
 )
-SELECT *, CASE WHEN fields IS NULL OR header IS NULL THEN 'bad_quoting' WHEN len(fields) > len(header) THEN 'extra_fields'
+SELECT *, CASE WHEN fields IS NULL OR header IS NULL THEN 'bad_quoting'
+               WHEN len(fields) > len(header) THEN 'extra_fields'
                WHEN failing IS NOT NULL THEN 'bad_value' END AS reason
 FROM checked
 """
@@ -114,7 +118,8 @@ def split_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_REPORT_SQL = f"""
 WITH files AS (
-    SELECT drop_id, file_path, any_value(header) AS header, count(*) FILTER (NOT is_header AND line_text <> '') AS lines,
+    SELECT drop_id, file_path, any_value(header) AS header,
+           count(*) FILTER (NOT is_header AND line_text <> '') AS lines,
            bool_or(fields IS NULL OR len(fields) > len(header)) AS is_broken
     FROM ({CSV_RECORDS_SQL}) GROUP BY ALL
 ), wanted AS (

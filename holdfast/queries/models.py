@@ -64,7 +64,7 @@ def uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uplift scores of training and test members from unweighted forests, whose probabilities can be priced as money."""
+    """Uplift scores of training and test members from unweighted forests, so that they can be priced as money."""
     prepared = inputs.prepared_features(spark, data_dir)
     model = UpliftModel.fit(prepared.train, prepared.names, ForestSettings(class_weight=None))
     return model.score(prepared.train.union(prepared.test)).select("member_id", "split", *SCORE_COLUMNS[1:])

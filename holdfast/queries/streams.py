@@ -77,7 +77,8 @@ WHERE "timestamp" IS NOT NULL GROUP BY ALL
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per member and day on which they read about cancelling."""
     visits = _replay(spark, data_dir, "web_visits", "title", "description", "timestamp")
-    return risk_alerts_job(visits, inputs.anchor_scorer(spark, data_dir), scratch_folder(spark, "risk-alerts")).catch_up()
+    scorer = inputs.anchor_scorer(spark, data_dir)
+    return risk_alerts_job(visits, scorer, scratch_folder(spark, "risk-alerts")).catch_up()
 
 
 RISK_ALERTS_SQL = f"""

@@ -106,7 +106,9 @@ WITH spread AS (
     SELECT uplift_score, min(uplift_score) OVER () AS lo, max(uplift_score) OVER () AS hi,
            stddev_samp(uplift_score) OVER () * pow(count(*) OVER (), -0.2) AS h
     FROM ({PILOT_UPLIFT_SQL})
-), grid AS (SELECT *, lo + point * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200)) AS point FROM spread WHERE lo < hi))
+), grid AS (
+    SELECT *, lo + point * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200)) AS point FROM spread WHERE lo < hi)
+)
 SELECT point::INT AS point, x, avg(exp(-0.5 * ((x - uplift_score) / h) ** 2) / (h * sqrt(2 * pi()))) AS density,
        density * count(*) * (hi - lo) / 50 AS scaled_count
 FROM grid GROUP BY point, x, lo, hi

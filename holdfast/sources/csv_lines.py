@@ -56,7 +56,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
         position = F.expr(f"nullif(int(array_position(names, '{column}')), 0)")
         positions.append(F.when(F.col("table_name").isin(owners), position).alias(column))
     headers = first_lines.select(
-        *FILE, "table_name", "header_line_no", F.array_size("names").alias("width"), F.struct(*positions).alias("positions")
+        *FILE,
+        "table_name",
+        "header_line_no",
+        F.array_size("names").alias("width"),
+        F.struct(*positions).alias("positions"),
     )
     return materialize(headers, "csv-headers")
 
@@ -70,7 +74,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, table_names: Sequence[str]
     """
     types = _column_types(table_names)
     texts = F.struct(*[field_text(F.expr(f"try_element_at(fields, positions.{name})")).alias(name) for name in types])
-    values = F.struct(*[parse_value(F.col(f"texts.{name}"), data_type).alias(name) for name, data_type in types.items()])
+    values = F.struct(*[parse_value(F.col(f"texts.{name}"), types[name]).alias(name) for name in types])
     failures = [
         f"if(texts.{name} IS NOT NULL AND typed.{name} IS NULL, '{name}', NULL)"
         for name in sorted(types)
@@ -129,4 +133,5 @@ def read_parsed(spark: SparkSession, path: str, table_names: Sequence[str]) -> P
     """Lines of the named tables that were stored under `path` earlier, at any depth of partition folders."""
     typed = ", ".join(f"{name} {data_type.simpleString()}" for name, data_type in _column_types(table_names).items())
     notes = ", ".join(f"{name} string" for name in ("reason", "bad_column", "line_text", "table_name", "status"))
-    return ParsedLines(spark.read.schema(f"drop_id bigint, file_path string, line_no bigint, {typed}, {notes}").parquet(path))
+    schema = f"drop_id bigint, file_path string, line_no bigint, {typed}, {notes}"
+    return ParsedLines(spark.read.schema(schema).parquet(path))

@@ -83,7 +83,7 @@ def load_deliveries(lines: DataFrame, output_dir: str, splits: Sequence[str] = t
     contents = stored.lines.groupBy(*FILE).agg(
         F.count("*").alias("lines"), F.expr("count_if(reason IN ('bad_quoting', 'extra_fields')) AS broken_lines")
     )
-    lacks_date = " OR ".join(f"table_name = '{name}' AND positions.{column} IS NULL" for name, column in EVENT_TIME.items())
+    lacks_date = " OR ".join(f"table_name = '{name}' AND positions.{time} IS NULL" for name, time in EVENT_TIME.items())
     status = f"""CASE WHEN file_path IS NULL THEN 'missing'
                       WHEN width IS NULL OR broken_lines > 0 OR {lacks_date} THEN 'unreadable'
                       ELSE 'loaded' END"""

@@ -32,7 +32,9 @@ def risk_alerts_job(
         risky_pages = page_scores.read().where(F.col("score") >= min_score)
         risk_visits = batch.select("member_id", "timestamp", page_key()).join(risky_pages, "page_key")
         raised = risk_visits.groupBy("member_id", F.to_date("timestamp").alias("alert_date")).agg(
-            F.count("*").alias("risk_visits"), F.max("score").alias("max_score"), F.min("timestamp").alias("first_visit")
+            F.count("*").alias("risk_visits"),
+            F.max("score").alias("max_score"),
+            F.min("timestamp").alias("first_visit"),
         )
         merged = alerts.beside_stored(raised).selectExpr(
             *alerts.keys,

@@ -18,7 +18,8 @@ def scoring_job(
     `activity` is the summary of the event tables. It is computed before the stream starts, so a batch costs one join
     and a pass through the forests.
     """
-    placed = [materialize(model.features.place(block, activity.catalog), "activity") for block in activity.stored().blocks]
+    blocks = activity.stored().blocks
+    placed = [materialize(model.features.place(block, activity.catalog), "activity") for block in blocks]
     features = model.features.complete(Activity(placed).joined_to(members))
     scores = model.uplift.score(features).select(*SCORE_COLUMNS, economics.is_worth_calling().alias("worth_calling"))
     path = f"{output_dir}/table"

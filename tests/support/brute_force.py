@@ -38,7 +38,7 @@ def feature_table(data_dir: str) -> pd.DataFrame:
         _by_member(data_dir, ANCHOR_PROFILE_SQL),
         personas(data_dir),
         _by_member(data_dir, CLAIM_FEATURES_SQL).drop(columns="categories"),
-        flags.add_prefix("claim_cat_"),
+        flags.rename(columns={"İ": "U+0130"}).add_prefix("claim_cat_"),
     ]
     return _by_member(data_dir, "SELECT member_id, split, churn, outreach FROM churn_labels").join(blocks).fillna(0)
 
@@ -82,7 +82,8 @@ def gini_forest(
             return
         importances[tree, feature] += gain
         for side in (np.less_equal, np.greater):
-            grow(tree, weights, rows[side(train[rows, feature], cut)], asked[side(test[asked, feature], cut)], levels - 1)
+            members, queries = rows[side(train[rows, feature], cut)], asked[side(test[asked, feature], cut)]
+            grow(tree, weights, members, queries, levels - 1)
 
     for tree in range(trees):
         draws = np.bincount(random.integers(len(labels), size=len(labels)), minlength=len(labels))

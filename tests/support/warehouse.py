@@ -35,7 +35,7 @@ PAGES = [
     ("Long read", "filler " * 3000 + "doctor"),
 ]
 CODES = ["E11.9", "e119", " I10", "I10", "z71.3 ", "Z00", "M54.5", "k21", "J00", "R51", "4019", "N39", "", None]
-ODD_CODES = [".5", "`x", ",1", "é1", "'a", "E11.9,I10"]
+ODD_CODES = [".5", "`x", ",1", "é1", "İ10", "'a", "E11.9,I10"]
 
 CSV_FILES = {
     (1, "train/churn_labels.csv"): [
@@ -104,7 +104,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         return rows + rows[:25] + [(*row[:-1], date(2025, 7, 17)) for row in rows[20:30]]
 
     def probability() -> float | None:
-        return rng.choice([None, NAN, INF, -INF, 0.0, 1.0, 0.5, 0.4096]) if rng.random() < 0.15 else rng.randrange(21) / 20
+        odd_values = [None, NAN, INF, -INF, 0.0, 1.0, 0.5, 0.4096]
+        return rng.choice(odd_values) if rng.random() < 0.15 else rng.randrange(21) / 20
 
     def label() -> int | None:
         return rng.choice([None, 2]) if rng.random() < 0.1 else int(rng.random() < 0.4)
@@ -116,7 +117,10 @@ def odd_tables() -> dict[str, list[tuple]]:
     app_usage = events(500, lambda time: (rng.choice(["session", "session", "SESSION", None]), time))
     return {
         **text_tables(),
-        "churn_labels": [(m, rng.choice(signups), label(), label(), rng.choice(["train", "test", "pilot"])) for m in members],
+        "churn_labels": [
+            (member, rng.choice(signups), label(), label(), rng.choice(["train", "test", "pilot"]))
+            for member in members
+        ],
         "app_usage": app_usage,
         "web_visits": events(900, lambda time: (rng.choice(["/a", "/b", None]), *rng.choice(PAGES), time)),
         "claims": events(400, lambda time: (code(), time and time.date())),
@@ -124,6 +128,10 @@ def odd_tables() -> dict[str, list[tuple]]:
         "pilot_predictions": [(m, model, probability()) for m in [999, *members] for model in ("random", "a", "A")]
         + [(member, "constant", 0.5) for member in members]
         + [(members[3], "lonely", 1.25), (members[4], "unusable", NAN)],
-        "csv_lines": [(*file, 3 + 2 * n, line) for file, lines in CSV_FILES.items() for n, line in enumerate(lines)][::-1],
+        "csv_lines": [
+            (*file, 3 + 2 * number, line)
+            for file, lines in CSV_FILES.items()
+            for number, line in reversed(list(enumerate(lines)))
+        ],
         "events": [(n % 50, time and time - timedelta(533), m, kind) for n, (m, kind, time, _) in enumerate(app_usage)],
     }

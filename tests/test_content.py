@@ -27,7 +27,8 @@ WORD_VECTORS = "word string, weights array<float>"
 def test_word_vectors_are_summed_and_scaled(table, broadcast_bytes):
     encoder = WordVectorEncoder(table(WORD_VECTORS, ("a", [1, 0]), ("b", [0, 4]), ("c", [-1, 0])), broadcast_bytes)
     texts = table("text string", ("A-a1a,b unknown",), ("a c",), ("",))
-    assert tuples(encoder.encode(texts, "text")) == [("", 0, [0, 0]), ("A-a1a,b unknown", 4, [0.6, 0.8]), ("a c", 2, [0, 0])]
+    expected = [("", 0, [0, 0]), ("A-a1a,b unknown", 4, [0.6, 0.8]), ("a c", 2, [0, 0])]
+    assert tuples(encoder.encode(texts, "text")) == expected
 
 
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark, odd_dir):
@@ -87,14 +88,16 @@ def test_a_catalog_too_large_to_broadcast_has_its_hot_page_split(spark, as_if_la
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k",
         }
     )
-    visits = spark.range(60_000).selectExpr("id member_id", "if(id % 3 = 0, 'home', string(id % 500)) title", "'' description")
+    title = "if(id % 3 = 0, 'home', string(id % 500)) AS title"
+    visits = spark.range(60_000).selectExpr("id AS member_id", title, "'' AS description")
     totals = pages.member_favorites(visits, pages.PageCatalog.build(visits)).agg(F.count("page_order"))
     assert totals.collect()[0][0] == 60_000
     assert "skew=true" in physical_plan(totals) and "Broadcast" not in physical_plan(totals)
 
 
 def test_reach_is_exact_for_small_pages(spark, odd_dir):
-    exact = "SELECT title, description, count(*) AS visits, count(DISTINCT member_id) AS reach FROM web_visits GROUP BY ALL"
+    exact = """SELECT title, description, count(*) AS visits, count(DISTINCT member_id) AS reach
+               FROM web_visits GROUP BY ALL"""
     assert_same_table(content.approx_page_reach(spark, odd_dir), run_sql(odd_dir, exact))
 
 
@@ -102,7 +105,8 @@ def test_reach_is_close_for_large_pages_and_ignores_repeats(spark):
     visits = spark.range(100_000).selectExpr("nullif(id, 0) member_id", "string(id > 0) title", "'' description")
     once = tuples(pages.page_reach(visits).select("title", "reach"))
     assert once == [("false", 0), ("true", pytest.approx(100_000, rel=0.03))]
-    assert once == tuples(pages.page_reach(visits.union(visits.where("member_id % 3 = 0")).repartition(5)).select("title", "reach"))
+    repeated = visits.union(visits.where("member_id % 3 = 0")).repartition(5)
+    assert once == tuples(pages.page_reach(repeated).select("title", "reach"))
 
 
 def test_components_are_centred_signed_and_weighted(table):
@@ -116,7 +120,8 @@ def test_components_are_centred_signed_and_weighted(table):
 @pytest.mark.parametrize("warehouse", ["small_dir", "odd_dir"])
 def test_personas_match_a_direct_decomposition(spark, request, warehouse):
     data_dir = request.getfixturevalue(warehouse)
-    pd.testing.assert_frame_equal(by_member(content.persona_pca(spark, data_dir)), brute_force.personas(data_dir), atol=1e-9)
+    actual = by_member(content.persona_pca(spark, data_dir))
+    pd.testing.assert_frame_equal(actual, brute_force.personas(data_dir), atol=1e-9)
 
 
 def _lloyd_cost(points, seed):
@@ -133,7 +138,8 @@ def test_clusters_are_a_good_fixed_point_of_k_means(spark, small_dir):
     centers = clusters.groupby("cluster_id").first().filter(like="center").to_numpy()
     assert sorted(set(clusters.cluster_id)) == [0, 1, 2, 3]
     np.testing.assert_allclose(centers, points.groupby(clusters.cluster_id).mean(), atol=1e-4)
-    np.testing.assert_allclose(clusters.distance, np.linalg.norm(points.to_numpy()[:, None] - centers, axis=2).min(axis=1))
+    nearest = np.linalg.norm(points.to_numpy()[:, None] - centers, axis=2).min(axis=1)
+    np.testing.assert_allclose(clusters.distance, nearest)
     assert np.sum(clusters.distance**2) <= 1.05 * min(_lloyd_cost(points.to_numpy(), seed) for seed in range(10))
 
 

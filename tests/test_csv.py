@@ -34,10 +34,13 @@ def _csv_text(rows, **options):
     return text.getvalue()
 
 
-@given(rows=st.lists(st.tuples(TEXT, TEXT, TEXT), min_size=40), quoting=st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(
+    rows=st.lists(st.tuples(TEXT, TEXT, TEXT), min_size=40),
+    quoting=st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
+)
 def test_what_a_csv_writer_writes_is_read_back(table, rows, quoting):
     lines = _csv_text([("url", "title", "description"), *rows], quoting=quoting).splitlines()
-    parsed = ParsedLines.of(table(LINES, *[(0, "web_visits.csv", n, line) for n, line in enumerate(lines)]), ["web_visits"])
+    parsed = ParsedLines.of(table(LINES, *[(0, "web_visits.csv", *line) for line in enumerate(lines)]), ["web_visits"])
     expected = [(n, *(None if text in NULL_TOKENS else text for text in row)) for n, row in enumerate(rows, 1)]
     assert tuples(parsed.rows("web_visits").select("line_no", "url", "title", "description")) == expected
 
@@ -72,7 +75,7 @@ def test_lines_are_numbered_across_the_blocks_of_oddly_named_files(spark, config
 
 
 def test_quoted_fields_may_span_lines(spark, as_if_large, tmp_path):
-    rows = [(n, title, description) for n, (title, description) in enumerate([("a\nb", 'c "\n\n" d'), ("plain", "e,f")] * 9)]
+    rows = [(member, *page) for member, page in enumerate([("a\nb", 'c "\n\n" d'), ("plain", "e,f")] * 9)]
     _write(tmp_path, {"export.csv": "\ufeff" + _csv_text([("member_id", "title", "description"), *rows])})
     visits = read_csv_table(spark, str(tmp_path / "export.csv"), "web_visits", multiline=True)
     assert tuples(visits.select("member_id", "title", "description")) == rows

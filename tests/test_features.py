@@ -29,7 +29,8 @@ def _assert_features(actual, expected):
 
 def _with_flag_list(table):
     flags = table.filter(like="claim_cat_")
-    listed = [",".join(name[-1] for name in flags.columns[row == 1]) for row in flags.to_numpy()]
+    categories = flags.columns.str.removeprefix("claim_cat_").str.replace("U+0130", "İ")
+    listed = [",".join(categories[row == 1]) for row in flags.to_numpy()]
     return table.drop(columns=flags.columns).assign(claim_flags=listed)
 
 
@@ -73,7 +74,8 @@ def test_claims_without_a_code_have_a_category_but_are_not_counted(table):
 
 
 def test_realistic_feature_table(spark, small_dir):
-    _assert_features(by_member(features.member_features(spark, small_dir)), _with_flag_list(brute_force.feature_table(small_dir)))
+    expected = _with_flag_list(brute_force.feature_table(small_dir))
+    _assert_features(by_member(features.member_features(spark, small_dir)), expected)
 
 
 def test_reading_features_alone(spark, odd_dir):
@@ -125,7 +127,8 @@ def test_a_later_delivery_gets_the_training_flags(table):
     members = table("member_id bigint", (1,))
     model, _ = FeatureBuilder().fit_transform(MemberTables(members, claims=table(CLAIMS, (1, "E1"), (1, "I1"))))
     later = model.transform(MemberTables(members, claims=table(CLAIMS, (1, "E1"), (1, "Z1"))))
-    columns = "member_id bigint, total_claims bigint, max_severity int, unique_conditions bigint, claim_cat_E int, claim_cat_I int"
+    figures = "total_claims bigint, max_severity int, unique_conditions bigint"
+    columns = f"member_id bigint, {figures}, claim_cat_E int, claim_cat_I int"
     assert_same_table(later, table(columns, (1, 2, 3, 2, 1, 0)))
 
 

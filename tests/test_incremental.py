@@ -33,7 +33,8 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     stored.upsert(table(PAIRS, (1, "a")), 1)
     with pytest.raises(PySparkException, match="lost"):
-        stored.upsert(spark.range(3, numPartitions=1).selectExpr("int(id) key", "if(id < 2, 'x', raise_error('lost')) value"), 2)
+        value = "if(id < 2, 'x', raise_error('lost')) AS value"
+        stored.upsert(spark.range(3, numPartitions=1).selectExpr("int(id) AS key", value), 2)
     assert stored.latest_version() == 1
     assert stored.upsert(table(PAIRS, (2, "b")), 2)
     assert tuples(stored.read()) == [(1, "a"), (2, "b")]
@@ -64,7 +65,8 @@ def test_the_encoder_sees_each_page_once_even_across_a_crash(spark, table, odd_d
     assert tuples(store.catch_up(visits).drop("embedding")) == dates
 
     texts = table("text string", ("yoga run",), ("doctor",))
-    assert_same_table(store.cached_encoder().encode(texts, "text"), encoder.inner.encode(texts, "text").drop("known_words"))
+    direct = encoder.inner.encode(texts, "text").drop("known_words")
+    assert_same_table(store.cached_encoder().encode(texts, "text"), direct)
     assert sorted(encoder.texts) == ["doctor", "film ", "yoga ", "yoga run"]
 
 
@@ -75,7 +77,8 @@ def test_a_backfill_replaces_only_the_snapshots_that_it_reruns(spark, table, tmp
 
     backfill(member=1, event_day=1, first_day=2, last_day=5)
     backfill(member=2, event_day=3, first_day=3, last_day=4)
-    assert tuples(spark.read.parquet(str(tmp_path)).select(F.day("cutoff_date"), "member_id")) == [(2, 1), (4, 2), (5, 1)]
+    snapshots = spark.read.parquet(str(tmp_path))
+    assert tuples(snapshots.select(F.day("cutoff_date"), "member_id")) == [(2, 1), (4, 2), (5, 1)]
 
 
 def _cluster_session(settings):
@@ -84,6 +87,7 @@ def _cluster_session(settings):
 
 
 def test_on_a_cluster_scratch_space_is_the_shared_checkpoint_folder_or_nothing():
-    assert scratch_folder(_cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/holdfast-app/x-")
+    configured = _cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(configured, "x").startswith("hdfs:///shared/holdfast-app/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(_cluster_session({}), "x")

@@ -22,7 +22,8 @@ QUICK = ["--trees", "8", "--depth", "2"]
 @pytest.fixture(scope="module")
 def scored(spark, small_dir):
     """The test members with their uplift scores and filled labels."""
-    return by_member(models.uplift_scores(spark, small_dir).join(inputs.labels(spark, small_dir), "member_id").fillna(0))
+    labels = inputs.labels(spark, small_dir).fillna(0)
+    return by_member(models.uplift_scores(spark, small_dir).join(labels, "member_id"))
 
 
 def _read_list(folder):
@@ -46,18 +47,21 @@ def test_the_audit_tests_each_forest_on_its_own_arm(spark, small_dir, scored):
 
 
 def test_the_audit_reports_an_empty_arm_and_goes_on(table, tmp_path, caplog):
-    columns = "member_id int, prob_if_ignored double, prob_if_called double, uplift_score double, churn int, outreach int"
+    scores = "prob_if_ignored double, prob_if_called double, uplift_score double"
+    columns = f"member_id int, {scores}, churn int, outreach int"
     with caplog.at_level(logging.WARNING):
         audit = audit_scores(table(columns, (1, 0.75, 0.5, 0.25, 1, 0), (2, 0.25, 0.5, -0.25, 0, 0)), str(tmp_path))
     assert "treated arm has no test members" in caplog.text
     assert tuples(audit.arms.select("arm", "auc")) == [("control", 1.0)]
     assert tuples(audit.segments) == [(2, 1, 1)]
-    assert [len(pd.read_parquet(tmp_path / name)) for name in ("classification_report", "histogram", "density")] == [5, 50, 200]
+    sizes = {"classification_report": 5, "histogram": 50, "density": 200}
+    assert {name: len(pd.read_parquet(tmp_path / name)) for name in sizes} == sizes
 
 
 def test_tuning_predicts_held_out_members_better_than_chance(spark, medium_dir, tmp_path):
     space = SearchSpace(n_trees=(20, 40), max_depth=(2, 3))
-    tuned = run_tuning(*inputs.train_and_test(spark, medium_dir), str(tmp_path), inputs.feature_builder(spark, medium_dir), 5, space)
+    train, test = inputs.train_and_test(spark, medium_dir)
+    tuned = run_tuning(train, test, str(tmp_path), inputs.feature_builder(spark, medium_dir), n_trials=5, space=space)
     predictions, trials = by_member(tuned.predictions), pd.read_parquet(tmp_path / "trials")
     assert len(trials) == 5 and tuned.cross_validated_auc == trials.mean_auc.max()
     assert predictions.prediction.tolist() == (predictions.churn_prob >= tuned.threshold).astype(int).tolist()
@@ -83,7 +87,8 @@ def test_the_command_line_scores_a_csv_delivery_that_lacks_labels_and_visits(spa
     exports = {
         "churn_labels.csv": "SELECT * EXCLUDE split FROM churn_labels WHERE split = 'train'",
         "test_churn_labels.csv": "SELECT member_id, signup_date FROM churn_labels WHERE split = 'test'",
-        "train/web_visits.csv": """SELECT * REPLACE (strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS "timestamp") FROM web_visits""",
+        "train/web_visits.csv": """SELECT * REPLACE (strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS "timestamp")
+                                   FROM web_visits""",
         "claims.csv": "FROM claims",
     }
     for name, sql in exports.items():
@@ -100,7 +105,9 @@ def test_the_command_line_scores_a_csv_delivery_that_lacks_labels_and_visits(spa
     assert summary["features"] > 20 and summary["test_auc"] is None and summary["backtest"] is None
 
 
-@pytest.mark.parametrize("command, result, rows", [("validate", "input_quality", 26), ("features", "member_features", 150)])
+@pytest.mark.parametrize(
+    "command, result, rows", [("validate", "input_quality", 26), ("features", "member_features", 150)]
+)
 def test_the_command_line_on_a_warehouse(spark, odd_dir, tmp_path, command, result, rows):
     cli.main([command, "--data", odd_dir, "--output", str(tmp_path), "--cutoff", "2025-07-10"])
     assert len(pd.read_parquet(tmp_path / result)) == rows

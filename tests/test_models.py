@@ -26,7 +26,8 @@ def planted(spark):
 
 def test_the_forest_agrees_with_a_textbook_forest(spark, prepared):
     train, test = by_member(prepared.train), by_member(prepared.test)
-    expected, shares = gini_forest(train[prepared.names].to_numpy(), train.churn.to_numpy(), test[prepared.names].to_numpy())
+    known, asked = (members[prepared.names].to_numpy() for members in (train, test))
+    expected, shares = gini_forest(known, train.churn.to_numpy(), asked)
     forest = ChurnForest.fit(prepared.train, prepared.names)
 
     actual = by_member(forest.predict(prepared.test))
@@ -67,7 +68,7 @@ def test_planted_effects_are_recovered_and_survive_saving(spark, planted, tmp_pa
 
 def test_the_same_members_give_the_same_forest_however_they_are_stored(prepared):
     forests = [ChurnForest.fit(rows, prepared.names, SMALL) for rows in (prepared.train, prepared.train.repartition(7))]
-    first, second = (tuples(forest.with_probability(prepared.test).select("member_id", "churn_prob")) for forest in forests)
+    first, second = (by_member(forest.with_probability(prepared.test)).churn_prob.tolist() for forest in forests)
     assert first == second
 
 

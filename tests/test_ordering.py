@@ -25,7 +25,8 @@ def test_ranks_follow_the_order_without_gaps(table, as_if_large, entries):
 def test_running_sums_restart_in_every_group_including_the_null_one(table, as_if_large, entries):
     rows = [(key, *entry) for key, entry in enumerate(entries)]
     value = F.col("value")
-    summed = with_running_sums(table("id int, kind string, value int", *rows), ["id"], {"so_far": value}, ["kind"], {"all": value})
+    values = table("id int, kind string, value int", *rows)
+    summed = with_running_sums(values, ["id"], {"so_far": value}, group_by=["kind"], totals={"all": value})
 
     expected = []
     for kind in {row[1] for row in rows}:

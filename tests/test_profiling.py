@@ -9,7 +9,7 @@ import pytest
 from holdfast.operators import profiling
 from holdfast.operators.density import class_densities
 from holdfast.plans.profiling import run_profiling
-from holdfast.queries import inputs
+from holdfast.queries import inputs, jobs
 from holdfast.queries import profiling as queries
 from holdfast.queries.behavior import ENGAGEMENT_FEATURES_SQL
 from tests.support import brute_force
@@ -51,10 +51,12 @@ def test_correlation_matrix(spark, odd_dir, train):
 
 
 def test_correlation_uses_the_rows_that_have_both_values(table):
-    rows = [(1e9 + 1, 2.0, 0.1, 5.0), (1e9 + 2, None, 0.1, 7.0), (1e9 + 4, 3.0, 0.1, 5.0), (1e9 + 3, 9.0, 0.1, float("nan"))]
+    rows = list(zip([1e9 + 1, 1e9 + 2, 1e9 + 4, 1e9 + 3], [2.0, None, 3.0, 9.0], [0.1] * 4, [5.0, 7.0, 5.0, np.nan]))
     expected = pd.DataFrame(rows, columns=list("abcd")).corr().astype(object)
-    pairs = [(a, b, None if pd.isna(expected.at[a, b]) else pytest.approx(expected.at[a, b])) for a, b in combinations("abcd", 2)]
-    assert tuples(profiling.correlation_matrix(table("a double, b double, c double, d double", *rows), list("dcba"))) == pairs
+    expected = expected.where(expected.notna(), None)
+    pairs = [(a, b, pytest.approx(expected.at[a, b])) for a, b in combinations("abcd", 2)]
+    values = table("a double, b double, c double, d double", *rows)
+    assert tuples(profiling.correlation_matrix(values, list("dcba"))) == pairs
 
 
 def test_target_correlation(spark, odd_dir, train):
@@ -96,25 +98,38 @@ def test_density_curves(spark, odd_dir, train):
 
 def test_a_far_outlier_leaves_no_hole_in_a_density_curve(table):
     values = [*np.arange(3000) % 7, 1e7]
-    curves = class_densities(table("events double, churn int", *[(value, 0) for value in values], (5, 1), (5, 1)), ["events"])
+    members = table("events double, churn int", *[(value, 0) for value in values], (5, 1), (5, 1))
+    curves = class_densities(members, ["events"])
     _assert_density(curves.toPandas(), values)
 
 
 def test_the_profiling_job_writes_every_table(spark, odd_dir, train, tmp_path):
     tables, _ = inputs.train_and_test(spark, odd_dir)
-    top = run_profiling(tables, str(tmp_path), inputs.feature_builder(spark, odd_dir)).toPandas().sort_values("position")
+    report = run_profiling(tables, str(tmp_path), inputs.feature_builder(spark, odd_dir))
+    top = report.toPandas().sort_values("position")
     assert top.feature.tolist() == _ranked(train.corr().churn.drop("churn").abs())[:12]
-    np.testing.assert_allclose(top[["mean_retained", "mean_churned"]].T, train.groupby("churn").mean().loc[[0, 1], top.feature])
+    means = train.groupby("churn").mean().loc[[0, 1], top.feature]
+    np.testing.assert_allclose(top[["mean_retained", "mean_churned"]].T, means)
 
     width = train.shape[1]
     sizes = {path.name: len(pd.read_parquet(path)) for path in tmp_path.iterdir()}
     assert sizes.pop("feature_densities") >= 12 * 200
-    assert sizes == {"correlation_matrix": width * (width - 1) / 2, "target_correlation": width - 1, "top_features": 12, "projection": len(train)}
+    assert sizes == {
+        "correlation_matrix": width * (width - 1) / 2,
+        "target_correlation": width - 1,
+        "top_features": 12,
+        "projection": len(train),
+    }
+
+
+def test_without_training_members_the_profile_is_empty(spark, empty_dir):
+    assert jobs.feature_profile_report(spark, empty_dir).isEmpty()
 
 
 def test_drift(spark, odd_dir, members):
     train, test = (members[members.split == name].iloc[:, 3:] for name in ("train", "test"))
-    figures = [train.mean(), test.mean(), train.std(ddof=0), test.std(ddof=0), (test.mean() - train.mean()) / train.std(ddof=0)]
+    shift = (test.mean() - train.mean()) / train.std(ddof=0)
+    figures = [train.mean(), test.mean(), train.std(ddof=0), test.std(ddof=0), shift]
     actual = queries.train_test_drift(spark, odd_dir).toPandas().set_index("feature").sort_index()
     np.testing.assert_allclose(actual, pd.concat(figures, axis=1).sort_index(), atol=1e-8)
 

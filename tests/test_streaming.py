@@ -31,8 +31,9 @@ CRASH_CASES = [
 ]
 
 
-@pytest.mark.parametrize("query, sql, sink, method, fatal_write", CRASH_CASES, ids=[case[0].__name__ for case in CRASH_CASES])
-def test_a_restart_after_a_crash_in_the_second_batch(spark, odd_dir, monkeypatch, query, sql, sink, method, fatal_write):
+@pytest.mark.parametrize("case", CRASH_CASES, ids=lambda case: case[0].__name__)
+def test_a_restart_after_a_crash_in_the_second_batch(spark, odd_dir, monkeypatch, case):
+    query, sql, sink, method, fatal_write = case
     write, catch_up, writes = getattr(sink, method), StreamJob.catch_up, count(1)
 
     def write_and_crash(*arguments):
@@ -52,7 +53,8 @@ def test_a_restart_after_a_crash_in_the_second_batch(spark, odd_dir, monkeypatch
 
 
 def test_alerts_encode_a_page_only_in_the_first_batch_that_holds_it(spark, table, odd_dir, tmp_path):
-    rows = [(1, title, "refund", datetime(2025, 7, 3, hour)) for hour, title in [(9, "cancel"), (8, "cancel"), (7, "Cancel")]]
+    titles = {9: "cancel", 8: "cancel", 7: "Cancel"}
+    rows = [(1, title, "refund", datetime(2025, 7, 3, hour)) for hour, title in titles.items()]
     visits = table("member_id bigint, title string, description string, timestamp timestamp_ntz", *rows)
     scorer = inputs.anchor_scorer(spark, odd_dir)
     encoder = RecordingEncoder(scorer.encoder)
@@ -74,7 +76,8 @@ def test_files_that_land_in_a_folder_are_ingested_once(spark, tmp_path):
 
     (inbox / "test_claims.csv").write_text("diagnosis_date,member_id\n\n2025-07-02,2\n")
     assert ingest() == [("test_claims.csv", 3, 2, None, date(2025, 7, 2)), ("train/claims.csv", 2, 1, "I10", None)]
-    assert tuples(read_parsed(spark, f"{output}/lines", ["claims"]).rejects().select("line_text")) == [("not a number,I10",)]
+    rejects = read_parsed(spark, f"{output}/lines", ["claims"]).rejects()
+    assert tuples(rejects.select("line_text")) == [("not a number,I10",)]
 
 
 def test_streamed_scores_equal_batch_scores_and_a_restart_does_not_retrain(spark, odd_dir, tmp_path, monkeypatch):

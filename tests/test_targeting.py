@@ -24,7 +24,11 @@ def scores(table):
 
 @pytest.mark.parametrize(
     "cost, profits, best",
-    [(5, [20, 27.5, 28.75, 11.25], (3, 28.75)), (6.25, [18.75, 25, 25, 6.25], (2, 25)), (25, [0, -12.5, -31.25, -68.75], (0, 0))],
+    [
+        (5, [20, 27.5, 28.75, 11.25], (3, 28.75)),
+        (6.25, [18.75, 25, 25, 6.25], (2, 25)),
+        (25, [0, -12.5, -31.25, -68.75], (0, 0)),
+    ],
 )
 def test_the_list_ends_at_the_first_peak_of_profit(scores, cost, profits, best):
     curve = targeting.profit_curve(scores, Economics(cost)).toPandas().sort_values("rank")
@@ -83,7 +87,11 @@ def test_first_members_of_a_ranking_with_gaps(table):
 
 @pytest.mark.parametrize(
     "control, treated, uplift, verdict",
-    [([1, 1, 0, 0], [1, 0, 0, 0], 0.25, "success"), ([1, 0], [0, 1], 0.0, "warning"), ([1], [], None, "not_enough_history")],
+    [
+        ([1, 1, 0, 0], [1, 0, 0, 0], 0.25, "success"),
+        ([1, 0], [0, 1], 0.0, "warning"),
+        ([1], [], None, "not_enough_history"),
+    ],
 )
 def test_verdicts(table, control, treated, uplift, verdict):
     outcomes = [(churn, 0) for churn in control] + [(churn, 1) for churn in treated] + [(None, 1), (1, 2)]

@@ -67,7 +67,8 @@ def test_a_cut_forest_is_the_forest_of_that_shape(members, monkeypatch):
     monkeypatch.setattr("holdfast.operators.forest._training_partitions", lambda rows, max_depth: 2)
     deep, shallow = (ChurnForest.fit(members, ["signal"], ForestSettings(6, depth, min_leaf=20)) for depth in (6, 2))
     cuts = subforest_probabilities(members, deep, [Shape(6, 6), Shape(6, 2), Shape(2, 6)])
-    scored = by_member(shallow.with_probability(deep.with_probability(members.withColumn("cuts", cuts), "deep"), "shallow"))
+    both = shallow.with_probability(deep.with_probability(members, "deep"), "shallow")
+    scored = by_member(both.withColumn("cuts", cuts))
     np.testing.assert_allclose(np.stack(scored.cuts)[:, :2], scored[["deep", "shallow"]], atol=1e-12)
 
     inputs = Vectors.dense([np.float32(scored.signal[0])])
