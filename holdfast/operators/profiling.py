@@ -16,7 +16,7 @@ from holdfast.defaults import SEED
 from holdfast.functions.columns import double_array, literal_array, quoted, seeded_hash
 from holdfast.functions.vectors import to_matrix
 from holdfast.operators.alignment import numeric_columns
-from holdfast.operators.components import fit_principal_axes, sum_of_matrices
+from holdfast.operators.components import NoVectorsError, fit_principal_axes, sum_of_matrices
 from holdfast.sources.tables import small_table
 
 # Numeric columns that say nothing about a member. Outreach is profiled like a feature.

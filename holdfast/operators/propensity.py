@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.forest import class_counts, labelled
+from holdfast.operators.outcomes import arm_counts, with_churn_rates
 from holdfast.operators.profiling import with_z_scores
 from holdfast.sources.workspace import materialize
 
@@ -34,3 +35,15 @@ def with_propensity(table: DataFrame, features: Sequence[str], penalty: float =
     )
     scored = regression.fit(scaled).transform(scaled)
     return scored.withColumn("propensity", vector_to_array(F.col("probability"))[1]).drop("z_scores", "probability")
+
+
+def adjusted_uplift(members: DataFrame) -> DataFrame:
+    """One row: the realized uplift of members with a `propensity`, as observed and after inverse-propensity weighting.
+
+    Each member stands for the inverse of their chance to land in their own arm. That makes both arms resemble the
+    whole group in whatever the propensity was estimated from.
+    """
+    weighted = labelled(members).withColumn("weight", F.expr("1 / if(outreach = 1, propensity, 1 - propensity)"))
+    rate = "try_divide(sum(weight * churn) FILTER (WHERE outreach = {0}), sum(weight) FILTER (WHERE outreach = {0}))"
+    counts = weighted.agg(*arm_counts(), F.expr(f"{rate.format(0)} - {rate.format(1)} AS adjusted_uplift"))
+    return with_churn_rates(counts).select("control_members", "treated_members", "realized_uplift", "adjusted_uplift")

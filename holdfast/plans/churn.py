@@ -40,6 +40,11 @@ def score_churn(
     return predictions, _report_test_auc(predictions)
 
 
+def _choose_threshold(prepared: PreparedFeatures, settings: ForestSettings) -> float:
+    """The best-F1 threshold on out-of-fold scores. Scores of members that a forest has seen would flatter it."""
+    return best_f1_threshold(out_of_fold_scores(prepared.train, prepared.names, settings)).first().threshold
+
+
 @dataclass(frozen=True)
 class TunedModel:
     """The outcome of tuning. `test_auc` and `report` are None if the test members have no labels."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import backtest, cohorts, profiling
 from holdfast.operators.features import ENGAGEMENT_FEATURES, engagement_features
+from holdfast.operators.propensity import adjusted_uplift, with_propensity
 from holdfast.operators.targeting import Economics
 from holdfast.plans.outreach import backtest_call_list, export_call_list
 from holdfast.queries.behavior import ENGAGEMENT_FEATURES_SQL
@@ -36,10 +37,19 @@ FROM ({PILOT_UPLIFT_SQL}) WHERE 100 * uplift_score > 5
 """
 
 
+def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pilot_uplift(spark, data_dir).where(Economics().is_worth_calling())
+
+
 def realized_uplift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call list's realized uplift with a 95% bootstrap interval."""
-    listed = pilot_uplift(spark, data_dir).where(Economics().is_worth_calling())
-    return backtest.uplift_interval(listed, labels(spark, data_dir))
+    return backtest.uplift_interval(_listed(spark, data_dir), labels(spark, data_dir))
+
+
+def propensity_adjusted_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call list's realized uplift, corrected for called members having differed in tenure and behaviour."""
+    members = with_propensity(engagement_features(read_member_tables(spark, data_dir)), ENGAGEMENT_FEATURES)
+    return adjusted_uplift(members.join(_listed(spark, data_dir), "member_id", "left_semi"))
 
 
 def uplift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

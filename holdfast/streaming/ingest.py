@@ -27,7 +27,7 @@ def ingest_job(
     def rows() -> DataFrame:
         return read_parsed(files.sparkSession, f"{output_dir}/lines", [table_name]).rows(table_name)
 
-    return StreamJob(arrivals.writeStream.foreachBatch(append), output_dir, rows)
+    return StreamJob(files.writeStream.foreachBatch(append), output_dir, rows)
 
 
 def folder_ingest_job(

@@ -15,6 +15,7 @@ from holdfast.plans.comparison import run_experiments
 from holdfast.queries import inputs, jobs, models
 from tests.support.brute_force import pair_auc
 from tests.support.compare import by_member, run_sql, tuples
+from tests.support.warehouse import odd_tables, write_warehouse
 
 QUICK = ["--trees", "8", "--depth", "2"]
 
@@ -111,3 +112,14 @@ def test_the_command_line_scores_a_csv_delivery_that_lacks_labels_and_visits(spa
 def test_the_command_line_on_a_warehouse(spark, odd_dir, tmp_path, command, result, rows):
     cli.main([command, "--data", odd_dir, "--output", str(tmp_path), "--cutoff", "2025-07-10"])
     assert len(pd.read_parquet(tmp_path / result)) == rows
+
+
+def test_a_kept_model_scores_a_later_delivery_without_training_data(spark, tmp_path):
+    tables = odd_tables()
+    for name, splits in {"first": ("train", "test"), "later": ("test",)}.items():
+        (tmp_path / name).mkdir()
+        members = [member for member in tables["churn_labels"] if member[-1] in splits]
+        data = write_warehouse(tmp_path / name, churn_labels=members, claims=tables["claims"])
+        cli.main(["score", "--data", data, "--output", data, "--model", str(tmp_path / "model"), *QUICK])
+    assert len(_read_list(tmp_path / "first")) > 0
+    pd.testing.assert_frame_equal(_read_list(tmp_path / "first"), _read_list(tmp_path / "later"))

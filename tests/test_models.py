@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from holdfast.operators.forest import ChurnForest, ForestSettings
-from holdfast.operators.propensity import with_propensity
+from holdfast.operators.propensity import adjusted_uplift, with_propensity
 from holdfast.operators.uplift import UpliftModel
-from holdfast.queries import models
+from holdfast.queries import backtests, models
 from holdfast.queries.behavior import ENGAGEMENT_FEATURES_SQL
 from tests.support.brute_force import gini_forest, pair_auc
 from tests.support.compare import by_member, run_sql, tuples
@@ -108,3 +108,18 @@ def test_propensities_are_the_optimum_that_newtons_method_finds(spark, request,
 def test_with_one_arm_the_propensity_is_the_outreach(table):
     members = table("outreach int, tenure int", (1, 3), (1, 4), (None, 5))
     assert tuples(with_propensity(members, ["tenure"])) == [(1, 3, 1.0), (1, 4, 1.0)]
+
+
+def test_weighting_removes_the_bias_of_calling_the_members_at_risk(spark):
+    members = spark.range(20_000).selectExpr("id % 2 AS at_risk", "int(rand(1) < 0.2 + 0.6 * at_risk) AS outreach")
+    members = members.selectExpr("*", "int(rand(500) < 0.2 + 0.5 * at_risk - 0.1 * outreach) AS churn")
+    effect = adjusted_uplift(with_propensity(members, ["at_risk"])).first()
+    assert effect.realized_uplift == pytest.approx(-0.2, abs=0.03)
+    assert effect.adjusted_uplift == pytest.approx(0.1, abs=0.04)
+
+
+def test_weighting_changes_little_where_outreach_was_nearly_random(spark, medium_dir):
+    effect = backtests.propensity_adjusted_uplift(spark, medium_dir).first()
+    observed = run_sql(medium_dir, backtests.REALIZED_UPLIFT_SQL)["realized_uplift"][0].as_py()
+    assert effect.realized_uplift == pytest.approx(observed)
+    assert effect.adjusted_uplift == pytest.approx(observed, abs=0.03)
