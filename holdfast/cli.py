@@ -18,14 +18,14 @@ from holdfast.operators.sentence_models import onnx_sentence_model
 from holdfast.operators.targeting import Economics
 from holdfast.plans.audit import run_audit
 from holdfast.plans.churn import run_tuning
-from holdfast.plans.comparison import run_experiments
+from holdfast.plans.comparison import run_comparison, run_experiments
 from holdfast.plans.features import prepare_features, run_features
 from holdfast.plans.outreach import backtest_call_list, export_call_list
 from holdfast.plans.profiling import run_profiling
 from holdfast.plans.scoring import ScoringModel
 from holdfast.plans.targeting import run_targeting
 from holdfast.session import build_session
-from holdfast.sources.deliveries import load_split
+from holdfast.sources.deliveries import load_split, read_labels
 from holdfast.sources.files import exists
 from holdfast.sources.tables import MemberTables, read_member_tables, small_table, table_path, write_table
 
@@ -107,6 +107,12 @@ def experiments(spark: SparkSession, options: Options) -> None:
     write_table(run_experiments(prepared, _settings(options)), options.output, "experiments").show(truncate=False)
 
 
+def compare(spark: SparkSession, options: Options) -> None:
+    """Compare the predictions of several churn models with each other and with a baseline."""
+    predictions, labels = spark.read.parquet(options.predictions), read_labels(spark, options.labels)
+    run_comparison(predictions, labels, options.output, options.baseline).show(truncate=False)
+
+
 def profile(spark: SparkSession, options: Options) -> None:
     """Write the correlations, densities and two-dimensional map of the training features."""
     run_profiling(*_splits(spark, options, ["train"]), options.output, _builder(spark, options)).show(truncate=False)
@@ -159,6 +165,9 @@ def build_parser() -> argparse.ArgumentParser:
     money.add_argument("--cost", type=float, default=defaults.COST_PER_CALL, help="the cost of a call")
     money.add_argument("--value", type=float, default=defaults.MEMBER_VALUE, help="the worth of a saved member")
 
+    outcomes = argparse.ArgumentParser(add_help=False)
+    outcomes.add_argument("--labels", required=True, help="member outcomes, as a Parquet table or a CSV file")
+
     parser = argparse.ArgumentParser(prog="holdfast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -176,9 +185,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(profile, data, text)
     add(features, data, text)
     add(validate, data)
-    backtesting = add(backtest)
+    comparing = add(compare, outcomes)
+    comparing.add_argument("--predictions", required=True, help="a Parquet table of member_id, model and churn_prob")
+    comparing.add_argument("--baseline", default="random", help="the model that the others are set beside")
+    comparing.add_argument("--output", required=True, help="the folder for the results")
+    backtesting = add(backtest, outcomes)
     backtesting.add_argument("--list", required=True, help="the written call list")
-    backtesting.add_argument("--labels", required=True, help="member outcomes, as a Parquet table or a CSV file")
     backtesting.add_argument("--first", type=int, help="use only this many members from the top of the list")
     return parser
 

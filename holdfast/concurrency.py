@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_ACTIONS = 12
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Any]:
     """Run the actions concurrently under the caller's job group and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_ACTIONS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]

@@ -27,6 +27,9 @@ CLASS_WEIGHTS = ("balanced", "balanced_subsample", None)
 # Training keeps two integers per row and tree, so this many rows are a few hundred megabytes.
 MAX_ROWS_PER_PARTITION = 200_000
 
+# Spark ML holds growing trees in one JVM, at some 500 bytes a node. Side-by-side fits stay within this many nodes.
+MAX_NODES_AT_ONCE = 6_000_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -51,6 +54,14 @@ class ForestSettings:
         if self.class_weight not in CLASS_WEIGHTS:
             raise ValueError(f"class_weight must be one of {CLASS_WEIGHTS}.")
 
+    def nodes_per_tree(self, rows: int) -> int:
+        """How large a tree can grow on this many rows."""
+        return min(2 ** (self.max_depth + 1), 2 * rows // self.min_leaf + 1)
+
+    def fits_at_once(self, rows: int) -> int:
+        """How many such forests may be trained side by side."""
+        return max(1, MAX_NODES_AT_ONCE // (self.n_trees * self.nodes_per_tree(rows)))
+
 
 def labelled(rows: DataFrame, target_col: str = "churn") -> DataFrame:
     """The rows whose label is 0 or 1."""

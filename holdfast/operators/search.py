@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from holdfast.concurrency import run_together
 from holdfast.defaults import SEED
 from holdfast.functions.columns import literal_array
-from holdfast.operators.forest import ChurnForest, ForestSettings, class_counts
+from holdfast.operators.forest import ForestSettings, class_counts
 from holdfast.operators.metrics import roc_auc
-from holdfast.operators.subforests import Shape, subforest_probabilities
+from holdfast.operators.subforests import Shape, held_out_probabilities
 from holdfast.operators.validation import SEARCH_FOLDS, split_fold, with_folds
 from holdfast.sources.tables import small_table
-from holdfast.sources.workspace import materialize
 
 # The shares of the trials that go to the first and the last stage.
 DEPTH_SHARE = 0.4
@@ -97,20 +96,25 @@ def evaluate_candidates(
     folded: DataFrame, features: Sequence[str], candidates: Sequence[ForestSettings]
 ) -> list[Trial]:
     """Cross-validate any settings on the same folds, with one fit per fold for all that differ only in shape."""
-    families: dict[ForestSettings, dict[int, Shape]] = defaultdict(dict)
+    families: dict[ForestSettings, list[int]] = defaultdict(list)
     for number, settings in enumerate(candidates):
-        families[replace(settings, n_trees=0, max_depth=0)][number] = Shape(settings.n_trees, settings.max_depth)
+        families[replace(settings, n_trees=0, max_depth=0)].append(number)
+    shapes = [Shape(settings.n_trees, settings.max_depth) for settings in candidates]
+
+    def largest(family: ForestSettings) -> ForestSettings:
+        sizes, depths = zip(*[shapes[number] for number in families[family]])
+        return replace(family, n_trees=max(sizes), max_depth=max(depths))
 
     def score_fold(family: ForestSettings, fold: int) -> DataFrame:
-        numbers, shapes = zip(*families[family].items())
-        sizes, depths = zip(*shapes)
-        training, held_out = split_fold(folded, fold)
-        forest = ChurnForest.fit(training, features, replace(family, n_trees=max(sizes), max_depth=max(depths)))
-        by_trial = F.map_from_arrays(literal_array(numbers, "int"), subforest_probabilities(held_out, forest, shapes))
-        return materialize(held_out.select("fold", "churn", F.explode(by_trial).alias("trial", "churn_prob")), "trials")
+        cuts = [shapes[number] for number in families[family]]
+        scored = held_out_probabilities(*split_fold(folded, fold), features, largest(family), cuts)
+        trial = literal_array(families[family], "int")[F.col("shape")]
+        return scored.select(trial.alias("trial"), F.lit(fold).alias("fold"), "churn", "churn_prob")
 
+    members = folded.count()
+    at_once = min(largest(family).fits_at_once(members) for family in families)
     fits = [partial(score_fold, family, fold) for family in families for fold in range(SEARCH_FOLDS)]
-    scores = reduce(DataFrame.unionByName, run_together(folded.sparkSession, fits))
+    scores = reduce(DataFrame.unionByName, run_together(folded.sparkSession, fits, at_once))
     mean_aucs = dict(roc_auc(scores, ["trial", "fold"]).groupBy("trial").avg("auc").collect())
     return [Trial(settings, mean_aucs[number]) for number, settings in enumerate(candidates)]
 

@@ -5,6 +5,8 @@ therefore a forest trained with n trees and depth d, and one fit answers for eve
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import literal_array
 from holdfast.functions.vectors import from_matrix, to_matrix
-from holdfast.operators.forest import ChurnForest, tree_inputs
-from holdfast.sources.workspace import scratch_folder
+from holdfast.operators.forest import ChurnForest, ForestSettings, tree_inputs
+from holdfast.sources.workspace import materialize, scratch_folder
+
+# A forest with more nodes is grown and scored in parts, so that no broadcast exceeds some 60 MB.
+MAX_NODES_PER_FIT = 2_000_000
 
 
 class Shape(NamedTuple):
@@ -25,10 +31,7 @@ class Shape(NamedTuple):
 
 
 def _node_arrays(spark: SparkSession, forest: ChurnForest) -> dict[str, np.ndarray]:
-    """The forest's nodes in (tree, id) order, from its saved form. A leaf is its own child.
-
-    Like the forest itself they are bounded by its settings, at 2^(depth + 1) nodes per tree, whatever the data.
-    """
+    """The forest's nodes in (tree, id) order, from its saved form. A leaf is its own child."""
     path = scratch_folder(spark, "forest")
     forest.model.write().session(spark).save(path)
     nodes = (
@@ -78,3 +81,33 @@ def subforest_probabilities(rows: DataFrame, forest: ChurnForest, shapes: Sequen
         return from_matrix(_score_shapes(to_matrix(inputs), nodes.value, sizes, depths))
 
     return score(tree_inputs(rows, forest.features))
+
+
+def held_out_probabilities(
+    training: DataFrame, held_out: DataFrame, features: Sequence[str], settings: ForestSettings, shapes: Sequence[Shape]
+) -> DataFrame:
+    """Grow one forest and give each held-out member a `churn_prob` for every `shape`, by its place in the list.
+
+    The forest is never kept: each part of it casts its share of the votes, which are stored, and is then let go.
+    """
+    trees_per_fit = max(1, MAX_NODES_PER_FIT // settings.nodes_per_tree(training.count()))
+    votes = []
+    for grown in range(0, settings.n_trees, trees_per_fit):
+        part = replace(settings, n_trees=min(trees_per_fit, settings.n_trees - grown), seed=settings.seed + grown)
+        cuts, ballots = [], []
+        for number, shape in enumerate(shapes):
+            if shape.n_trees > grown:
+                cuts.append(Shape(min(shape.n_trees - grown, part.n_trees), shape.max_depth))
+                ballots.append({"shape": number, "share": cuts[-1].n_trees / shape.n_trees})
+
+        probabilities = subforest_probabilities(held_out, ChurnForest.fit(training, features, part), cuts)
+        cast = (
+            held_out.select("member_id", "churn", F.posexplode(probabilities).alias("cut", "probability"))
+            .withColumn("ballot", literal_array(ballots, "struct<shape: int, share: double>")[F.col("cut")])
+            .selectExpr("member_id", "churn", "ballot.shape", "ballot.share * probability AS churn_prob")
+        )
+        votes.append(materialize(cast, "votes"))
+    if len(votes) == 1:
+        return votes[0]
+    parts = reduce(DataFrame.union, votes).groupBy("member_id", "churn", "shape")
+    return parts.agg(F.sum("churn_prob").alias("churn_prob"))

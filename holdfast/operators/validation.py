@@ -13,6 +13,7 @@ from holdfast.operators.forest import ChurnForest, ForestSettings, labelled
 from holdfast.operators.metrics import roc_auc
 from holdfast.operators.ordering import with_rank
 from holdfast.sources.tables import small_table
+from holdfast.sources.workspace import materialize
 
 SEARCH_FOLDS = 3
 THRESHOLD_FOLDS = 5
@@ -43,10 +44,10 @@ def out_of_fold_scores(
     def score_fold(fold: int) -> DataFrame:
         training, held_out = split_fold(folded, fold)
         scored = ChurnForest.fit(training, features, settings).with_probability(held_out)
-        return scored.select("member_id", "churn", "fold", "churn_prob")
+        return materialize(scored.select("member_id", "churn", "fold", "churn_prob"), "held-out")
 
-    scored_folds = run_together(rows.sparkSession, [partial(score_fold, fold) for fold in range(folds)])
-    return reduce(DataFrame.unionByName, scored_folds)
+    fits = [partial(score_fold, fold) for fold in range(folds)]
+    return reduce(DataFrame.unionByName, run_together(rows.sparkSession, fits, settings.fits_at_once(folded.count())))
 
 
 def cross_validated_auc(

@@ -18,7 +18,7 @@ from holdfast.operators.targeting import (
     scenario_curves,
 )
 from holdfast.sources.call_list import read_call_list, write_call_list
-from holdfast.sources.csv_files import read_csv_table
+from holdfast.sources.deliveries import read_labels
 from holdfast.sources.files import exists
 from holdfast.sources.tables import write_table
 
@@ -74,7 +74,5 @@ def backtest_call_list(spark: SparkSession, list_path: str, labels_path: str, n:
     if missing:
         log.warning("Cannot back-test the list; not found: %s", ", ".join(missing))
         return None
-    is_csv = labels_path.endswith(".csv")
-    labels = read_csv_table(spark, labels_path, "churn_labels") if is_csv else spark.read.parquet(labels_path)
     ranking = read_call_list(spark, list_path)
-    return list_outcome(ranking if n is None else first_by_rank(ranking, n), labels)
+    return list_outcome(ranking if n is None else first_by_rank(ranking, n), read_labels(spark, labels_path))

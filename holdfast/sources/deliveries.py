@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import literal_array
-from holdfast.sources.csv_files import read_lines
+from holdfast.sources.csv_files import read_csv_table, read_lines
 from holdfast.sources.csv_lines import FILE, ParsedLines, file_headers, parse_lines
 from holdfast.sources.files import exists
 from holdfast.sources.schemas import DELIVERED, EVENT_TIME, delivered_schema
@@ -141,3 +141,8 @@ def load_split(
             skipped[name] = "unreadable" if path else "missing"
             log.warning("Skipping %s table %s in %s: %s", split, name, folder, skipped[name])
     return LoadedSplit(tables, skipped, deliveries.parsed.rejects())
+
+
+def read_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Member outcomes from a single CSV file or from a Parquet table."""
+    return read_csv_table(spark, path, "churn_labels") if path.endswith(".csv") else spark.read.parquet(path)

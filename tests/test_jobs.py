@@ -123,3 +123,9 @@ def test_a_kept_model_scores_a_later_delivery_without_training_data(spark, tmp_p
         cli.main(["score", "--data", data, "--output", data, "--model", str(tmp_path / "model"), *QUICK])
     assert len(_read_list(tmp_path / "first")) > 0
     pd.testing.assert_frame_equal(_read_list(tmp_path / "first"), _read_list(tmp_path / "later"))
+
+
+def test_the_command_line_compares_models(spark, odd_dir, tmp_path):
+    sources = ["--predictions", f"{odd_dir}/pilot_predictions.parquet", "--labels", f"{odd_dir}/churn_labels.parquet"]
+    cli.main(["compare", *sources, "--baseline", "constant", "--output", str(tmp_path)])
+    assert pd.read_parquet(tmp_path / "model_comparison").baseline_auc.tolist() == [0.5] * 5

@@ -88,5 +88,6 @@ def test_on_odd_tables_planned_as_large_ones(spark, odd_dir, as_if_large, query,
 
 
 @each_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
+def test_on_empty_tables(spark, empty_dir, configure, query, sql):
+    configure({"spark.sql.shuffle.partitions": "2"})
     assert_same_table(query(spark, empty_dir), run_sql(empty_dir, sql))

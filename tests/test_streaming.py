@@ -21,6 +21,8 @@ from holdfast.streaming.scoring import scoring_job
 from tests.support.compare import assert_same_table, run_sql, tuples
 from tests.support.encoders import RecordingEncoder
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 CRASH_CASES = [
     (streams.stream_web_behavior, streams.CURRENT_WEB_BEHAVIOR_SQL, KeyedTable, "upsert", 2),
     (streams.stream_claim_features, streams.CURRENT_CLAIM_FEATURES_SQL, KeyedTable, "upsert", 2),

@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from holdfast.operators import search, validation
 from holdfast.operators.forest import ChurnForest, ForestSettings
 from holdfast.operators.search import SearchSpace, Trial
-from holdfast.operators.subforests import Shape, subforest_probabilities
+from holdfast.operators.subforests import Shape, held_out_probabilities, subforest_probabilities
 from holdfast.queries import models
 from holdfast.sources.workspace import checkpoint
 from tests.support.brute_force import pair_auc
@@ -75,6 +75,17 @@ def test_a_cut_forest_is_the_forest_of_that_shape(members, monkeypatch):
     assert scored.cuts[0][2] == pytest.approx(np.mean([tree.predict(inputs) for tree in deep.model.trees[:2]]))
 
 
+def test_a_forest_too_large_for_one_fit_votes_in_parts(members, monkeypatch):
+    monkeypatch.setattr("holdfast.operators.subforests.MAX_NODES_PER_FIT", 3 * 8)
+    votes = held_out_probabilities(members, members, ["signal"], ForestSettings(5, 2), [Shape(5, 2), Shape(3, 2)])
+    first, second = (
+        by_member(ChurnForest.fit(members, ["signal"], part).with_probability(members)).churn_prob
+        for part in (ForestSettings(3, 2, seed=42), ForestSettings(2, 2, seed=45))
+    )
+    actual = by_member(votes).pivot(columns="shape", values="churn_prob")
+    np.testing.assert_allclose(actual, np.column_stack([(3 * first + 2 * second) / 5, first]), atol=1e-12)
+
+
 def test_shared_forests_rate_settings_as_separate_fits_do(prepared):
     candidates = [ForestSettings(60, 3, min_leaf=8), ForestSettings(80, 6, min_leaf=8)]
     trials = search.evaluate_candidates(validation.with_folds(prepared.train, {"fold": 3}), prepared.names, candidates)
