@@ -39,4 +39,4 @@ def diagnosis_severity(category: Column, severities: Mapping[str, int] = SEVERIT
 def is_code(code: Column, wanted: str) -> Column:
     """True if the whole code is the wanted one, ignoring case, spaces and dots: 'e119' and ' E11.9' are the same."""
     characters = [re.escape(character) for character in wanted if character not in " ."]
-    return code.rlike("[ .]*".join([r"(?iu)\A", *characters, r"\z"]))
+    return code.rlike("[ .]*".join([r"(?i)\A", *characters, r"\z"]))

@@ -36,7 +36,8 @@ CRASH_CASES = [
 @pytest.mark.parametrize("case", CRASH_CASES, ids=lambda case: case[0].__name__)
 def test_a_restart_after_a_crash_in_the_second_batch(spark, odd_dir, monkeypatch, case):
     query, sql, sink, method, fatal_write = case
-    write, catch_up, writes = getattr(sink, method), StreamJob.catch_up, count(1)
+    write, catch_up = getattr(sink, method), StreamJob.catch_up
+    writes, crashes = count(1), []
 
     def write_and_crash(*arguments):
         result = write(*arguments)
@@ -45,13 +46,16 @@ def test_a_restart_after_a_crash_in_the_second_batch(spark, odd_dir, monkeypatch
         return result
 
     def crash_and_restart(job):
-        with pytest.raises(StreamingQueryException, match="staged crash"):
-            catch_up(job)
-        return catch_up(job)
+        try:
+            return catch_up(job)
+        except StreamingQueryException as crash:
+            crashes.append(str(crash))
+            return catch_up(job)
 
     monkeypatch.setattr(sink, method, write_and_crash)
     monkeypatch.setattr(StreamJob, "catch_up", crash_and_restart)
     assert_same_table(query(spark, odd_dir), run_sql(odd_dir, sql))
+    assert len(crashes) == 1 and "staged crash" in crashes[0]
 
 
 def test_alerts_encode_a_page_only_in_the_first_batch_that_holds_it(spark, table, odd_dir, tmp_path):
