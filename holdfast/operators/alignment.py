@@ -37,5 +37,6 @@ def fill_labels(members: DataFrame) -> DataFrame:
 def aligned_features(table: DataFrame, features: Sequence[str]) -> Column:
     """The training features as one array in training order. What the table lacks is 0; what it adds is ignored."""
     present = set(table.columns)
-    values = [f"coalesce(nanvl(double({quoted(name)}), 0D), 0D)" if name in present else "0D" for name in features]
-    return F.expr(f"array({', '.join(values)})")
+    values = ", ".join(f"double({quoted(name)})" if name in present else "0D" for name in features)
+    # Filling inside the array keeps the generated code small enough for the JVM to compile, however many columns.
+    return F.expr(f"transform(array({values}), value -> coalesce(nanvl(value, 0D), 0D))")

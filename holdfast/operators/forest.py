@@ -85,8 +85,8 @@ def tree_inputs(rows: DataFrame, features: Sequence[str]) -> Column:
 
 
 def _training_partitions(rows: int, max_depth: int) -> int:
-    """More partitions share out the rows, but each ships a histogram per tree node; the root balances the two."""
-    return math.ceil(max(math.sqrt(rows / 2 ** (max_depth + 3)), rows / MAX_ROWS_PER_PARTITION))
+    """More partitions share out the rows, but each ships a histogram per node. A square root balances the two."""
+    return math.ceil(max(2, math.sqrt(rows / 2 ** (max_depth + 3)), rows / MAX_ROWS_PER_PARTITION))
 
 
 def _training_set(rows: DataFrame, features: Sequence[str], settings: ForestSettings, target_col: str) -> DataFrame:

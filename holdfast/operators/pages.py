@@ -61,6 +61,13 @@ class PageCatalog:
         return rows.join(F.broadcast(lookup) if self.size <= MAX_BROADCAST_PAGES else lookup, key, "left")
 
 
+def named_visit_counts(visits: DataFrame) -> DataFrame:
+    """`visit_count` per member, title and description. The text is joined back only after counting."""
+    complete = visits.dropna(subset=list(PAGE_COLUMNS))
+    named = page_visit_counts(complete).join(PageCatalog.build(complete).pages, "page_key", "left")
+    return named.select("member_id", *PAGE_COLUMNS, "visit_count")
+
+
 def favorite_order(count: Column) -> Column:
     """An aggregate: the `page_order` with the highest positive count, the lowest on ties.
 

@@ -4,7 +4,7 @@ Most functions unpivot the table and group by feature. That keeps plans small ho
 aggregation means that a task shuffles only one row per feature.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.defaults import SEED
-from holdfast.functions.columns import double_array, literal_array, quoted, seeded_hash
+from holdfast.functions.columns import double_array, literal_array, seeded_hash
+from holdfast.functions.numeric import share
 from holdfast.functions.vectors import to_matrix
 from holdfast.operators.alignment import numeric_columns
 from holdfast.operators.components import NoVectorsError, fit_principal_axes, sum_of_matrices
@@ -117,24 +118,33 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(table.sparkSession, pairs, "feature_a string, feature_b string, correlation double")
 
 
+def _fit_z_score(table: DataFrame, features: Sequence[str]) -> Callable[[Column, Column], Column]:
+    """The z-score of a value, given the index of its feature."""
+    values = table.select(F.posexplode(double_array(features)).alias("index", "value")).fillna({"value": 0.0})
+    means, scales = [0.0] * len(features), [0.0] * len(features)
+    for index, mean, stddev in values.groupBy("index").agg(*_moments("value")).collect():
+        means[index], scales[index] = mean, stddev
+
+    def z_score(value: Column, index: Column) -> Column:
+        deviation = F.coalesce(value, F.lit(0.0)) - literal_array(means, "double")[index]
+        return share(deviation, literal_array(scales, "double")[index])
+
+    return z_score
+
+
 def with_z_scores(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add `z_scores`, an array with each feature in population standard deviations from its mean.
 
     A missing value counts as 0 before scaling, and a constant feature scales to 0.
     """
-    filled = table.fillna(0, [quoted(name) for name in features])
-    moments = unpivot(filled, features).groupBy("index").agg(*_moments("value")).collect()
-    scaled = ["0D"] * len(features)
-    for index, mean, stddev in moments:
-        if stddev > 0:
-            scaled[index] = f"({quoted(features[index])} - double('{mean!r}')) * double('{1 / stddev!r}')"
-    return filled.withColumn("z_scores", F.expr(f"array({', '.join(scaled)})"))
+    return table.withColumn("z_scores", F.transform(double_array(features), _fit_z_score(table, features)))
 
 
 def z_score_rows(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The z-scores in long form: one row per member and feature."""
-    rows = with_z_scores(table, features).select("member_id", F.posexplode("z_scores").alias("index", "z_score"))
-    return rows.select("member_id", feature_name(features), "z_score")
+    """The same z-scores in long form: one row per member and feature."""
+    z_score = _fit_z_score(table, features)(F.col("value"), F.col("index"))
+    rows = table.select("member_id", F.posexplode(double_array(features)).alias("index", "value"))
+    return rows.select("member_id", feature_name(features), z_score.alias("z_score"))
 
 
 def project_to_plane(table: DataFrame, features: Sequence[str], target_col: str = "churn") -> DataFrame:

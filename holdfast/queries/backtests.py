@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import backtest, cohorts, profiling
 from holdfast.operators.features import ENGAGEMENT_FEATURES, engagement_features
 from holdfast.operators.propensity import adjusted_uplift, with_propensity
-from holdfast.operators.targeting import Economics
+from holdfast.operators.targeting import Economics, best_list_size, rank_members
 from holdfast.plans.outreach import backtest_call_list, export_call_list
 from holdfast.queries.behavior import ENGAGEMENT_FEATURES_SQL
 from holdfast.queries.claims import CLAIM_FEATURES_SQL
@@ -37,6 +37,18 @@ FROM ({PILOT_UPLIFT_SQL}) WHERE 100 * uplift_score > 5
 """
 
 
+def listed_member_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member records behind the back-test: those of the first ranks, up to the most profitable list size."""
+    scores = pilot_uplift(spark, data_dir)
+    listed = backtest.first_by_rank(rank_members(scores), best_list_size(scores).first().best_n)
+    return labels(spark, data_dir).join(listed, "member_id", "left_semi")
+
+
+LISTED_MEMBER_LABELS_SQL = f"""
+SELECT * FROM churn_labels WHERE member_id IN (SELECT member_id FROM ({PILOT_UPLIFT_SQL}) WHERE 100 * uplift_score > 5)
+"""
+
+
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
     return pilot_uplift(spark, data_dir).where(Economics().is_worth_calling())
 

@@ -22,6 +22,22 @@ def behavior_measures_sql(prefix: str, time: str = '"timestamp"', cutoff: str =
        ({days_since} <= 3)::INT AS {prefix}is_active_late"""
 
 
+def cutoff_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app sessions that behaviour features may see: those dated strictly before the cutoff."""
+    return behavior.before_cutoff(read_table(spark, data_dir, "app_usage"))
+
+
+SESSIONS_BEFORE_CUTOFF_SQL = """SELECT * FROM app_usage WHERE "timestamp" < '2025-07-15'"""
+
+
+def tenure_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's whole days from signup to the cutoff, null where the signup date is unknown."""
+    return features.with_tenure(read_table(spark, data_dir, "churn_labels")).select("member_id", "tenure_days")
+
+
+TENURE_SQL = "SELECT member_id, DATE '2025-07-15' - signup_date AS tenure_days FROM churn_labels"
+
+
 def behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and intensity per user of the general event log, which has its own columns and cutoff."""
     return behavior.behavior_features(read_table(spark, data_dir, "events"), EVENT_LOG_CUTOFF, "user_id", "ts")

@@ -118,15 +118,24 @@ FROM ({SCORED_VISITS_SQL}) WHERE member_id IS NOT NULL GROUP BY member_id
 """
 
 
+def page_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each member visited each page that has both a title and a description."""
+    return pages.named_visit_counts(_visits(spark, data_dir))
+
+
+PAGE_VISIT_COUNTS_SQL = """
+SELECT member_id, title, description, count(*) AS visit_count FROM web_visits
+WHERE member_id IS NOT NULL AND title IS NOT NULL AND description IS NOT NULL GROUP BY ALL
+"""
+
+
 def favorite_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's most visited page."""
     return pages.favorite_pages(_visits(spark, data_dir))
 
 
-FAVORITE_PAGE_SQL = """
-SELECT member_id, title, description, count(*) AS visit_count, count(*) OVER (PARTITION BY member_id) AS distinct_pages
-FROM web_visits WHERE member_id IS NOT NULL AND title IS NOT NULL AND description IS NOT NULL
-GROUP BY member_id, title, description
+FAVORITE_PAGE_SQL = f"""
+SELECT *, count(*) OVER (PARTITION BY member_id) AS distinct_pages FROM ({PAGE_VISIT_COUNTS_SQL})
 QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY visit_count DESC, title, description) = 1
 """
 

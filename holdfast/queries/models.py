@@ -8,7 +8,7 @@ from holdfast.operators.features import ENGAGEMENT_FEATURES, engagement_features
 from holdfast.operators.forest import ChurnForest, ForestSettings
 from holdfast.operators.propensity import with_propensity
 from holdfast.operators.search import search_settings, trial_table
-from holdfast.operators.uplift import SCORE_COLUMNS, UpliftModel, with_arm_weights
+from holdfast.operators.uplift import SCORE_COLUMNS, UpliftModel, with_arm, with_arm_weights
 from holdfast.plans.churn import score_churn
 from holdfast.plans.comparison import run_experiments
 from holdfast.queries import inputs
@@ -19,19 +19,28 @@ def _training_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_labels(inputs.labels(spark, data_dir).where("split = 'train'").select("member_id", "churn", "outreach"))
 
 
+def treatment_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training members of the control and the treated arm."""
+    return with_arm(_training_members(spark, data_dir)).select("member_id", "arm", "churn")
+
+
+TRAINING_ARMS_SQL = """
+SELECT member_id, CASE coalesce(outreach, 0) WHEN 0 THEN 'control' WHEN 1 THEN 'treated' END AS arm,
+       coalesce(churn, 0) AS churn
+FROM churn_labels WHERE split = 'train' AND arm IS NOT NULL
+"""
+
+
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training member's arm, and the weight that makes churners and others count equally within it."""
     return with_arm_weights(_training_members(spark, data_dir)).select("member_id", "arm", "churn", "weight")
 
 
-BALANCED_WEIGHTS_SQL = """
+BALANCED_WEIGHTS_SQL = f"""
 SELECT member_id, arm, churn,
        count(*) OVER (PARTITION BY arm)
        / (count(DISTINCT churn) OVER (PARTITION BY arm) * count(*) OVER (PARTITION BY arm, churn)) AS weight
-FROM (SELECT member_id, coalesce(churn, 0) AS churn,
-             CASE coalesce(outreach, 0) WHEN 0 THEN 'control' WHEN 1 THEN 'treated' END AS arm
-      FROM churn_labels WHERE split = 'train')
-WHERE churn IN (0, 1) AND arm IS NOT NULL
+FROM ({TRAINING_ARMS_SQL}) WHERE churn IN (0, 1)
 """
 
 

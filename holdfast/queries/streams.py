@@ -16,12 +16,12 @@ from holdfast.streaming.alerts import risk_alerts_job
 from holdfast.streaming.ingest import ingest_job
 from holdfast.streaming.members import behavior_job, claims_job
 from holdfast.streaming.monitors import campaign_job, daily_activity_job
-from holdfast.streaming.replay import replay, replay_whole_groups
+from holdfast.streaming.replay import replay_table, replay_whole_groups
 from holdfast.streaming.scoring import scoring_job
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name).select("member_id", *columns))
+    return replay_table(spark, data_dir, name, ["member_id", *columns])
 
 
 def stream_csv_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from holdfast.sources.files import child_names, exists, write_json
+from holdfast.sources.tables import small_table
 
 _VERSION = "_version"
 _COMMIT_MARKER = "_COMMITTED"
@@ -94,7 +95,10 @@ class KeyedTable:
 
     def _stored(self) -> DataFrame:
         schema = StructType([*self.schema, StructField(_VERSION, LongType())])
-        return self.spark.read.schema(schema).parquet(*[commit.folder for commit in self._live_commits()])
+        folders = [commit.folder for commit in self._live_commits()]
+        if not folders:
+            return small_table(self.spark, [], schema.toDDL())
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if self.insert_only:

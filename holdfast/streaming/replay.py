@@ -3,27 +3,42 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from holdfast.sources.schemas import STORED
+from holdfast.sources.tables import read_table, table_path
 from holdfast.sources.workspace import scratch_folder
 from holdfast.streaming.job import StreamJob
 
-MAX_ROWS_PER_FILE = 2_000_000
+
+def _file_count(spark: SparkSession, path: str, schema: StructType) -> int:
+    return len(spark.read.schema(schema).parquet(path).inputFiles())
+
+
+def _stream_files(spark: SparkSession, folder: str, schema: StructType, batches: int) -> DataFrame:
+    files_per_batch = max(_file_count(spark, folder, schema) // batches, 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """All the rows, unchanged, as a stream of about `batches` micro-batches with the same schema.
 
     A file stream advances by whole files, so the rows are first laid out, without a shuffle, in files of at most one
-    batch each. Select the columns that the job needs beforehand.
+    batch each.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    rows_per_file = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_FILE)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(folder)
+    folder = scratch_folder(rows.sparkSession, "replay")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    return _stream_files(rows.sparkSession, folder, rows.schema, batches)
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int = 3) -> DataFrame:
+    """Some columns of a warehouse table as a stream with its declared schema. A table of many files is not copied."""
+    path = table_path(data_dir, name)
+    if _file_count(spark, path, STORED[name]) >= batches:
+        return _stream_files(spark, path, STORED[name], batches).select(*columns)
+    return replay(read_table(spark, data_dir, name).select(*columns), batches)
 
 
 def replay_whole_groups(

@@ -25,6 +25,8 @@ STATED_IN_SQL = [
     (loading.csv_rejects, loading.REJECTED_LINES_SQL),
     (quality.input_quality_report, quality.INPUT_QUALITY_SQL),
     (quality.cutoff_leakage_audit, quality.CUTOFF_LEAKAGE_SQL),
+    (behavior.cutoff_filter, behavior.SESSIONS_BEFORE_CUTOFF_SQL),
+    (behavior.tenure_days, behavior.TENURE_SQL),
     (behavior.behavior_features, behavior.EVENT_LOG_BEHAVIOR_SQL),
     (behavior.behavior_upsert, behavior.APP_BEHAVIOR_SQL),
     (behavior.behavior_backfill, behavior.WEB_BEHAVIOR_HISTORY_SQL),
@@ -38,8 +40,10 @@ STATED_IN_SQL = [
     (content.anchor_similarity, content.ANCHOR_SIMILARITY_SQL),
     (content.scored_visits, content.SCORED_VISITS_SQL),
     (content.anchor_profile, content.ANCHOR_PROFILE_SQL),
+    (content.page_visit_counts, content.PAGE_VISIT_COUNTS_SQL),
     (content.favorite_page, content.FAVORITE_PAGE_SQL),
     (features.align_features, features.ALIGNED_FEATURES_SQL),
+    (models.treatment_split, models.TRAINING_ARMS_SQL),
     (models.balanced_weights, models.BALANCED_WEIGHTS_SQL),
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
     (evaluation.threshold_predict, evaluation.THRESHOLD_PREDICTIONS_SQL),
@@ -58,6 +62,7 @@ STATED_IN_SQL = [
     (targeting.uplift_histogram, targeting.UPLIFT_HISTOGRAM_SQL),
     (targeting.uplift_density, targeting.UPLIFT_DENSITY_SQL),
     (backtests.realized_uplift, backtests.REALIZED_UPLIFT_SQL),
+    (backtests.listed_member_labels, backtests.LISTED_MEMBER_LABELS_SQL),
     (backtests.uplift_deciles, backtests.UPLIFT_DECILES_SQL),
     (backtests.qini_curve, backtests.QINI_CURVE_SQL),
     (backtests.risk_vs_uplift_backtest, backtests.POLICY_OUTCOMES_SQL),

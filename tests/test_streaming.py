@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,10 +14,11 @@ from holdfast.plans.scoring import ScoringModel
 from holdfast.queries import inputs, streams
 from holdfast.sources.csv_lines import ParsedLines, read_parsed
 from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.tables import read_table
 from holdfast.streaming.alerts import risk_alerts_job
 from holdfast.streaming.ingest import folder_ingest_job
 from holdfast.streaming.job import StreamJob
-from holdfast.streaming.replay import replay
+from holdfast.streaming.replay import replay, replay_table
 from holdfast.streaming.scoring import scoring_job
 from tests.support.compare import assert_same_table, run_sql, tuples
 from tests.support.encoders import RecordingEncoder
@@ -58,6 +60,20 @@ def test_a_restart_after_a_crash_in_the_second_batch(spark, odd_dir, monkeypatch
     assert len(crashes) == 1 and "staged crash" in crashes[0]
 
 
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp_path, is_partitioned):
+    claims, data_dir = read_table(spark, odd_dir, "claims"), odd_dir
+    if is_partitioned:
+        data_dir = str(tmp_path)
+        claims.write.partitionBy("load_date").parquet(f"{data_dir}/claims.parquet")
+
+    batches = []
+    writer = replay_table(spark, data_dir, "claims", claims.columns).writeStream
+    StreamJob(writer.foreachBatch(lambda batch, _: batches.append(batch.toArrow())), str(tmp_path), list).catch_up()
+    assert len(batches) >= 3
+    assert_same_table(pa.concat_tables(batches), claims)
+
+
 def test_alerts_encode_a_page_only_in_the_first_batch_that_holds_it(spark, table, odd_dir, tmp_path):
     titles = {9: "cancel", 8: "cancel", 7: "Cancel"}
     rows = [(1, title, "refund", datetime(2025, 7, 3, hour)) for hour, title in titles.items()]
