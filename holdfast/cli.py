@@ -87,7 +87,7 @@ def score(spark: SparkSession, options: Options) -> None:
     else:
         train, test = _splits(spark, options)
         model = ScoringModel.load_or_train(options.model, train, _builder(spark, options), settings=_settings(options))
-    scores = write_table(model.score(test), options.output, "uplift_scores")
+    scores = write_table(model.score(test, options.cutoff), options.output, "uplift_scores")
     export_call_list(scores, options.output, Economics(options.cost, options.value))
 
 

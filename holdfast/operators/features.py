@@ -144,6 +144,10 @@ class FeatureModel:
     categories: Sequence[str]
     personas: PrincipalAxes | None = None
 
+    def at(self, cutoff: datetime) -> "FeatureModel":
+        """The same model for a delivery whose history ends at another time."""
+        return replace(self, builder=replace(self.builder, cutoff=cutoff))
+
     def transform(self, tables: MemberTables) -> DataFrame:
         """The features of another delivery. Those that need a table it lacks are left out."""
         activity = self.builder.summarize(tables)

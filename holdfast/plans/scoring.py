@@ -1,6 +1,7 @@
 """An uplift model that is trained once and kept, for scoring later deliveries."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,10 @@ class ScoringModel:
     features: FeatureModel
     uplift: UpliftModel
 
-    def score(self, tables: MemberTables) -> DataFrame:
-        """Both probabilities and the uplift score of every member of a delivery."""
-        return self.uplift.score(self.features.transform(tables)).select(*SCORE_COLUMNS)
+    def score(self, tables: MemberTables, cutoff: datetime | None = None) -> DataFrame:
+        """Both probabilities and the uplift score of a delivery's members, at its own cutoff or that of training."""
+        features = self.features.at(cutoff) if cutoff else self.features
+        return self.uplift.score(features.transform(tables)).select(*SCORE_COLUMNS)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model. The feature file comes last, so its presence says that the model is complete."""

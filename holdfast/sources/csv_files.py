@@ -10,7 +10,7 @@ from holdfast.operators.ordering import with_running_sums
 from holdfast.sources.csv_lines import FILE, LINE, ParsedLines
 from holdfast.sources.files import encoded_path
 from holdfast.sources.schemas import delivered_schema
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import materialize, scratch_folder
 
 # A quote that stays open for longer is taken for a stray one, and its lines are left as they are.
 MAX_LINES_PER_RECORD = 10_000
@@ -76,4 +76,6 @@ def read_csv_table(spark: SparkSession, path: str, table_name: str, multiline: b
     folder, _, file_name = path.rpartition("/")
     lines = read_lines(spark, folder or ".", [file_name], multiline=multiline)
     renamed = lines.withColumn("file_path", F.concat("file_path", F.lit(f"/{table_name}.csv")))
-    return ParsedLines.of(renamed, [table_name]).rows(table_name).select(*columns)
+    parsed = ParsedLines.of(renamed, [table_name]).write(scratch_folder(spark, table_name))
+    parsed.warn_of_rejects(path)
+    return parsed.rows(table_name).select(*columns)

@@ -5,6 +5,7 @@ file's first line is its header. Headers are resolved once per file and joined b
 orders are read together and a huge file is parsed by as many tasks as hold its lines.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from holdfast.sources.schemas import DELIVERED, delivered_schema
 from holdfast.sources.tables import write_table
 from holdfast.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 FILE = ("drop_id", "file_path")
 LINE = (*FILE, "line_no")
 
@@ -128,6 +131,11 @@ class ParsedLines:
         """The rejected lines, unchanged, with their cause."""
         return self.lines.where("status = 'rejected'").select(*LINE, "reason", "bad_column", "line_text")
 
+    def warn_of_rejects(self, source: str) -> None:
+        """Log how many lines were set aside for each cause, so that no row goes missing unnoticed."""
+        for reason, count in sorted(self.rejects().groupBy("reason").count().collect()):
+            log.warning("Set aside %d lines of %s: %s", count, source, reason)
+
 
 def read_parsed(spark: SparkSession, path: str, table_names: Sequence[str]) -> ParsedLines:
     """Lines of the named tables that were stored under `path` earlier, at any depth of partition folders."""

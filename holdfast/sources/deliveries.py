@@ -128,6 +128,7 @@ def load_split(
     found = [next((path for path in paths if exists(spark, f"{folder}/{path}")), None) for paths in usable]
     lines = read_lines(spark, folder, [path for path in found if path], multiline=multiline)
     deliveries = load_deliveries(lines, scratch_folder(spark, f"{split}-delivery"), [split])
+    deliveries.parsed.warn_of_rejects(f"the {split} split in {folder}")
 
     loaded = {row.table_name for row in deliveries.report.where("status = 'loaded'").collect()}
     positions = dict(deliveries.headers.select("table_name", "positions").collect())

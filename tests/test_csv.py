@@ -98,7 +98,7 @@ def test_a_split_is_loaded_through_its_fallbacks_and_skips_what_it_cannot_read(s
     with caplog.at_level(logging.WARNING):
         split = load_split(spark, _write(tmp_path, files), "test")
     assert split.skipped == {"web_visits": "missing", "claims": "unreadable"}
-    assert "claims" in caplog.text and "web_visits" in caplog.text
+    assert all(word in caplog.text for word in ("claims", "web_visits", "bad_value"))
 
     tables = split.member_tables()
     assert [row.asDict() for row in tables.churn_labels.collect()] == [{"member_id": 1, "outreach": 1}]

@@ -132,6 +132,13 @@ def test_a_later_delivery_gets_the_training_flags(table):
     assert_same_table(later, table(columns, (1, 2, 3, 2, 1, 0)))
 
 
+def test_a_later_delivery_may_have_a_later_cutoff(table):
+    members = table("member_id bigint, signup_date date", (1, date(2025, 7, 1)))
+    tables = MemberTables(members, app_usage=table(EVENTS, (1, datetime(2025, 7, 20))))
+    model, _ = FeatureBuilder().fit_transform(tables)
+    assert tuples(model.at(datetime(2025, 7, 22)).transform(tables)) == [(1, 21, 2, 1, 1, 1.0, 1)]
+
+
 def test_alignment_zeroes_what_is_missing_and_ignores_what_is_extra(table):
     rows = table("b double, extra int, a int, c double", (2.0, 9, None, float("nan")))
     assert tuples(rows.select(aligned_features(rows, ["a", "web_days_since", "b", "c"]))) == [([0.0, 0.0, 2.0, 0.0],)]
