@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import literal_array
+from holdfast.functions.numeric import is_finite
 from holdfast.operators.profiling import feature_name, unpivot
 
 HISTOGRAM_BINS = 50
@@ -23,6 +24,7 @@ def histogram(rows: DataFrame, value_col: str, bins: int = HISTOGRAM_BINS) -> Da
 
     The last bin holds the maximum. If all values are equal, the range is widened by 0.5 each way.
     """
+    rows = rows.where(is_finite(value_col))
     low, high = rows.agg(F.min(value_col), F.max(value_col)).first()
     every_bin = rows.sparkSession.range(1, 1 + (0 if low is None else bins), numPartitions=1)
     if low == high:
@@ -89,7 +91,7 @@ def histogram_overlay(
     rows: DataFrame, value_col: str, bins: int = HISTOGRAM_BINS, points: int = CURVE_POINTS
 ) -> DataFrame:
     """The density of finite values across their range, and as `scaled_count` on the scale of their histogram."""
-    values = rows.select(F.lit(0).alias("curve"), F.col(value_col).alias("value"))
+    values = rows.where(is_finite(value_col)).select(F.lit(0).alias("curve"), F.col(value_col).alias("value"))
     return _density_curves(values, curves=1, margin=0, points=points).selectExpr(
         "point", "x", "density", f"density * grid.size * grid.step * {points - 1} / {bins} AS scaled_count"
     )

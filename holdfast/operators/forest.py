@@ -25,7 +25,7 @@ FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
 CLASS_WEIGHTS = ("balanced", "balanced_subsample", None)
 
 # Training keeps two integers per row and tree, so this many rows are a few hundred megabytes.
-MAX_ROWS_PER_PARTITION = 200_000
+MAX_ROWS_PER_PARTITION = 100_000
 
 # Spark ML holds growing trees in one JVM, at some 500 bytes a node. Side-by-side fits stay within this many nodes.
 MAX_NODES_AT_ONCE = 6_000_000

@@ -26,7 +26,7 @@ from holdfast.defaults import SEED
 from holdfast.functions.columns import literal_array
 from holdfast.operators.forest import ForestSettings, class_counts
 from holdfast.operators.metrics import roc_auc
-from holdfast.operators.subforests import Shape, held_out_probabilities
+from holdfast.operators.subforests import Shape, held_out_probabilities, largest_part
 from holdfast.operators.validation import SEARCH_FOLDS, split_fold, with_folds
 from holdfast.sources.tables import small_table
 
@@ -112,7 +112,7 @@ def evaluate_candidates(
         return scored.select(trial.alias("trial"), F.lit(fold).alias("fold"), "churn", "churn_prob")
 
     members = folded.count()
-    at_once = min(largest(family).fits_at_once(members) for family in families)
+    at_once = min(largest_part(largest(family), members).fits_at_once(members) for family in families)
     fits = [partial(score_fold, family, fold) for family in families for fold in range(SEARCH_FOLDS)]
     scores = reduce(DataFrame.unionByName, run_together(folded.sparkSession, fits, at_once))
     mean_aucs = dict(roc_auc(scores, ["trial", "fold"]).groupBy("trial").avg("auc").collect())

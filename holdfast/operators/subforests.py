@@ -83,6 +83,11 @@ def subforest_probabilities(rows: DataFrame, forest: ChurnForest, shapes: Sequen
     return score(tree_inputs(rows, forest.features))
 
 
+def largest_part(settings: ForestSettings, rows: int) -> ForestSettings:
+    """The settings with only as many trees as one fit on this many rows may grow."""
+    return replace(settings, n_trees=min(settings.n_trees, max(1, MAX_NODES_PER_FIT // settings.nodes_per_tree(rows))))
+
+
 def held_out_probabilities(
     training: DataFrame, held_out: DataFrame, features: Sequence[str], settings: ForestSettings, shapes: Sequence[Shape]
 ) -> DataFrame:
@@ -90,7 +95,7 @@ def held_out_probabilities(
 
     The forest is never kept: each part of it casts its share of the votes, which are stored, and is then let go.
     """
-    trees_per_fit = max(1, MAX_NODES_PER_FIT // settings.nodes_per_tree(training.count()))
+    trees_per_fit = largest_part(settings, training.count()).n_trees
     votes = []
     for grown in range(0, settings.n_trees, trees_per_fit):
         part = replace(settings, n_trees=min(trees_per_fit, settings.n_trees - grown), seed=settings.seed + grown)

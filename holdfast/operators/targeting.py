@@ -1,4 +1,4 @@
-"""From uplift scores to a list of calls. Scores must be finite numbers, one per member.
+"""From uplift scores to a list of calls. Members whose score is not a finite number are left out.
 
 Calling a member adds `value * uplift - cost` to the profit, and that step never rises down the ranking. Profit thus
 first peaks after the last member whose step is positive, so the best list size is a count and needs no sort.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.defaults import COST_PER_CALL, COST_SCENARIOS, MEMBER_VALUE
 from holdfast.functions.columns import literal_array
-from holdfast.functions.numeric import total
+from holdfast.functions.numeric import is_finite, total
 from holdfast.operators.ordering import with_rank, with_running_sums
 
 # Beyond this uplift a call clearly helps (a persuadable) or, below its negative, clearly harms (a sleeping dog).
@@ -47,6 +47,11 @@ class Economics:
         return total(F.when(self.is_worth_calling(), self.revenue() - self.cost_per_call))
 
 
+def _finite(scores: DataFrame) -> DataFrame:
+    """Spark takes NaN for the largest number, which would put an unscored member at the top of the list."""
+    return scores.where(is_finite("uplift_score"))
+
+
 def call_order() -> list[Column]:
     """The order in which members are called: by descending uplift, ties by ascending id."""
     return [F.desc("uplift_score"), F.asc("member_id")]
@@ -54,7 +59,7 @@ def call_order() -> list[Column]:
 
 def rank_members(scores: DataFrame) -> DataFrame:
     """Every member's `uplift_score` and `rank` from 1."""
-    return with_rank(scores.select("member_id", "uplift_score"), call_order())
+    return with_rank(_finite(scores).select("member_id", "uplift_score"), call_order())
 
 
 def call_list(scores: DataFrame, economics: Economics = Economics()) -> DataFrame:
@@ -64,7 +69,7 @@ def call_list(scores: DataFrame, economics: Economics = Economics()) -> DataFram
 
 def best_list_size(scores: DataFrame, economics: Economics = Economics()) -> DataFrame:
     """One row with `best_n` and `peak_profit`, both 0 if nobody is worth a call."""
-    return scores.agg(economics.list_size().alias("best_n"), economics.list_profit().alias("peak_profit"))
+    return _finite(scores).agg(economics.list_size().alias("best_n"), economics.list_profit().alias("peak_profit"))
 
 
 def cost_sensitivity(
@@ -79,13 +84,13 @@ def cost_sensitivity(
         )
         for economics in (Economics(cost, member_value) for cost in costs)
     ]
-    return scores.agg(F.array(*scenarios).alias("scenarios")).select(F.inline("scenarios"))
+    return _finite(scores).agg(F.array(*scenarios).alias("scenarios")).select(F.inline("scenarios"))
 
 
 def profit_curve(scores: DataFrame, economics: Economics = Economics()) -> DataFrame:
     """Revenue, cost and profit of calling everyone up to each rank, with the first peak marked."""
     ranked = with_running_sums(
-        scores.select("member_id", "uplift_score"),
+        _finite(scores).select("member_id", "uplift_score"),
         call_order(),
         running={"rank": F.lit(1), "cumulative_revenue": economics.revenue()},
         totals={"best_n": economics.is_worth_calling().cast("int")},
@@ -112,7 +117,7 @@ def scenario_curves(curve: DataFrame, costs: Sequence[float] = COST_SCENARIOS) -
 def uplift_segments(scores: DataFrame, clear_effect: float = CLEAR_EFFECT) -> DataFrame:
     """One row that counts all `members`, the `persuadables` and the `sleeping_dogs`."""
     uplift = F.col("uplift_score")
-    return scores.agg(
+    return _finite(scores).agg(
         F.count("*").alias("members"),
         F.count_if(uplift > clear_effect).alias("persuadables"),
         F.count_if(uplift < -clear_effect).alias("sleeping_dogs"),
@@ -124,7 +129,7 @@ def capacity_cutoffs(
 ) -> DataFrame:
     """The score at which to cut the list to call a given percentage of members, to within 1 / `accuracy` of rank."""
     cutoffs = F.percentile_approx("uplift_score", [1 - percent / 100 for percent in percents], accuracy)
-    sketched = scores.agg(F.count("*").alias("members"), cutoffs.alias("cutoffs"))
+    sketched = _finite(scores).agg(F.count("*").alias("members"), cutoffs.alias("cutoffs"))
     by_capacity = F.explode(F.map_from_arrays(literal_array(percents, "int"), "cutoffs"))
     return sketched.select("members", by_capacity.alias("capacity_percent", "cutoff_score")).select(
         "capacity_percent", "members", "cutoff_score"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import run_together
+from holdfast.operators.alignment import LABELS
 from holdfast.operators.density import histogram, histogram_overlay
 from holdfast.operators.features import FeatureBuilder
 from holdfast.operators.forest import ForestSettings
@@ -65,6 +66,8 @@ def run_audit(
     settings: ForestSettings = ForestSettings(),
 ) -> Audit:
     """Train the uplift model on `train` and audit it on the labelled members of `test`."""
+    if not set(LABELS) <= set(test.churn_labels.columns):
+        raise ValueError(f"An audit needs the test members' {' and '.join(LABELS)}.")
     prepared = prepare_features(train, test, builder)
     scored = UpliftModel.fit(prepared.train, prepared.names, settings).score(prepared.test)
-    return audit_scores(materialize(scored.select(*SCORE_COLUMNS, "churn", "outreach"), "scores"), output_dir)
+    return audit_scores(materialize(scored.select(*SCORE_COLUMNS, *LABELS), "scores"), output_dir)

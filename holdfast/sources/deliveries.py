@@ -112,6 +112,13 @@ class LoadedSplit:
         return MemberTables(**self.tables)
 
 
+def _find_file(spark: SparkSession, folder: str, split: str, table_name: str, shared_files: bool) -> str | None:
+    paths = candidate_paths(split, table_name)
+    if split != "train" and not shared_files:
+        paths = [path for path in paths if path not in candidate_paths("train", table_name)]
+    return next((path for path in paths if exists(spark, f"{folder}/{path}")), None)
+
+
 def load_split(
     spark: SparkSession, folder: str, split: str = "train", multiline: bool = False, shared_files: bool = True
 ) -> LoadedSplit:
@@ -120,12 +127,7 @@ def load_split(
     Member columns that the file lacks, such as `churn` in a delivery that is only to be scored, are left out. Without
     `shared_files`, the test split never falls back on a file that training may have used.
     """
-    forbidden = {path for name in DELIVERED for path in candidate_paths("train", name)}
-    usable = [
-        [path for path in candidate_paths(split, name) if shared_files or split == "train" or path not in forbidden]
-        for name in DELIVERED
-    ]
-    found = [next((path for path in paths if exists(spark, f"{folder}/{path}")), None) for paths in usable]
+    found = [_find_file(spark, folder, split, name, shared_files) for name in DELIVERED]
     lines = read_lines(spark, folder, [path for path in found if path], multiline=multiline)
     deliveries = load_deliveries(lines, scratch_folder(spark, f"{split}-delivery"), [split])
     deliveries.parsed.warn_of_rejects(f"the {split} split in {folder}")

@@ -19,7 +19,7 @@ LABELS = "member_id bigint, churn int, outreach int"
 
 @pytest.fixture
 def scores(table):
-    return table(SCORES, (4, -0.125), (3, 0.0625), (2, 0.125), (1, 0.25))
+    return table(SCORES, (4, -0.125), (3, 0.0625), (2, 0.125), (1, 0.25), (5, math.nan), (6, math.inf), (7, None))
 
 
 @pytest.mark.parametrize(
