@@ -1,30 +1,38 @@
 """Health features from diagnosis claims."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import literal_array
-from holdfast.functions.diagnosis import HIGHEST_SEVERITY, diagnosis_category, diagnosis_severity, is_coded
+from holdfast.functions.diagnosis import (
+    HIGHEST_SEVERITY,
+    SEVERITY_BY_CATEGORY,
+    diagnosis_category,
+    diagnosis_severity,
+    is_coded,
+)
 
 CLAIM_FEATURES = ("total_claims", "max_severity", "unique_conditions")
 FLAG_PREFIX = "claim_cat_"
 
 
-def classify_claims(claims: DataFrame) -> DataFrame:
+def classify_claims(claims: DataFrame, severities: Mapping[str, int] = SEVERITY_BY_CATEGORY) -> DataFrame:
     """Add each claim's `category` and `severity`."""
     categorized = claims.withColumn("category", diagnosis_category(F.col("icd_code")))
-    return categorized.withColumn("severity", diagnosis_severity(F.col("category")))
+    return categorized.withColumn("severity", diagnosis_severity(F.col("category"), severities))
 
 
-def claim_features(claims: DataFrame, *more_aggregates: Column) -> DataFrame:
+def claim_features(
+    claims: DataFrame, *more_aggregates: Column, severities: Mapping[str, int] = SEVERITY_BY_CATEGORY
+) -> DataFrame:
     """Coded claims, worst severity and the sorted distinct `categories` of every member with a claim.
 
     Repeated claims count. A category is one character, so even the busiest member's set stays small.
     """
     return (
-        classify_claims(claims.where("member_id IS NOT NULL"))
+        classify_claims(claims.where("member_id IS NOT NULL"), severities)
         .groupBy("member_id")
         .agg(
             F.count_if(is_coded(F.col("icd_code"))).alias("total_claims"),

@@ -5,8 +5,8 @@ reuse the partitioning of the aggregates. What has to be learned (claim categori
 learned from the joined rows, without another pass over the events.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.concurrency import run_together
 from holdfast.defaults import CUTOFF
 from holdfast.functions.columns import quoted
+from holdfast.functions.diagnosis import SEVERITY_BY_CATEGORY
 from holdfast.functions.times import elapsed_days, instant
 from holdfast.operators.alignment import LABELS, fill_features, fill_labels, numeric_columns
 from holdfast.operators.anchors import AnchorScorer, reading_profiles, score_feature_names
@@ -86,6 +87,7 @@ class FeatureBuilder:
     scorer: AnchorScorer | None = None
     cutoff: datetime = CUTOFF
     point_in_time: bool = False
+    severities: Mapping[str, int] = field(default_factory=SEVERITY_BY_CATEGORY.copy)
 
     def summarize(self, tables: MemberTables) -> Activity:
         """Reduce whichever event tables are present."""
@@ -102,7 +104,7 @@ class FeatureBuilder:
             catalog = self.scorer.catalog(events["web_visits"], keep_vectors=True)
             blocks.append(reading_profiles(events["web_visits"], self.scorer, catalog))
         if "claims" in events:
-            blocks.append(claim_features(events["claims"]))
+            blocks.append(claim_features(events["claims"], severities=self.severities))
         return Activity(blocks, catalog)
 
     def fit_transform(
@@ -177,6 +179,7 @@ class FeatureModel:
         document = {
             "cutoff": self.builder.cutoff.isoformat(),
             "point_in_time": self.builder.point_in_time,
+            "severities": dict(self.builder.severities),
             "features": list(self.features),
             "categories": list(self.categories),
             "anchors": scorer and dict(zip(scorer.names, scorer.vectors.tolist())),
@@ -192,7 +195,8 @@ class FeatureModel:
         if anchors and encoder is None:
             raise ValueError("These features were fitted with a text encoder; pass the same one.")
         scorer = anchors and AnchorScorer(encoder, list(anchors), np.array(list(anchors.values())))
-        builder = FeatureBuilder(scorer, datetime.fromisoformat(document["cutoff"]), document["point_in_time"])
+        cutoff = datetime.fromisoformat(document["cutoff"])
+        builder = FeatureBuilder(scorer, cutoff, document["point_in_time"], document["severities"])
         axes = personas and PrincipalAxes.from_document(personas)
         return cls(builder, document["features"], document["categories"], axes)
 

@@ -58,17 +58,23 @@ class DeliveryStore(ABC):
         An empty table is first filled, in one step, with all deliveries before `history_before`.
         """
         load_date = F.col("load_date")
-        if history_before and self.table.latest_version() is None:
-            self.merge(rows.where(load_date < history_before), history_before - timedelta(days=1))
         merged = self.table.latest_version()
         pending = rows if merged is None else rows.where(load_date > date.fromordinal(merged))
-        for (day,) in sorted(pending.select("load_date").distinct().collect()):
+        days = sorted(day for (day,) in pending.select("load_date").distinct().collect())
+
+        history = [day for day in days if day < history_before] if history_before and merged is None else []
+        if history:
+            self.merge(rows.where(load_date <= history[-1]), history[-1])
+        for day in days[len(history) :]:
             self.merge(rows.where(load_date == day), day)
         return self.read()
 
 
 class BehaviorStore(DeliveryStore):
-    """Behaviour features per member, with just enough state to absorb late events without rereading old ones."""
+    """Behaviour features per member, with just enough state to absorb late events without rereading old ones.
+
+    A store belongs to one cutoff: events from the cutoff on are not kept.
+    """
 
     def __init__(self, spark: SparkSession, path: str, prefix: str, cutoff: datetime = CUTOFF):
         self.table = KeyedTable(spark, path, f"{activity_schema(prefix)}, {_LOAD_SPAN}", ["member_id"])

@@ -1,5 +1,7 @@
 """The member feature table."""
 
+import re
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -68,6 +70,14 @@ def test_behaviour_reads_two_columns_and_pushes_the_cutoff_into_the_scan(spark,
     assert "LessThan(timestamp,2025-07-15T00:00)" in plan
 
 
+def test_events_are_aggregated_before_any_shuffle_and_the_joins_add_only_one(spark, odd_dir, as_if_large):
+    tables = read_member_tables(spark, odd_dir)
+    plan = physical_plan(inputs.feature_builder(spark, odd_dir).summarize(tables).joined_to(tables.churn_labels))
+    shuffle_inputs = re.findall(r"- Exchange \(\d+\)\n\W*(\w+)", plan)
+    assert Counter(shuffle_inputs) == {"Scan": 1, "HashAggregate": 6, "ObjectHashAggregate": 1}
+    assert not re.search(r"\) Exchange\nInput .*description", plan)
+
+
 def test_claims_without_a_code_have_a_category_but_are_not_counted(table):
     claims = table(CLAIMS, (1, "E11.9"), (1, "e78.5"), (1, "Z71.3"), (2, None), (3, "Z00"))
     assert tuples(claim_features(claims)) == [(1, 3, 3, 2, ["E", "Z"]), (2, 0, 1, 1, ["N"]), (3, 1, 0, 1, ["Z"])]
@@ -132,6 +142,13 @@ def test_a_later_delivery_gets_the_training_flags(table):
     assert_same_table(later, table(columns, (1, 2, 3, 2, 1, 0)))
 
 
+def test_custom_severities_are_kept_with_the_model(spark, table, tmp_path):
+    tables = MemberTables(table("member_id bigint", (1,), (2,)), claims=table(CLAIMS, (1, "F32"), (2, "E11")))
+    run_features(tables, FeatureBuilder(severities={"F": 5}), str(tmp_path))
+    rebuilt = FeatureModel.load(spark, str(tmp_path / "feature_model.json")).transform(tables)
+    assert tuples(rebuilt.select("member_id", "max_severity")) == [(1, 5), (2, 1)]
+
+
 def test_a_later_delivery_may_have_a_later_cutoff(table):
     members = table("member_id bigint, signup_date date", (1, date(2025, 7, 1)))
     tables = MemberTables(members, app_usage=table(EVENTS, (1, datetime(2025, 7, 20))))

@@ -42,7 +42,8 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table, tmp_path):
 
 def test_behaviour_resumes_without_old_deliveries_and_ignores_repeats(spark, odd_dir, tmp_path):
     sessions, stop = read_table(spark, odd_dir, "app_usage"), date(2025, 7, 9)
-    BehaviorStore(spark, str(tmp_path), "app_").catch_up(sessions.where(F.col("load_date") <= stop))
+    so_far = sessions.where(F.col("load_date") <= stop)
+    BehaviorStore(spark, str(tmp_path), "app_").catch_up(so_far, history_before=date(2025, 7, 15))
 
     resumed = BehaviorStore(spark, str(tmp_path), "app_")
     assert not resumed.merge(sessions.where(F.col("load_date") == stop), stop)
