@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import literal_array
 from holdfast.functions.numeric import is_finite, share, total
-from holdfast.operators.ordering import SLICE, range_slices, with_running_sums
+from holdfast.operators.ordering import SLICE, range_slices, with_rank, with_running_sums
 
 
 def _testable(scored: DataFrame) -> DataFrame:
@@ -51,7 +51,9 @@ def classifier_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr("sum(if(churn_prob > 0.5D, negatives, 0)) AS false_pos"),
         )
     )
-    negatives_so_far = F.sum("negatives").over(Window.partitionBy(*by).orderBy(SLICE))
+    # A group has one row per slice here. The always-true key spares an ungrouped call Spark's warning about that.
+    group = Window.partitionBy(*by or [F.col(SLICE) >= 0])
+    negatives_so_far = F.sum("negatives").over(group.orderBy(SLICE))
     groups = (
         slices.withColumn("outranked", (negatives_so_far - F.col("negatives")).cast("double"))
         .groupBy(*by)
@@ -206,15 +208,15 @@ def score_calibration(scored: DataFrame, by: Sequence[str] = (), bins: int = 10)
 
 def compare_models(scored: DataFrame, baseline: str = "random") -> DataFrame:
     """One row per `model` by ascending AUC, with churn recall and precision, beside the baseline model's figures."""
-    # One row per model is all that reaches these windows.
-    models = Window.partitionBy()
+    ranked = with_rank(classifier_summary(scored, ["model"]), [F.asc_nulls_last("auc"), "model"], "position")
+    figures = ranked.where(F.col("model") == baseline).first()
     baseline_figures = [
-        F.max(F.when(F.col("model") == baseline, F.col(name))).over(models).alias(f"baseline_{name}")
+        F.lit(figures and figures[name]).cast("double").alias(f"baseline_{name}")
         for name in ("auc", "recall", "precision")
     ]
-    return classifier_summary(scored, ["model"]).select(
+    return ranked.select(
         "model",
-        F.row_number().over(models.orderBy(F.asc_nulls_last("auc"), "model")).alias("position"),
+        F.col("position").cast("int"),
         "members",
         "auc",
         F.col("recall").alias("churn_recall"),

@@ -9,7 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.defaults import SEED
@@ -71,20 +71,25 @@ def target_profile(table: DataFrame, features: Sequence[str], target_col: str =
     return profile.select(feature_name(features), *profile.columns[1:])
 
 
-def _position(strength: Column) -> Column:
-    """The place of a feature by descending strength. The window sees only one row per feature."""
-    return F.row_number().over(Window.orderBy(F.round(strength, RANKING_DECIMALS).desc_nulls_last(), "feature"))
+def _ranked(profile: DataFrame, strength: Column) -> DataFrame:
+    """A target profile, which has one row per feature, with each `position` by descending strength."""
+    rows = profile.withColumn("strength", F.round(strength, RANKING_DECIMALS)).collect()
+    rows.sort(key=lambda row: (row.strength is None, -(row.strength or 0.0), row.feature))
+    return small_table(
+        profile.sparkSession,
+        [(feature, position, *figures) for position, (feature, *figures, _) in enumerate(rows, 1)],
+        "feature string, position int, correlation double, mean_retained double, mean_churned double",
+    )
 
 
 def signed_ranking(profile: DataFrame) -> DataFrame:
     """A target profile's correlations with their `position` from most positive to most negative."""
-    return profile.select("feature", "correlation", _position(F.col("correlation")).alias("position"))
+    return _ranked(profile, F.col("correlation")).select("feature", "correlation", "position")
 
 
 def strongest_features(profile: DataFrame, count: int = 12) -> DataFrame:
     """The rows of a target profile that are most tied to the target in either direction, with their `position`."""
-    ranked = profile.select("feature", _position(F.abs("correlation")).alias("position"), *profile.columns[1:])
-    return ranked.where(F.col("position") <= count)
+    return _ranked(profile, F.abs("correlation")).where(F.col("position") <= count)
 
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
