@@ -99,19 +99,19 @@ def held_out_probabilities(
     votes = []
     for grown in range(0, settings.n_trees, trees_per_fit):
         part = replace(settings, n_trees=min(trees_per_fit, settings.n_trees - grown), seed=settings.seed + grown)
-        cuts, ballots = [], []
+        cuts, targets = [], []
         for number, shape in enumerate(shapes):
             if shape.n_trees > grown:
                 cuts.append(Shape(min(shape.n_trees - grown, part.n_trees), shape.max_depth))
-                ballots.append({"shape": number, "share": cuts[-1].n_trees / shape.n_trees})
+                targets.append({"shape": number, "share": cuts[-1].n_trees / shape.n_trees})
 
         probabilities = subforest_probabilities(held_out, ChurnForest.fit(training, features, part), cuts)
-        cast = (
+        shares = (
             held_out.select("member_id", "churn", F.posexplode(probabilities).alias("cut", "probability"))
-            .withColumn("ballot", literal_array(ballots, "struct<shape: int, share: double>")[F.col("cut")])
-            .selectExpr("member_id", "churn", "ballot.shape", "ballot.share * probability AS churn_prob")
+            .withColumn("target", literal_array(targets, "struct<shape: int, share: double>")[F.col("cut")])
+            .selectExpr("member_id", "churn", "target.shape", "target.share * probability AS churn_prob")
         )
-        votes.append(materialize(cast, "votes"))
+        votes.append(materialize(shares, "votes"))
     if len(votes) == 1:
         return votes[0]
     parts = reduce(DataFrame.union, votes).groupBy("member_id", "churn", "shape")

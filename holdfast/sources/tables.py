@@ -64,7 +64,7 @@ def read_member_tables(
 def write_table(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a named result in place of its earlier version and return it as stored. Its neighbours are untouched."""
     path = f"{output_dir}/{name}"
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

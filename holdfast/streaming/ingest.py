@@ -10,6 +10,9 @@ from holdfast.streaming.job import StreamJob
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default Spark ignores a file that is dated a week before the newest one, as a late copy may well be.
+_ANY_FILE_AGE = "36500d"
+
 
 def ingest_job(
     files: DataFrame, table_name: str, output_dir: str, lines_of: Callable[[DataFrame], DataFrame] | None = None
@@ -31,7 +34,12 @@ def ingest_job(
 
 
 def folder_ingest_job(
-    spark: SparkSession, folder: str, table_name: str, output_dir: str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    table_name: str,
+    output_dir: str,
+    files_per_batch: int = 1000,
+    multiline: bool = False,
 ) -> StreamJob:
     """Ingest every file under `folder` whose name ends in the table's name and '.csv'. Files must appear whole.
 
@@ -41,10 +49,11 @@ def folder_ingest_job(
         spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING)
         .options(pathGlobFilter=f"*{table_name}.csv", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .option("maxFileAge", _ANY_FILE_AGE)
         .load(folder)
     )
 
     def lines_of(batch: DataFrame) -> DataFrame:
-        return read_lines(spark, folder, [row.file_path for row in batch.collect()])
+        return read_lines(spark, folder, [row.file_path for row in batch.collect()], multiline=multiline)
 
     return ingest_job(listing.select(relative_path(spark, folder)), table_name, output_dir, lines_of)

@@ -1,5 +1,6 @@
 """Streaming jobs give whole results when they crash between storing a batch and recording that they did."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
@@ -18,6 +19,7 @@ from holdfast.sources.tables import read_table
 from holdfast.streaming.alerts import risk_alerts_job
 from holdfast.streaming.ingest import folder_ingest_job
 from holdfast.streaming.job import StreamJob
+from holdfast.streaming.members import claims_job
 from holdfast.streaming.replay import replay, replay_table
 from holdfast.streaming.scoring import scoring_job
 from tests.support.compare import assert_same_table, run_sql, tuples
@@ -74,6 +76,13 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp
     assert_same_table(pa.concat_tables(batches), claims)
 
 
+def test_a_long_stream_stays_right_across_a_snapshot_of_its_table(spark, odd_dir, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    final = claims_job(replay(read_table(spark, odd_dir, "claims"), batches=18), str(tmp_path)).catch_up()
+    assert len(list(tmp_path.glob("table/*-snapshot"))) == 2
+    assert_same_table(final, run_sql(odd_dir, streams.CURRENT_CLAIM_FEATURES_SQL))
+
+
 def test_alerts_encode_a_page_only_in_the_first_batch_that_holds_it(spark, table, odd_dir, tmp_path):
     titles = {9: "cancel", 8: "cancel", 7: "Cancel"}
     rows = [(1, title, "refund", datetime(2025, 7, 3, hour)) for hour, title in titles.items()]
@@ -97,6 +106,7 @@ def test_files_that_land_in_a_folder_are_ingested_once(spark, tmp_path):
     assert ingest() == [("train/claims.csv", 2, 1, "I10", None)]
 
     (inbox / "test_claims.csv").write_text("diagnosis_date,member_id\n\n2025-07-02,2\n")
+    os.utime(inbox / "test_claims.csv", (1e9, 1e9))
     assert ingest() == [("test_claims.csv", 3, 2, None, date(2025, 7, 2)), ("train/claims.csv", 2, 1, "I10", None)]
     rejects = read_parsed(spark, f"{output}/lines", ["claims"]).rejects()
     assert tuples(rejects.select("line_text")) == [("not a number,I10",)]
