@@ -32,6 +32,12 @@ def encoded_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getRawPath()
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, so that a task finds the same place whatever its own default file system is."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document, creating its folder."""
     file_system, location = _locate(spark, path)

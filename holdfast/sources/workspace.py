@@ -1,11 +1,17 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+logger = logging.getLogger(__name__)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -15,6 +21,8 @@ def _shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="holdfast-")
+    elif folder.startswith("file:") and not context.master.startswith("local"):
+        logger.warning("%s is %s, which works only if every machine mounts that folder.", CHECKPOINT_SETTING, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -31,8 +39,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table. Later plans prune its columns and know its true size."""
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, rather than at some later garbage collection.
+
+    A job of several heavy steps then needs local disk for its largest step, not for all of them together.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
