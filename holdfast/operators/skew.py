@@ -12,6 +12,12 @@ ROWS_PER_SALT = 64
 _KEY, _SALTS, _SALT = "_salted_key", "_salts", "_salt"
 
 
+def _is_broadcast_anyway(table: DataFrame) -> bool:
+    """Whether Spark's own estimate of a table's size, which for a stored one is that of its files, is below its limit."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -24,8 +30,11 @@ def lookup_join(
 
     The rows of each frequent key are dealt over many tasks by their `spread_by` columns, and its lookup rows are
     repeated for each. Only the hashes of those keys are broadcast. Finding them reads the keys of `rows` once more,
-    unless `row_count` names a column of `lookup` that already says how many rows have the key.
+    unless `row_count` names a column of `lookup` that already says how many rows have the key. A lookup that Spark
+    broadcasts of its own accord needs none of this.
     """
+    if _is_broadcast_anyway(lookup):
+        return rows.join(lookup, list(keys), how)
     key = F.xxhash64(*keys)
     if row_count is None:
         sizes = rows.groupBy(key.alias(_KEY)).count()
