@@ -32,8 +32,12 @@ _NOTICES = (
     "Licensed under {name}",
     "Released under {name}",
     "Distributed under the terms of {name}",
-    "This work is licensed under {name}",
     "SPDX-License-Identifier: {identifier}",
+    *[
+        f"This {thing} is {verb} under {{name}}"
+        for thing in ("work", "code", "software", "project", "file")
+        for verb in ("licensed", "released")
+    ],
 )
 
 _GNU_HEADER = (

@@ -19,6 +19,7 @@ from holdfast.operators.skew import lookup_join
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][a-z0-9-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 
 _PLAIN = bytes.maketrans((ascii_uppercase + punctuation).encode(), (ascii_lowercase + " " * len(punctuation)).encode())
+_MIN_NOTICE_WORDS = 3
 _LINES_TOGETHER = 3
 _PARAGRAPHS_TOGETHER = 5
 _LONG_MATCH_WORDS = 100
@@ -39,7 +40,8 @@ def _segments(text: bytes) -> np.ndarray:
     lines, paragraphs = np.unique(borders), np.unique(borders[1:][np.diff(borders) == 0])
     runs = [(lines, n) for n in range(1, _LINES_TOGETHER + 1)]
     runs += [(paragraphs, n) for n in (*range(1, _PARAGRAPHS_TOGETHER + 1), max(len(paragraphs) - 1, 1))]
-    return np.hstack([[parts[:-n], parts[n:]] for parts, n in runs])
+    segments = np.hstack([[parts[:-n], parts[n:]] for parts, n in runs])
+    return segments[:, segments[1] - segments[0] >= _MIN_NOTICE_WORDS]
 
 
 class TemplateIndex:

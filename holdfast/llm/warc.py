@@ -21,7 +21,7 @@ from holdfast.llm import warc_records
 from holdfast.llm.batches import column, sliced, store, text_bytes
 from holdfast.llm.warc_records import Record
 from holdfast.operators.skew import lookup_join
-from holdfast.sources.files import qualified_uri
+from holdfast.sources.files import encoded_path, qualified_uri
 
 INDEX = (
     "archive string, offset long, length long, page_id long, url string, record_type string, refers_to long, "
@@ -134,8 +134,9 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _batched((_row(archive, *member) for member in warc_records.members(stream)), schema)
 
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    records = files.select(F.col("_metadata.file_path").alias("path")).mapInArrow(scan, INDEX)
-    return records.where(F.col("record_type") != "warcinfo")
+    within = F.expr(f"substring(parse_url(_metadata.file_path, 'PATH'), {len(encoded_path(spark, folder)) + 1})")
+    paths = files.select(F.concat(F.lit(qualified_uri(spark, folder)), within).alias("path"))
+    return paths.mapInArrow(scan, INDEX).where(F.col("record_type") != "warcinfo")
 
 
 def coalesce_ranges(
