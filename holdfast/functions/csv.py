@@ -1,9 +1,11 @@
-"""Strict RFC 4180 fields and values.
+"""RFC 4180 fields and typed values.
 
 Spark's CSV reader repairs broken quoting and coerces near-miss values without saying so. A delivery has to be
 told what is wrong with a line, so these expressions check instead of guessing.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -14,33 +16,70 @@ from holdfast.functions.columns import literal_array
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A")
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_PLAIN_TEXT = '[^",]*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+
+# For each type, a pattern whose first group is the text to cast.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_VALUE_FORMATS = {
-    "int": r"-?\d+",
-    "bigint": r"-?\d+",
-    "date": _DATE,
-    "timestamp_ntz": _DATE + r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+_MINUTE = r"[ T](?:[01]\d|2[0-3]):[0-5]\d"
+_ANY_TIME = _MINUTE + r"(?::[0-5]\d(?:\.\d{1,6})?)?"
+_STRICT_FORMATS = {
+    "int": r"(-?\d+)",
+    "bigint": r"(-?\d+)",
+    "date": f"({_DATE})",
+    "timestamp_ntz": rf"({_DATE}{_MINUTE}:[0-5]\d)",
+}
+_EVERYDAY_FORMATS = {
+    "int": r"(-?\d+)(?:\.0)?",
+    "bigint": r"(-?\d+)(?:\.0)?",
+    "date": f"({_DATE})(?:{_ANY_TIME}Z?)?",
+    "timestamp_ntz": f"({_DATE}(?!Z)(?:{_ANY_TIME})?)Z?",
 }
 
 
-def split_record(line: Column) -> Column:
-    """A line's fields without their outer quotes, or null if its quoting is broken. Inner quotes stay doubled."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',"?((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?'))
-    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, fields)
+@dataclass(frozen=True)
+class Dialect:
+    """What counts as a record.
 
+    Unless it `is_strict`, quotes inside unquoted fields are text, a byte-order mark is ignored, integers may end in
+    '.0', times may stop anywhere from the day to the microsecond and end in 'Z', and dates may carry a time.
+    """
 
-def field_text(field: Column) -> Column:
-    """The text of a field from `split_record`, or null for a null token."""
-    is_null = F.array_contains(literal_array(NULL_TOKENS, "string"), field)
-    return F.when(~is_null, F.replace(field, F.lit('""'), F.lit('"')))
+    is_strict: bool
+    spans_lines: bool
+
+    def split(self, record: Column) -> Column:
+        """A record's fields as they are written, or null if its quoting is broken or left open."""
+        plain_field = '[^",]*+' if self.is_strict else '(?!")[^,]*+'
+        field = f"(?:{_QUOTED_FIELD}|{plain_field})"
+        fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({field})"))
+        is_well_quoted = record.rlike(rf"\A{field}(?:,{field})*+\z")
+        return F.when(~record.contains('"'), F.split(record, ",")).when(is_well_quoted, fields)
+
+    def column_names(self, header: Column) -> Column:
+        """The names in a header line, or null if its quoting is broken."""
+        return F.transform(self.split(header if self.is_strict else F.regexp_replace(header, "\\A\ufeff", "")), unquoted)
 
+    def parse(self, text: Column, data_type: DataType) -> Column:
+        """The text as the given type, or null unless it is written in a format of that type and fits it."""
+        if data_type.simpleString() == "string":
+            return text
+        pattern = (_STRICT_FORMATS if self.is_strict else _EVERYDAY_FORMATS)[data_type.simpleString()]
+        return F.regexp_extract(text, rf"\A{pattern}\z", 1).try_cast(data_type)
 
-def parse_value(text: Column, data_type: DataType) -> Column:
-    """The text as the given type, or null unless it is written exactly in that type's format and fits it."""
-    if data_type.simpleString() == "string":
-        return text
-    return F.when(text.rlike(rf"\A{_VALUE_FORMATS[data_type.simpleString()]}\z"), text.try_cast(data_type))
+
+# A feed with one record on each line; RFC 4180 to the letter; and files as everyday tools export them.
+LINE_FEED = Dialect(is_strict=True, spans_lines=False)
+RFC_4180 = Dialect(is_strict=True, spans_lines=True)
+EXPORTED = Dialect(is_strict=False, spans_lines=True)
+
+
+def unquoted(field: Column) -> Column:
+    """A field from `Dialect.split` without its outer quotes and with its inner ones single."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def field_text(field: Column) -> Column:
+    """The text of a field from `Dialect.split`, or null for a null token, quoted or not."""
+    tokens = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
+    return F.when(~F.array_contains(literal_array(tokens, "string"), field), unquoted(field))

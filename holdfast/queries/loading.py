@@ -1,27 +1,34 @@
 """Reading and validating delivered CSV files."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.plans.ingest import run_ingest
 from holdfast.sources.csv_lines import ParsedLines
 from holdfast.sources.deliveries import load_deliveries
 from holdfast.sources.tables import read_table, write_table
 from holdfast.sources.workspace import scratch_folder
 
-CSV_RECORDS_SQL = """
+
+def _fields_sql(records: str) -> str:
+    """The rows of an SQL table of records with their `fields`, null if the quoting is broken, and their `header`."""
+    return f"""
 SELECT *, regexp_extract(file_path, '(churn_labels|app_usage|web_visits|claims)\\.csv$', 1) AS table_name,
        line_no = min(line_no) OVER file AS is_header, first_value(fields) OVER (file ORDER BY line_no) AS header
 FROM (SELECT *, CASE WHEN regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",]*))+') THEN
                 [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
                  FOR f IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^",]*)', 1)] END AS fields
-      FROM csv_lines)
+      FROM {records})
 WINDOW file AS (PARTITION BY drop_id, file_path)
 """
 
+
 TYPED_LINES_SQL = f"""
 WITH cleaned AS (
     SELECT *, [if(f IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None', '<NA>', '#N/A'), NULL, f)
                FOR f IN fields] AS cells
-    FROM ({CSV_RECORDS_SQL}) WHERE NOT is_header AND line_text <> '' AND table_name <> ''
+    FROM ({_fields_sql("csv_lines")}) WHERE NOT is_header AND line_text <> '' AND table_name <> ''
 ), named AS (
     SELECT *, cells[list_position(header, 'member_id')] AS member_text,
            if(table_name = 'churn_labels', cells[list_position(header, 'churn')], NULL) AS churn_text,
@@ -113,15 +120,25 @@ FROM ({TYPED_LINES_SQL}) WHERE reason IS NOT NULL
 
 def split_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both splits of every delivered folder, and report which file served each table or why none did."""
-    return load_deliveries(read_table(spark, data_dir, "csv_lines"), scratch_folder(spark, "deliveries")).report
+    deliveries = load_deliveries(read_table(spark, data_dir, "csv_lines"), scratch_folder(spark, "deliveries"))
+    return deliveries.report.drop("loaded_rows", "rejected_rows")
 
 
 LOAD_REPORT_SQL = f"""
-WITH files AS (
+WITH counted AS (
+    SELECT *, length(line_text) - length(replace(line_text, '"', '')) AS quotes,
+           (sum(quotes) OVER (PARTITION BY drop_id, file_path ORDER BY line_no) - quotes) % 2 = 0
+           OR row_number() OVER (PARTITION BY drop_id, file_path ORDER BY line_no) = 2 AS starts_record
+    FROM csv_lines
+), records AS (
+    SELECT drop_id, file_path, min(line_no) AS line_no, string_agg(line_text, chr(10) ORDER BY line_no) AS line_text
+    FROM (SELECT *, count_if(starts_record) OVER (PARTITION BY drop_id, file_path ORDER BY line_no) AS n FROM counted)
+    GROUP BY drop_id, file_path, n
+), files AS (
     SELECT drop_id, file_path, any_value(header) AS header,
            count(*) FILTER (NOT is_header AND line_text <> '') AS lines,
            bool_or(fields IS NULL OR len(fields) > len(header)) AS is_broken
-    FROM ({CSV_RECORDS_SQL}) GROUP BY ALL
+    FROM ({_fields_sql("records")}) GROUP BY ALL
 ), wanted AS (
     SELECT *, if(split = 'train', ['train/' || table_name || '.csv', table_name || '.csv'],
                  ['test/test_' || table_name || '.csv', 'test_' || table_name || '.csv', table_name || '.csv']) AS paths
@@ -137,3 +154,15 @@ WITH files AS (
 )
 SELECT drop_id, split, table_name, file_path, status, if(status = 'loaded', lines, NULL) AS data_rows FROM chosen
 """
+
+
+def export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest every exported folder and return the four typed tables as one, with null in other tables' columns."""
+    ingested = run_ingest(read_table(spark, data_dir, "export_lines"), output_dir or scratch_folder(spark, "ingest"))
+    tables = [
+        rows.selectExpr("drop_id", "split", f"'{name}' AS table_name", "* EXCEPT (drop_id, split, file_path)")
+        for name, rows in ingested.tables.items()
+    ]
+    everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    last = ["timestamp", "icd_code", "diagnosis_date"]
+    return everything.select(*[name for name in everything.columns if name not in last], *last)

@@ -6,15 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.ordering import with_running_sums
-from holdfast.sources.csv_lines import FILE, LINE, ParsedLines
+from holdfast.functions.csv import EXPORTED, Dialect
+from holdfast.sources.csv_lines import ParsedLines
 from holdfast.sources.files import encoded_path
 from holdfast.sources.schemas import delivered_schema
 from holdfast.sources.workspace import materialize, scratch_folder
 
-# A quote that stays open for longer is taken for a stray one, and its lines are left as they are.
-MAX_LINES_PER_RECORD = 10_000
-
 
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """For rows that are read from files under `folder`, the file's path within it."""
@@ -23,13 +20,10 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.expr(f"url_decode(replace({encoded}, '+', '%2B')) AS file_path")
 
 
-def read_lines(
-    spark: SparkSession, folder: str, file_paths: Sequence[str], drop_id: int = 0, multiline: bool = False
-) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, file_paths: Sequence[str], drop_id: int = 0) -> DataFrame:
     """The numbered lines of some files in a folder.
 
     Files are read in parallel blocks; a line's number is its place in its block plus the lines of the earlier blocks.
-    With `multiline`, lines that continue a quoted field are joined to the line that opened it.
     """
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{path}") for path in file_paths]
     raw = spark.read.text(literal_paths).select(
@@ -42,40 +36,21 @@ def read_lines(
     blocks = placed.groupBy("file_path", "block").agg(F.max("place").alias("last_place"), F.count("*").alias("size"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("block"))
     shifts = blocks.select("file_path", "block", (last_line_no - F.col("last_place")).alias("shift"))
-    lines = placed.join(materialize(shifts, "csv-blocks"), ["file_path", "block"]).selectExpr(
+    return placed.join(materialize(shifts, "csv-blocks"), ["file_path", "block"]).selectExpr(
         f"{int(drop_id)}L AS drop_id", "file_path", "place + shift AS line_no", "line_text"
     )
-    return join_continued_lines(lines) if multiline else lines
 
 
-def join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Make one line of each record whose quoted field holds line breaks, without reading any file in one task.
+def read_csv_table(spark: SparkSession, path: str, table_name: str, dialect: Dialect = EXPORTED) -> DataFrame:
+    """The valid rows of one CSV file of any name, with the declared columns of the given table.
 
-    A line with an odd number of quotes opens or closes a field. Counting such lines down the file gives all lines of
-    a spanning record the same odd number.
+    A file whose every record is rejected is an error.
     """
-    toggles = "regexp_count(line_text, '\"') % 2"
-    counted = with_running_sums(lines, ["line_no"], {"toggled": F.expr(toggles)}, group_by=FILE)
-    numbered = counted.withColumn("record", F.expr(f"if(toggled % 2 = 1, toggled, toggled - {toggles})"))
-    stored = materialize(numbered, "csv-records")
-    spanning = stored.where("record % 2 = 1")
-
-    records = spanning.groupBy(*FILE, "record").agg(F.min("line_no").alias("first_line"), F.count("*").alias("size"))
-    short_records = materialize(records.where(F.col("size") <= MAX_LINES_PER_RECORD), "csv-records")
-    joined = (
-        spanning.join(short_records, [*FILE, "record"], "left")
-        .groupBy(*FILE, F.coalesce("first_line", "line_no"))
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"))
-    )
-    return stored.where("record % 2 = 0").select(*LINE, "line_text").union(joined)
-
-
-def read_csv_table(spark: SparkSession, path: str, table_name: str, multiline: bool = False) -> DataFrame:
-    """The valid rows of one CSV file of any name, with the declared columns of the given table."""
     columns = delivered_schema(table_name).names
     folder, _, file_name = path.rpartition("/")
-    lines = read_lines(spark, folder or ".", [file_name], multiline=multiline)
+    lines = read_lines(spark, folder or ".", [file_name])
     renamed = lines.withColumn("file_path", F.concat("file_path", F.lit(f"/{table_name}.csv")))
-    parsed = ParsedLines.of(renamed, [table_name]).write(scratch_folder(spark, table_name))
-    parsed.warn_of_rejects(path)
+    parsed = ParsedLines.of(renamed, [table_name], dialect).write(scratch_folder(spark, table_name))
+    if parsed.warn_of_rejects(path) and parsed.rows(table_name).isEmpty():
+        raise ValueError(f"Every record of {path} was rejected.")
     return parsed.rows(table_name).select(*columns)

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from holdfast.functions.csv import field_text, parse_value, split_record
+from holdfast.functions.csv import LINE_FEED, Dialect, field_text
+from holdfast.operators.skew import lookup_join
+from holdfast.sources.csv_records import FILE, join_continued_lines
 from holdfast.sources.schemas import DELIVERED, delivered_schema
 from holdfast.sources.tables import write_table
 from holdfast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-FILE = ("drop_id", "file_path")
 LINE = (*FILE, "line_no")
 
 
@@ -38,19 +39,21 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One stored row per file: its `table_name`, `header_line_no`, `width` and `positions`.
+def file_headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """One stored row per file: its `table_name`, `header_line_no`, `n_lines`, `width` and `positions`.
 
     `positions` has the place, from 1, of each of the table's columns that the header names. `width` is null if the
     header's quoting is broken.
     """
+    sizes = lines.groupBy(*FILE).agg(F.min("line_no").alias("start"), F.count("*").alias("n_lines"))
     # Files nearly always start at line 1, so this bound lets the scan skip the text of all other lines.
-    latest_start = lines.groupBy(*FILE).agg(F.min("line_no").alias("start")).agg(F.max("start")).first()[0]
+    latest_start = sizes.agg(F.max("start")).first()[0]
     first_lines = (
         lines.where(F.col("line_no") <= F.lit(latest_start))
         .groupBy(*FILE)
         .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header"))
-        .withColumn("names", _once(split_record(F.col("header"))))
+        .join(sizes, list(FILE))
+        .withColumn("names", _once(dialect.column_names(F.col("header"))))
         .withColumn("table_name", table_of_file())
     )
     positions = []
@@ -62,34 +65,38 @@ def file_headers(lines: DataFrame) -> DataFrame:
         *FILE,
         "table_name",
         "header_line_no",
+        "n_lines",
         F.array_size("names").alias("width"),
         F.struct(*positions).alias("positions"),
     )
     return materialize(headers, "csv-headers")
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, table_names: Sequence[str]) -> DataFrame:
-    """Type the non-empty data lines of the files in `headers` that belong to the named tables.
+def parse_lines(lines: DataFrame, headers: DataFrame, table_names: Sequence[str], dialect: Dialect) -> DataFrame:
+    """Type the non-empty records of the files in `headers` that belong to the named tables.
 
-    Columns bind by header name. Absent columns, fields missing from a short line and null tokens are null. A line is
+    Columns bind by header name. Absent columns, fields missing from a short record and null tokens are null. One is
     given the `status` 'rejected', keeps its `line_text` and gets the first `reason` that applies: 'bad_quoting' (its
     own or its header's), 'extra_fields', or 'bad_value' with the alphabetically first such column as `bad_column`.
     """
     types = _column_types(table_names)
     texts = F.struct(*[field_text(F.expr(f"try_element_at(fields, positions.{name})")).alias(name) for name in types])
-    values = F.struct(*[parse_value(F.col(f"texts.{name}"), types[name]).alias(name) for name in types])
+    values = F.struct(*[dialect.parse(F.col(f"texts.{name}"), types[name]).alias(name) for name in types])
     failures = [
         f"if(texts.{name} IS NOT NULL AND typed.{name} IS NULL, '{name}', NULL)"
         for name in sorted(types)
         if types[name] != StringType()
     ]
-    reason = """CASE WHEN width IS NULL OR fields IS NULL THEN 'bad_quoting'
+    reason = """CASE WHEN is_too_wide THEN 'extra_fields'
+                     WHEN width IS NULL OR fields IS NULL THEN 'bad_quoting'
                      WHEN size(fields) > width THEN 'extra_fields'
                      WHEN first_failure IS NOT NULL THEN 'bad_value' END"""
+    wanted = headers.where(F.col("table_name").isin(*table_names))
+    data = lookup_join(lines, wanted, FILE, ["line_no"], row_count="n_lines").where("line_no > header_line_no")
+    records = join_continued_lines(data, dialect) if dialect.spans_lines else data.withColumn("is_too_wide", F.lit(False))
     return (
-        lines.join(headers.where(F.col("table_name").isin(*table_names)), list(FILE))
-        .where("line_no > header_line_no AND line_text != ''")
-        .withColumn("fields", _once(split_record(F.col("line_text"))))
+        records.where("line_text != ''")
+        .withColumn("fields", _once(dialect.split(F.col("line_text"))))
         .withColumn("texts", _once(texts))
         .withColumn("typed", _once(values))
         .withColumn("first_failure", F.expr(f"coalesce({', '.join(failures)})"))
@@ -113,10 +120,12 @@ class ParsedLines:
     lines: DataFrame
 
     @classmethod
-    def of(cls, lines: DataFrame, table_names: Sequence[str] = tuple(DELIVERED)) -> "ParsedLines":
+    def of(
+        cls, lines: DataFrame, table_names: Sequence[str] = tuple(DELIVERED), dialect: Dialect = LINE_FEED
+    ) -> "ParsedLines":
         """Parse every file of the named tables. An unknown name is an error."""
         wanted = lines.where(table_of_file().isin(*table_names))
-        return cls(parse_lines(wanted, file_headers(wanted), table_names))
+        return cls(parse_lines(wanted, file_headers(wanted, dialect), table_names, dialect))
 
     def write(self, output_dir: str, name: str = "lines") -> "ParsedLines":
         """Store the lines in one pass, with a folder for each table's accepted rows and one for its rejects."""
@@ -131,10 +140,12 @@ class ParsedLines:
         """The rejected lines, unchanged, with their cause."""
         return self.lines.where("status = 'rejected'").select(*LINE, "reason", "bad_column", "line_text")
 
-    def warn_of_rejects(self, source: str) -> None:
-        """Log how many lines were set aside for each cause, so that no row goes missing unnoticed."""
-        for reason, count in sorted(self.rejects().groupBy("reason").count().collect()):
+    def warn_of_rejects(self, source: str) -> int:
+        """Log how many lines were set aside for each cause, so that no row goes missing unnoticed; return the total."""
+        counts = dict(self.rejects().groupBy("reason").count().collect())
+        for reason, count in sorted(counts.items()):
             log.warning("Set aside %d lines of %s: %s", count, source, reason)
+        return sum(counts.values())
 
 
 def read_parsed(spark: SparkSession, path: str, table_names: Sequence[str]) -> ParsedLines:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import literal_array
+from holdfast.functions.csv import EXPORTED, RFC_4180, Dialect
+from holdfast.operators.skew import lookup_join
 from holdfast.sources.csv_files import read_csv_table, read_lines
 from holdfast.sources.csv_lines import FILE, ParsedLines, file_headers, parse_lines
 from holdfast.sources.files import exists
@@ -55,44 +57,57 @@ class Deliveries:
     """Loaded data folders.
 
     `report` has one row per `drop_id`, `split` and `table_name`, with the chosen `file_path`, its `status` ('loaded',
-    'missing' or 'unreadable') and, if loaded, its number of `data_rows`.
+    'missing', 'unreadable' or 'failed') and, if it could be read, its `data_rows`, `loaded_rows` and `rejected_rows`.
     """
 
     report: DataFrame
     headers: DataFrame
     parsed: ParsedLines
 
+    def rows_by_split(self, table_name: str) -> DataFrame:
+        """The typed rows of a table from every folder where it was loaded, once for each `split` that uses the file."""
+        loaded = self.report.where((F.col("table_name") == table_name) & (F.col("status") == "loaded"))
+        files = loaded.select(*FILE, "split", "loaded_rows")
+        return lookup_join(self.parsed.rows(table_name), files, FILE, ["line_no"], row_count="loaded_rows").select(
+            *FILE, "split", "line_no", *delivered_schema(table_name).names
+        )
+
     def table(self, split: str, table_name: str) -> DataFrame:
         """The typed rows of a split's table from every folder where it was loaded."""
         is_wanted = (F.col("split") == split) & F.col("file_path").isin(candidate_paths(split, table_name))
-        loaded = self.report.where(is_wanted & (F.col("status") == "loaded"))
-        return self.parsed.rows(table_name).join(loaded, list(FILE), "left_semi")
+        return self.rows_by_split(table_name).where(is_wanted).drop("split")
 
 
-def load_deliveries(lines: DataFrame, output_dir: str, splits: Sequence[str] = tuple(SEARCH_PATHS)) -> Deliveries:
-    """Choose, parse and store the files of any number of folders in one pass over their lines.
+def load_deliveries(
+    lines: DataFrame, output_dir: str, splits: Sequence[str] = tuple(SEARCH_PATHS), dialect: Dialect = RFC_4180
+) -> Deliveries:
+    """Choose, parse and store the files of any number of folders.
 
-    A file is unreadable if it lacks its table's date column or has a line with broken quoting or too many fields. No
-    other path is then tried, since an older file would silently stand in for it. Bad values only cost their own line.
+    A file is unreadable if its header is broken or lacks its table's date column. No other path is then tried, since an
+    older file would silently stand in for it. In a strict dialect, any broken quoting or surplus field makes it
+    unreadable too. Otherwise a bad record costs only itself, but a file whose every record is rejected has failed.
     """
-    headers = file_headers(lines)
+    headers = file_headers(lines, dialect)
     chosen = _choose_files(headers, splits)
     chosen_headers = materialize(headers.join(chosen, list(FILE), "left_semi"), "csv-headers")
-    stored = ParsedLines(parse_lines(lines, chosen_headers, list(DELIVERED))).write(output_dir)
+    stored = ParsedLines(parse_lines(lines, chosen_headers, list(DELIVERED), dialect)).write(output_dir)
 
     contents = stored.lines.groupBy(*FILE).agg(
-        F.count("*").alias("lines"), F.expr("count_if(reason IN ('bad_quoting', 'extra_fields')) AS broken_lines")
+        F.count("*").alias("records"),
+        F.count("reason").alias("rejects"),
+        F.expr("count_if(reason IN ('bad_quoting', 'extra_fields')) AS broken"),
     )
     lacks_date = " OR ".join(f"table_name = '{name}' AND positions.{time} IS NULL" for name, time in EVENT_TIME.items())
-    status = f"""CASE WHEN file_path IS NULL THEN 'missing'
-                      WHEN width IS NULL OR broken_lines > 0 OR {lacks_date} THEN 'unreadable'
-                      ELSE 'loaded' END"""
+    spoiled = "broken > 0 THEN 'unreadable'" if dialect.is_strict else "rejects = records THEN 'failed'"
+    status = f"""CASE WHEN file_path IS NULL THEN 'missing' WHEN width IS NULL OR {lacks_date} THEN 'unreadable'
+                      WHEN {spoiled} ELSE 'loaded' END"""
+    counts = {"data_rows": "records", "loaded_rows": "records - rejects", "rejected_rows": "rejects"}
+    figures = [f"if(status IN ('loaded', 'failed'), coalesce({n}, 0), NULL) AS {name}" for name, n in counts.items()]
     report = (
         chosen.join(headers.drop("table_name"), list(FILE), "left")
         .join(contents, list(FILE), "left")
-        .select("drop_id", "split", "table_name", "file_path", F.expr(status).alias("status"), "lines")
-        .withColumn("data_rows", F.expr("if(status = 'loaded', coalesce(lines, 0), NULL)"))
-        .drop("lines")
+        .withColumn("status", F.expr(status))
+        .selectExpr("drop_id", "split", "table_name", "file_path", "status", *figures)
     )
     return Deliveries(write_table(report, output_dir, "load_report"), headers, stored)
 
@@ -106,13 +121,16 @@ class LoadedSplit:
     rejects: DataFrame
 
     def member_tables(self) -> MemberTables:
-        """The tables as a job takes them. A split without members is an error."""
+        """The tables as a job takes them. A split without members, or with a wholly rejected table, is an error."""
+        if failed := [name for name, status in self.skipped.items() if status == "failed"]:
+            raise ValueError(f"Every record of {' and '.join(failed)} was rejected.")
         if "churn_labels" not in self.tables:
             raise FileNotFoundError(f"The table churn_labels is required but is {self.skipped['churn_labels']}.")
         return MemberTables(**self.tables)
 
 
-def _find_file(spark: SparkSession, folder: str, split: str, table_name: str, shared_files: bool) -> str | None:
+def find_file(spark: SparkSession, folder: str, split: str, table_name: str, shared_files: bool = True) -> str | None:
+    """The first of a table's candidate paths that exists in the folder, if any."""
     paths = candidate_paths(split, table_name)
     if split != "train" and not shared_files:
         paths = [path for path in paths if path not in candidate_paths("train", table_name)]
@@ -120,28 +138,28 @@ def _find_file(spark: SparkSession, folder: str, split: str, table_name: str, sh
 
 
 def load_split(
-    spark: SparkSession, folder: str, split: str = "train", multiline: bool = False, shared_files: bool = True
+    spark: SparkSession, folder: str, split: str = "train", dialect: Dialect = EXPORTED, shared_files: bool = True
 ) -> LoadedSplit:
     """Load a split from a folder of CSV files. Missing and unreadable tables are reported and skipped.
 
     Member columns that the file lacks, such as `churn` in a delivery that is only to be scored, are left out. Without
     `shared_files`, the test split never falls back on a file that training may have used.
     """
-    found = [_find_file(spark, folder, split, name, shared_files) for name in DELIVERED]
-    lines = read_lines(spark, folder, [path for path in found if path], multiline=multiline)
-    deliveries = load_deliveries(lines, scratch_folder(spark, f"{split}-delivery"), [split])
+    found = [find_file(spark, folder, split, name, shared_files) for name in DELIVERED]
+    lines = read_lines(spark, folder, [path for path in found if path])
+    deliveries = load_deliveries(lines, scratch_folder(spark, f"{split}-delivery"), [split], dialect)
     deliveries.parsed.warn_of_rejects(f"the {split} split in {folder}")
 
-    loaded = {row.table_name for row in deliveries.report.where("status = 'loaded'").collect()}
+    statuses = dict(deliveries.report.select("table_name", "status").collect())
     positions = dict(deliveries.headers.select("table_name", "positions").collect())
     tables, skipped = {}, {}
-    for (name, schema), path in zip(DELIVERED.items(), found):
-        if name in loaded:
+    for name, schema in DELIVERED.items():
+        if statuses.get(name) == "loaded":
             optional = set(schema.names) - {"member_id"} if name == "churn_labels" else ()
             columns = [column for column in schema.names if column not in optional or positions[name][column]]
-            tables[name] = deliveries.table(split, name).select(*columns)
+            tables[name] = deliveries.parsed.rows(name).select(*columns)
         else:
-            skipped[name] = "unreadable" if path else "missing"
+            skipped[name] = statuses.get(name, "missing")
             log.warning("Skipping %s table %s in %s: %s", split, name, folder, skipped[name])
     return LoadedSplit(tables, skipped, deliveries.parsed.rejects())
 

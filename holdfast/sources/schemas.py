@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -42,6 +43,8 @@ STORED = {
     "pilot_scores": schema_of(member_id=BIGINT, prob_if_ignored=DOUBLE, prob_if_called=DOUBLE),
     "pilot_predictions": schema_of(member_id=BIGINT, model=TEXT, churn_prob=DOUBLE),
     "csv_lines": schema_of(drop_id=BIGINT, file_path=TEXT, line_no=BIGINT, line_text=TEXT),
+    "export_lines": schema_of(drop_id=BIGINT, file_path=TEXT, line_no=BIGINT, line_text=TEXT),
+    "sentence_model": schema_of(file_name=TEXT, content=BinaryType()),
     "word_vectors": schema_of(word=TEXT, weights=ArrayType(FloatType())),
     "anchor_phrases": schema_of(anchor=TEXT, phrase=TEXT),
     "events": schema_of(event_id=BIGINT, ts=TIMESTAMP, user_id=BIGINT, event_type=TEXT),

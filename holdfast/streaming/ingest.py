@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.csv import EXPORTED, LINE_FEED, Dialect
 from holdfast.sources.csv_files import read_lines, relative_path
 from holdfast.sources.csv_lines import ParsedLines, read_parsed
 from holdfast.streaming.job import StreamJob
@@ -15,7 +16,11 @@ _ANY_FILE_AGE = "36500d"
 
 
 def ingest_job(
-    files: DataFrame, table_name: str, output_dir: str, lines_of: Callable[[DataFrame], DataFrame] | None = None
+    files: DataFrame,
+    table_name: str,
+    output_dir: str,
+    lines_of: Callable[[DataFrame], DataFrame] | None = None,
+    dialect: Dialect = LINE_FEED,
 ) -> StreamJob:
     """Append the typed rows of each arriving file to a table, and its bad lines to the rejects beside it.
 
@@ -25,7 +30,7 @@ def ingest_job(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         lines = lines_of(batch) if lines_of else batch
-        ParsedLines.of(lines, [table_name]).write(output_dir, f"lines/batch={batch_id}")
+        ParsedLines.of(lines, [table_name], dialect).write(output_dir, f"lines/batch={batch_id}")
 
     def rows() -> DataFrame:
         return read_parsed(files.sparkSession, f"{output_dir}/lines", [table_name]).rows(table_name)
@@ -39,7 +44,7 @@ def folder_ingest_job(
     table_name: str,
     output_dir: str,
     files_per_batch: int = 1000,
-    multiline: bool = False,
+    dialect: Dialect = EXPORTED,
 ) -> StreamJob:
     """Ingest every file under `folder` whose name ends in the table's name and '.csv'. Files must appear whole.
 
@@ -54,6 +59,6 @@ def folder_ingest_job(
     )
 
     def lines_of(batch: DataFrame) -> DataFrame:
-        return read_lines(spark, folder, [row.file_path for row in batch.collect()], multiline=multiline)
+        return read_lines(spark, folder, [row.file_path for row in batch.collect()])
 
-    return ingest_job(listing.select(relative_path(spark, folder)), table_name, output_dir, lines_of)
+    return ingest_job(listing.select(relative_path(spark, folder)), table_name, output_dir, lines_of, dialect)

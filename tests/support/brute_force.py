@@ -2,12 +2,23 @@
 
 import math
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from datetime import datetime
+from itertools import islice, product
+
 import numpy as np
 import pandas as pd
 
+from holdfast.functions.csv import NULL_TOKENS
 from holdfast.queries.behavior import ENGAGEMENT_FEATURES_SQL
 from holdfast.queries.claims import CLAIM_CATEGORY_FLAGS_SQL, CLAIM_FEATURES_SQL
 from holdfast.queries.content import ANCHOR_PROFILE_SQL, FAVORITE_PAGE_SQL, PAGE_EMBEDDINGS_SQL
+from holdfast.sources.deliveries import candidate_paths
+from holdfast.sources.schemas import DELIVERED, EVENT_TIME
 from tests.support.compare import run_sql
 
 
@@ -89,3 +100,53 @@ def gini_forest(
         draws = np.bincount(random.integers(len(labels), size=len(labels)), minlength=len(labels))
         grow(tree, draws * class_weights, np.flatnonzero(draws), np.arange(len(test)), depth)
     return votes / trees, (importances / importances.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def _first_record(lines: Iterable[str]) -> tuple[list[str] | None, int]:
+    reader = csv.reader((line + "\n" for line in lines), strict=True)
+    try:
+        return next(reader), reader.line_num
+    except csv.Error:
+        return None, 1
+
+
+def csv_records(lines: list[str], width: int) -> Iterator[tuple[int, list[str]]]:
+    """The place and fields of each valid record after the header, from one reader who gives up only bad first lines."""
+    place = 1
+    while place < len(lines):
+        fields, n_lines = _first_record(islice(lines, place, None))
+        is_valid = fields and len(fields) <= width
+        if is_valid:
+            yield place, fields
+        place += n_lines if is_valid else 1
+
+
+def _exported_value(text: str, kind: str):
+    if text in NULL_TOKENS or kind == "string":
+        return None if text in NULL_TOKENS else text
+    if kind.endswith("int") and re.fullmatch(r"-?[0-9]+(\.0)?", text):
+        number, limit = int(text.removesuffix(".0")), 2**63 if kind == "bigint" else 2**31
+        if -limit <= number < limit:
+            return number
+    if not kind.endswith("int") and re.fullmatch(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?Z?)?", text):
+        time = datetime.fromisoformat(text.removesuffix("Z"))
+        return time.date() if kind == "date" else time
+    raise ValueError(text)
+
+
+def exported_rows(numbered_lines: list[tuple]) -> Iterator[dict]:
+    """The typed rows of every folder, split and table, from (drop_id, file_path, line_no, line_text)."""
+    folders = defaultdict(lambda: defaultdict(dict))
+    for drop_id, path, number, text in sorted(numbered_lines):
+        folders[drop_id][path][number] = text
+    for (drop_id, files), split, (name, schema) in product(folders.items(), ("train", "test"), DELIVERED.items()):
+        file = next((files[path] for path in candidate_paths(split, name) if path in files), {0: '"'})
+        numbers, lines = list(file), list(file.values())
+        header, _ = _first_record([lines[0].removeprefix("\ufeff")])
+        if header is None or name in EVENT_TIME and EVENT_TIME[name] not in header:
+            continue
+        for place, fields in csv_records(lines, max(len(header), 1)):
+            texts = dict(reversed(list(zip(header, fields))))
+            with suppress(ValueError):
+                values = {f.name: _exported_value(texts.get(f.name, ""), f.dataType.simpleString()) for f in schema}
+                yield {"drop_id": drop_id, "split": split, "table_name": name, "line_no": numbers[place], **values}

@@ -3,19 +3,24 @@
 import csv
 import io
 import logging
+import random
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from holdfast.functions.csv import NULL_TOKENS
-from holdfast.sources import csv_files
+from holdfast.functions.csv import EXPORTED, NULL_TOKENS, RFC_4180
+from holdfast.plans.ingest import ingest_folder
+from holdfast.queries.loading import export_ingest
+from holdfast.sources import csv_records
 from holdfast.sources.csv_files import read_csv_table, read_lines
 from holdfast.sources.csv_lines import ParsedLines
 from holdfast.sources.deliveries import candidate_paths, load_deliveries, load_split
 from holdfast.sources.tables import read_table
-from tests.support.compare import tuples
+from tests.support import brute_force
+from tests.support.compare import assert_same_table, tuples
 
 LINES = "drop_id bigint, file_path string, line_no bigint, line_text string"
 TEXT = st.text('a ,"\\é\U0001f600', max_size=6) | st.sampled_from(NULL_TOKENS)
@@ -77,14 +82,69 @@ def test_lines_are_numbered_across_the_blocks_of_oddly_named_files(spark, config
 def test_quoted_fields_may_span_lines(spark, as_if_large, tmp_path):
     rows = [(member, *page) for member, page in enumerate([("a\nb", 'c "\n\n" d'), ("plain", "e,f")] * 9)]
     _write(tmp_path, {"export.csv": "\ufeff" + _csv_text([("member_id", "title", "description"), *rows])})
-    visits = read_csv_table(spark, str(tmp_path / "export.csv"), "web_visits", multiline=True)
+    visits = read_csv_table(spark, str(tmp_path / "export.csv"), "web_visits")
     assert tuples(visits.select("member_id", "title", "description")) == rows
 
 
-def test_a_stray_quote_does_not_swallow_the_file(table, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_LINES_PER_RECORD", 2)
-    lines = table(LINES, *[(0, "claims.csv", n, line) for n, line in enumerate(["member_id", '1"', "2", "3"], 1)])
-    assert tuples(csv_files.join_continued_lines(lines)) == tuples(lines)
+def test_stray_quotes_cost_only_their_own_lines_however_many_follow(table):
+    strays = [['0,"I10,2025-07-01'], ['0,"I10,2025-07-01', '0,"E11,2025-07-01'], ['0,I1"0,'], ['0,I1"0,', '0,E1"1,']]
+    lines, expected = [], []
+    for drop_id, (odd, size) in enumerate((odd, size) for odd in strays for size in (3, 9000, 11_000)):
+        texts = [line for stray in odd for line in (stray, *["1,I10,2025-07-01"] * size)]
+        lines += [(drop_id, "claims.csv", *line) for line in enumerate(["member_id,icd_code,diagnosis_date", *texts])]
+        expected.append((drop_id, len(odd) * (size + odd[0].endswith(","))))
+    parsed = ParsedLines.of(table(LINES, *lines), ["claims"], EXPORTED)
+    assert tuples(parsed.rows("claims").groupBy("drop_id").count()) == expected
+
+
+def test_any_tangle_of_quotes_is_read_as_one_reader_would(table, as_if_large, monkeypatch):
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 5)
+    rng = random.Random(0)
+    parts = ['"', '"', ",", ",", "a", '""', '",', ',"']
+    files = [["url,title,description", *("".join(rng.choices(parts, k=rng.randint(0, n % 5))) for _ in range(60))] for n in range(100)]
+    files.append(["url,title,description", *['"'] * 41])
+    lines = [(drop_id, "web_visits.csv", *line) for drop_id, file in enumerate(files) for line in enumerate(file)]
+    expected = [
+        (drop_id, place, *(text or None for text in [*fields, "", ""][:3]))
+        for drop_id, file in enumerate(files)
+        for place, fields in brute_force.csv_records(file, width=3)
+    ]
+    rows = ParsedLines.of(table(LINES, *lines), ["web_visits"], EXPORTED).rows("web_visits")
+    assert tuples(rows.select("drop_id", "line_no", "url", "title", "description")) == expected
+
+
+def test_realistic_exports_give_the_rows_that_one_reader_finds(spark, small_dir):
+    ingested = export_ingest(spark, small_dir).toArrow()
+    expected = list(brute_force.exported_rows(tuples(read_table(spark, small_dir, "export_lines"))))
+    assert ingested.column_names[3:] == [
+        *("line_no", "member_id", "signup_date", "churn", "outreach", "event_type"),
+        *("url", "title", "description", "timestamp", "icd_code", "diagnosis_date"),
+    ]
+    assert_same_table(ingested, pa.Table.from_pylist(expected, ingested.schema))
+
+
+def test_a_folder_of_everyday_exports_is_ingested_and_a_wholly_rejected_table_stops_a_job(spark, tmp_path):
+    times = ["2025-07-10 10:00:00.123456", "2025-07-10 10:00", "2025-07-11", "2025-07-12T01:02:03.4Z", "2025-07-12Z"]
+    files = {
+        "train/churn_labels.csv": "\ufeffmember_id,signup_date,churn\n1.0,2024-01-05 23:59Z,0.0\n2,,0.5\n",
+        "train/app_usage.csv": "\n".join(["timestamp", *times]),
+        "train/web_visits.csv": 'title,timestamp\n"too\nwide",,\n',
+        "train/claims.csv": "member_id,diagnosis_date\n1,07/01/2025\n",
+    }
+    folder = _write(tmp_path / "data", files)
+    ingested = ingest_folder(spark, folder, str(tmp_path / "out"))
+    assert tuples(ingested.tables["churn_labels"].select("member_id", "signup_date", "churn")) == [(1, date(2024, 1, 5), 0)]
+    expected = sorted((datetime.fromisoformat(time.removesuffix("Z")),) for time in times[:4])
+    assert tuples(ingested.tables["app_usage"].select("timestamp")) == expected
+    assert tuples(ingested.quarantine.select("reason").distinct()) == [("bad_value",), ("extra_fields",)]
+    assert tuples(ingested.report.where("status != 'missing'").select("table_name", "status", "rejected_rows")) == [
+        ("app_usage", "loaded", 1),
+        ("churn_labels", "loaded", 1),
+        ("claims", "failed", 1),
+        ("web_visits", "failed", 2),
+    ]
+    with pytest.raises(ValueError, match="Every record of web_visits and claims was rejected"):
+        load_split(spark, folder).member_tables()
 
 
 def test_a_split_is_loaded_through_its_fallbacks_and_skips_what_it_cannot_read(spark, tmp_path, caplog):
@@ -96,7 +156,7 @@ def test_a_split_is_loaded_through_its_fallbacks_and_skips_what_it_cannot_read(s
         "claims.csv": "member_id,diagnosis_date\n1,2025-07-01\n",
     }
     with caplog.at_level(logging.WARNING):
-        split = load_split(spark, _write(tmp_path, files), "test")
+        split = load_split(spark, _write(tmp_path, files), "test", RFC_4180)
     assert split.skipped == {"web_visits": "missing", "claims": "unreadable"}
     assert all(word in caplog.text for word in ("claims", "web_visits", "bad_value"))
 
