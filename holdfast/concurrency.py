@@ -1,7 +1,7 @@
 """Submitting independent Spark actions side by side, so that one's idle stages are filled by another's."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,13 +10,28 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_ACTIONS = 12
 
 
-def run_together(
-    spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_ACTIONS
-) -> list[Any]:
-    """Run the actions concurrently under the caller's job group and return their results in order."""
-    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_ACTIONS)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+def run_within(spark: SparkSession, actions: Sequence[tuple[int, Callable[[], Any]]], capacity: int) -> list[Any]:
+    """Run (size, action) pairs concurrently under the caller's job group and return their results in order.
+
+    The sizes of running actions add up to `capacity` at most, and a larger one runs alone. The largest that fits starts
+    first, and none starts after one has failed.
+    """
+    waiting = sorted(range(len(actions)), key=lambda number: -actions[number][0])
+    running: dict[Future, int] = {}
+    results = [None] * len(actions)
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        while waiting or running:
+            room = capacity - sum(actions[number][0] for number in running.values())
+            fitting = [number for number in waiting if actions[number][0] <= room or not running]
+            if fitting and len(running) < MAX_CONCURRENT_ACTIONS:
+                waiting.remove(fitting[0])
+                running[pool.submit(inheritable_thread_target(spark)(actions[fitting[0]][1]))] = fitting[0]
+            else:
+                for future in wait(running, return_when=FIRST_COMPLETED).done:
+                    results[running.pop(future)] = future.result()
+    return results
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run actions that need no rationing concurrently, and return their results in order."""
+    return run_within(spark, [(0, action) for action in actions], 0)

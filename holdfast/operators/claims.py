@@ -1,8 +1,10 @@
 """Health features from diagnosis claims."""
 
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import literal_array
@@ -13,6 +15,7 @@ from holdfast.functions.diagnosis import (
     diagnosis_severity,
     is_coded,
 )
+from holdfast.sources.files import read_json, write_json
 
 CLAIM_FEATURES = ("total_claims", "max_severity", "unique_conditions")
 FLAG_PREFIX = "claim_cat_"
@@ -63,6 +66,11 @@ def flag_name(category: str) -> str:
     return FLAG_PREFIX + (category if is_distinct else f"U+{ord(category[0]):04X}")
 
 
+def reported_name(feature: str) -> str:
+    """A feature's name as reports show it: a flag that is stored under a code point gets its category back."""
+    return re.sub(rf"^{FLAG_PREFIX}U\+([0-9A-F]{{4,}})$", lambda flag: FLAG_PREFIX + chr(int(flag[1], 16)), feature)
+
+
 def _has_category(category: Column | str) -> Column:
     return F.coalesce(F.array_contains("categories", category).cast("int"), F.lit(0))
 
@@ -72,9 +80,28 @@ def category_flags(categories: Sequence[str]) -> dict[str, Column]:
     return {flag_name(category): _has_category(category) for category in categories}
 
 
-def category_flag_rows(members: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """The flags in long form: one row per member and learned category, numbered from 1."""
-    learned = F.posexplode(literal_array(categories, "string")).alias("index", "category")
-    return members.select("member_id", "categories", learned).select(
-        "member_id", "category", (F.col("index") + 1).alias("position"), _has_category(F.col("category")).alias("flag")
-    )
+def with_categories(members: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add the `categories` of each member's claims, null for a member without any."""
+    return members.join(claim_features(claims).select("member_id", "categories"), "member_id", "left")
+
+
+@dataclass(frozen=True)
+class ClaimCategories:
+    """The categories that training members have, kept so that every later delivery gets the same flags."""
+
+    categories: Sequence[str]
+
+    def flag_rows(self, members: DataFrame) -> DataFrame:
+        """One row per learned category, numbered from 1, for each of the members from `with_categories`."""
+        learned = F.posexplode(literal_array(self.categories, "string")).alias("index", "category")
+        position, flag = (F.col("index") + 1).alias("position"), _has_category(F.col("category")).alias("flag")
+        return members.select("member_id", "categories", learned).select("member_id", "category", position, flag)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write `claim_categories.json` into a folder."""
+        write_json(spark, f"{folder}/claim_categories.json", list(self.categories))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ClaimCategories":
+        """Read saved categories."""
+        return cls(read_json(spark, f"{folder}/claim_categories.json"))

@@ -5,9 +5,11 @@ splits are those of a classification forest and a leaf's mean is its churn proba
 because it merges neighbouring leaves that vote alike, which flattens the very probabilities that uplift is made of.
 """
 
+import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassifier
@@ -16,51 +18,83 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import run_within
 from holdfast.defaults import SEED
+from holdfast.functions.columns import seeded_uniform
 from holdfast.operators.alignment import aligned_features
+from holdfast.operators.claims import reported_name
 from holdfast.sources.files import read_json, write_json
 from holdfast.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
 CLASS_WEIGHTS = ("balanced", "balanced_subsample", None)
 
 # Training keeps two integers per row and tree, so this many rows are a few hundred megabytes.
 MAX_ROWS_PER_PARTITION = 100_000
 
-# Spark ML holds growing trees in one JVM, at some 500 bytes a node. Side-by-side fits stay within this many nodes.
-MAX_NODES_AT_ONCE = 6_000_000
+# Spark ML holds growing trees in the submitting JVM, at some 500 bytes a node and as much again for copies in transit.
+# Side-by-side fits may take half of its heap.
+HEAP_BYTES_PER_NODE = 2000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How a forest is grown.
 
-    A `class_weight` of 'balanced' gives both classes the same total weight, and None weights every row alike, which
-    keeps probabilities on the true churn scale. Spark cannot weight each tree's sample separately, so
-    'balanced_subsample' is fitted as 'balanced', which it approaches as the data grows.
+    `max_features` is a rule or the fraction of the features tried per split, and `sample_rate` the size of each tree's
+    own sample, as a fraction of the training rows.
+
+    A `class_weight` of 'balanced' gives both classes the same total weight, a mapping gives the weight of a row of each
+    class, and None weights every row alike, which keeps probabilities on the true churn scale. Spark cannot weight each
+    tree's sample separately, so 'balanced_subsample' is fitted as 'balanced', which it approaches as the data grows.
+
+    A forest is fitted on at most `max_training_rows` labelled rows, drawn by a seeded hash within each class. That bounds
+    the time and memory of a fit, and never limits what is scored or evaluated. None fits on every row.
     """
 
     n_trees: int = 200
     max_depth: int = 5
     min_leaf: int = 1
-    max_features: str = "sqrt"
-    class_weight: str | None = "balanced"
+    max_features: str | float = "sqrt"
+    class_weight: str | Mapping[int, float] | None = "balanced"
+    sample_rate: float = 1.0
     max_bins: int = 32
+    max_training_rows: int | None = 1_000_000
     seed: int = SEED
 
     def __post_init__(self):
-        if self.max_features not in FEATURES_PER_SPLIT:
-            raise ValueError(f"max_features must be one of {tuple(FEATURES_PER_SPLIT)}.")
-        if self.class_weight not in CLASS_WEIGHTS:
-            raise ValueError(f"class_weight must be one of {CLASS_WEIGHTS}.")
+        if not (self.max_features in FEATURES_PER_SPLIT or _is_fraction(self.max_features)):
+            raise ValueError(f"max_features must be one of {tuple(FEATURES_PER_SPLIT)} or a fraction.")
+        if isinstance(self.class_weight, Mapping):
+            if set(self.class_weight) != {0, 1} or min(self.class_weight.values()) <= 0:
+                raise ValueError("class_weight must give the classes 0 and 1 a positive weight each.")
+        elif self.class_weight not in CLASS_WEIGHTS:
+            raise ValueError(f"class_weight must be one of {CLASS_WEIGHTS} or a mapping.")
+        if not _is_fraction(self.sample_rate):
+            raise ValueError("sample_rate must be above 0 and at most 1.")
+        if self.max_training_rows is not None and self.max_training_rows < 2:
+            raise ValueError("max_training_rows must leave room for both classes.")
+
+    def features_per_split(self, n_features: int) -> int:
+        """How many features each split chooses from."""
+        rule = FEATURES_PER_SPLIT.get(self.max_features)
+        return max(1, int(rule(n_features) if rule else self.max_features * n_features))
 
-    def nodes_per_tree(self, rows: int) -> int:
-        """How large a tree can grow on this many rows."""
-        return min(2 ** (self.max_depth + 1), 2 * rows // self.min_leaf + 1)
+    def max_nodes(self, rows: int) -> int:
+        """How large the forest can grow when it is offered this many rows."""
+        fitted = min(rows, self.max_training_rows or rows)
+        return self.n_trees * min(2 ** (self.max_depth + 1), 2 * fitted // self.min_leaf + 1)
 
-    def fits_at_once(self, rows: int) -> int:
-        """How many such forests may be trained side by side."""
-        return max(1, MAX_NODES_AT_ONCE // (self.n_trees * self.nodes_per_tree(rows)))
+
+def _is_fraction(value: object) -> bool:
+    return isinstance(value, int | float) and 0 < value <= 1
+
+
+def run_fits(spark: SparkSession, fits: Sequence[tuple[int, Callable[[], Any]]]) -> list[Any]:
+    """Run actions that each grow up to so many nodes, as many side by side as the submitting JVM has room for."""
+    return run_within(spark, fits, spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // HEAP_BYTES_PER_NODE)
 
 
 def labelled(rows: DataFrame, target_col: str = "churn") -> DataFrame:
@@ -86,7 +120,28 @@ def tree_inputs(rows: DataFrame, features: Sequence[str]) -> Column:
 
 def _training_partitions(rows: int, max_depth: int) -> int:
     """More partitions share out the rows, but each ships a histogram per node. A square root balances the two."""
-    return math.ceil(max(2, math.sqrt(rows / 2 ** (max_depth + 3)), rows / MAX_ROWS_PER_PARTITION))
+    return math.ceil(max(math.sqrt(rows / 2 ** (max_depth + 3)), rows / MAX_ROWS_PER_PARTITION))
+
+
+def _drawn_by_class(
+    rows: DataFrame, counts: Mapping[int, int], quotas: Mapping[int, int], seed: int, target_col: str
+) -> DataFrame:
+    """For each class, its quota of members with the lowest draws. Only a few more than that are ever sorted."""
+
+    def drawn(label: int) -> DataFrame:
+        draw, enough = seeded_uniform("member_id", seed), quotas[label] + 8 * math.sqrt(quotas[label]) + 30
+        likely = rows.where((F.col(target_col) == label) & (draw < enough / counts[label]))
+        return likely.orderBy(draw, "member_id").limit(quotas[label])
+
+    return drawn(0).union(drawn(1))
+
+
+def _class_weight(settings: ForestSettings, counts: Mapping[int, int], target_col: str) -> Column:
+    if isinstance(settings.class_weight, Mapping):
+        return F.when(F.col(target_col) == 1, float(settings.class_weight[1])).otherwise(float(settings.class_weight[0]))
+    if settings.class_weight == "balanced_subsample":
+        log.warning("Spark cannot balance each tree's own sample, so 'balanced_subsample' is fitted as 'balanced'")
+    return balanced_weight(counts, target_col) if settings.class_weight else F.lit(1.0)
 
 
 def _training_set(rows: DataFrame, features: Sequence[str], settings: ForestSettings, target_col: str) -> DataFrame:
@@ -96,7 +151,12 @@ def _training_set(rows: DataFrame, features: Sequence[str], settings: ForestSett
     counts = class_counts(rows, target_col)
     if len(counts) < 2:
         raise ValueError(f"Training needs both classes of {target_col}, but the rows have {counts or 'neither'}.")
-    weight = balanced_weight(counts, target_col) if settings.class_weight else F.lit(1.0)
+    limit = settings.max_training_rows
+    if limit is not None and sum(counts.values()) > limit:
+        churners = min(max(round(limit * counts[1] / sum(counts.values())), 1), limit - 1)
+        quotas = {0: limit - churners, 1: churners}
+        rows, counts = _drawn_by_class(rows, counts, quotas, settings.seed, target_col), quotas
+    weight = _class_weight(settings, counts, target_col)
     label = F.col(target_col).cast("double")
     return (
         labelled(rows, target_col)
@@ -117,6 +177,8 @@ class _Forest(RandomForestRegressionModel):
 
 
 class _ForestTrainer(RandomForestRegressor):
+    """Only a shortcut: if PySpark stops calling this hook, fits return its own, slower wrapper of the same forest."""
+
     def _create_model(self, java_model: JavaObject) -> _Forest:
         return _Forest(java_model)
 
@@ -138,7 +200,6 @@ class ChurnForest:
     ) -> "ChurnForest":
         """Train on the rows whose label is 0 or 1. Rows of only one class are an error."""
         training = _training_set(rows, features, settings, target_col)
-        per_split = max(1, int(FEATURES_PER_SPLIT[settings.max_features](len(features))))
         estimator = _ForestTrainer(
             featuresCol="_features",
             predictionCol="_mean",
@@ -146,7 +207,8 @@ class ChurnForest:
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf,
-            featureSubsetStrategy=str(per_split),
+            featureSubsetStrategy=str(settings.features_per_split(len(features))),
+            subsamplingRate=settings.sample_rate,
             maxBins=settings.max_bins,
             minInfoGain=1e-12,
             cacheNodeIds=True,
@@ -165,7 +227,7 @@ class ChurnForest:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each `feature` with its share of the impurity decrease and its `position` by that share."""
-        shares = zip(self.features, self.model.featureImportances.toArray().tolist())
+        shares = zip(map(reported_name, self.features), self.model.featureImportances.toArray().tolist())
         ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
         rows = [(feature, share, position) for position, (feature, share) in enumerate(ranked, 1)]
         return small_table(spark, rows, "feature string, importance double, position int")

@@ -1,56 +1,42 @@
-"""Searching forest settings for the best cross-validated AUC.
+"""Searching forest settings for the best cross-validated AUC. Every trial is fitted and scored on every fold."""
 
-Growing trees is nearly all of the cost, so trials share forests: those that differ only in size and depth are cut
-from one fit per fold. The search narrows in three stages, each starting from the best trial so far:
-
-1. One small, deep forest is cut at depths across the whole range.
-2. Leaf sizes and feature rules are drawn at random and tried near the best depth.
-3. The winner gets more trees. That comes last because more trees only steady a forest.
-
-Forty trials thus take 18 fits instead of 120, and only three of them need reach the greatest depth.
-"""
-
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import cycle, islice, product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.concurrency import run_together
-from holdfast.defaults import SEED
-from holdfast.functions.columns import literal_array
 from holdfast.operators.forest import ForestSettings, class_counts
 from holdfast.operators.metrics import roc_auc
-from holdfast.operators.subforests import Shape, held_out_probabilities, largest_part
-from holdfast.operators.validation import SEARCH_FOLDS, split_fold, with_folds
+from holdfast.operators.validation import SEARCH_FOLDS, held_out_scores, with_folds
 from holdfast.sources.tables import small_table
 
-# The shares of the trials that go to the first and the last stage.
-DEPTH_SHARE = 0.4
-GROWTH_SHARE = 0.2
-
-# The middle stage grows at least this many forests, and more if each would have to serve more depths than this.
-MIN_LEAF_FORESTS = 4
-MAX_DEPTHS_PER_LEAF_FOREST = 5
-
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """Inclusive ranges and choices of the settings that are searched. Classes are always balanced."""
+    """Inclusive ranges and choices of the settings that are searched."""
 
     n_trees: tuple[int, int] = (100, 500)
     max_depth: tuple[int, int] = (4, 15)
     min_leaf: tuple[int, int] = (2, 10)
     max_features: tuple[str, ...] = ("sqrt", "log2")
 
-    def depths(self) -> range:
-        """Every allowed depth."""
-        return range(self.max_depth[0], self.max_depth[1] + 1)
+    def draw(self, count: int, base: ForestSettings = ForestSettings()) -> list[ForestSettings]:
+        """Random settings from the seed of `base`, which also gives whatever is not searched.
+
+        They form a Latin hypercube: each setting covers its range evenly, and the settings are combined at random.
+        """
+        random = np.random.default_rng(base.seed)
+
+        def spread(choices: Sequence) -> list:
+            shares = (random.permutation(count) + random.random(count)) / count
+            return [choices[int(share * len(choices))] for share in shares]
+
+        numbers = [spread(range(low, high + 1)) for low, high in (self.n_trees, self.max_depth, self.min_leaf)]
+        return [
+            replace(base, n_trees=n_trees, max_depth=max_depth, min_leaf=min_leaf, max_features=max_features)
+            for n_trees, max_depth, min_leaf, max_features in zip(*numbers, spread(self.max_features))
+        ]
 
 
 @dataclass(frozen=True)
@@ -66,77 +52,34 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: trial.mean_auc)
 
 
-def depth_candidates(space: SearchSpace, count: int, seed: int = SEED) -> list[ForestSettings]:
-    """The smallest forest at evenly spaced depths. It has the largest leaves, which tolerate the most depth."""
-    leaf, rule = space.min_leaf[1], space.max_features[0]
-    smallest = ForestSettings(n_trees=space.n_trees[0], min_leaf=leaf, max_features=rule, seed=seed)
-    return [replace(smallest, max_depth=round(depth)) for depth in np.linspace(*space.max_depth, count)]
-
-
-def leaf_candidates(space: SearchSpace, count: int, winner: ForestSettings) -> list[ForestSettings]:
-    """A random leaf size from each part of its range, with the feature rules in turn, at depths near the winner's."""
-    forests = min(count, max(MIN_LEAF_FORESTS, math.ceil(count / MAX_DEPTHS_PER_LEAF_FOREST)))
-    low, high = space.min_leaf
-    strata = (np.arange(forests) + np.random.default_rng(winner.seed).random(forests)) / forests
-    variants = list(zip((low + int(stratum * (high - low + 1)) for stratum in strata), cycle(space.max_features)))
-    # Smaller leaves than the winner's overfit sooner, so the depths lean to the shallow side.
-    depths = sorted(space.depths(), key=lambda depth: abs(depth - winner.max_depth + 0.5))
-    return [
-        replace(winner, max_depth=depth, min_leaf=min_leaf, max_features=max_features)
-        for depth, (min_leaf, max_features) in islice(cycle(product(depths, variants)), count)
-    ]
-
-
-def growth_candidates(space: SearchSpace, count: int, winner: ForestSettings) -> list[ForestSettings]:
-    """The winner with more trees, in equal steps up to the most that are allowed."""
-    return [replace(winner, n_trees=int(size)) for size in np.linspace(*space.n_trees, count + 1)[1:]]
-
-
 def evaluate_candidates(
     folded: DataFrame, features: Sequence[str], candidates: Sequence[ForestSettings]
 ) -> list[Trial]:
-    """Cross-validate any settings on the same folds, with one fit per fold for all that differ only in shape."""
-    families: dict[ForestSettings, list[int]] = defaultdict(list)
-    for number, settings in enumerate(candidates):
-        families[replace(settings, n_trees=0, max_depth=0)].append(number)
-    shapes = [Shape(settings.n_trees, settings.max_depth) for settings in candidates]
-
-    def largest(family: ForestSettings) -> ForestSettings:
-        sizes, depths = zip(*[shapes[number] for number in families[family]])
-        return replace(family, n_trees=max(sizes), max_depth=max(depths))
-
-    def score_fold(family: ForestSettings, fold: int) -> DataFrame:
-        cuts = [shapes[number] for number in families[family]]
-        scored = held_out_probabilities(*split_fold(folded, fold), features, largest(family), cuts)
-        trial = literal_array(families[family], "int")[F.col("shape")]
-        return scored.select(trial.alias("trial"), F.lit(fold).alias("fold"), "churn", "churn_prob")
-
-    members = folded.count()
-    at_once = min(largest_part(largest(family), members).fits_at_once(members) for family in families)
-    fits = [partial(score_fold, family, fold) for family in families for fold in range(SEARCH_FOLDS)]
-    scores = reduce(DataFrame.unionByName, run_together(folded.sparkSession, fits, at_once))
-    mean_aucs = dict(roc_auc(scores, ["trial", "fold"]).groupBy("trial").avg("auc").collect())
-    return [Trial(settings, mean_aucs[number]) for number, settings in enumerate(candidates)]
+    """Cross-validate any settings on the same folds."""
+    aucs = np.zeros((len(candidates), SEARCH_FOLDS))
+    for row in roc_auc(held_out_scores(folded, features, candidates, SEARCH_FOLDS), ["trial", "fold"]).collect():
+        aucs[row.trial, row.fold] = row.auc
+    return [Trial(settings, sum(own) / SEARCH_FOLDS) for settings, own in zip(candidates, aucs.tolist())]
 
 
 def search_settings(
-    rows: DataFrame, features: Sequence[str], n_trials: int = 30, space: SearchSpace = SearchSpace(), seed: int = SEED
+    rows: DataFrame,
+    features: Sequence[str],
+    n_trials: int = 30,
+    space: SearchSpace = SearchSpace(),
+    base: ForestSettings = ForestSettings(),
 ) -> list[Trial]:
-    """Run the search on three shuffled, stratified folds and return every trial in order."""
+    """Run the search on three shuffled, stratified folds and return every trial in order.
+
+    `base` gives the seed, the class weights and `max_training_rows`, which bounds the cost of each fit.
+    """
     if n_trials < 1:
         raise ValueError("The search needs at least one trial.")
     counts = class_counts(rows)
     if min(counts.get(0, 0), counts.get(1, 0)) < SEARCH_FOLDS:
         raise ValueError(f"Each class needs a member in each of {SEARCH_FOLDS} folds, but the rows have {counts}.")
-
-    folded = with_folds(rows, {"fold": SEARCH_FOLDS}, seed)
-    on_depth = min(math.ceil(n_trials * DEPTH_SHARE), len(space.depths()))
-    on_growth = int(n_trials * GROWTH_SHARE)
-    trials = evaluate_candidates(folded, features, depth_candidates(space, on_depth, seed))
-    for propose, count in ((leaf_candidates, n_trials - on_depth - on_growth), (growth_candidates, on_growth)):
-        if count:
-            trials += evaluate_candidates(folded, features, propose(space, count, best_trial(trials).settings))
-    return trials
+    folded = with_folds(rows, {"fold": SEARCH_FOLDS}, base.seed)
+    return evaluate_candidates(folded, features, space.draw(n_trials, base))
 
 
 def reported_settings(settings: ForestSettings) -> dict[str, int | str]:
@@ -147,13 +90,13 @@ def reported_settings(settings: ForestSettings) -> dict[str, int | str]:
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """One row per trial, numbered from 0, with the best one marked."""
-    best = best_trial(trials)
+    best, rows = best_trial(trials), []
+    for number, trial in enumerate(trials):
+        *sizes, max_features, class_weight = reported_settings(trial.settings).values()
+        rows.append((number, *sizes, str(max_features), str(class_weight), trial.mean_auc, trial is best))
     return small_table(
         spark,
-        [
-            (number, *reported_settings(trial.settings).values(), trial.mean_auc, trial is best)
-            for number, trial in enumerate(trials)
-        ],
+        rows,
         "trial int, n_trees int, max_depth int, min_leaf int, max_features string, class_weight string, "
         "mean_auc double, is_best boolean",
     )

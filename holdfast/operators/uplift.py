@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.concurrency import run_together
 from holdfast.functions.numeric import is_finite
-from holdfast.operators.forest import ChurnForest, ForestSettings, balanced_weight, labelled
+from holdfast.operators.forest import ChurnForest, ForestSettings, balanced_weight, labelled, run_fits
 
 # The arms by their outreach value. Members with any other value join neither.
 ARMS = {"control": 0, "treated": 1}
@@ -69,7 +69,7 @@ class UpliftModel:
         target_col: str = "churn",
         treatment_col: str = "outreach",
     ) -> "UpliftModel":
-        """Train both forests side by side. The treatment is never a feature; an arm lacking a class is an error."""
+        """Train both forests. The treatment is never a feature; an arm lacking a class is an error."""
         inputs = [name for name in features if name != treatment_col]
 
         def fit_arm(arm: str) -> ChurnForest:
@@ -78,7 +78,8 @@ class UpliftModel:
             except ValueError as error:
                 raise ValueError(f"The {arm} arm cannot be trained. {error}") from error
 
-        return cls(*run_together(rows.sparkSession, [partial(fit_arm, arm) for arm in ARMS]))
+        nodes = settings.max_nodes(rows.count() // len(ARMS))
+        return cls(*run_fits(rows.sparkSession, [(nodes, partial(fit_arm, arm)) for arm in ARMS]))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `prob_if_ignored`, `prob_if_called` and `uplift_score` row by row, in a batch or a stream."""

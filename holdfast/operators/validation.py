@@ -1,19 +1,19 @@
 """Stratified cross-validation of the churn forest."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.concurrency import run_together
 from holdfast.defaults import SEED
 from holdfast.functions.columns import seeded_hash
-from holdfast.operators.forest import ChurnForest, ForestSettings, labelled
+from holdfast.operators.forest import ChurnForest, ForestSettings, labelled, run_fits
 from holdfast.operators.metrics import roc_auc
 from holdfast.operators.ordering import with_rank
 from holdfast.sources.tables import small_table
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import scratch_folder
 
 SEARCH_FOLDS = 3
 THRESHOLD_FOLDS = 5
@@ -35,19 +35,35 @@ def split_fold(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
 
 
-def out_of_fold_scores(
-    rows: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings(), folds: int = THRESHOLD_FOLDS
+def held_out_scores(
+    folded: DataFrame, features: Sequence[str], candidates: Sequence[ForestSettings], folds: int
 ) -> DataFrame:
-    """Each labelled member's `fold` and `churn_prob` from a forest trained, and balanced, on the other folds."""
-    folded = with_folds(rows, {"fold": folds}, settings.seed)
+    """Every member's `churn_prob` for each `trial`, from a forest with its settings that was fitted on the other folds.
 
-    def score_fold(fold: int) -> DataFrame:
+    Each forest's scores are stored at once, so that it need not be kept.
+    """
+    spark, folder = folded.sparkSession, scratch_folder(folded.sparkSession, "held-out")
+
+    def score_fold(trial: int, fold: int) -> str:
         training, held_out = split_fold(folded, fold)
-        scored = ChurnForest.fit(training, features, settings).with_probability(held_out)
-        return materialize(scored.select("member_id", "churn", "fold", "churn_prob"), "held-out")
+        scored = ChurnForest.fit(training, features, candidates[trial]).with_probability(held_out)
+        path = f"{folder}/{trial}-{fold}"
+        scored.select("member_id", "churn", "fold", "churn_prob", F.lit(trial).alias("trial")).write.parquet(path)
+        return path
+
+    training_rows = folded.count() * (folds - 1) // folds
+    fits = [
+        (candidates[trial].max_nodes(training_rows), partial(score_fold, trial, fold))
+        for trial, fold in product(range(len(candidates)), range(folds))
+    ]
+    return spark.read.parquet(*run_fits(spark, fits))
 
-    fits = [partial(score_fold, fold) for fold in range(folds)]
-    return reduce(DataFrame.unionByName, run_together(rows.sparkSession, fits, settings.fits_at_once(folded.count())))
+
+def out_of_fold_scores(
+    rows: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings(), folds: int = THRESHOLD_FOLDS
+) -> DataFrame:
+    """Each labelled member's `fold` and `churn_prob` from a forest trained, and balanced, on the other folds."""
+    return held_out_scores(with_folds(rows, {"fold": folds}, settings.seed), features, [settings], folds).drop("trial")
 
 
 def cross_validated_auc(

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from holdfast.concurrency import run_together
 from holdfast.operators.features import FeatureBuilder
 from holdfast.operators.forest import ChurnForest, ForestSettings
 from holdfast.operators.metrics import best_f1_threshold, classification_report, predict_at, roc_auc
@@ -65,27 +64,25 @@ def run_tuning(
     builder: FeatureBuilder = FeatureBuilder(),
     n_trials: int = 40,
     space: SearchSpace = SearchSpace(),
+    base: ForestSettings = ForestSettings(),
 ) -> TunedModel:
     """Search forest settings, choose the best-F1 threshold out of fold, refit, and evaluate on the test members.
 
+    `base` gives every fit the settings that are not searched, such as the seed and `max_training_rows`.
     Writes `trials`, `predictions`, `classification_report` and `summary.json`. Test labels affect only the reports.
     """
     spark = train.churn_labels.sparkSession
     prepared = prepare_features(train, test, builder)
-    trials = search_settings(prepared.train, prepared.names, n_trials, space)
+    trials = search_settings(prepared.train, prepared.names, n_trials, space, base)
+    write_table(trial_table(spark, trials), output_dir, "trials")
     best = best_trial(trials)
     log.info("Best cross-validated AUC %.4f with %s", best.mean_auc, reported_settings(best.settings))
 
-    threshold, forest, _ = run_together(
-        spark,
-        [
-            lambda: _choose_threshold(prepared, best.settings),
-            lambda: ChurnForest.fit(prepared.train, prepared.names, best.settings),
-            lambda: write_table(trial_table(spark, trials), output_dir, "trials"),
-        ],
-    )
+    threshold = _choose_threshold(prepared, best.settings)
     log.info("Decision threshold: %.4f", threshold)
 
+    # The refit comes last, since it is the one forest that stays in memory.
+    forest = ChurnForest.fit(prepared.train, prepared.names, best.settings)
     scored = forest.with_probability(prepared.test).withColumn("prediction", predict_at(threshold))
     predictions = write_table(_prediction_columns(scored), output_dir, "predictions")
     test_auc, report = _report_test_auc(predictions), None

@@ -1,14 +1,17 @@
 """Health features from claims."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import claims
 from holdfast.queries import inputs
-from holdfast.sources.files import write_json
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def icd_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim with its diagnosis category and severity."""
@@ -36,14 +39,24 @@ FROM ({CLASSIFIED_CLAIMS_SQL}) WHERE member_id IS NOT NULL GROUP BY member_id
 """
 
 
-def claim_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A yes/no flag for every member and every category that training members have. The categories are saved."""
-    features = claims.claim_features(read_table(spark, data_dir, "claims"))
-    joined = inputs.labels(spark, data_dir).join(features, "member_id", "left")
+def claim_category_flags(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """A yes/no flag for every member and every category that training members have.
+
+    The categories are saved in `model_dir`, or else a scratch folder, from where `flags_from_saved` applies them.
+    """
+    joined = claims.with_categories(inputs.labels(spark, data_dir), read_table(spark, data_dir, "claims"))
     members = materialize(joined.select("member_id", "split", "categories"), "claim-categories")
-    categories = claims.learn_categories(members.where("split = 'train'"))
-    write_json(spark, f"{scratch_folder(spark, 'claim-flags')}/categories.json", categories)
-    return claims.category_flag_rows(members, categories)
+    learned = claims.ClaimCategories(claims.learn_categories(members.where("split = 'train'")))
+    model_dir = model_dir or scratch_folder(spark, "claim-flags")
+    learned.save(spark, model_dir)
+    log.info("Saved %d claim categories in %s", len(learned.categories), model_dir)
+    return learned.flag_rows(members)
+
+
+def flags_from_saved(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """The flags of a later delivery, for the categories that `claim_category_flags` saved."""
+    members = claims.with_categories(inputs.labels(spark, data_dir), read_table(spark, data_dir, "claims"))
+    return claims.ClaimCategories.load(spark, model_dir).flag_rows(members)
 
 
 CLAIM_CATEGORY_FLAGS_SQL = f"""

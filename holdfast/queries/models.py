@@ -89,9 +89,9 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.out_of_fold_scores(*inputs.training_features(spark, data_dir))
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirty trials of forest settings with their cross-validated AUC, the best one marked."""
-    return trial_table(spark, search_settings(*inputs.training_features(spark, data_dir)))
+def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 30) -> DataFrame:
+    """Random trials of forest settings with their cross-validated AUC, the best one marked."""
+    return trial_table(spark, search_settings(*inputs.training_features(spark, data_dir), n_trials))
 
 
 def feature_set_experiments(spark: SparkSession, data_dir: str) -> DataFrame:

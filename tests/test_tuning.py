@@ -1,16 +1,17 @@
-"""Folds, cross-validation, shared forests and the settings search."""
+"""Folds, cross-validation, bounded fits and the settings search."""
 
+import time
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.linalg import Vectors
 
-from holdfast.operators import search, validation
+from holdfast.concurrency import run_within
+from holdfast.operators import forest, search, validation
 from holdfast.operators.forest import ChurnForest, ForestSettings
 from holdfast.operators.search import SearchSpace, Trial
-from holdfast.operators.subforests import Shape, held_out_probabilities, subforest_probabilities
 from holdfast.queries import models
 from holdfast.sources.workspace import checkpoint
 from tests.support.brute_force import pair_auc
@@ -62,53 +63,48 @@ def test_cross_validation_reports_the_auc_of_each_held_out_fold(members):
     )
 
 
-def test_a_cut_forest_is_the_forest_of_that_shape(members, monkeypatch):
-    # With a single feature only the bootstrap is random, so equal seeds and partitions must give equal trees.
-    monkeypatch.setattr("holdfast.operators.forest._training_partitions", lambda rows, max_depth: 2)
-    deep, shallow = (ChurnForest.fit(members, ["signal"], ForestSettings(6, depth, min_leaf=20)) for depth in (6, 2))
-    cuts = subforest_probabilities(members, deep, [Shape(6, 6), Shape(6, 2), Shape(2, 6)])
-    both = shallow.with_probability(deep.with_probability(members, "deep"), "shallow")
-    scored = by_member(both.withColumn("cuts", cuts))
-    np.testing.assert_allclose(np.stack(scored.cuts)[:, :2], scored[["deep", "shallow"]], atol=1e-12)
-
-    inputs = Vectors.dense([np.float32(scored.signal[0])])
-    assert scored.cuts[0][2] == pytest.approx(np.mean([tree.predict(inputs) for tree in deep.model.trees[:2]]))
-
-
-def test_a_forest_too_large_for_one_fit_votes_in_parts(members, monkeypatch):
-    monkeypatch.setattr("holdfast.operators.subforests.MAX_NODES_PER_FIT", 3 * 8)
-    votes = held_out_probabilities(members, members, ["signal"], ForestSettings(5, 2), [Shape(5, 2), Shape(3, 2)])
-    first, second = (
-        by_member(ChurnForest.fit(members, ["signal"], part).with_probability(members)).churn_prob
-        for part in (ForestSettings(3, 2, seed=42), ForestSettings(2, 2, seed=45))
-    )
-    actual = by_member(votes).pivot(columns="shape", values="churn_prob")
-    np.testing.assert_allclose(actual, np.column_stack([(3 * first + 2 * second) / 5, first]), atol=1e-12)
-
-
-def test_shared_forests_rate_settings_as_separate_fits_do(prepared):
-    candidates = [ForestSettings(60, 3, min_leaf=8), ForestSettings(80, 6, min_leaf=8)]
-    trials = search.evaluate_candidates(validation.with_folds(prepared.train, {"fold": 3}), prepared.names, candidates)
-    separate = validation.cross_validated_auc(prepared.train, prepared.names, candidates[0]).first().mean_auc
-    assert trials[0].mean_auc == pytest.approx(separate, abs=0.02)
-
-
-@pytest.mark.parametrize("n_trials", [1, 2, 7, 30, 40, 100])
-def test_the_search_covers_the_space_and_closes_in_on_the_best(spark, members, monkeypatch, n_trials):
-    def rate(folded, features, candidates):
-        return [Trial(c, 0.7 - abs(c.max_depth - 7) / 100 - c.min_leaf / 1e3 + c.n_trees / 1e6) for c in candidates]
-
-    monkeypatch.setattr(search, "evaluate_candidates", rate)
-    trials = search.trial_table(spark, search.search_settings(members, ["signal"], n_trials)).toPandas()
-    assert trials.trial.tolist() == list(range(n_trials))
-    assert trials.index[trials.is_best].tolist() == [trials.mean_auc.idxmax()]
-    for name in ("n_trees", "max_depth", "min_leaf"):
-        low, high = getattr(SearchSpace(), name)
-        assert trials[name].between(low, high).all()
-        assert n_trials < 7 or trials[name].min() < (low + high) / 2 < trials[name].max()
-    if n_trials in (30, 40):
-        assert not trials.duplicated(["n_trees", "max_depth", "min_leaf", "max_features"]).any()
-        assert trials.loc[trials.is_best, ["n_trees", "max_depth"]].values.tolist() == [[500, 7]]
+def test_every_trial_is_fitted_on_every_fold_and_rated_as_cross_validation_rates_it(members, monkeypatch):
+    fit, fitted, features = ChurnForest.fit, [], ["signal", "noise"]
+    monkeypatch.setattr(ChurnForest, "fit", lambda *arguments: fitted.append(arguments[2]) or fit(*arguments))
+    space = SearchSpace(n_trees=(4, 12), max_depth=(1, 4))
+    trials = search.search_settings(members, features, 4, space, ForestSettings(seed=3))
+    assert len(fitted) == 3 * 4 and all(fitted.count(trial.settings) == 3 for trial in trials)
+    assert trials[2].mean_auc == validation.cross_validated_auc(members, features, trials[2].settings).first().mean_auc
+
+
+@pytest.mark.parametrize("n_trials", [30, 40])
+def test_trials_cover_the_whole_space_jointly_and_follow_the_seed(n_trials):
+    space = SearchSpace()
+    drawn = pd.DataFrame(space.draw(n_trials))[["n_trees", "max_depth", "min_leaf", "max_features"]]
+    assert drawn.n_trees.between(100, 500).all() and drawn.n_trees.nunique() > n_trials - 3
+    assert set(drawn.max_depth) == set(range(4, 16)) and set(drawn.min_leaf) == set(range(2, 11))
+    corners = [drawn.n_trees > 300, drawn.max_depth > 9, drawn.max_features]
+    assert drawn.groupby(corners).ngroups == 8
+    assert space.draw(n_trials) == space.draw(n_trials)
+    assert [settings.n_trees for settings in space.draw(n_trials, ForestSettings(seed=1))] != drawn.n_trees.tolist()
+
+
+def test_a_bound_on_training_rows_keeps_the_class_ratio_and_every_member_is_still_scored(members):
+    bounded = ForestSettings(n_trees=5, max_depth=2, max_training_rows=100)
+    drawn, again = (forest._training_set(rows, ["signal"], bounded, "churn") for rows in (members, members.repartition(5)))
+    churners = members.where("churn = 1").count()
+    assert drawn.count() == 100 and drawn.where("label = 1").count() == round(churners / 9)
+    assert drawn.collect() == again.collect()
+    scored = by_member(validation.out_of_fold_scores(members, ["signal"], bounded, folds=3))
+    assert len(scored) == 900 and pair_auc(scored.churn_prob, scored.churn) > 0.75
+
+
+def test_fits_share_the_memory_and_an_oversized_one_runs_alone(spark):
+    running, sizes = [], [3, 12, 5, 4, 6, 1]
+
+    def fit(size):
+        running.append(size)
+        time.sleep(0.05)
+        assert sum(running) <= 10 or running == [12]
+        running.remove(size)
+        return size
+
+    assert run_within(spark, [(size, partial(fit, size)) for size in sizes], capacity=10) == sizes
 
 
 def test_the_earliest_of_equal_trials_is_best(spark):
