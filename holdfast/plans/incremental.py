@@ -18,7 +18,7 @@ from holdfast.operators.behavior import (
 from holdfast.operators.encoders import CachedEncoder, TextEncoder
 from holdfast.sources.files import child_names
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import checkpoint, materialize
 
 _LOAD_SPAN = "first_load_date date, last_load_date date"
 _MERGED_LOAD_SPAN = ("least(old.first_load_date, new.first_load_date) AS first_load_date", "new.last_load_date")
@@ -83,7 +83,7 @@ class BehaviorStore(DeliveryStore):
 
     def _upsert(self, delivery: DataFrame, version: int) -> None:
         events = before_cutoff(delivery, self.cutoff).where("member_id IS NOT NULL")
-        delivered = events.groupBy("member_id").agg(*activity_aggregates(), *_load_span())
+        delivered = checkpoint(events.groupBy("member_id").agg(*activity_aggregates(), *_load_span()))
         merged = self.table.beside_stored(delivered).selectExpr(
             "member_id",
             "greatest(old.last_event, new.last_event) AS last_event",

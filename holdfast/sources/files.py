@@ -26,6 +26,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def encoded_path(spark: SparkSession, path: str) -> str:
     """The absolute path as it appears inside a URI, without scheme and host."""
     file_system, location = _locate(spark, path)

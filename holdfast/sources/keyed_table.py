@@ -6,19 +6,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from holdfast.sources.files import child_names, exists, write_json
+from holdfast.sources.files import child_names, exists, stored_bytes, write_json
+from holdfast.sources.lookups import BUCKET, clustered, rows_with_keys
 from holdfast.sources.tables import small_table
 
 _VERSION = "_version"
 _COMMIT_MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
+_FOLDER_NAME = re.compile(r"(\d+)-(changes|merged|snapshot)")
 
 
 class _Commit(NamedTuple):
     version: int
-    is_snapshot: bool
+    kind: str
     folder: str
 
 
@@ -27,8 +28,9 @@ class KeyedTable:
 
     An upsert writes only the changed rows, into a folder of its own that counts once it is marked as committed.
     A writer that stops half way therefore leaves the table as it was, and a version that is offered again is
-    ignored. Every `snapshot_every` upserts the whole table is written instead, which bounds the work of a read.
-    Folders older than the newest snapshot are no longer read and may be expired by the storage.
+    ignored. Every `snapshot_every` upserts, the changes so far are merged into one folder, which bounds the work of a
+    read. Only when they have grown to a quarter of the table is the whole table written, as a new snapshot. Folders that
+    a later one replaces are no longer read and may be expired by the storage.
     """
 
     def __init__(
@@ -59,46 +61,67 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._stored()).drop(_VERSION)
+        return self._current(list(self._live_commits())).drop(_VERSION, BUCKET)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in `wanted`. Stored rows are filtered before any shuffle.
+
+        Like the two methods below, this reads its argument more than once, so a costly one should be stored.
+        """
+        matching = rows_with_keys(self._rows(list(self._live_commits())), self.keys, wanted)
+        return self._newest(matching).drop(_VERSION, BUCKET)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not in the table."""
-        return rows.join(self._stored(), self.keys, "left_anti")
+        return rows.join(self.rows_for(rows), self.keys, "left_anti")
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
         """Each row, under the alias `new`, beside the current row of its key, under `old`, which is null if absent."""
-        return rows.alias("new").join(self.read().alias("old"), self.keys, "left")
+        return rows.alias("new").join(self.rows_for(rows).alias("old"), self.keys, "left")
 
     def upsert(self, changes: DataFrame, version: int) -> bool:
         """Insert or replace rows, one per key. Returns False, and does nothing, for a version already applied."""
         commits = list(self._live_commits())
         if commits and version <= commits[0].version:
             return False
-        rows = changes.select(*self.schema.names, F.lit(version).cast("bigint").alias(_VERSION))
+        typed = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
+        rows = changes.select(*typed, F.lit(version).cast("bigint").alias(_VERSION))
         kind = "changes" if commits else "snapshot"
         if len(commits) >= self.snapshot_every:
-            rows, kind = self._newest(rows.unionByName(self._stored())), "snapshot"
+            *change_sizes, snapshot_size = (stored_bytes(self.spark, commit.folder) for commit in commits)
+            kind = "snapshot" if 4 * sum(change_sizes) >= snapshot_size else "merged"
+            rows = self._current(commits if kind == "snapshot" else commits[:-1], rows)
         folder = f"{self.path}/{version:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(folder)
+        clustered(rows, self.keys, across_files=kind != "changes").write.mode("overwrite").parquet(folder)
         write_json(self.spark, f"{folder}/{_COMMIT_MARKER}", {"version": version})
         return True
 
     def _live_commits(self) -> Iterator[_Commit]:
-        """The committed folders from the newest back to the newest snapshot."""
+        """The committed folders that still count, from the newest back to the newest snapshot."""
+        is_merged = False
         for name in reversed(child_names(self.spark, self.path)):
             match = _FOLDER_NAME.fullmatch(name)
-            if match and exists(self.spark, f"{self.path}/{name}/{_COMMIT_MARKER}"):
-                commit = _Commit(int(match[1]), match[2] == "snapshot", f"{self.path}/{name}")
-                yield commit
-                if commit.is_snapshot:
+            counts = match and (match[2] == "snapshot" or not is_merged)
+            if counts and exists(self.spark, f"{self.path}/{name}/{_COMMIT_MARKER}"):
+                yield _Commit(int(match[1]), match[2], f"{self.path}/{name}")
+                if match[2] == "snapshot":
                     return
+                is_merged = match[2] == "merged"
 
-    def _stored(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_VERSION, LongType())])
-        folders = [commit.folder for commit in self._live_commits()]
-        if not folders:
+    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_VERSION, LongType()), StructField(BUCKET, IntegerType())])
+        if not commits:
             return small_table(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*[commit.folder for commit in commits])
+
+    def _current(self, commits: Sequence[_Commit], pending: DataFrame | None = None) -> DataFrame:
+        """One row per key. The snapshot has that already, so only the changes are sorted out."""
+        snapshot = self._rows([commit for commit in commits if commit.kind == "snapshot"])
+        changes = self._rows([commit for commit in commits if commit.kind != "snapshot"])
+        if pending is not None:
+            changes = changes.unionByName(pending, allowMissingColumns=True)
+        unchanged = snapshot if self.insert_only else snapshot.join(changes, self.keys, "left_anti")
+        return self._newest(changes).unionByName(unchanged)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if self.insert_only:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import PAGE_KEY_TYPE, page_key
 from holdfast.operators.anchors import READER_SCORE, AnchorScorer
 from holdfast.operators.pages import distinct_pages
+from holdfast.operators.skew import lookup_join
 from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.workspace import checkpoint
 from holdfast.streaming.job import StreamJob
 
 _PAGE_SCORES = f"page_key {PAGE_KEY_TYPE}, score double"
@@ -26,17 +28,21 @@ def risk_alerts_job(
     alerts = KeyedTable(spark, f"{output_dir}/table", _ALERTS, ["member_id", "alert_date"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new_pages = scorer.score_pages(page_scores.unseen(distinct_pages(batch).select("*", page_key())))
+        pages = checkpoint(distinct_pages(batch).select("*", page_key()))
+        new_pages = scorer.score_pages(page_scores.unseen(pages))
         page_scores.upsert(new_pages.withColumn("score", scorer.score(anchor)), batch_id)
 
-        risky_pages = page_scores.read().where(F.col("score") >= min_score)
-        risk_visits = batch.select("member_id", "timestamp", page_key()).join(risky_pages, "page_key")
-        raised = risk_visits.groupBy("member_id", F.to_date("timestamp").alias("alert_date")).agg(
-            F.count("*").alias("risk_visits"),
+        risky_pages = page_scores.rows_for(pages).where(F.col("score") >= min_score)
+        readings = batch.groupBy("member_id", F.to_date("timestamp").alias("alert_date"), page_key()).agg(
+            F.count("*").alias("visits"), F.min("timestamp").alias("first_visit")
+        )
+        days = lookup_join(readings, risky_pages, ["page_key"], alerts.keys).groupBy(*alerts.keys)
+        raised = days.agg(
+            F.sum("visits").alias("risk_visits"),
             F.max("score").alias("max_score"),
-            F.min("timestamp").alias("first_visit"),
+            F.min("first_visit").alias("first_visit"),
         )
-        merged = alerts.beside_stored(raised).selectExpr(
+        merged = alerts.beside_stored(checkpoint(raised)).selectExpr(
             *alerts.keys,
             "coalesce(old.risk_visits, 0) + new.risk_visits AS risk_visits",
             "greatest(old.max_score, new.max_score) AS max_score",

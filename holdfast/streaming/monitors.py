@@ -1,45 +1,54 @@
 """Live figures on the event feeds and on a running campaign."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.defaults import COST_SCENARIOS, MEMBER_VALUE
-from holdfast.operators.outcomes import OUTCOME_COLUMNS, cohort_outcomes
+from holdfast.operators.outcomes import ARM_CONDITIONS, OUTCOME_COLUMNS, cohort_outcomes, with_churn_rates
 from holdfast.operators.targeting import Economics
-from holdfast.streaming.job import StreamJob, upsert_job
+from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.lookups import MemberLookup
+from holdfast.sources.workspace import checkpoint
+from holdfast.streaming.job import StreamJob
 
+_SIGHTING = ["activity_date", "member_id"]
+_DAYS = "activity_date date, app_events bigint, web_events bigint, active_members bigint"
 
-def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+def _add_counts(table: KeyedTable, counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A batch's counts plus those that the table has for the same keys."""
+    sums = [f"coalesce(old.{name}, 0) + new.{name} AS {name}" for name in names]
+    return table.beside_stored(checkpoint(counts)).selectExpr(*table.keys, *sums)
 
 
 def daily_activity_job(app_usage: DataFrame, web_visits: DataFrame, output_dir: str) -> StreamJob:
     """Keep each calendar day's app events, web events and exact number of active members in the two feeds together.
 
-    A member adds 1 to a day the first time that the pair is seen, so state is spread by member and day, and no day
-    ever holds a set of members. Streaming de-duplication has no partial step of its own; thinning the pairs within
-    each task first keeps a very busy account from flooding one partition.
+    A member adds 1 to a day the first time that the pair is seen, so no day ever holds a set of members. Each batch is
+    first reduced to one row per pair, which also keeps a very busy account from flooding one task.
     """
+    spark = app_usage.sparkSession
+    pairs = "activity_date date, member_id bigint"
+    sightings = KeyedTable(spark, f"{output_dir}/sightings", pairs, _SIGHTING, insert_only=True)
+    days = KeyedTable(spark, f"{output_dir}/table", _DAYS, ["activity_date"])
+    figures = days.schema.names[1:]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        feeds = [F.count_if(F.col("feed") == feed).alias(f"{feed}_events") for feed in ("app", "web")]
+        seen = checkpoint(batch.groupBy(*_SIGHTING).agg(*feeds))
+        first_seen = sightings.unseen(seen.where("member_id IS NOT NULL").select(*_SIGHTING))
+        both = seen.unionByName(first_seen.withColumn("active_members", F.lit(1)), allowMissingColumns=True)
+        counts = both.groupBy("activity_date").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures])
+        # The days go first: once the sightings are stored, a repeat of this batch would find none of them new.
+        days.upsert(_add_counts(days, counts, figures), batch_id)
+        sightings.upsert(first_seen, batch_id)
+
     day = "date(timestamp) AS activity_date"
-    events = app_usage.selectExpr(day, "member_id", "'app' AS counts_as")
+    events = app_usage.selectExpr(day, "member_id", "'app' AS feed")
     events = events.union(web_visits.selectExpr(day, "member_id", "'web'")).where("activity_date IS NOT NULL")
-
-    pairs = events.where("member_id IS NOT NULL").select("activity_date", "member_id")
-    first_sightings = pairs.mapInArrow(_distinct_within_batches, pairs.schema).dropDuplicates()
-    days = (
-        events.union(first_sightings.withColumn("counts_as", F.lit("member")))
-        .groupBy("activity_date")
-        .agg(
-            F.expr("count_if(counts_as = 'app') AS app_events"),
-            F.expr("count_if(counts_as = 'web') AS web_events"),
-            F.expr("count_if(counts_as = 'member') AS active_members"),
-        )
-    )
-    return upsert_job(days, ["activity_date"], output_dir)
+    return StreamJob(events.writeStream.foreachBatch(process), output_dir, days.read)
 
 
 def campaign_job(
@@ -49,12 +58,28 @@ def campaign_job(
     costs: Sequence[float] = COST_SCENARIOS,
     member_value: float = MEMBER_VALUE,
 ) -> StreamJob:
-    """Keep the realized uplift of each cost's call list, from fixed scores and a stream of member outcomes."""
+    """Keep the realized uplift of each cost's call list, from fixed scores and a stream of member outcomes.
+
+    The listed members' scores are stored once, and each batch looks up only its own members.
+    """
     lists = {cost: Economics(cost, member_value).is_worth_calling() for cost in costs}
-    sizes = scores.agg(*map(F.count_if, lists.values())).first()
+    listed = MemberLookup.of(scores.where(lists[min(costs)]).select("member_id", "uplift_score"), "listed")
+    sizes = listed.stored.agg(*map(F.count_if, lists.values())).first()
     list_size = F.map_from_arrays(F.lit(list(lists)), F.lit(list(sizes)))[F.col("cost_per_call")].cast("bigint")
 
-    listed = outcomes.join(scores.where(lists[min(costs)]).select("member_id", "uplift_score"), "member_id")
-    figures = cohort_outcomes(listed, lists, "cost_per_call")
-    report = figures.select("cost_per_call", list_size.alias("list_size"), *OUTCOME_COLUMNS)
-    return upsert_job(report, ["cost_per_call"], output_dir)
+    def arm_counts(members: DataFrame, their_scores: DataFrame) -> DataFrame:
+        figures = cohort_outcomes(members.join(their_scores, "member_id"), lists, "cost_per_call")
+        return figures.select("cost_per_call", *ARM_CONDITIONS)
+
+    def report(counts: DataFrame) -> DataFrame:
+        return with_churn_rates(counts).withColumn("list_size", list_size)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(report(_add_counts(table, arm_counts(batch, listed.rows_for(batch)), [*ARM_CONDITIONS])), batch_id)
+
+    def result() -> DataFrame:
+        return table.read().select("cost_per_call", "list_size", *OUTCOME_COLUMNS)
+
+    schema = report(arm_counts(outcomes, listed.stored)).schema
+    table = KeyedTable(outcomes.sparkSession, f"{output_dir}/table", schema, ["cost_per_call"])
+    return StreamJob(outcomes.writeStream.foreachBatch(process), output_dir, result)

@@ -13,12 +13,12 @@ from holdfast.sources.workspace import scratch_folder
 from holdfast.streaming.job import StreamJob
 
 
-def _file_count(spark: SparkSession, path: str, schema: StructType) -> int:
-    return len(spark.read.schema(schema).parquet(path).inputFiles())
+def _file_count(spark: SparkSession, path: str) -> int:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).count()
 
 
 def _stream_files(spark: SparkSession, folder: str, schema: StructType, batches: int) -> DataFrame:
-    files_per_batch = max(_file_count(spark, folder, schema) // batches, 1)
+    files_per_batch = max(_file_count(spark, folder) // batches, 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
@@ -36,7 +36,7 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
 def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int = 3) -> DataFrame:
     """Some columns of a warehouse table as a stream with its declared schema. A table of many files is not copied."""
     path = table_path(data_dir, name)
-    if _file_count(spark, path, STORED[name]) >= batches:
+    if _file_count(spark, path) >= batches:
         return _stream_files(spark, path, STORED[name], batches).select(*columns)
     return replay(read_table(spark, data_dir, name).select(*columns), batches)
 

@@ -6,22 +6,29 @@ from holdfast.operators.features import Activity
 from holdfast.operators.targeting import Economics
 from holdfast.operators.uplift import SCORE_COLUMNS
 from holdfast.plans.scoring import ScoringModel
-from holdfast.sources.workspace import materialize
+from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.lookups import MemberLookup
 from holdfast.streaming.job import StreamJob
 
+_SCORES = "member_id bigint, prob_if_ignored double, prob_if_called double, uplift_score double, worth_calling boolean"
+
 
 def scoring_job(
     members: DataFrame, activity: Activity, model: ScoringModel, output_dir: str, economics: Economics = Economics()
 ) -> StreamJob:
     """Append each arriving member's scores, and whether they are `worth_calling`, to a table exactly once.
 
-    `activity` is the summary of the event tables. It is computed before the stream starts, so a batch costs one join
-    and a pass through the forests.
+    `activity` is the summary of the event tables. It is stored before the stream starts, so a batch costs a lookup of
+    its own members and a pass through the forests. A member who arrives again keeps their first scores.
     """
     blocks = activity.stored().blocks
-    placed = [materialize(model.features.place(block, activity.catalog), "activity") for block in blocks]
-    features = model.features.complete(Activity(placed).joined_to(members))
-    scores = model.uplift.score(features).select(*SCORE_COLUMNS, economics.is_worth_calling().alias("worth_calling"))
-    path = f"{output_dir}/table"
-    writer = scores.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, output_dir, lambda: members.sparkSession.read.schema(scores.schema).parquet(path))
+    lookups = [MemberLookup.of(model.features.place(block, activity.catalog), "activity") for block in blocks]
+    table = KeyedTable(members.sparkSession, f"{output_dir}/table", _SCORES, ["member_id"], insert_only=True)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        arrived = table.unseen(batch).dropDuplicates(["member_id"])
+        profiles = Activity([lookup.rows_for(batch) for lookup in lookups]).joined_to(arrived)
+        scored = model.uplift.score(model.features.complete(profiles))
+        table.upsert(scored.select(*SCORE_COLUMNS, economics.is_worth_calling().alias("worth_calling")), batch_id)
+
+    return StreamJob(members.where("member_id IS NOT NULL").writeStream.foreachBatch(process), output_dir, table.read)

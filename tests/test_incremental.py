@@ -1,5 +1,6 @@
 """Stored tables survive stops, repeats and reruns."""
 
+import re
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from holdfast.plans.incremental import BehaviorStore, PageVectorStore, backfill_behavior
 from holdfast.queries import inputs
 from holdfast.queries.behavior import APP_BEHAVIOR_SQL
+from holdfast.sources import lookups
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import scratch_folder
-from tests.support.compare import assert_same_table, run_sql, tuples
+from tests.support.compare import assert_same_table, physical_plan, run_sql, tuples
 from tests.support.encoders import RecordingEncoder
 
 PAIRS = "key int, value string"
@@ -29,6 +31,34 @@ def test_upserts_replace_insert_and_keep_across_snapshots(spark, table, tmp_path
     assert not any("000008" in path for path in stored.read().inputFiles())
 
 
+@pytest.fixture
+def large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
+    stored.upsert(spark.range(100_000).selectExpr("id AS key", "string(id) AS value"), 0)
+    return stored
+
+
+def test_a_small_delivery_neither_shuffles_nor_reads_all_of_the_stored_table(large_table, table, as_if_large):
+    merged = large_table.beside_stored(table(PAIRS, (7, "new"))).select("old.value", "new.value")
+    assert tuples(merged) == [("7", "new")]
+    plan = physical_plan(merged).partition("== Initial Plan ==")[2]
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(\W*(Project|Filter).*\n)*\W*Scan parquet", plan), plan
+    assert re.search(r"PushedFilters: .*EqualTo\(_bucket,", plan)
+
+
+def test_a_delivery_too_large_to_broadcast_finds_the_same_rows(large_table, table, as_if_large, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 1)
+    unseen = large_table.unseen(table(PAIRS, (7, "known"), (-1, "new")))
+    assert tuples(unseen) == [(-1, "new")] and "Broadcast" not in physical_plan(unseen)
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_table(large_table, table, tmp_path):
+    for version in range(1, 7):
+        large_table.upsert(table(PAIRS, (0, f"v{version}"), (-version, "added")).coalesce(1), version)
+    assert [len(list(tmp_path.glob(f"*-{kind}"))) for kind in ("snapshot", "merged")] == [1, 2]
+    assert tuples(large_table.read().where("key < 2")) == [*[(key, "added") for key in range(-6, 0)], (0, "v6"), (1, "1")]
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     stored.upsert(table(PAIRS, (1, "a")), 1)

@@ -30,7 +30,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 CRASH_CASES = [
     (streams.stream_web_behavior, streams.CURRENT_WEB_BEHAVIOR_SQL, KeyedTable, "upsert", 2),
     (streams.stream_claim_features, streams.CURRENT_CLAIM_FEATURES_SQL, KeyedTable, "upsert", 2),
-    (streams.stream_daily_activity, streams.DAILY_ACTIVITY_SQL, KeyedTable, "upsert", 2),
+    (streams.stream_daily_activity, streams.DAILY_ACTIVITY_SQL, KeyedTable, "upsert", 3),
+    (streams.stream_daily_activity, streams.DAILY_ACTIVITY_SQL, KeyedTable, "upsert", 4),
     (streams.stream_campaign_monitor, streams.CAMPAIGN_OUTCOMES_SQL, KeyedTable, "upsert", 2),
     (streams.stream_risk_alerts, streams.RISK_ALERTS_SQL, KeyedTable, "upsert", 4),
     (streams.stream_csv_claims, streams.DELIVERED_CLAIMS_SQL, ParsedLines, "write", 2),
