@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import literal_array
 from holdfast.functions.numeric import is_finite, share, total
-from holdfast.operators.ordering import SLICE, range_slices, with_rank, with_running_sums
+from holdfast.operators.ordering import SLICE, range_slices, sums_within_slice, with_rank, with_running_sums
 
 
 def _testable(scored: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def classifier_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     class. Pairs are counted, never formed: first within each slice of the score range, then between slices.
     """
     sliced = range_slices(_score_counts(scored, by), [*by, "churn_prob"])
-    negatives_so_far = F.sum("negatives").over(Window.partitionBy(*by, SLICE).orderBy("churn_prob"))
+    negatives_so_far = sums_within_slice(sliced, {"negatives": F.col("negatives")}, by)["negatives"]
     slices = (
         sliced.withColumn("outranked", negatives_so_far - F.col("negatives") / 2)
         .groupBy(*by, SLICE)

@@ -5,13 +5,15 @@ range-partitioned on the whole sort key instead, which also spreads a large grou
 slices. Each slice is processed alone and then shifted by the totals of the slices before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import literal_array
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import checkpoint, materialize
 
 SLICE = "_slice"
 _GROUP = "_group"
@@ -19,11 +21,11 @@ _PLACE = "_place"
 
 
 def range_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Tag each row with a slice number that never falls along the given order.
+    """Sort the rows, and tag each with a slice number that never falls along that order.
 
     The borders are sampled anew for each action, so checkpoint the result before using it twice.
     """
-    return rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id())
+    return rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn(SLICE, F.spark_partition_id())
 
 
 def with_rank(rows: DataFrame, order_by: Sequence[Column | str], name: str = "rank") -> DataFrame:
@@ -41,6 +43,32 @@ def with_rank(rows: DataFrame, order_by: Sequence[Column | str], name: str = "ra
     return placed.withColumn(name, rank).drop(SLICE, _PLACE)
 
 
+def sums_within_slice(sliced: DataFrame, values: Mapping[str, Column], group_by: Sequence[str] = ()) -> Column:
+    """A struct with the running sum of each value, for rows from `range_slices` that were sorted by `group_by` first.
+
+    A window would shuffle the rows again, since Spark does not know that a slice is a partition. This reads them in
+    place, and only the summed numbers leave the JVM.
+    """
+
+    def accumulate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_group, carries = None, [0] * len(names)
+        for batch in batches:
+            groups, *columns = (np.array(field) for field in batch.flatten())
+            group_starts = np.flatnonzero(np.diff(groups)) + 1
+            for numbers, carry in zip(columns, carries):
+                numbers[0] += carry if groups[0] == last_group else 0
+                for part in np.split(numbers, group_starts):
+                    np.cumsum(part, out=part)
+            last_group, carries = groups[-1], [numbers[-1] for numbers in columns]
+            yield pa.StructArray.from_arrays(columns, names)
+
+    names = list(values)
+    schema = sliced.select(*[F.sum(value).alias(name) for name, value in values.items()]).schema
+    numbers = [values[field.name].cast(field.dataType).alias(field.name) for field in schema]
+    rows = F.struct(F.xxhash64(F.lit(0), *[F.isnull(key) for key in group_by], *group_by).alias(_GROUP), *numbers)
+    return F.arrow_udf(accumulate, schema).asNondeterministic()(rows)
+
+
 def with_running_sums(
     rows: DataFrame,
     order_by: Sequence[Column | str],
@@ -51,7 +79,7 @@ def with_running_sums(
     """Add a column for each entry of `running`: its sum over the group's rows up to and including this one.
 
     Each entry of `totals` adds its sum over the whole group. The order must have no ties within a group, and the
-    summed values must not be null.
+    summed values must not be null. The rows are shuffled once.
     """
     totals = totals or {}
     grouped = rows.withColumn(_GROUP, F.struct(F.lit(0), *group_by))
@@ -73,6 +101,7 @@ def with_running_sums(
         )
     )
 
-    so_far = Window.partitionBy(_GROUP, SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.col("_carry")[name] + F.sum(value).over(so_far) for name, value in running.items()}
-    return sliced.join(carried, [_GROUP, SLICE]).withColumns(sums).drop(_GROUP, SLICE, "_carry")
+    summed = sliced.withColumn("_so_far", sums_within_slice(sliced, running, group_by))
+    sums = {name: F.col("_carry")[name] + F.col("_so_far")[name] for name in running}
+    joined = summed.join(materialize(carried, "carries"), [_GROUP, SLICE], "left")
+    return joined.withColumns(sums).drop(_GROUP, SLICE, "_carry", "_so_far")

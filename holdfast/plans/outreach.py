@@ -57,7 +57,7 @@ def export_call_list(
     path, (size, profit) = run_together(
         spark,
         [
-            lambda: write_call_list(call_list(scores, economics), output_dir, single_file),
+            lambda: write_call_list(call_list(scores, economics), output_dir, single_file, in_order=True),
             lambda: best_list_size(scores, economics).first(),
         ],
     )

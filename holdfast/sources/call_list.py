@@ -7,15 +7,19 @@ from holdfast.sources.schemas import BIGINT, DOUBLE, schema_of
 CALL_LIST = schema_of(member_id=BIGINT, uplift_score=DOUBLE, rank=BIGINT)
 
 
-def write_call_list(ranking: DataFrame, output_dir: str, single_file: bool = False) -> str:
+def write_call_list(ranking: DataFrame, output_dir: str, single_file: bool = False, in_order: bool = False) -> str:
     """Write the folder `call_list` in place of an earlier one and return its path.
 
     Part files taken in name order are in rank order. `single_file` is for lists short enough for one task to write.
+    Rows that lie `in_order` already, as `with_rank` leaves them, are not sorted again.
     """
     path = f"{output_dir}/call_list"
     rows = ranking.select(*CALL_LIST.names)
-    ordered = rows.repartition(1).sortWithinPartitions("rank") if single_file else rows.orderBy("rank")
-    ordered.write.mode("overwrite").csv(path, header=True)
+    if single_file:
+        rows = rows.repartition(1).sortWithinPartitions("rank")
+    elif not in_order:
+        rows = rows.orderBy("rank")
+    rows.write.mode("overwrite").csv(path, header=True)
     return path
 
 

@@ -22,7 +22,8 @@ def test_ranks_follow_the_order_without_gaps(table, as_if_large, entries):
 
 
 @given(entries=ENTRIES)
-def test_running_sums_restart_in_every_group_including_the_null_one(table, as_if_large, entries):
+def test_running_sums_restart_in_every_group_including_the_null_one(table, as_if_large, configure, entries):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
     rows = [(key, *entry) for key, entry in enumerate(entries)]
     value = F.col("value")
     values = table("id int, kind string, value int", *rows)
@@ -41,7 +42,8 @@ def test_a_tie_among_most_rows_is_spread_over_the_slices(spark, as_if_large):
     assert len(sizes) == 3 and max(sizes) < 4000
 
 
-def test_no_step_gathers_the_rows_in_one_partition(spark):
+def test_sorted_rows_are_neither_gathered_nor_shuffled_again(spark):
     summed = with_running_sums(spark.range(100), ["id"], {"so_far": F.col("id")})
     assert "SinglePartition" not in physical_plan(summed)
+    assert " Exchange" not in physical_plan(summed)
     assert "Exchange" not in physical_plan(with_rank(spark.range(100), [F.desc("id")]))
