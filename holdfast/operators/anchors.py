@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import literal_array
@@ -12,6 +12,7 @@ from holdfast.functions.text import page_text
 from holdfast.functions.vectors import dot_products
 from holdfast.operators.encoders import TextEncoder
 from holdfast.operators.pages import PageCatalog, distinct_pages, favorite_order, page_visit_counts
+from holdfast.sources.tables import small_table
 
 # The standard concepts in feature order, with the phrases that describe them unless the user brings others.
 DEFAULT_PHRASES = {
@@ -21,9 +22,6 @@ DEFAULT_PHRASES = {
     "lifestyle": "leisure and entertainment: films, music, travel, sport and the news",
 }
 
-# Every anchor becomes two feature columns, so there can only be so many.
-MAX_ANCHORS = 32
-
 # A page is about a concept if it scores at least this much.
 READER_SCORE = 0.5
 
@@ -35,21 +33,41 @@ def score_feature_names(anchors: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True, eq=False)
 class AnchorScorer:
-    """An encoder together with the encoded concepts, one row of `vectors` per name."""
+    """An encoder together with the encoded concepts, one phrase and one row of `vectors` per name."""
 
     encoder: TextEncoder
     names: Sequence[str]
+    phrases: Sequence[str]
     vectors: np.ndarray
 
     @classmethod
     def from_phrases(cls, encoder: TextEncoder, phrases: DataFrame) -> "AnchorScorer":
         """Encode a table of `anchor` and `phrase`. The standard concepts come first, then any others by name."""
-        encoded = encoder.encode(phrases, "phrase").select("anchor", "embedding").take(MAX_ANCHORS + 1)
-        vectors = dict(encoded)
-        if not 0 < len(encoded) == len(vectors) <= MAX_ANCHORS:
-            raise ValueError(f"Expected 1 to {MAX_ANCHORS} anchors with distinct names.")
-        names = [name for name in DEFAULT_PHRASES if name in vectors] + sorted(vectors.keys() - DEFAULT_PHRASES.keys())
-        return cls(encoder, names, np.array([vectors[name] for name in names]))
+        encoded = encoder.encode(phrases, "phrase").select("anchor", "phrase", "embedding").collect()
+        rows = {row.anchor: row for row in encoded}
+        if not 0 < len(encoded) == len(rows):
+            raise ValueError("Expected at least one anchor, and distinct names.")
+        names = [name for name in DEFAULT_PHRASES if name in rows] + sorted(rows.keys() - DEFAULT_PHRASES.keys())
+        _, texts, vectors = zip(*[rows[name] for name in names])
+        return cls(encoder, names, texts, np.array(vectors))
+
+    def to_document(self) -> dict:
+        """The concepts as JSON, with what is needed to recognize the encoder again."""
+        concepts = [list(concept) for concept in zip(self.names, self.phrases, self.vectors.tolist())]
+        return {"encoder": getattr(self.encoder, "fingerprint", None), "concepts": concepts}
+
+    @classmethod
+    def from_document(cls, spark: SparkSession, document: dict, encoder: TextEncoder | None) -> "AnchorScorer":
+        """The saved concepts. An encoder with another fingerprint, or other vectors for the phrases, is an error."""
+        if encoder is None:
+            raise ValueError("These features were fitted with a text encoder; pass the same one.")
+        names, phrases, vectors = map(list, zip(*document["concepts"]))
+        fresh = cls.from_phrases(encoder, small_table(spark, zip(names, phrases), "anchor string, phrase string"))
+        fingerprints = {document["encoder"], getattr(encoder, "fingerprint", None)} - {None}
+        agrees = fresh.vectors.shape == np.shape(vectors) and np.allclose(fresh.vectors, vectors, atol=1e-4)
+        if len(fingerprints) > 1 or not agrees:
+            raise ValueError("This is not the text encoder that the features were fitted with.")
+        return cls(encoder, names, phrases, np.array(vectors))
 
     def score_pages(self, pages: DataFrame) -> DataFrame:
         """Add each page's `embedding` and `scores`: its cosine with every anchor, 0 if either vector is zero."""
@@ -63,7 +81,7 @@ class AnchorScorer:
     def catalog(self, visits: DataFrame, keep_vectors: bool = False) -> PageCatalog:
         """Encode and score every visited page once."""
         columns = ["page_key", "page_order", "scores", *(["embedding"] if keep_vectors else [])]
-        return PageCatalog.build(visits, lambda pages: self.score_pages(pages).select(columns))
+        return PageCatalog.build(visits, lambda pages: self.score_pages(pages).select(columns), len(self.names))
 
 
 def encode_pages_and_anchors(visits: DataFrame, phrases: DataFrame, encoder: TextEncoder) -> DataFrame:
@@ -81,8 +99,8 @@ def anchor_similarity(visits: DataFrame, scorer: AnchorScorer) -> DataFrame:
     return scored.select("title", "description", F.explode(by_anchor).alias("anchor", "score"))
 
 
-def reading_profiles(visits: DataFrame, scorer: AnchorScorer, catalog: PageCatalog) -> DataFrame:
-    """Per member, the mean and highest score of their visits for each anchor, and their favourite's `page_order`.
+def reading_aggregates(scorer: AnchorScorer) -> list[Column]:
+    """A member's reading features from their pages' `visit_count`, `scores` and `page_order`.
 
     The mean is over visits, so a page that is read again weighs more.
     """
@@ -92,5 +110,10 @@ def reading_profiles(visits: DataFrame, scorer: AnchorScorer, catalog: PageCatal
         score = scorer.score(anchor)
         measures += [F.sum(score * visit_count) / F.sum(visit_count), F.max(score)]
     named = [measure.alias(name) for name, measure in zip(score_feature_names(scorer.names), measures)]
+    return [*named, favorite_order(visit_count).alias("page_order")]
+
+
+def reading_profiles(visits: DataFrame, scorer: AnchorScorer, catalog: PageCatalog) -> DataFrame:
+    """Per member, the mean and highest score of their visits for each anchor, and their favourite's `page_order`."""
     counts = catalog.attach(page_visit_counts(visits), "page_key", "page_order", "scores")
-    return counts.groupBy("member_id").agg(*named, favorite_order(visit_count).alias("page_order"))
+    return counts.groupBy("member_id").agg(*reading_aggregates(scorer))

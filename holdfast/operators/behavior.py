@@ -37,6 +37,30 @@ def _counted_events(events: DataFrame, cutoff: datetime, member_col: str, time_c
     return before_cutoff(timed, cutoff, "time").where("member_id IS NOT NULL")
 
 
+def day_period() -> Column:
+    """The run of 64 calendar days in which a `time` lies."""
+    return F.expr("shiftright(unix_date(date(time)), 6)")
+
+
+def period_aggregates() -> list[Column]:
+    """A member's events in one `day_period`, all null if no `time` is known.
+
+    Active days are the bits of one word. Words combine before the shuffle like any sum, so the count is exact and the
+    busiest account costs a task only a row or two.
+    """
+    return [
+        F.max("time").alias("last_event"),
+        F.expr("nullif(count(time), 0) AS events"),
+        F.expr("bit_or(shiftleft(1L, unix_date(date(time)) & 63)) AS day_bits"),
+    ]
+
+
+def member_aggregates(among: str = "true") -> list[Column]:
+    """What `behavior_columns` needs, from those rows of `period_aggregates` that meet an SQL condition."""
+    totals = {"last_event": "max(last_event)", "event_count": "sum(events)", "day_count": "sum(bit_count(day_bits))"}
+    return [F.expr(f"{total} FILTER (WHERE {among}) AS {name}") for name, total in totals.items()]
+
+
 def behavior_features(
     events: DataFrame,
     cutoff: datetime = CUTOFF,
@@ -44,26 +68,9 @@ def behavior_features(
     time_col: str = "timestamp",
     prefix: str = "",
 ) -> DataFrame:
-    """One row of behaviour features per member with an event before the cutoff.
-
-    Active days are bits in one word per 64 calendar days. The words combine before the shuffle like any sum, so
-    the count is exact and the busiest account costs a task only a row or two.
-    """
-    day = "unix_date(date(time))"
-    periods = (
-        _counted_events(events, cutoff, member_col, time_col)
-        .groupBy("member_id", F.expr(f"shiftright({day}, 6)"))
-        .agg(
-            F.max("time").alias("last_event"),
-            F.count("*").alias("events"),
-            F.expr(f"bit_or(shiftleft(1L, {day} & 63))").alias("day_bits"),
-        )
-    )
-    members = periods.groupBy("member_id").agg(
-        F.max("last_event").alias("last_event"),
-        F.sum("events").alias("event_count"),
-        F.sum(F.bit_count("day_bits")).alias("day_count"),
-    )
+    """One row of behaviour features per member with an event before the cutoff."""
+    periods = _counted_events(events, cutoff, member_col, time_col).groupBy("member_id", day_period())
+    members = periods.agg(*period_aggregates()).groupBy("member_id").agg(*member_aggregates())
     return members.select("member_id", *behavior_columns(instant(cutoff), prefix))
 
 

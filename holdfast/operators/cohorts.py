@@ -37,7 +37,7 @@ def reader_outcomes(
     labels: DataFrame, visits: DataFrame, scorer: AnchorScorer, min_score: float = READER_SCORE
 ) -> DataFrame:
     """Churn with and without a call for the members who visited at least one page about each concept."""
-    keyed = visits.where("member_id IS NOT NULL").select("member_id", page_key())
+    keyed = visits.where("member_id IS NOT NULL").select("member_id", page_key()).distinct()
     scored = scorer.catalog(visits).attach(keyed, "page_key", "scores")
     members, reads = _ever(labels, scored, [scorer.score(anchor) >= min_score for anchor in scorer.names])
     outcomes = cohort_outcomes(members, dict(zip(scorer.names, reads)), "anchor")

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from holdfast.functions.columns import fingerprint
 from holdfast.functions.text import words
 from holdfast.functions.vectors import from_matrix, to_matrix, unit_rows
+from holdfast.operators.skew import lookup_join
 from holdfast.sources.workspace import materialize
 
 MAX_BROADCAST_VOCABULARY_BYTES = 128 * 2**20
@@ -23,7 +24,10 @@ SentenceModel = Callable[[Sequence[str]], np.ndarray]
 
 
 class TextEncoder(Protocol):
-    """Anything that can give the rows of a table a vector for their text."""
+    """Anything that can give the rows of a table a vector for their text.
+
+    An encoder may have a `fingerprint`, a text by which a saved model tells it from any other.
+    """
 
     def encode(self, rows: DataFrame, text_col: str) -> DataFrame:
         """Add `embedding`, an array of doubles, for a text column without nulls."""
@@ -33,12 +37,15 @@ class WordVectorEncoder:
     """Encodes a text as the sum of its words' vectors, from a table of `word` and `weights`.
 
     Repeated words count and unknown ones are skipped. A vocabulary that is measured to be small is broadcast and
-    needs no shuffle; a larger one is joined to the words.
+    needs no shuffle; a larger one is joined to the words, with the common ones salted.
     """
 
     def __init__(self, word_vectors: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_VOCABULARY_BYTES):
-        size, narrowest, self.width = word_vectors.selectExpr(
-            "sum(octet_length(word) + 8 * size(weights))", "min(size(weights))", "max(size(weights))"
+        size, narrowest, self.width, self.fingerprint = word_vectors.selectExpr(
+            "sum(octet_length(word) + 8 * size(weights))",
+            "min(size(weights))",
+            "max(size(weights))",
+            "hex(bit_xor(xxhash64(word, CAST(weights AS array<double>))))",
         ).first()
         if size is None or narrowest != self.width:
             raise ValueError("The vocabulary needs at least one word, and vectors of one width.")
@@ -72,7 +79,7 @@ class WordVectorEncoder:
         )
         weighted_sum = Summarizer.sum(array_to_vector(F.col("weights")), F.col("count").cast("double"))
         sums = (
-            word_counts.join(self._word_vectors, "word")
+            lookup_join(word_counts, self._word_vectors, ["word"], ["_text_key"])
             .groupBy("_text_key")
             .agg(F.sum("count").alias("_known"), vector_to_array(weighted_sum).alias("_sum"))
             .withColumn("_length", F.expr("sqrt(aggregate(_sum, 0D, (total, x) -> total + x * x))"))
@@ -107,7 +114,9 @@ class SentenceModelEncoder:
     `load_model` runs once in each Python worker and returns a function from texts to a matrix with one row each.
     """
 
-    def __init__(self, load_model: Callable[[], SentenceModel], batch_size: int = 256):
+    def __init__(self, load_model: Callable[[], SentenceModel], batch_size: int = 256, fingerprint: str | None = None):
+        self.fingerprint = fingerprint
+
         def load_normalized() -> Callable[[np.ndarray], np.ndarray]:
             model = load_model()
             return lambda texts: unit_rows(np.asarray(model(texts.ravel().tolist()), dtype=np.float64))
@@ -126,6 +135,7 @@ class CachedEncoder:
         keyed = vectors.select(fingerprint("text").alias("_text_key"), "embedding")
         self._vectors = keyed.dropDuplicates(["_text_key"])
         self._fallback = fallback
+        self.fingerprint = getattr(fallback, "fingerprint", None)
 
     def encode(self, rows: DataFrame, text_col: str) -> DataFrame:
         """Add `embedding`."""

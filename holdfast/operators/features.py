@@ -10,7 +10,6 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +17,11 @@ from holdfast.concurrency import run_together
 from holdfast.defaults import CUTOFF
 from holdfast.functions.columns import quoted
 from holdfast.functions.diagnosis import SEVERITY_BY_CATEGORY
+from holdfast.functions.text import page_key
 from holdfast.functions.times import elapsed_days, instant
+from holdfast.operators import behavior
 from holdfast.operators.alignment import LABELS, fill_features, fill_labels, numeric_columns
-from holdfast.operators.anchors import AnchorScorer, reading_profiles, score_feature_names
+from holdfast.operators.anchors import AnchorScorer, reading_aggregates, score_feature_names
 from holdfast.operators.behavior import before_cutoff, behavior_features, behavior_names
 from holdfast.operators.claims import CLAIM_FEATURES, category_flags, claim_features, flag_name, learn_categories
 from holdfast.operators.components import NoVectorsError, PrincipalAxes
@@ -57,6 +58,24 @@ def _fit_personas_if_any(training: DataFrame, catalog: PageCatalog | None) -> Pr
         return None
 
 
+def _behavior_and_reading(visits: DataFrame, scorer: AnchorScorer, catalog: PageCatalog, cutoff: datetime) -> DataFrame:
+    """Each visitor's web behaviour and reading, from one scan that groups the visits both by page and by period."""
+    time = F.col("timestamp").cast("timestamp_ntz")
+    keyed = visits.where("member_id IS NOT NULL").select(
+        "member_id", page_key(), F.when(time < instant(cutoff), time).alias("time")
+    )
+    groups = (
+        keyed.withColumn("period", behavior.day_period())
+        .groupingSets([["member_id", "page_key"], ["member_id", "period"]], "member_id", "page_key", "period")
+        .agg(F.count("*").alias("visits"), *behavior.period_aggregates())
+        .withColumn("visit_count", F.expr("if(page_key IS NULL, NULL, visits)"))
+    )
+    scored = catalog.attach(groups, "page_key", "page_order", "scores").groupBy("member_id")
+    members = scored.agg(*behavior.member_aggregates(among="page_key IS NULL"), *reading_aggregates(scorer))
+    measures = behavior.behavior_columns(instant(cutoff), BEHAVIOR_PREFIXES["web_visits"])
+    return members.select("member_id", *measures, *map(quoted, score_feature_names(scorer.names)), "page_order")
+
+
 @dataclass(frozen=True)
 class Activity:
     """The event tables reduced to `blocks` of one row per member, and the pages that the reading block refers to."""
@@ -94,15 +113,13 @@ class FeatureBuilder:
         events = tables.events()
         if self.point_in_time:
             events = {name: before_cutoff(table, self.cutoff, EVENT_TIME[name]) for name, table in events.items()}
-        blocks = [
-            behavior_features(events[name], self.cutoff, prefix=prefix)
-            for name, prefix in BEHAVIOR_PREFIXES.items()
-            if name in events
-        ]
-        catalog = None
-        if self.scorer and "web_visits" in events:
-            catalog = self.scorer.catalog(events["web_visits"], keep_vectors=True)
-            blocks.append(reading_profiles(events["web_visits"], self.scorer, catalog))
+        blocks, catalog = [], None
+        for name, prefix in BEHAVIOR_PREFIXES.items():
+            if name == "web_visits" and name in events and self.scorer:
+                catalog = self.scorer.catalog(events[name], keep_vectors=True)
+                blocks.append(_behavior_and_reading(events[name], self.scorer, catalog, self.cutoff))
+            elif name in events:
+                blocks.append(behavior_features(events[name], self.cutoff, prefix=prefix))
         if "claims" in events:
             blocks.append(claim_features(events["claims"], severities=self.severities))
         return Activity(blocks, catalog)
@@ -182,19 +199,17 @@ class FeatureModel:
             "severities": dict(self.builder.severities),
             "features": list(self.features),
             "categories": list(self.categories),
-            "anchors": scorer and dict(zip(scorer.names, scorer.vectors.tolist())),
+            "anchors": scorer and scorer.to_document(),
             "personas": personas and personas.to_document(),
         }
         write_json(spark, path, document)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, encoder: TextEncoder | None = None) -> "FeatureModel":
-        """Read a saved model. One with reading features needs the encoder that it was fitted with."""
+        """Read a saved model. One with reading features refuses any encoder but that it was fitted with."""
         document = read_json(spark, path)
         anchors, personas = document["anchors"], document["personas"]
-        if anchors and encoder is None:
-            raise ValueError("These features were fitted with a text encoder; pass the same one.")
-        scorer = anchors and AnchorScorer(encoder, list(anchors), np.array(list(anchors.values())))
+        scorer = anchors and AnchorScorer.from_document(spark, anchors, encoder)
         cutoff = datetime.fromisoformat(document["cutoff"])
         builder = FeatureBuilder(scorer, cutoff, document["point_in_time"], document["severities"])
         axes = personas and PrincipalAxes.from_document(personas)

@@ -11,11 +11,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import quoted
 from holdfast.functions.text import PAGE_COLUMNS, page_key, page_text
+from holdfast.operators.skew import lookup_join
 from holdfast.sources.workspace import materialize
 
-# A page's key and numbers take about 100 bytes, so a broadcast lookup stays near 100 MB at most.
-MAX_BROADCAST_PAGES = 1_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
+
+# What a page takes in a broadcast lookup besides its scores: its keys, its persona and the row around them.
+_BYTES_PER_PAGE = 100
 
 
 def distinct_pages(visits: DataFrame) -> DataFrame:
@@ -41,31 +45,34 @@ class PageCatalog:
     """
 
     pages: DataFrame
-    size: int
+    lookup_bytes: int
 
     @classmethod
-    def build(cls, visits: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None) -> "PageCatalog":
-        """Catalog the visited pages. `enrich` adds what is worth computing only once per page."""
+    def build(
+        cls, visits: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None, n_scores: int = 0
+    ) -> "PageCatalog":
+        """Catalog the visited pages. `enrich` adds what is worth computing once per page, such as `n_scores` scores."""
         is_complete = F.col("title").isNotNull() & F.col("description").isNotNull()
         order = F.when(is_complete, F.monotonically_increasing_id()).alias("page_order")
         pages = distinct_pages(visits).orderBy(*PAGE_COLUMNS).select("*", page_key(), order)
         stored = materialize(enrich(pages) if enrich else pages, "pages")
-        return cls(stored, stored.count())
+        return cls(stored, stored.count() * (_BYTES_PER_PAGE + 8 * n_scores))
 
     def attach(self, rows: DataFrame, key: str, *numbers: Column | str) -> DataFrame:
         """Give each row a few numbers of the page that `key` names, or nulls if it names none.
 
-        A small catalog is broadcast. A large one is shuffled, and adaptive execution splits the popular pages.
+        A small catalog is broadcast. A large one is joined with the popular pages, and the null key, salted.
         """
         lookup = self.pages.where(F.col(key).isNotNull()).select(key, *numbers)
-        return rows.join(F.broadcast(lookup) if self.size <= MAX_BROADCAST_PAGES else lookup, key, "left")
+        if self.lookup_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(lookup), key, "left")
+        return lookup_join(rows, lookup, [key], [quoted(name) for name in rows.columns], "left")
 
 
 def named_visit_counts(visits: DataFrame) -> DataFrame:
-    """`visit_count` per member, title and description. The text is joined back only after counting."""
-    complete = visits.dropna(subset=list(PAGE_COLUMNS))
-    named = page_visit_counts(complete).join(PageCatalog.build(complete).pages, "page_key", "left")
-    return named.select("member_id", *PAGE_COLUMNS, "visit_count")
+    """`visit_count` per member, title and description, from one aggregate. Visits that lack any of them are left out."""
+    keys = ["member_id", *PAGE_COLUMNS]
+    return visits.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("visit_count"))
 
 
 def favorite_order(count: Column) -> Column:
@@ -90,7 +97,7 @@ def member_favorites(visits: DataFrame, catalog: PageCatalog) -> DataFrame:
 def favorite_pages(visits: DataFrame) -> DataFrame:
     """Each member's most visited page by name. Ties go to the lowest title, then the lowest description."""
     catalog = PageCatalog.build(visits)
-    named = member_favorites(visits, catalog).join(catalog.pages, "page_order", "left")
+    named = lookup_join(member_favorites(visits, catalog), catalog.pages, ["page_order"], ["member_id"], "left")
     return named.select("member_id", *PAGE_COLUMNS, "visit_count", "distinct_pages")
 
 

@@ -1,12 +1,16 @@
 """Loaders of pretrained sentence models, for `SentenceModelEncoder`."""
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.operators.encoders import SentenceModel
+from holdfast.operators.encoders import SentenceModel, SentenceModelEncoder
 
 WINDOWS_PER_RUN = 32
+MODEL_FILES = ("model.onnx", "tokenizer.json")
 
 
 def onnx_sentence_model(model: str | bytes, tokenizer_json: str, max_tokens: int = 256) -> Callable[[], SentenceModel]:
@@ -58,3 +62,16 @@ def onnx_sentence_model(model: str | bytes, tokenizer_json: str, max_tokens: int
         return encode
 
     return load
+
+
+def stored_sentence_encoder(files: DataFrame, max_tokens: int = 256) -> SentenceModelEncoder:
+    """The encoder for a table of `file_name` and `content` that holds `model.onnx` and `tokenizer.json`.
+
+    The two files are fetched and sent to each executor once. The ONNX format limits a model file to 2 GB.
+    """
+    rows = files.where(F.col("file_name").isin(*MODEL_FILES)).select("file_name", "content").take(len(MODEL_FILES) + 1)
+    if sorted(row.file_name for row in rows) != sorted(MODEL_FILES):
+        raise ValueError(f"A sentence model needs exactly one each of {' and '.join(MODEL_FILES)}.")
+    model, tokenizer = (bytes(dict(rows)[name]) for name in MODEL_FILES)
+    loader = onnx_sentence_model(model, tokenizer.decode(), max_tokens)
+    return SentenceModelEncoder(loader, fingerprint=hashlib.sha256(model + tokenizer).hexdigest())

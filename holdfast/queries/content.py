@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.defaults import CUTOFF
 from holdfast.functions.text import page_key
 from holdfast.operators import anchors, pages, personas
+from holdfast.operators.sentence_models import stored_sentence_encoder
 from holdfast.plans.incremental import PageVectorStore
 from holdfast.plans.personas import run_personas
 from holdfast.queries import inputs
@@ -55,6 +56,13 @@ def page_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGE_EMBEDDINGS_SQL = _encoded_sql(DISTINCT_PAGES_SQL, "page_text")
 
 
+def sentence_model_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct page text and anchor phrase, encoded whole by the model in the table `sentence_model`."""
+    encoder = stored_sentence_encoder(read_table(spark, data_dir, "sentence_model"))
+    phrases = read_table(spark, data_dir, "anchor_phrases")
+    return anchors.encode_pages_and_anchors(_visits(spark, data_dir), phrases, encoder)
+
+
 def page_vector_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored page vectors after all deliveries, of which each later one encodes only its unseen pages."""
     store = PageVectorStore(spark, scratch_folder(spark, "page-vectors"), inputs.word_encoder(spark, data_dir))

@@ -1,7 +1,5 @@
 """The member feature table."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +34,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def semantic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the reading features of every member: concept scores and persona coordinates, 0 for non-readers."""
     tables, builder = read_member_tables(spark, data_dir, ["web_visits"]), inputs.feature_builder(spark, data_dir)
-    activity = builder.summarize(tables)
-    reading = replace(activity, blocks=[block for block in activity.blocks if "page_order" in block.columns])
-    _, table = builder.fit_transform(tables, F.col("split") == "train", reading)
+    _, table = builder.fit_transform(tables, F.col("split") == "train")
     return table.select("member_id", *score_feature_names(builder.scorer.names), *PERSONA_FEATURES)
 
 

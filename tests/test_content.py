@@ -1,20 +1,23 @@
 """Encoders, pages and personas."""
 
+import re
 from types import SimpleNamespace
 
 import numpy as np
+import onnxruntime
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
+from holdfast.functions.text import page_key
 from holdfast.operators import pages
 from holdfast.operators.anchors import AnchorScorer, encode_pages_and_anchors, reading_profiles
 from holdfast.operators.components import fit_principal_axes
 from holdfast.operators.encoders import SentenceModelEncoder, WordVectorEncoder
 from holdfast.operators.personas import PERSONA_FEATURES, cluster_personas
 from holdfast.operators.sentence_models import onnx_sentence_model
-from holdfast.queries import content
+from holdfast.queries import backtests, content
 from holdfast.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import assert_same_table, by_member, physical_plan, run_sql, tuples
@@ -66,6 +69,35 @@ def test_an_onnx_model_averages_over_every_window_of_a_long_text(monkeypatch):
     np.testing.assert_allclose(encode(["a " * 299 + "b", "", "b"]), expected)
 
 
+def test_the_stored_sentence_model_gives_the_vectors_of_running_it_on_each_text_alone(spark, small_dir):
+    files = dict(read_table(spark, small_dir, "sentence_model").collect())
+    tokenizer, session = Tokenizer.from_buffer(files["tokenizer.json"]), onnxruntime.InferenceSession(files["model.onnx"])
+    encoded = content.sentence_model_embeddings(spark, small_dir).toPandas()
+    texts = {row.page_text for row in content.distinct_pages(spark, small_dir).collect()}
+    assert sorted(encoded.text[encoded.kind == "page"]) == sorted(texts) and encoded.anchor.count() == 4
+
+    def token_sum(ids):
+        inputs = {"input_ids": ids, "attention_mask": np.ones_like(ids), "token_type_ids": np.zeros_like(ids)}
+        return session.run(None, inputs)[0][0].sum(axis=0)
+
+    for row in encoded.sort_values("text", key=lambda column: -column.str.len())[::15].itertuples():
+        first, *ids, last = tokenizer.encode(row.text).ids
+        total = sum(token_sum(np.array([[first, *ids[at : at + 254], last]])) for at in range(0, len(ids) or 1, 254))
+        np.testing.assert_allclose(row.embedding, total / np.linalg.norm(total), atol=1e-5)
+
+
+def test_any_number_of_anchors_is_scored(table):
+    phrases = table("anchor string, phrase string", *[(f"concept_{number}", "x") for number in range(40)])
+    assert len(AnchorScorer.from_phrases(WordVectorEncoder(table(WORD_VECTORS, ("x", [1]))), phrases).names) == 40
+
+
+def test_visits_are_counted_in_one_shuffle_and_reduced_before_they_meet_their_pages(spark, odd_dir, as_if_large):
+    counting = physical_plan(content.page_visit_counts(spark, odd_dir))
+    assert len(re.findall(r"- Exchange", counting)) == 1 and "Join" not in counting
+    readers = physical_plan(backtests.content_interest_outcomes(spark, odd_dir))
+    assert re.search(r"BroadcastHashJoin.*\n\W*HashAggregate", readers)
+
+
 def test_a_page_without_a_title_is_scored_but_is_never_the_favourite(table):
     encoder = WordVectorEncoder(table(WORD_VECTORS, ("x", [3, 0]), ("y", [0, 1])))
     scorer = AnchorScorer.from_phrases(encoder, table("anchor string, phrase string", ("risk", "x")))
@@ -79,20 +111,17 @@ def test_tied_favourites_go_to_the_lowest_title_in_code_point_order(table):
     assert tuples(pages.favorite_pages(visits)) == [(1, "a", "y", 2, 3), (2, "Ａ", "", 1, 2)]
 
 
-def test_a_catalog_too_large_to_broadcast_has_its_hot_page_split(spark, as_if_large, configure, monkeypatch):
-    monkeypatch.setattr(pages, "MAX_BROADCAST_PAGES", 10)
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "16",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k",
-        }
-    )
+@pytest.mark.parametrize("hot_key", ["page_key", "NULL"], ids=["popular page", "no page"])
+def test_a_catalog_too_large_to_broadcast_has_its_hot_key_split(spark, as_if_large, configure, monkeypatch, hot_key):
+    monkeypatch.setattr(pages, "MAX_BROADCAST_BYTES", 1000)
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.skewJoin.enabled": "false"})
     title = "if(id % 3 = 0, 'home', string(id % 500)) AS title"
     visits = spark.range(60_000).selectExpr("id AS member_id", title, "'' AS description")
-    totals = pages.member_favorites(visits, pages.PageCatalog.build(visits)).agg(F.count("page_order"))
-    assert totals.collect()[0][0] == 60_000
-    assert "skew=true" in physical_plan(totals) and "Broadcast" not in physical_plan(totals)
+    keyed = visits.select("*", page_key()).selectExpr("member_id", f"if(title = 'home', {hot_key}, page_key) AS page_key")
+    attached = pages.PageCatalog.build(visits).attach(keyed, "page_key", "page_order")
+    tasks = attached.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(tasks) == 60_000 and tasks.page_order.count() == (60_000 if hot_key == "page_key" else 40_000)
+    assert tasks.task.nunique() == 16 and tasks.task.value_counts().max() < 6000
 
 
 def test_reach_is_exact_for_small_pages(spark, odd_dir):

@@ -12,10 +12,12 @@ from holdfast.defaults import CUTOFF
 from holdfast.operators.alignment import aligned_features, numeric_columns
 from holdfast.operators.behavior import behavior_features
 from holdfast.operators.claims import claim_features
+from holdfast.operators.encoders import SentenceModelEncoder, WordVectorEncoder
 from holdfast.operators.features import FeatureBuilder, FeatureModel, engagement_features, with_tenure
 from holdfast.operators.quality import quality_report
 from holdfast.plans.features import run_features
 from holdfast.queries import features, inputs
+from holdfast.queries.claims import claim_category_flags, flags_from_saved
 from holdfast.sources.tables import MemberTables, read_member_tables, read_table
 from tests.support import brute_force
 from tests.support.compare import assert_same_table, by_member, physical_plan, tuples
@@ -74,7 +76,8 @@ def test_events_are_aggregated_before_any_shuffle_and_the_joins_add_only_one(spa
     tables = read_member_tables(spark, odd_dir)
     plan = physical_plan(inputs.feature_builder(spark, odd_dir).summarize(tables).joined_to(tables.churn_labels))
     shuffle_inputs = re.findall(r"- Exchange \(\d+\)\n\W*(\w+)", plan)
-    assert Counter(shuffle_inputs) == {"Scan": 1, "HashAggregate": 6, "ObjectHashAggregate": 1}
+    assert Counter(shuffle_inputs) == {"Scan": 1, "HashAggregate": 4, "ObjectHashAggregate": 1}
+    assert plan.count("web_visits.parquet") == 1
     assert not re.search(r"\) Exchange\nInput .*description", plan)
 
 
@@ -103,8 +106,20 @@ def test_a_saved_model_rebuilds_the_odd_feature_table(spark, odd_dir, as_if_larg
     path = str(tmp_path / "feature_model.json")
     reloaded = FeatureModel.load(spark, path, builder.scorer.encoder)
     _assert_features(by_member(reloaded.transform(tables.split("test"))), expected[expected.split == "test"])
-    with pytest.raises(ValueError, match="encoder"):
-        FeatureModel.load(spark, path)
+    one_word_less = WordVectorEncoder(read_table(spark, odd_dir, "word_vectors").where("word != 'guide'"))
+    for other in (None, one_word_less, SentenceModelEncoder(lambda: lambda texts: [[1] * 8] * len(texts))):
+        with pytest.raises(ValueError, match="encoder"):
+            FeatureModel.load(spark, path, other)
+
+
+def test_saved_categories_flag_a_second_delivery(spark, tmp_path):
+    def delivery(split, *codes):
+        (tmp_path / split).mkdir()
+        claims = [(1, code, None, date(2025, 7, 2)) for code in codes]
+        return write_warehouse(tmp_path / split, churn_labels=[(1, None, 0, 0, split)], claims=claims)
+
+    claim_category_flags(spark, delivery("train", "I10", "E11"), str(tmp_path))
+    assert tuples(flags_from_saved(spark, delivery("test", "i20", "Z00"), str(tmp_path))) == [(1, "E", 1, 0), (1, "I", 2, 1)]
 
 
 def test_point_in_time_features_equal_those_of_tables_cut_beforehand(spark, odd_dir, tmp_path):
