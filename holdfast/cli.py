@@ -4,7 +4,6 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -14,15 +13,17 @@ from holdfast.operators.encoders import SentenceModelEncoder, TextEncoder, WordV
 from holdfast.operators.features import FeatureBuilder
 from holdfast.operators.forest import FEATURES_PER_SPLIT, ForestSettings
 from holdfast.operators.quality import quality_report
-from holdfast.operators.sentence_models import onnx_sentence_model
+from holdfast.operators.sentence_models import stored_sentence_encoder
 from holdfast.operators.targeting import Economics
 from holdfast.plans.audit import run_audit
 from holdfast.plans.churn import run_tuning
 from holdfast.plans.comparison import run_comparison, run_experiments
 from holdfast.plans.features import prepare_features, run_features
-from holdfast.plans.outreach import backtest_call_list, export_call_list
+from holdfast.plans.ingest import ingest_folder
+from holdfast.plans.outreach import backtest_call_list
 from holdfast.plans.profiling import run_profiling
-from holdfast.plans.scoring import ScoringModel
+from holdfast.plans.scoring import run_scoring, run_training
+from holdfast.plans.sensitivity import run_sensitivity
 from holdfast.plans.targeting import run_targeting
 from holdfast.session import build_session
 from holdfast.sources.deliveries import load_split, read_labels
@@ -42,13 +43,13 @@ def _splits(spark: SparkSession, options: Options, names: Sequence[str] = ("trai
     if _is_warehouse(spark, options):
         tables = read_member_tables(spark, options.data)
         return [tables.split(name) for name in names]
-    return [load_split(spark, options.data, name, options.multiline).member_tables() for name in names]
+    return [load_split(spark, options.data, name).member_tables() for name in names]
 
 
 def _encoder(spark: SparkSession, options: Options) -> TextEncoder | None:
     if options.sentence_model:
-        tokenizer = Path(options.sentence_model, "tokenizer.json").read_text(encoding="utf-8")
-        return SentenceModelEncoder(onnx_sentence_model(f"{options.sentence_model}/model.onnx", tokenizer))
+        files = spark.read.load(options.sentence_model, "binaryFile")
+        return stored_sentence_encoder(files.select("_metadata.file_name", "content"))
     path = options.word_vectors or table_path(options.data, "word_vectors")
     return WordVectorEncoder(spark.read.parquet(path)) if options.word_vectors or exists(spark, path) else None
 
@@ -64,12 +65,30 @@ def _builder(spark: SparkSession, options: Options) -> FeatureBuilder:
         else:
             phrases = small_table(spark, DEFAULT_PHRASES.items(), "anchor string, phrase string")
         scorer = AnchorScorer.from_phrases(encoder, phrases)
-    return FeatureBuilder(scorer, options.cutoff, options.point_in_time)
+    return FeatureBuilder(scorer, options.cutoff or defaults.CUTOFF, options.point_in_time)
+
+
+def _feature_rule(text: str) -> str | float:
+    return text if text in FEATURES_PER_SPLIT else float(text)
 
 
 def _settings(options: Options) -> ForestSettings:
-    class_weight = None if options.unweighted else "balanced"
-    return ForestSettings(options.trees, options.depth, options.min_leaf, options.max_features, class_weight)
+    class_weight = {0: 1, 1: options.churn_weight} if options.churn_weight is not None else "balanced"
+    return ForestSettings(
+        n_trees=options.trees,
+        max_depth=options.depth,
+        min_leaf=options.min_leaf,
+        max_features=options.max_features,
+        class_weight=None if options.unweighted else class_weight,
+        sample_rate=options.sample_rate,
+        max_training_rows=options.max_training_rows,
+        seed=options.seed,
+    )
+
+
+def ingest(spark: SparkSession, options: Options) -> None:
+    """Turn a folder of CSV exports into the four typed tables, and set its bad records aside."""
+    ingest_folder(spark, options.data, options.output).report.orderBy("split", "table_name").show(truncate=False)
 
 
 def target(spark: SparkSession, options: Options) -> None:
@@ -79,21 +98,26 @@ def target(spark: SparkSession, options: Options) -> None:
     run_targeting(*_splits(spark, options), options.output, builder, economics, settings, options.profile)
 
 
+def train(spark: SparkSession, options: Options) -> None:
+    """Fit the features and the uplift model on the training members, and keep them in the output folder."""
+    run_training(*_splits(spark, options, ["train"]), options.output, _builder(spark, options), _settings(options))
+
+
 def score(spark: SparkSession, options: Options) -> None:
-    """List the test members worth calling with a kept model, which is trained first only if it does not exist."""
-    if ScoringModel.is_saved(spark, options.model):
-        (test,) = _splits(spark, options, ["test"])
-        model = ScoringModel.load(spark, options.model, _encoder(spark, options))
-    else:
-        train, test = _splits(spark, options)
-        model = ScoringModel.load_or_train(options.model, train, _builder(spark, options), settings=_settings(options))
-    scores = write_table(model.score(test, options.cutoff), options.output, "uplift_scores")
-    export_call_list(scores, options.output, Economics(options.cost, options.value))
+    """List a delivery's members worth calling with a kept model, at the model's own cutoff unless given another."""
+    (delivery,), economics = _splits(spark, options, [options.split]), Economics(options.cost, options.value)
+    run_scoring(delivery, options.model, options.output, _encoder(spark, options), options.cutoff, economics)
 
 
 def tune(spark: SparkSession, options: Options) -> None:
     """Search the churn forest's settings and decision threshold, and evaluate the winner on the test members."""
-    run_tuning(*_splits(spark, options), options.output, _builder(spark, options), options.trials)
+    base = ForestSettings(max_training_rows=options.max_training_rows, seed=options.seed)
+    run_tuning(*_splits(spark, options), options.output, _builder(spark, options), options.trials, base=base)
+
+
+def sensitivity(spark: SparkSession, options: Options) -> None:
+    """Show how far the call list depends on the forests' seed, sampling, class weights and size."""
+    run_sensitivity(*_splits(spark, options), options.output, _builder(spark, options)).summary.show()
 
 
 def audit(spark: SparkSession, options: Options) -> None:
@@ -127,7 +151,7 @@ def features(spark: SparkSession, options: Options) -> None:
 
 def validate(spark: SparkSession, options: Options) -> None:
     """Check a warehouse's input tables against their schemas and the data rules."""
-    report = quality_report(read_member_tables(spark, options.data, as_stored=True), options.cutoff)
+    report = quality_report(read_member_tables(spark, options.data, as_stored=True), options.cutoff or defaults.CUTOFF)
     write_table(report, options.output, "input_quality").show(100, truncate=False)
 
 
@@ -140,26 +164,33 @@ def backtest(spark: SparkSession, options: Options) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
-    data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="a warehouse of Parquet tables or a folder of CSV files")
-    data.add_argument("--output", required=True, help="the folder for the results")
-    data.add_argument("--cutoff", type=datetime.fromisoformat, default=defaults.CUTOFF, help="the end of history")
-
-    text = argparse.ArgumentParser(add_help=False)
-    text.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--data", required=True, help="a warehouse of Parquet tables or a folder of CSV files")
+    folders.add_argument("--output", required=True, help="the folder for the results")
+    data = argparse.ArgumentParser(add_help=False, parents=[folders])
+    data.add_argument("--cutoff", type=datetime.fromisoformat, help="the end of history")
+
+    encoders = argparse.ArgumentParser(add_help=False)
+    encoder = encoders.add_mutually_exclusive_group()
+    encoder.add_argument("--word-vectors", help="a Parquet table of word and weights")
+    encoder.add_argument("--sentence-model", help="a folder with model.onnx and tokenizer.json")
+    text = argparse.ArgumentParser(add_help=False, parents=[encoders])
     text.add_argument("--point-in-time", action="store_true", help="stop reading and claims at the cutoff too")
     text.add_argument("--anchors", help="a Parquet table of anchor and phrase")
-    encoder = text.add_mutually_exclusive_group()
-    encoder.add_argument("--word-vectors", help="a Parquet table of word and weights")
-    encoder.add_argument("--sentence-model", help="a folder, present on every node, with model.onnx and tokenizer.json")
 
     standard = ForestSettings()
-    forest = argparse.ArgumentParser(add_help=False)
+    fitting = argparse.ArgumentParser(add_help=False)
+    fitting.add_argument("--seed", type=int, default=standard.seed)
+    fitting.add_argument("--max-training-rows", type=int, default=standard.max_training_rows, help="rows for each fit")
+    forest = argparse.ArgumentParser(add_help=False, parents=[fitting])
     forest.add_argument("--trees", type=int, default=standard.n_trees)
     forest.add_argument("--depth", type=int, default=standard.max_depth)
     forest.add_argument("--min-leaf", type=int, default=standard.min_leaf)
-    forest.add_argument("--max-features", choices=FEATURES_PER_SPLIT, default=standard.max_features)
-    forest.add_argument("--unweighted", action="store_true", help="keep probabilities on the true churn scale")
+    forest.add_argument("--max-features", type=_feature_rule, default=standard.max_features, help="sqrt, log2 or a share")
+    forest.add_argument("--sample-rate", type=float, default=standard.sample_rate, help="each tree's share of the rows")
+    weights = forest.add_mutually_exclusive_group()
+    weights.add_argument("--unweighted", action="store_true", help="keep probabilities on the true churn scale")
+    weights.add_argument("--churn-weight", type=float, help="a churner's weight, instead of balanced classes")
 
     money = argparse.ArgumentParser(add_help=False)
     money.add_argument("--cost", type=float, default=defaults.COST_PER_CALL, help="the cost of a call")
@@ -178,8 +209,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     targeting = add(target, data, text, forest, money)
     targeting.add_argument("--profile", action="store_true", help="profile the training features too")
-    add(score, data, text, forest, money).add_argument("--model", required=True, help="the folder of the kept model")
-    add(tune, data, text).add_argument("--trials", type=int, default=40)
+    add(ingest, folders)
+    add(train, data, text, forest)
+    scoring = add(score, data, encoders, money)
+    scoring.add_argument("--model", required=True, help="the output folder of the train command")
+    scoring.add_argument("--split", default="test", help="the members to score")
+    add(sensitivity, data, text)
+    add(tune, data, text, fitting).add_argument("--trials", type=int, default=40)
     add(audit, data, text, forest)
     add(experiments, data, text, forest)
     add(profile, data, text)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators.encoders import TextEncoder
 from holdfast.operators.features import Activity, FeatureBuilder, FeatureModel
 from holdfast.operators.forest import ForestSettings
+from holdfast.operators.targeting import Economics
 from holdfast.operators.uplift import SCORE_COLUMNS, UpliftModel
+from holdfast.plans.outreach import ExportedList, export_call_list
 from holdfast.sources.files import exists
-from holdfast.sources.tables import MemberTables
+from holdfast.sources.tables import MemberTables, write_table
 from holdfast.sources.workspace import materialize
 
 
@@ -21,10 +23,14 @@ class ScoringModel:
     features: FeatureModel
     uplift: UpliftModel
 
-    def score(self, tables: MemberTables, cutoff: datetime | None = None) -> DataFrame:
-        """Both probabilities and the uplift score of a delivery's members, at its own cutoff or that of training."""
+    def scored_features(self, tables: MemberTables, cutoff: datetime | None = None) -> DataFrame:
+        """A delivery's members with their features and scores, at the given cutoff or else that of training."""
         features = self.features.at(cutoff) if cutoff else self.features
-        return self.uplift.score(features.transform(tables)).select(*SCORE_COLUMNS)
+        return self.uplift.score(features.transform(tables))
+
+    def score(self, tables: MemberTables, cutoff: datetime | None = None) -> DataFrame:
+        """Only both probabilities and the uplift score."""
+        return self.scored_features(tables, cutoff).select(*SCORE_COLUMNS)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model. The feature file comes last, so its presence says that the model is complete."""
@@ -53,7 +59,45 @@ class ScoringModel:
         """The model saved at `path`, which is trained only if it is not there, so that a restart scores alike."""
         spark = train.churn_labels.sparkSession
         if not cls.is_saved(spark, path):
-            features, table = builder.fit_transform(train, activity=activity)
-            uplift = UpliftModel.fit(materialize(table, "features"), features.features, settings)
-            cls(features, uplift).save(spark, path)
+            run_training(train, path, builder, settings, activity)
         return cls.load(spark, path, builder.scorer and builder.scorer.encoder)
+
+
+def run_training(
+    train: MemberTables,
+    model_dir: str,
+    builder: FeatureBuilder = FeatureBuilder(),
+    settings: ForestSettings = ForestSettings(),
+    activity: Activity | None = None,
+) -> ScoringModel:
+    """The training job: fit the features and both forests, and save them in `model_dir`."""
+    features, table = builder.fit_transform(train, activity=activity)
+    model = ScoringModel(features, UpliftModel.fit(materialize(table, "features"), features.features, settings))
+    model.save(table.sparkSession, model_dir)
+    return model
+
+
+@dataclass(frozen=True)
+class ScoredDelivery:
+    """The model that was loaded, every member's stored features and scores, and the written list."""
+
+    model: ScoringModel
+    members: DataFrame
+    call_list: ExportedList
+
+
+def run_scoring(
+    delivery: MemberTables,
+    model_dir: str,
+    output_dir: str,
+    encoder: TextEncoder | None = None,
+    cutoff: datetime | None = None,
+    economics: Economics = Economics(),
+) -> ScoredDelivery:
+    """The scoring job: write `uplift_scores` and the CSV `call_list` for a delivery that needs no labels.
+
+    Nothing is fitted. The encoder must be that of training, and so is the cutoff unless another is given.
+    """
+    model = ScoringModel.load(delivery.churn_labels.sparkSession, model_dir, encoder)
+    members = write_table(model.scored_features(delivery, cutoff), output_dir, "uplift_scores")
+    return ScoredDelivery(model, members, export_call_list(members, output_dir, economics))

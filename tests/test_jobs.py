@@ -9,6 +9,7 @@ import pytest
 from holdfast import cli
 from holdfast.operators.forest import ForestSettings
 from holdfast.operators.search import SearchSpace
+from holdfast.operators.validation import out_of_fold_scores
 from holdfast.plans.audit import audit_scores
 from holdfast.plans.churn import run_tuning
 from holdfast.plans.comparison import run_experiments
@@ -59,7 +60,7 @@ def test_the_audit_reports_an_empty_arm_and_goes_on(table, tmp_path, caplog):
     assert {name: len(pd.read_parquet(tmp_path / name)) for name in sizes} == sizes
 
 
-def test_tuning_predicts_held_out_members_better_than_chance(spark, medium_dir, tmp_path):
+def test_tuning_predicts_held_out_members_better_than_chance(spark, medium_dir, prepared, tmp_path):
     space = SearchSpace(n_trees=(20, 40), max_depth=(2, 3))
     train, test = inputs.train_and_test(spark, medium_dir)
     tuned = run_tuning(train, test, str(tmp_path), inputs.feature_builder(spark, medium_dir), n_trials=5, space=space)
@@ -71,6 +72,14 @@ def test_tuning_predicts_held_out_members_better_than_chance(spark, medium_dir,
     assert tuned.report.count() == 5
     assert json.loads((tmp_path / "summary.json").read_text())["threshold"] == tuned.threshold
 
+    held_out = by_member(out_of_fold_scores(prepared.train, prepared.names, tuned.settings))
+
+    def f1(threshold):
+        flagged = held_out.churn[held_out.churn_prob >= threshold]
+        return 2 * flagged.sum() / (len(flagged) + held_out.churn.sum())
+
+    assert tuned.threshold == pytest.approx(max(sorted(held_out.churn_prob), key=f1), abs=1e-12)
+
 
 def test_every_fitted_experiment_beats_chance(prepared):
     results = run_experiments(prepared, ForestSettings(30, 3)).toPandas().set_index("experiment")
@@ -88,15 +97,14 @@ def test_the_command_line_scores_a_csv_delivery_that_lacks_labels_and_visits(spa
     exports = {
         "churn_labels.csv": "SELECT * EXCLUDE split FROM churn_labels WHERE split = 'train'",
         "test_churn_labels.csv": "SELECT member_id, signup_date FROM churn_labels WHERE split = 'test'",
-        "train/web_visits.csv": """SELECT * REPLACE (strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS "timestamp")
-                                   FROM web_visits""",
+        "train/web_visits.csv": "FROM web_visits",
         "claims.csv": "FROM claims",
     }
     for name, sql in exports.items():
         (data / name).parent.mkdir(exist_ok=True)
         run_sql(small_dir, sql).to_pandas(types_mapper=pd.ArrowDtype).to_csv(data / name, index=False)
 
-    text = ["--multiline", "--word-vectors", f"{small_dir}/word_vectors.parquet"]
+    text = ["--word-vectors", f"{small_dir}/word_vectors.parquet"]
     cli.main(["target", "--data", str(data), "--output", str(output), "--cost", "2.5", "--value", "50", *text, *QUICK])
     scores, listed = pd.read_parquet(output / "uplift_scores"), _read_list(output)
     summary = json.loads((output / "summary.json").read_text())
@@ -114,15 +122,19 @@ def test_the_command_line_on_a_warehouse(spark, odd_dir, tmp_path, command, resu
     assert len(pd.read_parquet(tmp_path / result)) == rows
 
 
-def test_a_kept_model_scores_a_later_delivery_without_training_data(spark, tmp_path):
-    tables = odd_tables()
+def test_a_kept_model_scores_a_later_delivery_without_training_data_at_its_own_cutoff(spark, tmp_path):
+    tables, model, early = odd_tables(), str(tmp_path / "model"), ["--cutoff", "2025-07-08"]
     for name, splits in {"first": ("train", "test"), "later": ("test",)}.items():
         (tmp_path / name).mkdir()
         members = [member for member in tables["churn_labels"] if member[-1] in splits]
-        data = write_warehouse(tmp_path / name, churn_labels=members, claims=tables["claims"])
-        cli.main(["score", "--data", data, "--output", data, "--model", str(tmp_path / "model"), *QUICK])
-    assert len(_read_list(tmp_path / "first")) > 0
-    pd.testing.assert_frame_equal(_read_list(tmp_path / "first"), _read_list(tmp_path / "later"))
+        write_warehouse(tmp_path / name, churn_labels=members, claims=tables["claims"], app_usage=tables["app_usage"])
+
+    def listed(name, *options):
+        cli.main(["score", "--data", str(tmp_path / name), "--output", str(tmp_path), "--model", model, *options])
+        return _read_list(tmp_path).values.tolist()
+
+    cli.main(["train", "--data", str(tmp_path / "first"), "--output", model, *early, *QUICK])
+    assert [] != listed("first", *early) == listed("later") != listed("later", "--cutoff", "2025-07-15")
 
 
 def test_the_command_line_compares_models(spark, odd_dir, tmp_path):
