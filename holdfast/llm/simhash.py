@@ -3,11 +3,10 @@
 The 64 bits form a ring of m segments. If two fingerprints differ in at most d bits, then from some segment on, every
 chain of l consecutive segments differs in at most l * d / m bits. With m = d + k, such a chain starts on an equal
 segment and passes k equal ones. So fingerprints are bucketed by each choice of k segments, and a pair in a bucket gets
-the full Hamming check only if a chain from one of those segments keeps to its budgets. k grows with the corpus, so that
-buckets stay small; the links are the same for every k.
+the full Hamming check only if some chain keeps to its budgets. The links are the same for every k.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, repeat
 
@@ -25,8 +24,6 @@ from holdfast.operators.skew import lookup_join
 
 BITS = 64
 SHINGLE_SEED = 42
-_CHANCE_NEIGHBOURS = 16
-_MAX_KEY_SEGMENTS = 4
 _ROWS_AT_ONCE = 50_000
 
 
@@ -53,18 +50,17 @@ def simhash(text_col: str = "text", shingle_words: int = 4) -> Column:
 
 @dataclass(frozen=True)
 class Ring:
-    """The segments for a distance, of which `key_segments` at a time make a bucket's key."""
+    """The segments for a distance, of which `key_segments` at a time make a bucket's key.
 
-    max_distance: int
-    key_segments: int
+    At distance 4, three segments give 35 keys of about 27 bits, which keep buckets small for billions of fingerprints.
+    """
+
+    max_distance: int = 4
+    key_segments: int = 3
 
-    @classmethod
-    def sized_for(cls, n_fingerprints: int, max_distance: int) -> "Ring":
-        """The ring with the shortest keys under which unrelated fingerprints seldom share a bucket."""
-        for key_segments in range(1, min(_MAX_KEY_SEGMENTS, BITS - max_distance) + 1):
-            if n_fingerprints <= _CHANCE_NEIGHBOURS << BITS * key_segments // (max_distance + key_segments):
-                break
-        return cls(max_distance, key_segments)
+    def __post_init__(self):
+        if self.max_distance < 0 or self.key_segments < 1 or self.size > BITS:
+            raise ValueError(f"A ring needs a distance from 0, a key segment, and at most {BITS} segments.")
 
     @property
     def size(self) -> int:
@@ -79,18 +75,20 @@ class Ring:
         """The bits of the given segments."""
         return np.uint64(sum((1 << BITS * (s + 1) // self.size) - (1 << BITS * s // self.size) for s in segments))
 
-    def viable(self, differences: np.ndarray, starts: Sequence[int]) -> np.ndarray:
-        """The places of the pairs, given as XORs, with a chain from one of `starts` that keeps to every budget.
+    def viable(self, differences: np.ndarray) -> np.ndarray:
+        """The places of the pairs, given as XORs, that have a chain which keeps to every budget.
 
         A pair leaves a chain at the first budget that it breaks. Chains stop short of the whole ring.
         """
         survivors = []
-        for start in starts:
+        for start in range(self.size):
             alive, left, spent = np.arange(len(differences)), differences, np.uint8(0)
             for length in range(1, self.size):
                 spent = spent + np.bitwise_count(left & self.mask((start + length - 1) % self.size))
                 within = np.flatnonzero(spent <= length * self.max_distance // self.size)
                 alive, left, spent = alive[within], left[within], spent[within]
+                if not len(alive):
+                    break
             survivors.append(alive)
         return np.concatenate(survivors)
 
@@ -103,7 +101,7 @@ def _tiles(fingerprints: DataFrame, ring: Ring, tile_rows: int) -> DataFrame:
     masks = np.array([ring.mask(*key) for key in ring.keys()]).view(np.int64).tolist()
     entries = fingerprints.select("bits", F.posexplode(literal_array(masks, "bigint")).alias("key", "mask"))
     bucket = F.xxhash64("key", F.col("bits").bitwiseAND(F.col("mask")))
-    entries = entries.select("bits", "key", bucket.alias("bucket"))
+    entries = entries.select("bits", bucket.alias("bucket"))
     crowded = store(entries.groupBy("bucket").count().where(F.col("count") > tile_rows), "crowded-buckets")
     entries = lookup_join(entries, crowded, ["bucket"], ["bits"], "left", row_count="count")
 
@@ -111,43 +109,38 @@ def _tiles(fingerprints: DataFrame, ring: Ring, tile_rows: int) -> DataFrame:
     own, other = F.pmod(F.xxhash64("bits"), n_parts), F.col("other")
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    return entries.select(tile.alias("tile"), "key", "bits")
+    return entries.select(tile.alias("tile"), "bits")
 
 
 def _spanning_links(tiles: DataFrame, ring: Ring) -> DataFrame:
     """Links that connect the same fingerprints as all close pairs do: at most one per row, however many pairs."""
 
-    def connect(tile: np.ndarray, bits: np.ndarray, starts: Sequence[int]) -> np.ndarray:
+    def connect(tile: np.ndarray, bits: np.ndarray) -> np.ndarray:
         roots, left = np.arange(len(tile)), np.arange(len(tile))
         rows_after = np.searchsorted(tile, tile, side="right") - left - 1
         for gap in range(1, rows_after.max(initial=0) + 1):
             left = left[rows_after[left] >= gap]
             apart = left[roots[left] != roots[left + gap]]
-            candidates = apart[ring.viable(bits[apart] ^ bits[apart + gap], starts)]
+            candidates = apart[ring.viable(bits[apart] ^ bits[apart + gap])]
             close = candidates[np.bitwise_count(bits[candidates] ^ bits[candidates + gap]) <= ring.max_distance]
             roots = join_trees(roots, close, close + gap)
         return roots
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tile", _ROWS_AT_ONCE):
-            tile, key, bits = (values.to_numpy() for values in table.columns)
-            for number, segments in enumerate(ring.keys()):
-                rows = np.flatnonzero(key == number)
-                roots = rows[connect(tile[rows], bits[rows].view(np.uint64), segments)]
-                yield pa.record_batch({"left": bits[roots], "right": bits[rows]}).filter(roots != rows)
+            tile, bits = (values.to_numpy() for values in table.columns)
+            roots = bits[connect(tile, bits.view(np.uint64))]
+            yield pa.record_batch({"left": roots, "right": bits}).filter(roots != bits)
 
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "left long, right long")
 
 
-def fingerprint_components(rows: DataFrame, max_distance: int = 4, tile_rows: int = 256) -> DataFrame:
+def fingerprint_components(rows: DataFrame, ring: Ring = Ring(), tile_rows: int = 256) -> DataFrame:
     """Add to stored rows of (`id`, `bits`) the smallest of each that links reach, as `component_id` and `class_bits`.
 
     Equal fingerprints are searched once. `tile_rows` bounds a task's share of a bucket and never changes the result.
     """
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
     different = store(rows.groupBy("bits").agg(F.min("id").alias("id"), F.count("*").alias("n_rows")), "fingerprints")
-    ring = Ring.sized_for(different.count(), max_distance)
     links = _spanning_links(_tiles(different, ring, tile_rows), ring)
 
     linked = store(connected_components(links).withColumnRenamed("node", "bits").join(different, "bits"), "linked")
@@ -165,7 +158,7 @@ def fingerprint_components(rows: DataFrame, max_distance: int = 4, tile_rows: in
 def _classified(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
     bits = simhash(text_col, shingle_words).alias("bits")
     rows = docs.select(column(id_col).alias("id"), row_key(id_col, text_col).alias("row"), bits)
-    return fingerprint_components(store(rows, "simhashes"), max_distance)
+    return fingerprint_components(store(rows, "simhashes"), Ring(max_distance))
 
 
 def near_duplicate_classes(

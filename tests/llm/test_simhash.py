@@ -47,15 +47,14 @@ def test_every_close_pair_has_a_viable_chain_in_a_bucket_that_it_shares(key_segm
     found = set()
     for key in ring.keys():
         in_bucket = differences[differences & ring.mask(*key) == 0]
-        found.update(in_bucket[ring.viable(in_bucket, key)].tolist())
+        found.update(in_bucket[ring.viable(in_bucket)].tolist())
     assert found == set(differences.tolist())
 
 
-def test_chains_prune_nearly_all_chance_neighbours_and_keys_grow_with_the_corpus():
+def test_chains_prune_nearly_all_chance_neighbours():
     ring = Ring(4, 2)
     differences = np.random.default_rng(0).integers(1 << 64, size=100_000, dtype=np.uint64) & ~ring.mask(0, 3)
-    assert len(ring.viable(differences, (0, 3))) < 10
-    assert [Ring.sized_for(size, 4).key_segments for size in (10**3, 10**6, 10**9, 10**11)] == [1, 2, 3, 4]
+    assert len(ring.viable(differences)) < 10
 
 
 def test_the_query_on_realistic_documents(spark, small_dir):
@@ -63,9 +62,7 @@ def test_the_query_on_realistic_documents(spark, small_dir):
     assert tuples(queries.simhash_classes(spark, small_dir)) == _classes(docs)
 
 
-def test_a_crowded_cluster_and_a_long_chain_lose_no_link(table, as_if_large, monkeypatch):
-    monkeypatch.setattr("holdfast.llm.simhash._CHANCE_NEIGHBOURS", 0)
-    monkeypatch.setattr("holdfast.llm.simhash._MAX_KEY_SEGMENTS", 2)
+def test_a_crowded_cluster_and_a_long_chain_lose_no_link(table, as_if_large):
     rng = random.Random(0)
 
     def flipped(bits, n):
