@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from holdfast import defaults
 from holdfast.operators.anchors import DEFAULT_PHRASES, AnchorScorer
-from holdfast.operators.encoders import SentenceModelEncoder, TextEncoder, WordVectorEncoder
+from holdfast.operators.encoders import TextEncoder, WordVectorEncoder
 from holdfast.operators.features import FeatureBuilder
 from holdfast.operators.forest import FEATURES_PER_SPLIT, ForestSettings
 from holdfast.operators.quality import quality_report
@@ -186,7 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     forest.add_argument("--trees", type=int, default=standard.n_trees)
     forest.add_argument("--depth", type=int, default=standard.max_depth)
     forest.add_argument("--min-leaf", type=int, default=standard.min_leaf)
-    forest.add_argument("--max-features", type=_feature_rule, default=standard.max_features, help="sqrt, log2 or a share")
+    forest.add_argument("--max-features", type=_feature_rule, default=standard.max_features, help="a rule or a share")
     forest.add_argument("--sample-rate", type=float, default=standard.sample_rate, help="each tree's share of the rows")
     weights = forest.add_mutually_exclusive_group()
     weights.add_argument("--unweighted", action="store_true", help="keep probabilities on the true churn scale")

@@ -57,7 +57,8 @@ class Dialect:
 
     def column_names(self, header: Column) -> Column:
         """The names in a header line, or null if its quoting is broken."""
-        return F.transform(self.split(header if self.is_strict else F.regexp_replace(header, "\\A\ufeff", "")), unquoted)
+        unmarked = header if self.is_strict else F.regexp_replace(header, "\\A\ufeff", "")
+        return F.transform(self.split(unmarked), unquoted)
 
     def parse(self, text: Column, data_type: DataType) -> Column:
         """The text as the given type, or null unless it is written in a format of that type and fits it."""

@@ -50,8 +50,8 @@ class ForestSettings:
     class, and None weights every row alike, which keeps probabilities on the true churn scale. Spark cannot weight each
     tree's sample separately, so 'balanced_subsample' is fitted as 'balanced', which it approaches as the data grows.
 
-    A forest is fitted on at most `max_training_rows` labelled rows, drawn by a seeded hash within each class. That bounds
-    the time and memory of a fit, and never limits what is scored or evaluated. None fits on every row.
+    A forest is fitted on at most `max_training_rows` labelled rows, drawn by a seeded hash within each class. That
+    bounds the time and memory of a fit, and never limits what is scored or evaluated. None fits on every row.
     """
 
     n_trees: int = 200
@@ -138,7 +138,8 @@ def _drawn_by_class(
 
 def _class_weight(settings: ForestSettings, counts: Mapping[int, int], target_col: str) -> Column:
     if isinstance(settings.class_weight, Mapping):
-        return F.when(F.col(target_col) == 1, float(settings.class_weight[1])).otherwise(float(settings.class_weight[0]))
+        others, churners = (float(settings.class_weight[label]) for label in (0, 1))
+        return F.when(F.col(target_col) == 1, churners).otherwise(others)
     if settings.class_weight == "balanced_subsample":
         log.warning("Spark cannot balance each tree's own sample, so 'balanced_subsample' is fitted as 'balanced'")
     return balanced_weight(counts, target_col) if settings.class_weight else F.lit(1.0)

@@ -70,7 +70,7 @@ class PageCatalog:
 
 
 def named_visit_counts(visits: DataFrame) -> DataFrame:
-    """`visit_count` per member, title and description, from one aggregate. Visits that lack any of them are left out."""
+    """`visit_count` per member, title and description. Visits that lack any of them are left out."""
     keys = ["member_id", *PAGE_COLUMNS]
     return visits.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("visit_count"))
 

@@ -13,7 +13,7 @@ _KEY, _SALTS, _SALT = "_salted_key", "_salts", "_salt"
 
 
 def _is_broadcast_anyway(table: DataFrame) -> bool:
-    """Whether Spark's own estimate of a table's size, which for a stored one is that of its files, is below its limit."""
+    """Whether Spark's own estimate of a table's size, for a stored one that of its files, is below its limit."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

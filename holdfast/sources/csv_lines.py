@@ -93,7 +93,10 @@ def parse_lines(lines: DataFrame, headers: DataFrame, table_names: Sequence[str]
                      WHEN first_failure IS NOT NULL THEN 'bad_value' END"""
     wanted = headers.where(F.col("table_name").isin(*table_names))
     data = lookup_join(lines, wanted, FILE, ["line_no"], row_count="n_lines").where("line_no > header_line_no")
-    records = join_continued_lines(data, dialect) if dialect.spans_lines else data.withColumn("is_too_wide", F.lit(False))
+    if dialect.spans_lines:
+        records = join_continued_lines(data, dialect)
+    else:
+        records = data.withColumn("is_too_wide", F.lit(False))
     return (
         records.where("line_text != ''")
         .withColumn("fields", _once(dialect.split(F.col("line_text"))))

@@ -27,23 +27,24 @@ def _with_nearest(lines: DataFrame, marker: Column, weight: Column, upwards: boo
     Blocks of lines are scanned side by side, and what each hands on to the next is worked out from one row per block.
     """
     position = -F.col("line_no") if upwards else F.col("line_no")
-    in_block, in_file = Window.partitionBy(*FILE, "block").orderBy(position), Window.partitionBy(*FILE).orderBy("block")
-    earlier_lines, earlier_blocks = (window.rowsBetween(Window.unboundedPreceding, -1) for window in (in_block, in_file))
+    earlier_lines = Window.partitionBy(*FILE, "block").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.when(marker.isNotNull(), F.struct(position.alias("at"), marker.alias("marker"), "passed"))
 
-    def shifted(mark: Column, by: Column) -> Column:
-        return mark.withField("passed", mark["passed"] + by)
+    def shifted(by: Column) -> Column:
+        return F.col("mark").withField("passed", F.col("mark.passed") + by)
 
     scanned = (
         lines.withColumn("block", F.call_function("div", position, F.lit(LINES_PER_BLOCK)))
         .withColumn("passed", F.coalesce(F.sum(weight).over(earlier_lines), F.lit(0)))
-        .withColumn("mark", F.when(marker.isNotNull(), F.struct(position.alias("at"), marker.alias("marker"), "passed")))
+        .withColumn("mark", mark)
     )
     handed_on = (
         scanned.groupBy(*FILE, "block")
         .agg(F.sum(weight).alias("total"), F.max("mark").alias("mark"))
         .withColumn("offset", F.coalesce(F.sum("total").over(earlier_blocks), F.lit(0)))
-        .withColumn("mark", F.max(shifted(F.col("mark"), F.col("offset"))).over(earlier_blocks))
-        .select(*FILE, "block", "offset", shifted(F.col("mark"), -F.col("offset")).alias("handed"))
+        .withColumn("mark", F.max(shifted(F.col("offset"))).over(earlier_blocks))
+        .select(*FILE, "block", "offset", shifted(-F.col("offset")).alias("handed"))
     )
     nearest = F.coalesce(F.max("mark").over(earlier_lines), "handed")
     since = F.col("passed") - F.coalesce("nearest.passed", -F.col("offset"))
@@ -67,7 +68,7 @@ def _readings(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def _spanning_records(readings: DataFrame) -> DataFrame:
-    """The `first_line` and `last_line` of each record of several lines. One that `is_too_wide` is only its first line."""
+    """The `first_line` and `last_line` of each record of several lines. One that `is_too_wide` ends at once."""
     ends_field = F.col("goes_on_with").isNull()
     end = F.when(ends_field, F.struct("line_no", F.col("closes_with").isNotNull().alias("closes")))
     more_fields = F.coalesce("closes_with", "goes_on_with", F.lit(1)) - 1
@@ -83,7 +84,7 @@ def _spanning_records(readings: DataFrame) -> DataFrame:
         ends_field.alias("ends"),
     )
 
-    # A line that only opens, or only ends, settles where the reader is. One that could do both swaps inside and outside.
+    # A line that only opens, or only ends, settles where the reader is. One that can do both swaps in and out.
     settles, swaps = F.expr("if(opens != ends, int(opens), NULL)"), F.expr("int(opens AND ends)")
     behind = _with_nearest(materialize(steps, "csv-steps"), settles, swaps, upwards=False)
     return behind.where("last_line IS NOT NULL AND (coalesce(marker, 0) + weight) % 2 = 0").selectExpr(

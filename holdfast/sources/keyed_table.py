@@ -26,11 +26,11 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A stored table with one current row per key, for a single writer. Keys are never null.
 
-    An upsert writes only the changed rows, into a folder of its own that counts once it is marked as committed.
-    A writer that stops half way therefore leaves the table as it was, and a version that is offered again is
-    ignored. Every `snapshot_every` upserts, the changes so far are merged into one folder, which bounds the work of a
-    read. Only when they have grown to a quarter of the table is the whole table written, as a new snapshot. Folders that
-    a later one replaces are no longer read and may be expired by the storage.
+    An upsert writes only the changed rows, into a folder of its own that counts once it is marked as committed. A
+    writer that stops half way therefore leaves the table as it was, and a version that is offered again is ignored.
+    Every `snapshot_every` upserts, the changes so far are merged into one folder, which bounds the work of a read. Only
+    when they have grown to a quarter of the table is the whole table written, as a new snapshot. Folders that a later
+    one replaces are no longer read and may be expired by the storage.
     """
 
     def __init__(

@@ -35,7 +35,8 @@ def rows_with_keys(stored: DataFrame, keys: Sequence[str], wanted: DataFrame) ->
     sizes = dict(wanted.groupBy(_bucket(keys)).count().collect())
     if 2 * len(sizes) < BUCKETS:
         stored = stored.where(f"{BUCKET} IN ({', '.join(map(str, sizes)) or 'NULL'})")
-    return stored.join(F.broadcast(wanted) if sum(sizes.values()) <= MAX_BROADCAST_KEYS else wanted, [*keys], "left_semi")
+    is_small = sum(sizes.values()) <= MAX_BROADCAST_KEYS
+    return stored.join(F.broadcast(wanted) if is_small else wanted, list(keys), "left_semi")
 
 
 @dataclass(frozen=True)

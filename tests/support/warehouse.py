@@ -67,7 +67,7 @@ CSV_FILES = {
     (2, "claims.csv"): ['member_id,"icd_code,diagnosis_date', "1,I10,2025-07-01"],
     (2, "train/claims.csv"): ["diagnosis_date,member_id,timestamp", "2025-07-03,7,never", "2025-13-01,x"],
     (2, "test_app_usage.csv"): ["", "1", "1,session"],
-    (3, "train/web_visits.csv"): ["member_id,title,timestamp", '1,"two', "", '2,lines",', '3,"', '",2025-07-01 10:00:00'],
+    (3, "train/web_visits.csv"): ["member_id,title,timestamp", '1,"two', "", '2,lines",', '3,"', '",'],
     (3, "Train/claims.csv"): ["member_id,icd_code,diagnosis_date", "8,J00,2025-07-04"],
     (4, "claims.csv.bak"): ["member_id", '"'],
 }

@@ -71,7 +71,8 @@ def test_an_onnx_model_averages_over_every_window_of_a_long_text(monkeypatch):
 
 def test_the_stored_sentence_model_gives_the_vectors_of_running_it_on_each_text_alone(spark, small_dir):
     files = dict(read_table(spark, small_dir, "sentence_model").collect())
-    tokenizer, session = Tokenizer.from_buffer(files["tokenizer.json"]), onnxruntime.InferenceSession(files["model.onnx"])
+    tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
+    session = onnxruntime.InferenceSession(files["model.onnx"])
     encoded = content.sentence_model_embeddings(spark, small_dir).toPandas()
     texts = {row.page_text for row in content.distinct_pages(spark, small_dir).collect()}
     assert sorted(encoded.text[encoded.kind == "page"]) == sorted(texts) and encoded.anchor.count() == 4
@@ -117,7 +118,8 @@ def test_a_catalog_too_large_to_broadcast_has_its_hot_key_split(spark, as_if_lar
     configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.skewJoin.enabled": "false"})
     title = "if(id % 3 = 0, 'home', string(id % 500)) AS title"
     visits = spark.range(60_000).selectExpr("id AS member_id", title, "'' AS description")
-    keyed = visits.select("*", page_key()).selectExpr("member_id", f"if(title = 'home', {hot_key}, page_key) AS page_key")
+    key = f"if(title = 'home', {hot_key}, page_key) AS page_key"
+    keyed = visits.select("*", page_key()).selectExpr("member_id", key)
     attached = pages.PageCatalog.build(visits).attach(keyed, "page_key", "page_order")
     tasks = attached.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(tasks) == 60_000 and tasks.page_order.count() == (60_000 if hot_key == "page_key" else 40_000)

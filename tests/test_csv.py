@@ -101,8 +101,8 @@ def test_any_tangle_of_quotes_is_read_as_one_reader_would(table, as_if_large, mo
     monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 5)
     rng = random.Random(0)
     parts = ['"', '"', ",", ",", "a", '""', '",', ',"']
-    files = [["url,title,description", *("".join(rng.choices(parts, k=rng.randint(0, n % 5))) for _ in range(60))] for n in range(100)]
-    files.append(["url,title,description", *['"'] * 41])
+    bodies = [["".join(rng.choices(parts, k=rng.randint(0, n % 5))) for _ in range(60)] for n in range(100)]
+    files = [["url,title,description", *body] for body in (*bodies, ['"'] * 41)]
     lines = [(drop_id, "web_visits.csv", *line) for drop_id, file in enumerate(files) for line in enumerate(file)]
     expected = [
         (drop_id, place, *(text or None for text in [*fields, "", ""][:3]))
@@ -133,7 +133,8 @@ def test_a_folder_of_everyday_exports_is_ingested_and_a_wholly_rejected_table_st
     }
     folder = _write(tmp_path / "data", files)
     ingested = ingest_folder(spark, folder, str(tmp_path / "out"))
-    assert tuples(ingested.tables["churn_labels"].select("member_id", "signup_date", "churn")) == [(1, date(2024, 1, 5), 0)]
+    members = ingested.tables["churn_labels"].select("member_id", "signup_date", "churn")
+    assert tuples(members) == [(1, date(2024, 1, 5), 0)]
     expected = sorted((datetime.fromisoformat(time.removesuffix("Z")),) for time in times[:4])
     assert tuples(ingested.tables["app_usage"].select("timestamp")) == expected
     assert tuples(ingested.quarantine.select("reason").distinct()) == [("bad_value",), ("extra_fields",)]

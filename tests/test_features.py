@@ -119,7 +119,8 @@ def test_saved_categories_flag_a_second_delivery(spark, tmp_path):
         return write_warehouse(tmp_path / split, churn_labels=[(1, None, 0, 0, split)], claims=claims)
 
     claim_category_flags(spark, delivery("train", "I10", "E11"), str(tmp_path))
-    assert tuples(flags_from_saved(spark, delivery("test", "i20", "Z00"), str(tmp_path))) == [(1, "E", 1, 0), (1, "I", 2, 1)]
+    flags = flags_from_saved(spark, delivery("test", "i20", "Z00"), str(tmp_path))
+    assert tuples(flags) == [(1, "E", 1, 0), (1, "I", 2, 1)]
 
 
 def test_point_in_time_features_equal_those_of_tables_cut_beforehand(spark, odd_dir, tmp_path):

@@ -56,7 +56,8 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(large_table, t
     for version in range(1, 7):
         large_table.upsert(table(PAIRS, (0, f"v{version}"), (-version, "added")).coalesce(1), version)
     assert [len(list(tmp_path.glob(f"*-{kind}"))) for kind in ("snapshot", "merged")] == [1, 2]
-    assert tuples(large_table.read().where("key < 2")) == [*[(key, "added") for key in range(-6, 0)], (0, "v6"), (1, "1")]
+    added = [(key, "added") for key in range(-6, 0)]
+    assert tuples(large_table.read().where("key < 2")) == [*added, (0, "v6"), (1, "1")]
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table, tmp_path):

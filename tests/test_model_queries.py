@@ -32,7 +32,8 @@ def flipped_dir(small_dir, tmp_path_factory):
         if table.stem != "churn_labels":
             (folder / table.name).symlink_to(table)
     labels = ", ".join(f"if(split = 'train', {name}, 1 - {name}) AS {name}" for name in ("churn", "outreach"))
-    pq.write_table(run_sql(small_dir, f"SELECT * REPLACE ({labels}) FROM churn_labels"), folder / "churn_labels.parquet")
+    flipped = run_sql(small_dir, f"SELECT * REPLACE ({labels}) FROM churn_labels")
+    pq.write_table(flipped, folder / "churn_labels.parquet")
     return str(folder)
 
 
@@ -87,11 +88,14 @@ def test_class_means_are_those_of_the_training_members(spark, small_dir, members
 def test_held_out_results_cover_each_training_member_once(spark, small_dir, members):
     train = members[members.split == "train"]
     scores = by_member(models.out_of_fold_scores(spark, small_dir))
-    assert scores.columns.tolist() == ["churn", "fold", "churn_prob"] and scores.churn.to_dict() == train.churn.to_dict()
-    assert set(scores.fold) == set(range(5)) and np.ptp(pd.crosstab(scores.churn, scores.fold).values, axis=1).max() <= 1
+    assert scores.columns.tolist() == ["churn", "fold", "churn_prob"]
+    assert scores.churn.to_dict() == train.churn.to_dict()
+    assert set(scores.fold) == set(range(5))
+    assert np.ptp(pd.crosstab(scores.churn, scores.fold).values, axis=1).max() <= 1
 
     folds = models.cross_validated_auc(spark, small_dir).toPandas()
-    assert folds.fold.tolist() == [0, 1, 2] and (folds.members.sum(), folds.churners.sum()) == (len(train), sum(train.churn))
+    assert folds.fold.tolist() == [0, 1, 2]
+    assert (folds.members.sum(), folds.churners.sum()) == (len(train), sum(train.churn))
     np.testing.assert_allclose(folds.mean_auc, folds.auc.mean())
 
 
@@ -128,11 +132,13 @@ def test_a_later_delivery_is_ranked_on_the_features_of_the_saved_cutoff(spark, o
     scored = by_member(jobs.delivery_scoring(spark, odd_dir, str(tmp_path)))
     _assert_scores(scored)
     ranked = scored.sort_values("uplift_score", ascending=False, kind="stable")
-    assert ranked["rank"].tolist() == list(range(1, len(scored) + 1)) and ranked.listed.equals(100 * ranked.uplift_score > 5)
+    assert ranked["rank"].tolist() == list(range(1, len(scored) + 1))
+    assert ranked.listed.equals(100 * ranked.uplift_score > 5)
     written = pd.concat(pd.read_csv(part) for part in sorted(tmp_path.glob("call_list/part-*.csv")))
     assert written.member_id.tolist() == ranked.index[ranked.listed].tolist()
 
-    tables, builder = read_member_tables(spark, odd_dir), FeatureBuilder(inputs.anchor_scorer(spark, odd_dir), datetime(2025, 7, 8))
+    tables = read_member_tables(spark, odd_dir)
+    builder = FeatureBuilder(inputs.anchor_scorer(spark, odd_dir), datetime(2025, 7, 8))
     model, features = builder.fit_transform(tables, F.col("split") == "train")
     expected = by_member(with_flag_list(features.where("split = 'pilot'"), model.categories))
     pd.testing.assert_frame_equal(scored.iloc[:, :5], expected[scored.columns[:5]])

@@ -4,6 +4,7 @@ import pytest
 
 from holdfast.queries import backtests, content, evaluation, models, targeting
 from tests.support.compare import tuples
+from tests.support.failures import lose_executor_data
 
 QUERIES = [
     backtests.qini_curve,
@@ -16,17 +17,9 @@ QUERIES = [
 ]
 
 
-def _lose_executor_data(spark):
-    """Forget every shuffle output and cached block, as Spark does when their executor dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(spark._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
-
-
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_recomputed_stages_give_the_same_rows(spark, odd_dir, as_if_large, query):
     result = query(spark, odd_dir)
     before = tuples(result)
-    _lose_executor_data(spark)
+    lose_executor_data(spark)
     assert before and tuples(result) == before

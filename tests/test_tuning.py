@@ -86,7 +86,8 @@ def test_trials_cover_the_whole_space_jointly_and_follow_the_seed(n_trials):
 
 def test_a_bound_on_training_rows_keeps_the_class_ratio_and_every_member_is_still_scored(members):
     bounded = ForestSettings(n_trees=5, max_depth=2, max_training_rows=100)
-    drawn, again = (forest._training_set(rows, ["signal"], bounded, "churn") for rows in (members, members.repartition(5)))
+    layouts = (members, members.repartition(5))
+    drawn, again = (forest._training_set(rows, ["signal"], bounded, "churn") for rows in layouts)
     churners = members.where("churn = 1").count()
     assert drawn.count() == 100 and drawn.where("label = 1").count() == round(churners / 9)
     assert drawn.collect() == again.collect()
