@@ -6,6 +6,7 @@ are its vocabulary. Case and punctuation are ignored.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,19 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.llm.batches import (
-    column,
-    packed_runs,
-    row_key,
-    schema_with,
-    sliced,
-    spare_name,
-    store,
-    text_bytes,
-    unpacked_runs,
-)
+from holdfast.llm.batches import packed_runs, row_key, schema_with, sliced, spare_name, store, text_bytes, unpacked_runs
 from holdfast.llm.latent_space import TERM, LatentSpace, Passages
-from holdfast.llm.words import Words
+from holdfast.llm.words import SpanHashes, Words, mix
 
 # In UTF-8: the Latin-1 signs, the general punctuation block, and the CJK stops and brackets.
 _WIDE_PUNCTUATION = (b"\xc2[\xa0-\xbf]", b"\xe2[\x80\x81][\x80-\xbf]", b"\xe3\x80[\x80-\x91]")
@@ -82,7 +73,7 @@ class Item:
     """A benchmark item as term numbers, ready to be compared with stretches of text, one bit per word."""
 
     def __init__(self, terms: Sequence[int], answer: Sequence[int] = ()):
-        self.size, self.answer = len(terms), list(answer)
+        self.terms, self.size, self.answer = terms, len(terms), list(answer)
         self.places: dict[int, int] = {}
         for place, term in enumerate(terms):
             self.places[term] = self.places.get(term, 0) | 1 << place
@@ -96,11 +87,10 @@ class Item:
         return self.size - unmatched.bit_count()
 
     def common_run(self, stretch: Sequence[int]) -> int:
-        """The most consecutive words in common."""
-        run_ends, longest = [self.places.get(term, 0) for term in stretch], 0
-        while any(run_ends):
-            run_ends, longest = [before << 1 & after for before, after in zip(run_ends, run_ends[1:])], longest + 1
-        return longest
+        """The most consecutive words in common, by bisection over their number."""
+        ours, theirs = (SpanHashes(mix(np.array(terms, np.uint64))) for terms in (self.terms, stretch))
+        lengths = range(1, self.size + 1)
+        return bisect_left(lengths, True, key=lambda n: set(ours.sliding(n)).isdisjoint(theirs.sliding(n)))
 
     def is_answered(self, stretch: list[int], idf: np.ndarray) -> bool:
         """Whether the stretch has the answer word for word or, if there is none, half of the item's IDF weight."""
@@ -112,9 +102,12 @@ class Item:
         """The leak with the most words in common among the stretches that touch the retrieved passages, if any."""
         length, step = 2 * self.size, max(self.size // 2, 1)
         enough = max(rules.min_words, min(rules.excerpt_words, rules.paraphrase_share * self.size))
+        surroundings = {
+            range(max((passage - length) // step + 1, 0) * step, passage + 2 * rules.stride, step)
+            for passage in passage_starts
+        }
         starts = set()
-        for passage in passage_starts:
-            around = range(max((passage - length) // step + 1, 0) * step, passage + 2 * rules.stride, step)
+        for around in surroundings:
             if self.common_subsequence(text[around[0] : around[-1] + length].tolist()) >= enough:
                 starts.update(around)
 
@@ -151,6 +144,7 @@ def _candidates(
 
 
 def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules: LeakRules) -> DataFrame:
+    block = sorted(block, key=lambda row: row.text)
     words = _plain_words(pa.array([bytes(row[name]) for name in ("text", "answer") for row in block]))
     vocabulary, numbers = np.unique(words.hashes(), return_inverse=True)
     item_terms = [terms.tolist() for terms in np.split(numbers + 1, words.bounds[1:-1])]
@@ -168,7 +162,8 @@ def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules:
             yield pa.record_batch({"key": batch["key"], "terms": packed_runs(terms, own.bounds)})
 
     corpus = store(texts.mapInArrow(to_terms, schema_with(texts, "key", "terms binary")), "terms")
-    space = LatentSpace.fit(corpus, queries, len(vocabulary) + 1, rules.stride, rules.rank, rules.svd_passes, rules.seed)
+    n_terms = len(vocabulary) + 1
+    space = LatentSpace.fit(corpus, queries, n_terms, rules.stride, rules.rank, rules.svd_passes, rules.seed)
     item_vectors, found_schema = space.embed(queries), to_arrow_schema(schema).remove(0)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,13 +183,15 @@ def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules:
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The different items, fetched one block of about `block_bytes` at a time."""
-    items = store(items.distinct(), "benchmark")
-    total = items.agg(F.sum(F.length("text") + F.length("answer"))).first()[0] or 0
-    n_blocks = -(-total // block_bytes)
-    for number in range(n_blocks):
-        if block := items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).collect():
-            yield sorted(block, key=lambda row: row["text"])
+    """The different items, fetched a partition at a time, in blocks that exceed `block_bytes` by at most one item."""
+    block, size = [], 0
+    for item in store(items.where(F.length("text") > 0).distinct(), "benchmark").toLocalIterator():
+        block.append(item)
+        if (size := size + len(item.text) + len(item.answer)) >= block_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, id_col: str, text_col: str) -> DataFrame:
@@ -207,7 +204,11 @@ def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, id_col
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """One row for each document and each item of `benchmark` (`item_id`, `text`, optionally `answer`) found in it.
 
@@ -223,7 +224,11 @@ def find_leaks(
 
 
 def with_contamination(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Each document's id, whether it is `contaminated`, its sorted `item_ids`, and the largest `overlap` with an item.
 
@@ -244,7 +249,11 @@ def with_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their own columns unchanged, whatever their names."""
     key = spare_name(docs, "_key")

@@ -54,12 +54,13 @@ class _Block:
 class BackoffAutomaton:
     """The part of the model that a block's texts can reach.
 
-    States and arcs are both numbered by their n-gram; 0 is the empty history. An arc leaves the state of its history and
-    enters the longest state that ends its n-gram. The empty history has an arc for every word, so a walk never sticks.
+    States and arcs are both numbered by their n-gram; 0 is the empty history. An arc leaves the state of its history
+    and enters the longest state that ends its n-gram. The empty history has an arc for every word, so a walk never
+    sticks.
     """
 
     def __init__(self, block: _Block, counts: list[np.ndarray], unigram_total: int, smoothing: float):
-        """`counts` has, for each length from 1, the corpus counts of the block's n-grams in the order of their hashes."""
+        """`counts` has, for each length from 1, the corpus counts of the block's n-grams in order of hash."""
         self.order = len(counts)
         self.counts = np.concatenate([[0], *counts])
         history, label, self._failure = np.zeros((3, len(self.counts)), np.int32)
@@ -88,7 +89,7 @@ class BackoffAutomaton:
         self._arc_index = pd.Index(history[self._arcs].astype(np.int64) << 32 | label[self._arcs])
 
     def step(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one token in each state, taking failure arcs until one has an arc for it: new states and log10 weights."""
+        """Read one token in each state, after any failure arcs needed, and give the new states and log10 weights."""
         states, weights, waiting = states.astype(np.int64), np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
             found = self._arc_index.get_indexer(states[waiting] << 32 | labels[waiting])
@@ -139,8 +140,8 @@ def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
 def _corpus_counts(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
     """For each block and shard, the training counts over all blocks of the n-grams that the block asked about.
 
-    Shards own ranges of hashes, so a block's answers in the order of the shards are in the order of its hashes. The first
-    row of each shard also has the shard's number of training n-grams, and of different ones.
+    Shards own ranges of hashes, so a block's answers in the order of the shards are in the order of its hashes. The
+    first row of each shard also has the shard's number of training n-grams, and of different ones.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,14 +186,15 @@ def score_texts(
 ) -> DataFrame:
     """Learn an n-gram model from the rows that are not `held_out`, and score every row with it.
 
-    Tokens are the words with A-Z lower-cased, and one end mark. The result has the id, `held_out`, `n_tokens`, `n_known`
-    (tokens seen in training), `train_tokens`, `base_score` (log10 probability under the add-one word model), `score`
-    (under the n-gram model) and `perplexity`. `block_bytes` bounds a task's memory and never changes the result.
+    Tokens are the words with A-Z lower-cased, and one end mark. The result has the id, `held_out`, `n_tokens`,
+    `n_known` (tokens seen in training), `train_tokens`, `base_score` (log10 probability under the add-one word model),
+    `score` (under the n-gram model) and `perplexity`. `block_bytes` bounds a task's memory and never changes the
+    result.
 
     There is one result row per input row, and none for an empty table. A null or empty text is just the end mark, and
-    very long texts are scored whole. Null and repeated ids pass through, and a repeated row is counted each time. A null
-    `held_out` means false. With no training rows, every token is the one unknown word and scores 0. Other columns are
-    ignored, whatever their names.
+    very long texts are scored whole. Null and repeated ids pass through, and a repeated row is counted each time. A
+    null `held_out` means false. With no training rows, every token is the one unknown word and scores 0. Other columns
+    are ignored, whatever their names.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("The order must be at least 1 and the smoothing positive.")

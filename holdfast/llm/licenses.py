@@ -26,7 +26,7 @@ _LONG_MATCH_WORDS = 100
 _DIGITS = 12
 
 
-def _terms(words: list[bytes]) -> Counter:
+def _terms(words: Sequence[bytes]) -> Counter:
     """Words and word pairs, which tell version 2.1 from 1.2."""
     return Counter([*zip(words), *zip(words, words[1:])])
 
@@ -47,15 +47,16 @@ def _segments(text: bytes) -> np.ndarray:
 class TemplateIndex:
     """The templates' unit TF-IDF vectors as an inverted index.
 
-    Term frequencies are damped by a square root. A term weighs less the more licences use it, and terms that no template
-    has weigh as much as the rarest.
+    Term frequencies are damped by a square root. A term weighs less the more licences use it, and terms that no
+    template has weigh as much as the rarest.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES):
         templates = sorted(set(templates))
         self.licenses = [identifier for identifier, _ in templates]
         counts = [_terms(text.encode().translate(_PLAIN).split()) for _, text in templates]
-        users = Counter(term for term, _ in {(term, owner) for own, owner in zip(counts, self.licenses) for term in own})
+        uses = {(term, identifier) for own, identifier in zip(counts, self.licenses) for term in own}
+        users = Counter(term for term, _ in uses)
         self._rarest = 1 + log(max(len(set(self.licenses)), 1))
         self._idf = {term: self._rarest - log(n) for term, n in sorted(users.items())}
         self._numbers = {term: number for number, term in enumerate(self._idf)}
@@ -68,7 +69,8 @@ class TemplateIndex:
         )
         terms, templates, self._weights = np.array(postings).reshape(-1, 3).T
         self._templates, self._bounds = templates.astype(np.int64), bounds_of(np.bincount(terms.astype(np.int64)))
-        self._term_words = np.array([[self._numbers[term[:1]], self._numbers[term[-1:]]] for term in self._idf], np.int64)
+        ends = [[self._numbers[term[:1]], self._numbers[term[-1:]]] for term in self._idf]
+        self._term_words = np.array(ends, np.int64).reshape(-1, 2)
 
     def _unit_vector(self, counts: Counter) -> dict[tuple, float]:
         weights = {term: sqrt(count) * self._idf.get(term, self._rarest) for term, count in counts.items()}
@@ -79,7 +81,7 @@ class TemplateIndex:
         sizes = self._bounds[terms + 1] - self._bounds[terms]
         return ranges(self._bounds[terms], sizes), sizes
 
-    def cosines(self, words: list[bytes]) -> np.ndarray:
+    def cosines(self, words: Sequence[bytes]) -> np.ndarray:
         """The cosine of some words with each template."""
         vector = self._unit_vector(_terms(words))
         postings, sizes = self._postings(np.array([self._numbers[term] for term in vector], np.int64))
@@ -90,11 +92,11 @@ class TemplateIndex:
         """What no part of these words can exceed: the length of what they could supply of any one template."""
         is_there = np.zeros(len(self._idf), bool)
         is_there[[self._numbers[word,] for word in self._words.intersection(words)]] = True
-        postings, _ = self._postings(np.flatnonzero(is_there[self._term_words.reshape(-1, 2)].all(axis=1)))
+        postings, _ = self._postings(np.flatnonzero(is_there[self._term_words].all(axis=1)))
         return sqrt(np.bincount(self._templates[postings], self._weights[postings] ** 2).max(initial=0))
 
     def _known_shares(self, words: list[bytes], firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """For each stretch, the share of its squared length on the templates' terms, which limits its squared cosine."""
+        """Each stretch's share of squared length on the templates' terms, which limits its squared cosine."""
         known, whole = np.zeros((2, len(firsts)))
         for terms, ends in ((zip(words), stops), (zip(words, words[1:]), stops - 1)):
             weights = np.fromiter(map(self._idf.get, terms, repeat(0.0)), np.float64)
@@ -114,11 +116,12 @@ class TemplateIndex:
         if round(self.cosine_limit(words), _DIGITS) < min_cosine:
             return None, None
         segments, matches = _segments(plain), []
-        for first, stop in segments.T[self._known_shares(words, *segments) >= min_cosine**2].tolist():
-            cosines = self.cosines(words[first:stop]).round(_DIGITS)
+        hopeful = segments.T[self._known_shares(words, *segments).round(_DIGITS) >= min_cosine**2]
+        for stretch in {tuple(words[first:stop]) for first, stop in hopeful.tolist()}:
+            cosines = self.cosines(stretch).round(_DIGITS)
             name, cosine = self.licenses[cosines.argmax()], float(cosines.max())
             if cosine >= min_cosine:
-                evidence = cosine * (1 + min(stop - first, _LONG_MATCH_WORDS) / _LONG_MATCH_WORDS)
+                evidence = cosine * (1 + min(len(stretch), _LONG_MATCH_WORDS) / _LONG_MATCH_WORDS)
                 matches.append((name == RESERVED, -evidence, name, cosine))
         if not matches:
             return None, None
@@ -174,8 +177,9 @@ def scan_licenses(
 
     Paths are separated by slashes and should start with the repository. The origin is `license_file` or `header` for a
     licence that the file itself states, `inherited` for one from a folder, and null with the rest where there is none.
-    A licence file that matches no template is passed over. Of several in a folder the closest match counts, and then the
-    first by licence and path. Texts are never shuffled, and large folders and repositories are spread over many tasks.
+    A licence file that matches no template is passed over. Of several in a folder the closest match counts, and then
+    the first by licence and path. Texts are never shuffled, and large folders and repositories are spread over many
+    tasks.
 
     There is one result row per input row, repeated ones included, and none for an empty table. Null and empty texts
     state nothing but still inherit, and very long ones are read whole. A file with a null path neither inherits nor

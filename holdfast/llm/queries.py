@@ -121,7 +121,7 @@ def quality_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive every page, in `output_dir` or a scratch folder, and report each record as read back through the index."""
+    """Archive every page, in `output_dir` or a scratch folder, and report each record as read back by index."""
     pages = read_corpus_table(spark, data_dir, "pages")
     records = warc.read_records(warc.write_archives(pages, output_dir or scratch_folder(spark, "web-archive")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -130,7 +130,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
-           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first, payload_bytes >= 100 AND page_id > first AS again
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first,
+           payload_bytes >= 100 AND page_id > first AS again
     FROM pages)
 SELECT page_id, payload_bytes, payload_digest, if(again, 'revisit', 'response') AS record_type,
        if(again, first, NULL) AS refers_to

@@ -33,7 +33,7 @@ from holdfast.llm.batches import (
     with_fields,
 )
 from holdfast.llm.fm_index import FMIndex
-from holdfast.llm.words import SpanHashes, Words, bounds_of, covered, ranges, run_sums
+from holdfast.llm.words import SpanHashes, Words, bounds_of, covered, run_sums
 from holdfast.operators.skew import lookup_join
 
 ANCHOR_WORDS = 8
@@ -82,7 +82,8 @@ def _cut_into_pieces(texts: DataFrame, window: int, anchor_words: int) -> DataFr
                 }
             )
 
-    return texts.mapInArrow(cut, schema_with(texts, "key", "copies long, start int, size int, anchor long, content long"))
+    columns = "copies long, start int, size int, anchor long, content long"
+    return texts.mapInArrow(cut, schema_with(texts, "key", columns))
 
 
 def _piece_texts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ def with_repeats_removed(
         raise ValueError("A window needs at least one word.")
     key, found = spare_name(docs, "_key"), spare_name(docs, "_intervals")
     keyed = docs.withColumn(key, row_key(id_col, text_col))
-    texts = keyed.select(F.col(key).alias("key"), F.lit(1).cast("long").alias("copies"), text_bytes(text_col).alias("text"))
+    texts = keyed.select(key, F.lit(1).cast("long"), text_bytes(text_col)).toDF("key", "copies", "text")
     intervals = _repeated_intervals(texts, window, min(ANCHOR_WORDS, window), shard_pieces)
     per_text = intervals.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("start", "stop")).alias(found))
 
@@ -212,7 +213,7 @@ def remove_repeated_passages(
 
     Texts that had no words stay, and all other columns are unchanged, whatever their names.
     """
-    others = F.struct(F.lit(0), *[column(name) for name in docs.columns if name != text_col])
+    others = F.struct(*[column(name) for name in docs.columns if name != text_col])
     rows = docs.select(others.alias("others"), column(id_col).alias("doc_id"), column(text_col).alias("text"))
     cleaned = with_repeats_removed(rows, window)
     # A generator is not pushed below the UDF as a filter would be, where it would evaluate the UDF a second time.

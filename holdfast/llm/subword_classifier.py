@@ -1,7 +1,7 @@
 """A text classifier on averaged embeddings of hashed words and character n-grams (Joulin and others, 2017).
 
-Training is stochastic gradient descent in numpy: shards of the examples each run it in their own task, and their weights
-are averaged between passes. The model's size is fixed by its settings, whatever the corpus.
+Training is stochastic gradient descent in numpy: shards of the examples each run it in their own task, and their
+weights are averaged between passes. The model's size is fixed by its settings, whatever the corpus.
 """
 
 from collections.abc import Iterator
@@ -35,7 +35,7 @@ _OUTPUT_SCALE = 40
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """The model's shape and its training. At most `max_training_rows` labelled rows, drawn by a seeded hash, are used."""
+    """The model's shape, and its training on at most `max_training_rows` labelled rows, drawn by a seeded hash."""
 
     n_classes: int = 2
     bucket_bits: int = 17
@@ -82,7 +82,8 @@ def _features(texts: list[bytes], settings: ClassifierSettings) -> Iterator[tupl
 
 def _examples(texts: list[bytes], settings: ClassifierSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's different buckets, and the share of its features in each."""
-    for parts in zip(*(np.split(buckets.astype(np.int32), bounds[1:-1]) for buckets, bounds in _features(texts, settings))):
+    by_kind = [np.split(buckets.astype(np.int32), bounds[1:-1]) for buckets, bounds in _features(texts, settings)]
+    for parts in zip(*by_kind):
         buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
         yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
@@ -101,7 +102,8 @@ class SubwordClassifier:
         self.settings = settings
         self.weights = np.zeros(sum(sizes) + settings.n_classes, np.float32) if weights is None else weights
         embeddings, output, self.bias = np.split(self.weights, np.cumsum(sizes))
-        self.embeddings, self.output = embeddings.reshape(-1, settings.dimensions), output.reshape(-1, settings.n_classes)
+        self.embeddings = embeddings.reshape(-1, settings.dimensions)
+        self.output = output.reshape(-1, settings.n_classes)
         if weights is None:
             self.output[:] = np.random.default_rng(settings.seed).normal(scale=_OUTPUT_SCALE, size=self.output.shape)
 

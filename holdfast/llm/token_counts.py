@@ -19,7 +19,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Unicode keeps adding letters beyond Cyrillic, so pattern engines of different ages class some of those differently.
-_MAYBE_NEW = r"[^\x00-ԯ]"
+_MAYBE_NEW = r"[^\x00-\u052f]"
 _MEMO_CHARS = 4_000_000
 
 

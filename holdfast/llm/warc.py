@@ -76,14 +76,14 @@ def write_archives(
     """Write one record per page under `folder/archives` and their index to `folder/index`, and return the index.
 
     Of pages with equal payloads of `min_revisit_bytes` or more, that with the smallest id is a response, and the others
-    are revisits that refer to it. `date` is the time of capture, by default now. The index is what commits the job: each
-    attempt of a task writes archives under new names, and only those that the index names count. An existing index is
-    an error, and nothing is ever overwritten.
+    are revisits that refer to it. `date` is the time of capture, by default now. The index is what commits the job:
+    each attempt of a task writes archives under new names, and only those that the index names count. An existing index
+    is an error, and nothing is ever overwritten.
 
     Null HTML is an empty payload, and very long pages are written whole. A null or empty URL becomes `about:blank`. A
-    page with a null id can be a revisit but is never referred to. Repeated rows each get a record, and all rows that tie
-    for the smallest id are responses. An empty table gives an empty index and no archive. Other columns are ignored,
-    whatever their names.
+    page with a null id can be a revisit but is never referred to. Repeated rows each get a record, and all rows that
+    tie for the smallest id are responses. An empty table gives an empty index and no archive. Other columns are
+    ignored, whatever their names.
     """
     spark, schema = pages.sparkSession, to_arrow_schema(StructType.fromDDL(INDEX))
     archives = qualified_uri(spark, f"{folder}/archives")
@@ -93,7 +93,7 @@ def write_archives(
         name = f"{TaskContext.get().partitionId():05}-{uuid4().hex}.warc.gz"
         file_system, path = _locate(archives)
         file_system.create_dir(path)
-        with file_system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=_BATCH_BYTES) as stream:
+        with file_system.open_output_stream(f"{path}/{name}.open", None, _BATCH_BYTES) as stream:
             offset = stream.write(warc_records.compress(warc_records.info_record(name, captured), level))
             for page in waiting:
                 record = warc_records.page_record(page, captured)
@@ -101,6 +101,7 @@ def write_archives(
                 yield _row(name, offset, length, record)
                 if (offset := offset + length) >= max_archive_bytes:
                     break
+        file_system.move(f"{path}/{name}.open", f"{path}/{name}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = (page for batch in sliced(batches, "payload") for page in batch.to_pylist())
@@ -118,13 +119,13 @@ def write_archives(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index of a folder that `write_archives` wrote, with each `archive` as a full URI. The folder may have moved."""
+    """The index of a folder that `write_archives` wrote, with each `archive` as a URI in that folder."""
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
     return index.withColumn("archive", F.concat(F.lit(qualified_uri(spark, f"{folder}/archives") + "/"), "archive"))
 
 
 def index_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Index the `.warc.gz` files that another tool wrote, streaming each once. Digests stay as the records state them."""
+    """Index the `.warc.gz` files that another tool wrote, streaming each once. Stated digests are kept."""
     schema = to_arrow_schema(StructType.fromDDL(INDEX))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,5 +197,6 @@ def read_pages(selected: DataFrame, index: DataFrame) -> DataFrame:
     responses = index.where(F.col("record_type") == "response").groupBy("payload_digest")
     places = responses.agg(F.min(F.struct("archive", "offset", "length")).alias("place"))
     payloads = read_records(places.join(wanted.select("payload_digest").distinct(), "payload_digest").select("place.*"))
-    pages = lookup_join(wanted, payloads.select("payload_digest", "payload"), ["payload_digest"], ["page_id", "url"], "left")
+    payloads = payloads.select("payload_digest", "payload")
+    pages = lookup_join(wanted, payloads, ["payload_digest"], ["page_id", "url"], "left")
     return pages.select("page_id", "url", "payload")

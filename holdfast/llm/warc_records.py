@@ -82,7 +82,7 @@ def page_record(page: Mapping, date: str) -> bytes:
 
 @dataclass(frozen=True)
 class Record:
-    """What a record says about its page. The size and digest of a revisit are those of the payload that it stands for."""
+    """What a record says about its page. A revisit's size and digest are those of the payload that it stands for."""
 
     page_id: int | None
     url: str | None
@@ -112,7 +112,8 @@ class Record:
                 raise ValueError(f"The payload of {fields.get('warc-record-id')} does not match its digest.")
             digest = digest or computed
         page_id, refers_to = (_integer(fields.get(name.lower())) for name in (PAGE_ID, REFERS_TO_PAGE_ID))
-        return cls(page_id, fields.get("warc-target-uri"), fields["warc-type"], refers_to, size, digest or None, payload)
+        url = fields.get("warc-target-uri")
+        return cls(page_id, url, fields["warc-type"], refers_to, size, digest or None, payload)
 
 
 def compress(record: bytes, level: int) -> bytes:

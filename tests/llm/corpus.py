@@ -12,8 +12,9 @@ def prose(seed: int, n_words: int) -> str:
     rng = random.Random(seed)
 
     def word() -> str:
-        common = rng.random() < 0.3
-        return rng.choice(["the", "of", "and", "to"]) if common else "".join(rng.choices(SYLLABLES, k=rng.randint(2, 4)))
+        if rng.random() < 0.3:
+            return rng.choice(["the", "of", "and", "to"])
+        return "".join(rng.choices(SYLLABLES, k=rng.randint(2, 4)))
 
     return "".join(word() + rng.choices([" ", ". ", ".\n"], [20, 2, 1])[0] for _ in range(n_words)).rstrip()
 
@@ -38,7 +39,7 @@ ODD_DOCS = [
     (100, None),
     (101, ""),
     (102, " \t\r\n\v\f "),
-    (103, "no break and\x1cother\x85spaces\x00 İSTANBUL ÀB 文字 \U0001f600"),
+    (103, "no\xa0break\u2003and\x1cother\x85spaces\x00 İSTANBUL ÀB 文字 \U0001f600"),
     (104, prose(104, 30_000)),
     (105, "x" * 70_000),
     (None, prose(106, 60)),

@@ -39,7 +39,8 @@ def test_each_stage_removes_its_own_case_and_leaves_clean_documents_alone(spark,
         assert [key for (key,) in tuples(kept.select("doc_id"))] == [None, None, *ids], name
 
     texts = {1: prose(1, 3000), 4: prose(4, 200), 5: prose(5, 200)}
-    assert tuples(kept.where("doc_id < 9")) == [(n, text, None, "web", len(text), 1, "mine") for n, text in texts.items()]
+    rows = [(key, text, None, "web", len(text), 1, "mine") for key, text in texts.items()]
+    assert tuples(kept.where("doc_id < 9")) == rows
     assert plan.groupBy().sum("n_tokens").first()[0] == sum(len(words_of(row.text)) for row in kept.collect())
 
 

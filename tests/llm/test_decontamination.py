@@ -98,11 +98,18 @@ def test_kinds_of_leak_answers_and_odd_rows_in_several_blocks(table, in_small_ba
         (None, prose(7, 25_000) + " " + " ".join(words_of(long_item)[200:240])),
     ]
     benchmark = table(f"{ITEMS}, answer string", *items).selectExpr("*", "0 AS kind")
-    leaks = find_leaks(table(DOCS, *docs, *ODD_DOCS).selectExpr("*", "0 AS key"), benchmark, LeakRules(block_bytes=2000))
+    corpus = table(DOCS, *docs, *ODD_DOCS).selectExpr("*", "0 AS key")
+    leaks = find_leaks(corpus, benchmark, LeakRules(block_bytes=2000))
     expected = [(None, None, "excerpt"), (1, 1, "copy"), (2, 1, "paraphrase"), (108, 6, "copy"), (108, 6, "copy")]
     assert tuples(leaks.select("doc_id", "item_id", "kind")) == expected
 
 
+def test_a_very_long_item_is_compared_whole(table):
+    item = prose(1, 8000)
+    leaks = find_leaks(table(DOCS, (1, f"{prose(2, 50)} {item}")), table(ITEMS, (9, item)))
+    assert tuples(leaks.select("kind", "lcs_words", "longest_run")) == [("copy", 8000, 8000)]
+
+
 def test_only_the_leaking_row_of_a_repeated_id_is_dropped(table):
     docs = table(f"{DOCS}, _key int", (1, prose(1, 40), None), (1, prose(2, 40), 5), (None, None, 6))
     assert tuples(drop_contaminated(docs, table(ITEMS, (9, prose(1, 30))))) == [(None, None, 6), (1, prose(2, 40), 5)]

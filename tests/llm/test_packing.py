@@ -13,9 +13,11 @@ from holdfast.llm.packing import optimal_boundaries, pack_into_batches, word_cou
 from tests.llm.corpus import DOCS, ODD_DOCS, in_order, words_of
 from tests.support.compare import tuples
 
+HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), min_size=1, max_size=9)
+
 
 @settings(max_examples=200)
-@given(histogram=st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), min_size=1, max_size=9), n=st.integers(1, 5))
+@given(histogram=HISTOGRAMS, n=st.integers(1, 5))
 def test_no_other_boundaries_need_less_padding(histogram, n):
     lengths, counts = np.array(sorted(histogram.items())).T
 

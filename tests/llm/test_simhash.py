@@ -89,7 +89,8 @@ def test_odd_rows_get_their_classes_and_exactly_one_of_each_stays(table):
     assert tuples(near_duplicate_classes(docs)) == _classes(rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept.drop("text")) == [(key, 7, None, "mine") for key in (None, None, -5, 2, 100, 103, 105, 108, 109, 109)]
+    survivors = (None, None, -5, 2, 100, 103, 105, 108, 109, 109)
+    assert tuples(kept.drop("text")) == [(key, 7, None, "mine") for key in survivors]
 
 
 def test_an_empty_table_stays_empty(table):

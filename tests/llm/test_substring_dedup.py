@@ -82,7 +82,7 @@ def test_texts_of_very_few_different_words(table, window):
 
 
 def test_kept_text_keeps_its_layout_and_other_columns_whatever_their_names(table):
-    columns = "doc_id string, text string, n_removed string, _key int, others int"
+    columns = "doc_id string, text string, n_removed string, _key int, col1 int"
     rows = [("a", " x\ny  p q r z\tw", "mine", 1, 2), ("b", "p q r", None, 3, 4), ("c", " as\n is ", "", 5, 6)]
     docs = table(columns, *rows, ("d", None, None, None, None))
     expected = [("a", "x\ny z\tw", "mine", 1, 2), rows[2], ("d", None, None, None, None)]

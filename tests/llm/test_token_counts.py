@@ -12,7 +12,7 @@ from holdfast.llm.token_counts import DEFAULT_TOKENIZER, MergeRules, TokenCounte
 from tests.llm.corpus import DOCS, ODD_DOCS, in_order, prose
 from tests.support.compare import physical_plan, tuples
 
-TRICKY = ["<|endoftext|>", "<|endof", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", " ", "aaaaa", "1234", "é", "文"]
+TRICKY = ["<|endoftext|>", "<|endof", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "aaaaa", "1234", "é", "文"]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def counter():
 
 @settings(max_examples=500)
 @given(text=st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=20).map("".join))
-@example(text="a࢏'s ꟎'ll 1\U00011de0")
+@example(text="a\u088f's \ua7ce'll 1\U00011de0")
 def test_any_text_gets_the_count_of_the_library(counter, encoded_length, text):
     assert counter.count(text) == encoded_length(text)
 

@@ -45,7 +45,8 @@ def test_odd_pages_come_back_exactly_and_repeats_are_revisits(archived):
     assert_same_table(records.drop("payload"), index)
     revisits = records.where("record_type = 'revisit'").select("page_id", "refers_to", "payload_bytes", "payload")
     size = len(COMMON.encode())
-    assert tuples(revisits) == [(None, 101, size, None), (8, 7, 100, None), *[(n, 101, size, None) for n in range(102, 301)]]
+    expected = [(key, 101, size, None) for key in (None, *range(102, 301))]
+    assert tuples(revisits) == in_order([*expected, (8, 7, 100, None)])
 
 
 def test_archives_are_ordinary_gzip_files_of_records_that_can_be_indexed_again(spark, archived):
@@ -53,7 +54,7 @@ def test_archives_are_ordinary_gzip_files_of_records_that_can_be_indexed_again(s
     contents = [gzip.decompress(path.read_bytes()) for path in folder.glob("archives/*.warc.gz")]
     assert len(contents) > 3 and all(content.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for content in contents)
     everything = b"".join(contents)
-    responses = re.findall(rb"WARC-Type: response\r\nWARC-Record-ID: (\S+)\r\nWARC-Date: 2025-01-02T00:00:00Z", everything)
+    responses = re.findall(rb"response\r\nWARC-Record-ID: (\S+)\r\nWARC-Date: 2025-01-02T00:00:00Z", everything)
     referred_to = set(re.findall(rb"WARC-Refers-To: (\S+)", everything))
     assert len(referred_to) == 2 and referred_to < set(responses)
     assert_same_table(warc.index_archives(spark, str(folder)), index)
