@@ -12,7 +12,7 @@ ROWS_PER_SALT = 64
 _KEY, _SALTS, _SALT = "_salted_key", "_salts", "_salt"
 
 
-def _is_broadcast_anyway(table: DataFrame) -> bool:
+def _is_small(table: DataFrame) -> bool:
     """Whether Spark's own estimate of a table's size, for a stored one that of its files, is below its limit."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -30,11 +30,11 @@ def lookup_join(
 
     The rows of each frequent key are dealt over many tasks by their `spread_by` columns, and its lookup rows are
     repeated for each. Only the hashes of those keys are broadcast. Finding them reads the keys of `rows` once more,
-    unless `row_count` names a column of `lookup` that already says how many rows have the key. A lookup that Spark
-    broadcasts of its own accord needs none of this.
+    unless `row_count` names a column of `lookup` that already says how many rows have the key. A lookup below the
+    session's broadcast threshold is simply broadcast.
     """
-    if _is_broadcast_anyway(lookup):
-        return rows.join(lookup, list(keys), how)
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     key = F.xxhash64(*keys)
     if row_count is None:
         sizes = rows.groupBy(key.alias(_KEY)).count()
@@ -50,4 +50,5 @@ def lookup_join(
     n_salts = F.coalesce(_SALTS, F.lit(1))
     left = left.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), n_salts)).drop(_KEY, _SALTS)
     right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(_KEY, _SALTS)
-    return left.join(right, [*keys, _SALT], how).drop(_SALT)
+    # Without the hint Spark may broadcast `rows`, since it estimates exploded rows by the files that they come from.
+    return left.join(right.hint("merge"), [*keys, _SALT], how).drop(_SALT)
