@@ -102,7 +102,7 @@ def _piece_texts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     )
     piece = F.struct("anchor", "content", "anchor_rows", "copies", "source.start", "source.size")
     wanted = different.groupBy("source.key").agg(F.collect_list(piece).alias("wanted"))
-    sources = texts.join(wanted, "key").select("text", "wanted")
+    sources = texts.join(wanted, "key").dropDuplicates(["key"]).select("text", "wanted")
     return sources.mapInArrow(extract, "anchor long, content long, anchor_rows long, copies long, text binary")
 
 
