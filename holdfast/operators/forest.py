@@ -34,9 +34,10 @@ CLASS_WEIGHTS = ("balanced", "balanced_subsample", None)
 # Training keeps two integers per row and tree, so this many rows are a few hundred megabytes.
 MAX_ROWS_PER_PARTITION = 100_000
 
-# Spark ML holds growing trees in the submitting JVM, at some 500 bytes a node and as much again for copies in transit.
-# Side-by-side fits may take half of its heap.
-HEAP_BYTES_PER_NODE = 2000
+# Spark ML holds growing trees in the submitting JVM, at some 500 bytes a node. Copies in transit and histograms take
+# twice as much again, and the session needs some of the heap for itself.
+HEAP_BYTES_PER_NODE = 1500
+SESSION_HEAP_BYTES = 600 * 2**20
 
 
 @dataclass(frozen=True)
@@ -82,10 +83,10 @@ class ForestSettings:
         rule = FEATURES_PER_SPLIT.get(self.max_features)
         return max(1, int(rule(n_features) if rule else self.max_features * n_features))
 
-    def max_nodes(self, rows: int) -> int:
-        """How large the forest can grow when it is offered this many rows."""
+    def estimated_nodes(self, rows: int) -> int:
+        """A generous estimate of the forest's size on this many rows. Leaves average over twice their least size."""
         fitted = min(rows, self.max_training_rows or rows)
-        return self.n_trees * min(2 ** (self.max_depth + 1), 2 * fitted // self.min_leaf + 1)
+        return self.n_trees * min(2 ** (self.max_depth + 1), fitted // self.min_leaf + 1)
 
 
 def _is_fraction(value: object) -> bool:
@@ -93,8 +94,9 @@ def _is_fraction(value: object) -> bool:
 
 
 def run_fits(spark: SparkSession, fits: Sequence[tuple[int, Callable[[], Any]]]) -> list[Any]:
-    """Run actions that each grow up to so many nodes, as many side by side as the submitting JVM has room for."""
-    return run_within(spark, fits, spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // HEAP_BYTES_PER_NODE)
+    """Run actions that each grow about so many nodes, as many side by side as the submitting JVM has room for."""
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return run_within(spark, fits, (heap - SESSION_HEAP_BYTES) // HEAP_BYTES_PER_NODE)
 
 
 def labelled(rows: DataFrame, target_col: str = "churn") -> DataFrame:

@@ -78,7 +78,7 @@ class UpliftModel:
             except ValueError as error:
                 raise ValueError(f"The {arm} arm cannot be trained. {error}") from error
 
-        nodes = settings.max_nodes(rows.count() // len(ARMS))
+        nodes = settings.estimated_nodes(rows.count() // len(ARMS))
         return cls(*run_fits(rows.sparkSession, [(nodes, partial(fit_arm, arm)) for arm in ARMS]))
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def held_out_scores(
 
     training_rows = folded.count() * (folds - 1) // folds
     fits = [
-        (candidates[trial].max_nodes(training_rows), partial(score_fold, trial, fold))
+        (candidates[trial].estimated_nodes(training_rows), partial(score_fold, trial, fold))
         for trial, fold in product(range(len(candidates)), range(folds))
     ]
     return spark.read.parquet(*run_fits(spark, fits))

@@ -99,7 +99,8 @@ def join_continued_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     the first line of a record that was given up for its number of fields.
     """
     readings = materialize(_readings(lines.where("width IS NOT NULL"), dialect), "csv-quotes")
-    if readings.where("opens_with IS NOT NULL").isEmpty():
+    may_span = "min(if(opens_with IS NULL, NULL, line_no)) < max(if(closes_with IS NULL, NULL, line_no)) AS may_span"
+    if readings.groupBy(*FILE).agg(F.expr(may_span)).where("may_span").isEmpty():
         return lines.withColumn("is_too_wide", F.lit(False))
 
     pages = f"explode(sequence(first_line DIV {_LINES_PER_PAGE}, last_line DIV {_LINES_PER_PAGE})) AS page"
