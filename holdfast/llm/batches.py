@@ -32,9 +32,11 @@ def text_bytes(name: str) -> Column:
 def row_key(id_col: str, text_col: str) -> Column:
     """A join key that is never null and tells rows apart even where ids are null or repeated.
 
-    Only rows with the same id and the same text share it.
+    Only rows with the same id and the same text share it. Its fields are nullable, as those of a stored key are, so
+    that a join needs no cast and the next step can reuse its partitioning.
     """
-    return F.struct(column(id_col).alias("id"), F.xxhash64(text_bytes(text_col)).alias("text_hash"))
+    fields = {"id": (id_col, column(id_col)), "text_hash": (text_col, F.xxhash64(text_bytes(text_col)))}
+    return F.struct(*[F.when(column(name).isNotNull(), value).alias(field) for field, (name, value) in fields.items()])
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -1,6 +1,7 @@
 """SimHash classes against comparing every pair."""
 
 import random
+import re
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -11,7 +12,7 @@ from holdfast.llm import queries
 from holdfast.llm.components import connected_components
 from holdfast.llm.simhash import Ring, drop_near_duplicates, fingerprint_components, near_duplicate_classes
 from tests.llm.corpus import DOCS, ODD_DOCS, ascii_lower, in_order, prose, words_of
-from tests.support.compare import tuples
+from tests.support.compare import physical_plan, tuples
 
 
 def _fingerprint(text):
@@ -93,5 +94,10 @@ def test_odd_rows_get_their_classes_and_exactly_one_of_each_stays(table):
     assert tuples(kept.drop("text")) == [(key, 7, None, "mine") for key in survivors]
 
 
+def test_the_texts_are_shuffled_only_once(table, as_if_large):
+    kept = drop_near_duplicates(table(DOCS, (1, "a"), (2, "b")))
+    assert len(re.findall(r"\) Exchange\nInput .*(?:text|first)#", physical_plan(kept))) == 1, physical_plan(kept)
+
+
 def test_an_empty_table_stays_empty(table):
     assert drop_near_duplicates(table(DOCS)).isEmpty()
