@@ -23,7 +23,7 @@ from holdfast.defaults import SEED
 from holdfast.functions.columns import seeded_uniform
 from holdfast.operators.alignment import aligned_features
 from holdfast.operators.claims import reported_name
-from holdfast.sources.files import read_json, write_json
+from holdfast.sources.files import read_json, replacing, write_json
 from holdfast.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -236,8 +236,9 @@ class ChurnForest:
         return small_table(spark, rows, "feature string, importance double, position int")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write `trees` and `features.json` into a folder, in place of earlier or half-written ones."""
-        self.model.write().session(spark).overwrite().save(f"{path}/trees")
+        """Write `trees` and `features.json` into a folder. Earlier or half-written ones are set aside."""
+        with replacing(spark, f"{path}/trees") as target:
+            self.model.write().session(spark).save(target)
         write_json(spark, f"{path}/features.json", list(self.features))
 
     @classmethod

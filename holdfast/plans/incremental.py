@@ -16,7 +16,7 @@ from holdfast.operators.behavior import (
     with_behavior,
 )
 from holdfast.operators.encoders import CachedEncoder, TextEncoder
-from holdfast.sources.files import child_names
+from holdfast.sources.files import DRAFTS, child_names, move, set_aside, side_path
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.workspace import checkpoint, materialize
 
@@ -131,18 +131,23 @@ def backfill_behavior(
 ) -> DataFrame:
     """Write one snapshot of behaviour features per midnight in the range, and return these snapshots.
 
-    The table is partitioned by `cutoff_date`. A rerun replaces the snapshots of its own dates and no others.
+    The table is partitioned by `cutoff_date`. A rerun replaces the snapshots of its own dates and no others. It sets
+    them aside once all new ones are written, also for a date that no longer has any rows.
     """
     spark = events.sparkSession
     history = behavior_history(events, first_cutoff, last_cutoff, prefix=prefix)
     first, last = (f"cutoff_date={day}" for day in (first_cutoff, last_cutoff))
     rerun = {name for name in child_names(spark, path) if first <= name <= last}
-    history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cutoff_date").parquet(path)
-
-    # A dynamic overwrite passes over a date that no longer has any rows, so such a snapshot is emptied here.
+    snapshots = history.write.partitionBy("cutoff_date")
     if rerun:
-        written = {f"cutoff_date={day}" for (day,) in history.select("cutoff_date").distinct().collect()}
-        for name in rerun - written:
-            history.drop("cutoff_date").limit(0).write.mode("overwrite").parquet(f"{path}/{name}")
+        draft = side_path(spark, f"{path}/snapshots", DRAFTS)
+        snapshots.parquet(draft)
+        written = {name for name in child_names(spark, draft) if first <= name <= last}
+        for name in sorted(rerun | written):
+            set_aside(spark, f"{path}/{name}")
+            if name in written:
+                move(spark, f"{draft}/{name}", f"{path}/{name}")
+    else:
+        snapshots.mode("append").parquet(path)
     stored = spark.read.schema(history.schema).parquet(path)
     return stored.where(F.col("cutoff_date").between(first_cutoff, last_cutoff)).select(history.columns)

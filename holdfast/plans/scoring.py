@@ -11,7 +11,7 @@ from holdfast.operators.forest import ForestSettings
 from holdfast.operators.targeting import Economics
 from holdfast.operators.uplift import SCORE_COLUMNS, UpliftModel
 from holdfast.plans.outreach import ExportedList, export_call_list
-from holdfast.sources.files import exists
+from holdfast.sources.files import exists, set_aside
 from holdfast.sources.tables import MemberTables, write_table
 from holdfast.sources.workspace import materialize
 
@@ -33,7 +33,8 @@ class ScoringModel:
         return self.scored_features(tables, cutoff).select(*SCORE_COLUMNS)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model. The feature file comes last, so its presence says that the model is complete."""
+        """Write the model. The feature file comes last, so its presence says that all parts belong together."""
+        set_aside(spark, f"{path}/feature_model.json")
         self.uplift.save(spark, path)
         self.features.save(spark, f"{path}/feature_model.json")
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import replacing
 from holdfast.sources.schemas import BIGINT, DOUBLE, schema_of
 
 CALL_LIST = schema_of(member_id=BIGINT, uplift_score=DOUBLE, rank=BIGINT)
 
 
 def write_call_list(ranking: DataFrame, output_dir: str, single_file: bool = False, in_order: bool = False) -> str:
-    """Write the folder `call_list` in place of an earlier one and return its path.
+    """Write the folder `call_list` and return its path. An earlier list is set aside once the new one is complete.
 
     Part files taken in name order are in rank order. `single_file` is for lists short enough for one task to write.
     Rows that lie `in_order` already, as `with_rank` leaves them, are not sorted again.
@@ -19,7 +20,8 @@ def write_call_list(ranking: DataFrame, output_dir: str, single_file: bool = Fal
         rows = rows.repartition(1).sortWithinPartitions("rank")
     elif not in_order:
         rows = rows.orderBy("rank")
-    rows.write.mode("overwrite").csv(path, header=True)
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.csv(target, header=True)
     return path
 
 

@@ -1,11 +1,18 @@
 """Small metadata operations on whatever file system a path names. Table data never passes through here."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import Any
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Readers of tables pass over folders whose names start with an underscore.
+DRAFTS, REPLACED = "_drafts", "_replaced"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -44,14 +51,52 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def side_path(spark: SparkSession, path: str, side_folder: str) -> str:
+    """An unused path for another version of a result, in a folder beside it. Such paths sort by name and time."""
+    location = _locate(spark, path)[1]
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+    return f"{location.getParent().toString() or '.'}/{side_folder}/{location.getName()}-{version}"
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free a path for a new result. Whatever is there is kept, in the folder `_replaced` beside it."""
+    if exists(spark, path):
+        move(spark, path, side_path(spark, path, REPLACED))
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a block the free path to write a result to, which is at `path` afterwards. Nothing is deleted.
+
+    An earlier result stays in place until the new one is complete, and is then set aside.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    draft = side_path(spark, path, DRAFTS)
+    yield draft
+    set_aside(spark, path)
+    move(spark, draft, path)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document, creating its folder."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(json.dumps(document, indent=1).encode())
-    finally:
-        stream.close()
+    """Write one small JSON document, creating its folder. An earlier one is set aside."""
+    content = json.dumps(document, indent=1).encode()
+    with replacing(spark, path) as target:
+        file_system, location = _locate(spark, target)
+        stream = file_system.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

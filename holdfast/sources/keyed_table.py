@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from holdfast.sources.files import child_names, exists, stored_bytes, write_json
+from holdfast.sources.files import child_names, exists, replacing, stored_bytes, write_json
 from holdfast.sources.lookups import BUCKET, clustered, rows_with_keys
 from holdfast.sources.tables import small_table
 
@@ -92,7 +92,8 @@ class KeyedTable:
             kind = "snapshot" if 4 * sum(change_sizes) >= snapshot_size else "merged"
             rows = self._current(commits if kind == "snapshot" else commits[:-1], rows)
         folder = f"{self.path}/{version:012d}-{kind}"
-        clustered(rows, self.keys, across_files=kind != "changes").write.mode("overwrite").parquet(folder)
+        with replacing(self.spark, folder) as target:
+            clustered(rows, self.keys, across_files=kind != "changes").write.parquet(target)
         write_json(self.spark, f"{folder}/{_COMMIT_MARKER}", {"version": version})
         return True
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.sources.files import exists
+from holdfast.sources.files import exists, replacing
 from holdfast.sources.schemas import EVENT_TIME, STORED
 
 
@@ -62,9 +62,10 @@ def read_member_tables(
 
 
 def write_table(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a named result in place of its earlier version and return it as stored. Its neighbours are untouched."""
+    """Write a named result and return it as stored. Its earlier version is set aside; its neighbours are untouched."""
     path = f"{output_dir}/{name}"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.partitionBy(*partition_by).parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
