@@ -29,6 +29,7 @@ from holdfast.session import build_session
 from holdfast.sources.deliveries import load_split, read_labels
 from holdfast.sources.files import exists
 from holdfast.sources.tables import MemberTables, read_member_tables, small_table, table_path, write_table
+from holdfast.sources.workspace import scratch_released
 
 log = logging.getLogger(__name__)
 
@@ -232,8 +233,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command, and remove its scratch tables afterwards."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    options.run(build_session(), options)
+    spark = build_session()
+    with scratch_released(spark):
+        options.run(spark, options)

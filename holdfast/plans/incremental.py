@@ -18,7 +18,7 @@ from holdfast.operators.behavior import (
 from holdfast.operators.encoders import CachedEncoder, TextEncoder
 from holdfast.sources.files import DRAFTS, child_names, move, set_aside, side_path
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.workspace import checkpoint, materialize
+from holdfast.sources.workspace import checkpoint, materialize, scratch_released
 
 _LOAD_SPAN = "first_load_date date, last_load_date date"
 _MERGED_LOAD_SPAN = ("least(old.first_load_date, new.first_load_date) AS first_load_date", "new.last_load_date")
@@ -49,7 +49,8 @@ class DeliveryStore(ABC):
         """Merge everything delivered since the last merge up to `load_date`. Returns whether it was new."""
         is_new = not self.table.has_applied(load_date.toordinal())
         if is_new:
-            self._upsert(delivery, load_date.toordinal())
+            with scratch_released(delivery.sparkSession):
+                self._upsert(delivery, load_date.toordinal())
         return is_new
 
     def catch_up(self, rows: DataFrame, history_before: date | None = None) -> DataFrame:

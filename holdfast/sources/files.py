@@ -87,6 +87,18 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     move(spark, draft, path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside `parent` for the length of a block. This is the only kind that the library removes."""
+    folder = f"{parent}/temporary-{uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document, creating its folder. An earlier one is set aside."""
     content = json.dumps(document, indent=1).encode()

@@ -8,8 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BLOCK_FOLDER_PROPERTY = "holdfast.scratch.block"
 
 logger = logging.getLogger(__name__)
 
@@ -28,9 +31,30 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    block_folder = spark.sparkContext.getLocalProperty(_BLOCK_FOLDER_PROPERTY)
+    return block_folder or f"{_shared_folder(spark)}/holdfast-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, grouped with the other scratch paths of this application."""
-    return f"{_shared_folder(spark)}/holdfast-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_released(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends. The block must write its results elsewhere.
+
+    Like a job group, this covers the calling thread and those that inherit from it, so jobs beside it are unaffected.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_BLOCK_FOLDER_PROPERTY)
+    with temporary_folder(spark, _scratch_root(spark)) as folder:
+        context.setLocalProperty(_BLOCK_FOLDER_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_BLOCK_FOLDER_PROPERTY, outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

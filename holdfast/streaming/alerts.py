@@ -8,7 +8,7 @@ from holdfast.operators.anchors import READER_SCORE, AnchorScorer
 from holdfast.operators.pages import distinct_pages
 from holdfast.operators.skew import lookup_join
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import checkpoint, scratch_released
 from holdfast.streaming.job import StreamJob
 
 _PAGE_SCORES = f"page_key {PAGE_KEY_TYPE}, score double"
@@ -29,8 +29,9 @@ def risk_alerts_job(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         pages = checkpoint(distinct_pages(batch).select("*", page_key()))
-        new_pages = scorer.score_pages(page_scores.unseen(pages))
-        page_scores.upsert(new_pages.withColumn("score", scorer.score(anchor)), batch_id)
+        with scratch_released(spark):
+            new_pages = scorer.score_pages(page_scores.unseen(pages))
+            page_scores.upsert(new_pages.withColumn("score", scorer.score(anchor)), batch_id)
 
         risky_pages = page_scores.rows_for(pages).where(F.col("score") >= min_score)
         readings = batch.groupBy("member_id", F.to_date("timestamp").alias("alert_date"), page_key()).agg(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.csv import EXPORTED, LINE_FEED, Dialect
 from holdfast.sources.csv_files import read_lines, relative_path
 from holdfast.sources.csv_lines import ParsedLines, read_parsed
+from holdfast.sources.workspace import scratch_released
 from holdfast.streaming.job import StreamJob
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -29,8 +30,9 @@ def ingest_job(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        lines = lines_of(batch) if lines_of else batch
-        ParsedLines.of(lines, [table_name], dialect).write(output_dir, f"lines/batch={batch_id}")
+        with scratch_released(batch.sparkSession):
+            lines = lines_of(batch) if lines_of else batch
+            ParsedLines.of(lines, [table_name], dialect).write(output_dir, f"lines/batch={batch_id}")
 
     def rows() -> DataFrame:
         return read_parsed(files.sparkSession, f"{output_dir}/lines", [table_name]).rows(table_name)

@@ -115,6 +115,7 @@ def test_a_backfill_replaces_only_the_snapshots_that_it_reruns(spark, table, tmp
 
 def _cluster_session(settings):
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None, setCheckpointDir=str)
+    context.getLocalProperty = {}.get
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
