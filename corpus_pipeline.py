@@ -14,7 +14,7 @@ from holdfast.llm.packing import pack_into_batches, word_count
 from holdfast.llm.queries import read_corpus_table
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.substring_dedup import remove_repeated_passages
-from holdfast.sources.workspace import scratch_folder, shuffles_released
+from holdfast.sources.workspace import scratch_folder, scratch_released, shuffles_released
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,13 +61,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the `documents` table of a warehouse folder, and return the plan of batches.
 
     Each stage's result is written as Parquet under its name, in a new `output_dir` or a scratch folder, and read again
-    for the next. The plan's token positions refer to the texts under `decontamination`.
+    for the next. Its intermediate tables are then removed. The plan's token positions refer to the texts under
+    `decontamination`.
     """
     folder = output_dir or scratch_folder(spark, "corpus-pipeline")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        with shuffles_released(spark):
-            result.write.parquet(f"{folder}/{name}")
+        with scratch_released(spark):
+            result = stage(spark, docs, sf_dir)
+            with shuffles_released(spark):
+                result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
