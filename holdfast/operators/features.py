@@ -169,7 +169,7 @@ class FeatureModel:
 
     def transform(self, tables: MemberTables) -> DataFrame:
         """The features of another delivery. Those that need a table it lacks are left out."""
-        activity = self.builder.summarize(tables)
+        activity = self.builder.summarize(tables.narrowed())
         return self.complete(self.place(activity.joined_to(tables.churn_labels), activity.catalog))
 
     def place(self, profiles: DataFrame, catalog: PageCatalog | None) -> DataFrame:

@@ -29,7 +29,7 @@ class PreparedFeatures:
 
 def prepare_training(train: MemberTables, builder: FeatureBuilder) -> tuple[FeatureModel, DataFrame]:
     """Fit the features on one delivery and store its feature table."""
-    model, table = builder.fit_transform(train)
+    model, table = builder.fit_transform(train.narrowed())
     log.info("Built %d features", len(model.features))
     return model, materialize(table, "features")
 
@@ -42,7 +42,7 @@ def prepare_features(train: MemberTables, test: MemberTables, builder: FeatureBu
 
     members = train.churn_labels.withColumn("split", F.lit("train"))
     members = members.union(test.churn_labels.withColumn("split", F.lit("test")))
-    model, table = builder.fit_transform(replace(train, churn_labels=members), F.col("split") == "train")
+    model, table = builder.fit_transform(replace(train, churn_labels=members).narrowed(), F.col("split") == "train")
     log.info("Built %d features", len(model.features))
     stored = materialize(table, "features")
     return PreparedFeatures(model, stored.where("split = 'train'"), stored.where("split = 'test'"))

@@ -72,7 +72,7 @@ def run_training(
     activity: Activity | None = None,
 ) -> ScoringModel:
     """The training job: fit the features and both forests, and save them in `model_dir`."""
-    features, table = builder.fit_transform(train, activity=activity)
+    features, table = builder.fit_transform(train.narrowed(), activity=activity)
     model = ScoringModel(features, UpliftModel.fit(materialize(table, "features"), features.features, settings))
     model.save(table.sparkSession, model_dir)
     return model

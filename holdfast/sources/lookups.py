@@ -18,6 +18,9 @@ BUCKETS = 8192
 # Keys are ids, dates and 16-byte hashes, so this many take some 50 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A bitmap has at most this many rows of 64 bits. With ten million keys in it, one other key in seven passes.
+BITMAP_WORDS = 2**20
+
 
 def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
@@ -39,6 +42,17 @@ def rows_with_keys(stored: DataFrame, keys: Sequence[str], wanted: DataFrame) ->
     return stored.join(F.broadcast(wanted) if is_small else wanted, list(keys), "left_semi")
 
 
+def maybe_among(rows: DataFrame, key: str, wanted: DataFrame, n_words: int = BITMAP_WORDS) -> DataFrame:
+    """All rows whose key is in `wanted`, and some others, without a shuffle of `rows`. An exact join must follow.
+
+    Each wanted key sets one bit of a bitmap, whose size is bounded, so it can be broadcast for any number of keys.
+    """
+    place = F.pmod(F.xxhash64(F.col(key).try_cast(wanted.schema[key].dataType)), F.lit(64 * n_words))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 @dataclass(frozen=True)
 class MemberLookup:
     """A table that is computed once, and then asked for the members of each micro-batch."""

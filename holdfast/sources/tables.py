@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.sources.files import exists, replacing
+from holdfast.sources.lookups import maybe_among
 from holdfast.sources.schemas import EVENT_TIME, STORED
 
 
@@ -30,6 +31,11 @@ class MemberTables:
         """The members of one split, with the same event tables."""
         return replace(self, churn_labels=self.churn_labels.where(F.col("split") == name))
 
+    def narrowed(self) -> "MemberTables":
+        """The same members, with most events of other people dropped as they are read, before any shuffle."""
+        own = {name: maybe_among(table, "member_id", self.churn_labels) for name, table in self.events().items()}
+        return replace(self, **own)
+
     def shares_events_with(self, other: "MemberTables") -> bool:
         """Whether one pass over the event tables serves both."""
         return all(getattr(self, name) is getattr(other, name) for name in EVENT_TIME)

@@ -15,9 +15,10 @@ from holdfast.operators.claims import claim_features
 from holdfast.operators.encoders import SentenceModelEncoder, WordVectorEncoder
 from holdfast.operators.features import FeatureBuilder, FeatureModel, engagement_features, with_tenure
 from holdfast.operators.quality import quality_report
-from holdfast.plans.features import run_features
+from holdfast.plans.features import prepare_training, run_features
 from holdfast.queries import features, inputs
 from holdfast.queries.claims import claim_category_flags, flags_from_saved
+from holdfast.sources.lookups import maybe_among
 from holdfast.sources.tables import MemberTables, read_member_tables, read_table
 from tests.support import brute_force
 from tests.support.compare import assert_same_table, by_member, physical_plan, tuples
@@ -182,3 +183,24 @@ def test_the_quality_report_refuses_a_table_that_breaks_its_schema(spark, odd_di
     claims = tables.claims.selectExpr("string(member_id) AS member_id", "icd_code", "load_date")
     with pytest.raises(ValueError, match="member_id should be bigint but is string; diagnosis_date .* missing"):
         quality_report(replace(tables, claims=claims))
+
+
+@pytest.mark.parametrize("n_words, most_others", [(1, 9900), (64, 400), (2**20, 2)])
+def test_a_bitmap_of_any_size_lets_every_wanted_key_pass(spark, n_words, most_others):
+    rows, wanted = spark.range(-5000, 5000).selectExpr("int(id) AS id"), spark.range(-50, 50)
+    passed = [key for (key,) in tuples(maybe_among(rows, "id", wanted.union(wanted), n_words))]
+    assert [key for key in passed if -50 <= key < 50] == list(range(-50, 50))
+    assert len(passed) - 100 <= most_others
+
+
+def test_one_split_drops_other_members_events_without_shuffling_them(spark, odd_dir, as_if_large):
+    train = read_member_tables(spark, odd_dir).split("train")
+    sessions = train.narrowed().app_usage
+    assert_same_table(sessions, train.app_usage.join(train.churn_labels, "member_id", "left_semi"))
+    plan = physical_plan(sessions.select("member_id"))
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(\W*(Project|Filter).*\n)*\W*Scan parquet", plan), plan
+
+
+def test_training_features_do_not_depend_on_other_members_events(spark, odd_dir):
+    train, builder = read_member_tables(spark, odd_dir).split("train"), inputs.feature_builder(spark, odd_dir)
+    assert_same_table(prepare_training(train, builder)[1], builder.fit_transform(train)[1])
