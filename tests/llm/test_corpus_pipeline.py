@@ -1,6 +1,8 @@
 """The corpus pipeline, on made-up documents with one case planted for each stage."""
 
 import corpus_pipeline
+from holdfast.sources.files import child_names
+from holdfast.sources.workspace import scratch_folder
 from tests.llm.corpus import DOCS, ODD_DOCS, prose, words_of
 from tests.support.compare import tuples
 
@@ -44,5 +46,9 @@ def test_each_stage_removes_its_own_case_and_leaves_clean_documents_alone(spark,
     assert plan.groupBy().sum("n_tokens").first()[0] == sum(len(words_of(row.text)) for row in kept.collect())
 
 
-def test_an_empty_corpus_gives_an_empty_plan(spark, table, tmp_path):
+def test_an_empty_corpus_gives_an_empty_plan_and_only_the_stage_results_stay(spark, table, tmp_path):
+    scratch = scratch_folder(spark, "probe").rpartition("/")[0]
+    before = set(child_names(spark, scratch))
     assert corpus_pipeline.run(spark, _warehouse(table, tmp_path, [])).isEmpty()
+    (results,) = set(child_names(spark, scratch)) - before
+    assert child_names(spark, f"{scratch}/{results}") == sorted(name for name, _ in corpus_pipeline.STAGES)
