@@ -25,16 +25,30 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "inner",
     row_count: str | None = None,
+) -> DataFrame:
+    """A `salted_join`, except that a lookup below the session's broadcast threshold is simply broadcast.
+
+    Spark estimates a size from the files that are read, so the lookup must not be much larger than those.
+    """
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how, row_count)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    row_count: str | None = None,
 ) -> DataFrame:
     """An inner or left equi-join of `rows` to a table that has few rows per key, with both free to be huge.
 
     The rows of each frequent key are dealt over many tasks by their `spread_by` columns, and its lookup rows are
     repeated for each. Only the hashes of those keys are broadcast. Finding them reads the keys of `rows` once more,
-    unless `row_count` names a column of `lookup` that already says how many rows have the key. A lookup below the
-    session's broadcast threshold is simply broadcast.
+    unless `row_count` names a column of `lookup` that already says how many rows have the key.
     """
-    if _is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
     key = F.xxhash64(*keys)
     if row_count is None:
         sizes = rows.groupBy(key.alias(_KEY)).count()

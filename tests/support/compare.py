@@ -1,6 +1,7 @@
 """Comparing Spark results with SQL and with expected tables."""
 
 import io
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -71,3 +72,9 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def broadcast_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that the plan broadcasts."""
+    inputs = re.findall(r"BroadcastExchange\nInput (.*)", physical_plan(rows))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))

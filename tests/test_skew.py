@@ -2,8 +2,8 @@
 
 import pytest
 
-from holdfast.operators.skew import lookup_join
-from tests.support.compare import assert_same_table
+from holdfast.operators.skew import lookup_join, salted_join
+from tests.support.compare import assert_same_table, broadcast_columns
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -12,3 +12,9 @@ def test_salting_changes_no_row(spark, table, as_if_large, how, row_count):
     rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     lookup = table("key bigint, value string, n int", (0, "a", 1000), (0, "b", 1000), (4, "c", 1), (None, "d", None))
     assert_same_table(lookup_join(rows, lookup, ["key"], ["id"], how, row_count), rows.join(lookup, "key", how))
+
+
+def test_only_the_lookup_join_broadcasts_a_small_table(spark):
+    rows, lookup = spark.range(100), spark.range(3).selectExpr("id", "string(id) AS value")
+    assert "value" in broadcast_columns(lookup_join(rows, lookup, ["id"], ["id"]))
+    assert "value" not in broadcast_columns(salted_join(rows, lookup, ["id"], ["id"]))
