@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from holdfast.llm import warc_records
 from holdfast.llm.batches import column, sliced, store, text_bytes
 from holdfast.llm.warc_records import Record
-from holdfast.operators.skew import lookup_join
+from holdfast.operators.skew import lookup_join, salted_join
 from holdfast.sources.files import encoded_path, qualified_uri
 
 INDEX = (
@@ -80,10 +80,10 @@ def write_archives(
     each attempt of a task writes archives under new names, and only those that the index names count. An existing index
     is an error, and nothing is ever overwritten.
 
-    Null HTML is an empty payload, and very long pages are written whole. A null or empty URL becomes `about:blank`. A
-    page with a null id can be a revisit but is never referred to. Repeated rows each get a record, and all rows that
-    tie for the smallest id are responses. An empty table gives an empty index and no archive. Other columns are
-    ignored, whatever their names.
+    Null HTML is an empty payload, and very long pages are written whole. A null or empty URL becomes `about:blank`,
+    and characters that a URI cannot hold are percent-encoded, in the index too. A page with a null id can be a revisit
+    but is never referred to. Repeated rows each get a record, and all rows that tie for the smallest id are responses.
+    An empty table gives an empty index and no archive. Other columns are ignored, whatever their names.
     """
     spark, schema = pages.sparkSession, to_arrow_schema(StructType.fromDDL(INDEX))
     archives = qualified_uri(spark, f"{folder}/archives")
@@ -198,5 +198,6 @@ def read_pages(selected: DataFrame, index: DataFrame) -> DataFrame:
     places = responses.agg(F.min(F.struct("archive", "offset", "length")).alias("place"))
     payloads = read_records(places.join(wanted.select("payload_digest").distinct(), "payload_digest").select("place.*"))
     payloads = payloads.select("payload_digest", "payload")
-    pages = lookup_join(wanted, payloads, ["payload_digest"], ["page_id", "url"], "left")
+    # Spark takes the payloads to be as small as their byte ranges, so its estimate must not decide on a broadcast.
+    pages = salted_join(wanted, payloads, ["payload_digest"], ["page_id", "url"], "left")
     return pages.select("page_id", "url", "payload")

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from holdfast.llm import queries, warc, warc_records
 from tests.llm.corpus import in_order, prose
-from tests.support.compare import assert_same_table, run_sql, tuples
+from tests.support.compare import assert_same_table, broadcast_columns, run_sql, tuples
 
 PAGES = "page_id bigint, url string, html string"
 COMMON = f"<p>{prose(1, 40)}</p>"
@@ -75,6 +75,11 @@ def test_a_selection_reads_only_its_own_byte_ranges(table, tmp_path):
         warc.write_archives(pages, str(tmp_path))
 
 
+def test_payloads_are_not_broadcast_however_small_their_index_is(table, tmp_path):
+    index = warc.write_archives(table(PAGES, (1, None, COMMON), (2, None, COMMON)), str(tmp_path))
+    assert "payload" not in broadcast_columns(warc.read_pages(index, index))
+
+
 def test_neighbouring_ranges_are_read_together_within_the_limits():
     places = [("a", 0, 10), ("a", 12, 8), ("a", 26, 10), ("a", 36, 30), ("a", 66, 99), ("b", 165, 1)]
     assert [len(run) for run in warc.coalesce_ranges(places, max_gap=5, max_read=40)] == [2, 2, 1, 1]
