@@ -144,7 +144,6 @@ def _candidates(
 
 
 def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules: LeakRules) -> DataFrame:
-    block = sorted(block, key=lambda row: row.text)
     words = _plain_words(pa.array([bytes(row[name]) for name in ("text", "answer") for row in block]))
     vocabulary, numbers = np.unique(words.hashes(), return_inverse=True)
     item_terms = [terms.tolist() for terms in np.split(numbers + 1, words.bounds[1:-1])]
@@ -183,9 +182,13 @@ def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules:
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The different items, fetched a partition at a time, in blocks that exceed `block_bytes` by at most one item."""
+    """The different items, fetched a partition at a time, in blocks that exceed `block_bytes` by at most one item.
+
+    A block's items shape its latent space, so they are sorted: how the benchmark is stored must not move a cosine.
+    """
+    different = store(items.where(F.length("text") > 0).distinct(), "benchmark")
     block, size = [], 0
-    for item in store(items.where(F.length("text") > 0).distinct(), "benchmark").toLocalIterator():
+    for item in different.orderBy("text", "answer", "item_id").toLocalIterator():
         block.append(item)
         if (size := size + len(item.text) + len(item.answer)) >= block_bytes:
             yield block

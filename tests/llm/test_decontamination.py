@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import queries
+from holdfast.llm import decontamination, queries
 from holdfast.llm.decontamination import Item, LeakRules, drop_contaminated, find_leaks, with_contamination
 from holdfast.llm.latent_space import TERM, LatentSpace, Passages, unit_rows
 from holdfast.llm.words import bounds_of
@@ -118,3 +118,16 @@ def test_only_the_leaking_row_of_a_repeated_id_is_dropped(table):
 def test_an_empty_table_on_either_side_finds_nothing(table):
     assert tuples(with_contamination(table(DOCS, (1, "a text")), table(ITEMS))) == [(1, False, [], 0.0)]
     assert with_contamination(table(DOCS), table(ITEMS, (1, prose(1, 30)))).isEmpty()
+
+
+def test_benchmark_blocks_do_not_depend_on_how_the_items_are_stored(table, as_if_large, configure):
+    rows = [(key, prose(key % 30, 20).encode(), b"") for key in range(40)]
+
+    def blocks(stored_rows, n_partitions):
+        configure({"spark.sql.shuffle.partitions": str(n_partitions)})
+        items = table("item_id bigint, text binary, answer binary", *stored_rows)
+        return [[item.item_id for item in block] for block in decontamination._blocks(items, 1000)]
+
+    first = blocks(rows, 2)
+    assert len(first) > 3 and sorted(sum(first, [])) == list(range(40))
+    assert blocks(rows[::-1], 5) == first
