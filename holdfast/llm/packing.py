@@ -1,5 +1,8 @@
 """Length-bucketed batches: the bucket boundaries that need the least padding, and batches under a token budget."""
 
+from collections import deque
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +18,37 @@ def word_count(text_col: str = "text") -> Column:
     return text_udf(lambda texts: {"n": Words(texts).counts}, "n long")(text_bytes(text_col))["n"]
 
 
+def _best_cuts(lengths: list[int], below: list[int], slots: list[int]) -> Iterator[int]:
+    """For each length as the end of a last bucket, the lowest cut that minimises `slots[cut] - length * below[cut]`.
+
+    Each cut is a line in the length. Slopes fall and lengths rise, so a cut enters and leaves the lower envelope once.
+    """
+
+    def wins_from(earlier: int, later: int) -> int:
+        return (slots[later] - slots[earlier]) // (below[later] - below[earlier]) + 1
+
+    envelope: deque[int] = deque()
+    for cut, length in enumerate(lengths):
+        while len(envelope) > 1 and wins_from(envelope[-1], cut) <= wins_from(envelope[-2], envelope[-1]):
+            envelope.pop()
+        envelope.append(cut)
+        while len(envelope) > 1 and wins_from(envelope[0], envelope[1]) <= length:
+            envelope.popleft()
+        yield envelope[0]
+
+
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> np.ndarray:
     """At most `n_buckets` of a histogram's ascending lengths, such that padding each up to the next costs least.
 
-    `slots[j]` is the fewest token slots for the j shortest lengths in the buckets used so far, and each pass allows
-    one more bucket. Of equally good boundaries the lower ones win.
+    `slots[j]` is the fewest token slots for the j shortest lengths in the buckets used so far. Each pass allows one
+    more bucket, in time linear in the lengths that occur. Of equally good boundaries the lower ones win.
     """
+    lengths, counts = lengths[counts > 0], counts[counts > 0]
     below, size = bounds_of(counts), len(lengths)
     slots = np.concatenate([[0], lengths * below[1:]])
     previous_cuts = []
     for _ in range(min(n_buckets, size) - 1):
-        cuts = np.array([0, *(np.argmin(slots[:j] - lengths[j - 1] * below[:j]) for j in range(1, size + 1))])
+        cuts = np.array([0, *_best_cuts(lengths.tolist(), below.tolist(), slots.tolist())])
         slots = slots[cuts] + np.concatenate([[0], lengths]) * (below - below[cuts])
         previous_cuts.append(cuts)
     stops = [size]
@@ -71,8 +94,7 @@ def pack_into_batches(
     histogram = np.zeros(max_length + 1, np.int64)
     for n_tokens, count in sequences.groupBy("n_tokens").count().collect():
         histogram[n_tokens] = count
-    occurring = np.flatnonzero(histogram[1:]) + 1
-    boundaries = optimal_boundaries(occurring, histogram[occurring], n_buckets)
+    boundaries = optimal_boundaries(np.arange(1, max_length + 1), histogram[1:], n_buckets)
     rows_before = np.cumsum(histogram)[np.concatenate([[0], boundaries])]
     capacities = token_budget // boundaries
     first_batches = bounds_of(-(-np.diff(rows_before) // capacities))

@@ -29,6 +29,16 @@ def test_no_other_boundaries_need_less_padding(histogram, n):
     assert len(chosen) <= n and padding(chosen) == min(map(padding, others))
 
 
+def test_ties_go_to_the_lower_boundary_and_absent_lengths_are_never_one():
+    assert optimal_boundaries(np.array([1, 2, 3]), np.array([1, 1, 1]), 2).tolist() == [1, 3]
+    assert optimal_boundaries(np.array([1, 2, 3, 4]), np.array([0, 5, 5, 0]), 4).tolist() == [2, 3]
+
+
+def test_a_long_context_of_evenly_spread_lengths_is_cut_evenly():
+    lengths = np.arange(1, 2**17 + 1)
+    assert optimal_boundaries(lengths, np.full(2**17, 10**6), 8).tolist() == [n * 2**14 for n in range(1, 9)]
+
+
 def _assert_plan(plan, lengths, max_length, token_budget):
     cuts = [(key, at, min(n - at, max_length)) for key, n in lengths for at in range(0, max(n, 1), max_length)]
     assert tuples(plan.select("doc_id", "token_start", "n_tokens")) == in_order(cuts)
