@@ -5,6 +5,10 @@ columns that they were given, extra ones included, whatever their names. An empt
 and nulls in columns other than the id and the text are carried along.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +18,12 @@ from holdfast.llm.packing import pack_into_batches, word_count
 from holdfast.llm.queries import read_corpus_table
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.substring_dedup import remove_repeated_passages
+from holdfast.session import build_session
+from holdfast.sources.files import exists, set_aside
 from holdfast.sources.workspace import scratch_folder, scratch_released, shuffles_released
 
+log = logging.getLogger(__name__)
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, too short, repetitive or incompressible. Repeated rows are judged alike."""
@@ -57,19 +65,53 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _finished_stages(spark: SparkSession, folder: str) -> int:
+    """How many stages, counted from the first, have a whole result in the folder."""
+    return [*(exists(spark, f"{folder}/{name}/_SUCCESS") for name, _ in STAGES), False].index(False)
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the `documents` table of a warehouse folder, and return the plan of batches.
 
     Each stage's result is written as Parquet under its name, in a new `output_dir` or a scratch folder, and read again
     for the next. Its intermediate tables are then removed. The plan's token positions refer to the texts under
     `decontamination`.
+
+    With `resume`, an interrupted run on the same input goes on from its first unfinished stage. Whatever that stage
+    and later ones had written is kept in `_replaced`.
     """
     folder = output_dir or scratch_folder(spark, "corpus-pipeline")
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    done = _finished_stages(spark, folder) if resume else 0
+    if resume:
+        for name, _ in STAGES[done:]:
+            set_aside(spark, f"{folder}/{name}")
+
+    docs = spark.read.parquet(f"{folder}/{STAGES[done - 1][0]}") if done else read_corpus_table(spark, sf_dir)
+    for name, stage in STAGES[done:]:
+        log.info("Running stage %s", name)
         with scratch_released(spark):
             result = stage(spark, docs, sf_dir)
             with shuffles_released(spark):
                 result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a plan of training batches.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on from the first unfinished stage")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+
+    spark = build_session()
+    run(spark, options.data, options.output, options.resume)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
