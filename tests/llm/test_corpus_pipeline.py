@@ -1,5 +1,8 @@
 """The corpus pipeline, on made-up documents with one case planted for each stage."""
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from holdfast.sources.files import child_names
 from holdfast.sources.workspace import scratch_folder
@@ -52,3 +55,29 @@ def test_an_empty_corpus_gives_an_empty_plan_and_only_the_stage_results_stay(spa
     assert corpus_pipeline.run(spark, _warehouse(table, tmp_path, [])).isEmpty()
     (results,) = set(child_names(spark, scratch)) - before
     assert child_names(spark, f"{scratch}/{results}") == sorted(name for name, _ in corpus_pipeline.STAGES)
+
+
+def test_an_interrupted_run_goes_on_from_its_first_unfinished_stage(spark, table, tmp_path, monkeypatch, capsys):
+    # The stages and their failure are made up.
+    conditions, calls = {"first": "doc_id > 0", "second": "raise_error('lost') IS NULL", "third": "doc_id > 2"}, []
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(conditions[name])
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in conditions])
+    data, output = _warehouse(table, tmp_path, [(key, "text") for key in range(5)]), str(tmp_path / "out")
+    with pytest.raises(PySparkException, match="lost"):
+        corpus_pipeline.run(spark, data, output)
+    with pytest.raises(PySparkException, match="already exists"):
+        corpus_pipeline.run(spark, data, output)
+
+    conditions["second"] = "doc_id != 1"
+    calls.clear()
+    corpus_pipeline.main(["--data", data, "--output", output, "--resume"])
+    assert capsys.readouterr().out.splitlines()[-3:] == ["first 4", "second 3", "third 2"]
+    assert tuples(corpus_pipeline.run(spark, data, output, resume=True).select("doc_id")) == [(3,), (4,)]
+    assert calls == ["second", "third"]

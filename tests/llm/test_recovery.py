@@ -8,6 +8,7 @@ from tests.support.failures import lose_executor_data
 
 QUERIES = [
     queries.archived_pages,
+    queries.benchmark_contamination,
     queries.language_model_scores,
     queries.length_bucket_batches,
     queries.simhash_classes,
