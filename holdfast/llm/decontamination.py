@@ -1,8 +1,11 @@
-"""Finding benchmark items in a corpus, copied or reworded: latent semantic retrieval, then word-level checks.
+"""Finding benchmark items in a corpus, copied or reworded: latent semantic and exact retrieval, then word checks.
 
 The benchmark is the query set. It is taken in blocks of bounded size, and each block is searched against every passage
 of every document, so the corpus is never shuffled. Only a block's own words can make a passage resemble it, so they
 are its vocabulary. Case and punctuation are ignored.
+
+The fuller a block, the more the words around a short leak pull its cosine down. So beside the close passages, every
+passage is checked in which an exact index finds enough of an item's words for a leak to be possible.
 """
 
 import re
@@ -23,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.llm.batches import packed_runs, row_key, schema_with, sliced, spare_name, store, text_bytes, unpacked_runs
 from holdfast.llm.latent_space import TERM, LatentSpace, Passages
+from holdfast.llm.overlap_index import OverlapIndex
 from holdfast.llm.words import SpanHashes, Words, mix
 
 # In UTF-8: the Latin-1 signs, the general punctuation block, and the CJK stops and brackets.
@@ -40,6 +44,8 @@ class LeakRules:
     Within a stretch of twice an item's length, a `copy` has `copy_share` of the item's words in their order, and an
     `excerpt` has `excerpt_words` of them in a row. A `paraphrase` has `paraphrase_share` of them in order, and also the
     item's answer. For an item without an answer, its distinctive words stand in: half of its IDF weight must be there.
+    A leak is found even where its cosine is under `min_cosine`.
+
     Fewer than `min_words` common words cannot be told from chance, so shorter items are never found.
     """
 
@@ -143,6 +149,24 @@ def _candidates(
     return found
 
 
+def _overlap_index(terms: np.ndarray, bounds: np.ndarray, idf: np.ndarray, rules: LeakRules) -> OverlapIndex:
+    """An index of the items that meets every stretch which the rules could accept."""
+    sizes, share = np.diff(bounds), min(rules.copy_share, rules.paraphrase_share)
+    common = np.maximum(np.ceil(share * sizes).astype(np.int64), rules.min_words)
+    return OverlapIndex(terms, bounds, idf, common, 2 * sizes, rules.excerpt_words)
+
+
+def _passages_at(
+    places: Iterable[Sequence[np.ndarray]], passages: Passages, vectors: np.ndarray, vectors_by_item: list[np.ndarray]
+) -> Iterator[tuple[tuple[int, int], int, float]]:
+    """For each passage that holds a place of an item: the text and item, where it starts, and its best cosine."""
+    for texts, items, positions in places:
+        for pair in np.unique(items << 32 | passages.holding(texts, positions)).tolist():
+            item, passage = divmod(pair, 1 << 32)
+            cosine = float((vectors_by_item[item] @ vectors[passage]).max())
+            yield (int(passages.text[passage]), item), int(passages.start[passage]), cosine
+
+
 def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules: LeakRules) -> DataFrame:
     words = _plain_words(pa.array([bytes(row[name]) for name in ("text", "answer") for row in block]))
     vocabulary, numbers = np.unique(words.hashes(), return_inverse=True)
@@ -164,12 +188,17 @@ def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules:
     n_terms = len(vocabulary) + 1
     space = LatentSpace.fit(corpus, queries, n_terms, rules.stride, rules.rank, rules.svd_passes, rules.seed)
     item_vectors, found_schema = space.embed(queries), to_arrow_schema(schema).remove(0)
+    overlaps = _overlap_index(numbers[: item_bounds[-1]] + 1, item_bounds, space.idf, rules)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_item = np.split(item_vectors, np.searchsorted(queries.text, np.arange(1, len(items))))
         for batch in sliced(batches, "terms"):
             terms, bounds = unpacked_runs(batch["terms"], TERM)
             passages = Passages(terms, bounds, rules.stride)
-            close = _candidates(passages, space.embed(passages), queries.text, item_vectors, rules.min_cosine)
+            vectors = space.embed(passages)
+            close = _candidates(passages, vectors, queries.text, item_vectors, rules.min_cosine)
+            for pair, start, cosine in _passages_at(overlaps.places(terms, bounds), passages, vectors, by_item):
+                close.setdefault(pair, {}).setdefault(start, cosine)
             owners, leaks = [], []
             for (text, item), cosines in close.items():
                 if leak := items[item].evidence(terms[bounds[text] : bounds[text + 1]], [*cosines], space.idf, rules):

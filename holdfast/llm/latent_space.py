@@ -52,6 +52,10 @@ class Passages:
     def __len__(self) -> int:
         return len(self._first)
 
+    def holding(self, texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The last passage that holds each given word of each given text."""
+        return np.searchsorted(self.text << 32 | self.start, texts << 32 | positions, side="right") - 1
+
     def _sorted_terms(self) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's terms in order, and which of them differ from the one before."""
         terms = np.sort(np.hstack([self._strides[self._first], self._strides[self._first + 1]]))

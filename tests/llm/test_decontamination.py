@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -85,6 +86,34 @@ def test_paraphrases_are_recalled_from_a_benchmark_far_larger_than_the_rank(tabl
     assert found <= {(n, n) for n in range(200)} and len(found) >= 0.95 * 200
 
 
+def test_excerpts_and_short_items_are_all_found_in_a_full_block(table):
+    rng, vocabulary = random.Random(0), sorted(set(re.findall(r"\w+", prose(0, 12_000))))
+    items = [rng.choices(vocabulary, k=(60, 8, 16)[n % 3]) for n in range(1650)]
+    assert 0.9 < sum(len(" ".join(item).encode()) for item in items) / LeakRules().block_bytes < 1
+
+    def leaky(n):
+        reworded = [word if at % 4 else "other" for at, word in enumerate(items[n])]
+        leak = (items[n][20:33], items[n], reworded)[n % 3]
+        return " ".join(rng.choices(vocabulary, k=n) + leak + rng.choices(vocabulary, k=n % 5 * 20))
+
+    benchmark = table(ITEMS, *enumerate(map(" ".join, items)))
+    leaks = find_leaks(table(DOCS, *[(n, leaky(n)) for n in range(150)]), benchmark)
+    expected = [(n, n, ("excerpt", "copy", "paraphrase")[n % 3]) for n in range(150)]
+    assert tuples(leaks.select("doc_id", "item_id", "kind")) == expected
+
+
+@pytest.mark.parametrize("n_words", [8, 16])
+def test_retrieval_finds_what_checking_every_passage_finds(table, n_words):
+    rng, vocabulary = random.Random(0), [f"w{n}" for n in range(n_words)]
+
+    def texts(count, longest):
+        return [(n, " ".join(rng.choices(vocabulary, k=rng.randrange(longest)))) for n in range(count)]
+
+    docs, items = table(DOCS, *texts(40, 150)), table(ITEMS, *texts(30, 60))
+    every, none = (tuples(find_leaks(docs, items, LeakRules(min_cosine=least)).drop("cosine")) for least in (-2, 2))
+    assert every and none == every
+
+
 def test_kinds_of_leak_answers_and_odd_rows_in_several_blocks(table, in_small_batches):
     question = "Which river flows through the old capital of Veldoria before it reaches the northern salt marshes?"
     reworded = "Name the river that flows through the former capital of Veldoria and then reaches the salt marshes."
