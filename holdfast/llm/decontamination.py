@@ -8,11 +8,13 @@ The fuller a block, the more the words around a short leak pull its cosine down.
 passage is checked in which an exact index finds enough of an item's words for a leak to be possible.
 """
 
+import logging
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from string import punctuation
 
 import numpy as np
@@ -27,8 +29,11 @@ from pyspark.sql.types import StructType
 from holdfast.llm.batches import packed_runs, row_key, schema_with, sliced, spare_name, store, text_bytes, unpacked_runs
 from holdfast.llm.latent_space import TERM, LatentSpace, Passages
 from holdfast.llm.overlap_index import OverlapIndex
+from holdfast.llm.short_items import ShortItems, is_unspaced, phrases_of
 from holdfast.llm.words import SpanHashes, Words, mix
 
+log = logging.getLogger(__name__)
+
 # In UTF-8: the Latin-1 signs, the general punctuation block, and the CJK stops and brackets.
 _WIDE_PUNCTUATION = (b"\xc2[\xa0-\xbf]", b"\xe2[\x80\x81][\x80-\xbf]", b"\xe3\x80[\x80-\x91]")
 _EVIDENCE = (
@@ -46,7 +51,9 @@ class LeakRules:
     item's answer. For an item without an answer, its distinctive words stand in: half of its IDF weight must be there.
     A leak is found even where its cosine is under `min_cosine`.
 
-    Fewer than `min_words` common words cannot be told from chance, so shorter items are never found.
+    Fewer than `min_words` common words cannot be told from chance. Shorter items, and those in scripts without spaces,
+    are a `copy` where they stand letter for letter. Under `min_chars` characters their answer must follow. Items that
+    reach neither floor even with their answer cannot be found, and a warning names them.
     """
 
     stride: int = 16
@@ -59,6 +66,7 @@ class LeakRules:
     min_words: int = 6
     block_bytes: int = 400_000
     seed: int = 0
+    min_chars: int = 20
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -131,6 +139,11 @@ class Item:
                 return {"kind": kind, **measures, "answer_found": answered, "word_start": start}
         return None
 
+    def exact_copy(self, start: int, answered: bool) -> dict:
+        """The leak that the whole item is, where it stands letter for letter."""
+        measures = dict.fromkeys(("item_words", "lcs_words", "longest_run"), self.size)
+        return {"kind": "copy", **measures, "answer_found": answered or not self.answer, "word_start": start}
+
 
 def _candidates(
     passages: Passages, vectors: np.ndarray, item_of: np.ndarray, item_vectors: np.ndarray, min_cosine: float
@@ -167,6 +180,17 @@ def _passages_at(
             yield (int(passages.text[passage]), item), int(passages.start[passage]), cosine
 
 
+def _short_items(words: Words, item_ids: list, rules: LeakRules) -> ShortItems:
+    """The items to be matched letter for letter. `words` has the items' texts, and then their answers."""
+    phrases = phrases_of(words)
+    items = enumerate(zip(phrases, phrases[len(item_ids) :]))
+    chosen = {number: item for number, item in items if words.counts[number] < rules.min_words or is_unspaced(item[0])}
+    short = ShortItems(chosen, rules.min_words, rules.min_chars)
+    if short.too_short:
+        log.warning("Benchmark items too short to be told from chance: %s", [item_ids[n] for n in short.too_short])
+    return short
+
+
 def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules: LeakRules) -> DataFrame:
     words = _plain_words(pa.array([bytes(row[name]) for name in ("text", "answer") for row in block]))
     vocabulary, numbers = np.unique(words.hashes(), return_inverse=True)
@@ -174,6 +198,7 @@ def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules:
     items = [Item(terms, answer) for terms, answer in zip(item_terms, item_terms[len(block) :])]
     item_ids, item_bounds = [row["item_id"] for row in block], words.bounds[: len(block) + 1]
     queries = Passages(numbers[: item_bounds[-1]] + 1, item_bounds, rules.stride)
+    short = _short_items(words, item_ids, rules)
     if not len(queries):
         return texts.sparkSession.createDataFrame([], schema)
 
@@ -182,9 +207,11 @@ def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules:
         for batch in sliced(batches, "text"):
             own = _plain_words(batch["text"])
             terms = (index.get_indexer(own.hashes()) + 1).astype(TERM)
-            yield pa.record_batch({"key": batch["key"], "terms": packed_runs(terms, own.bounds)})
+            copies = short.copies(own).astype(TERM)
+            per_text = packed_runs(copies[:, 1:].ravel(), 3 * np.searchsorted(copies[:, 0], np.arange(len(batch) + 1)))
+            yield pa.record_batch({"key": batch["key"], "terms": packed_runs(terms, own.bounds), "copies": per_text})
 
-    corpus = store(texts.mapInArrow(to_terms, schema_with(texts, "key", "terms binary")), "terms")
+    corpus = store(texts.mapInArrow(to_terms, schema_with(texts, "key", "terms binary, copies binary")), "terms")
     n_terms = len(vocabulary) + 1
     space = LatentSpace.fit(corpus, queries, n_terms, rules.stride, rules.rank, rules.svd_passes, rules.seed)
     item_vectors, found_schema = space.embed(queries), to_arrow_schema(schema).remove(0)
@@ -197,11 +224,16 @@ def _search_block(texts: DataFrame, block: list[Row], schema: StructType, rules:
             passages = Passages(terms, bounds, rules.stride)
             vectors = space.embed(passages)
             close = _candidates(passages, vectors, queries.text, item_vectors, rules.min_cosine)
-            for pair, start, cosine in _passages_at(overlaps.places(terms, bounds), passages, vectors, by_item):
+            stored, ends = unpacked_runs(batch["copies"], TERM)
+            copies = np.column_stack([np.repeat(np.arange(len(batch)), np.diff(ends) // 3), stored.reshape(-1, 3)])
+            exact = {(text, n): items[n].exact_copy(at, bool(answered)) for text, n, at, answered in copies.tolist()}
+            places = chain(overlaps.places(terms, bounds), [copies.T[:3]])
+            for pair, start, cosine in _passages_at(places, passages, vectors, by_item):
                 close.setdefault(pair, {}).setdefault(start, cosine)
             owners, leaks = [], []
             for (text, item), cosines in close.items():
-                if leak := items[item].evidence(terms[bounds[text] : bounds[text + 1]], [*cosines], space.idf, rules):
+                own = terms[bounds[text] : bounds[text + 1]]
+                if leak := exact.get((text, item)) or items[item].evidence(own, [*cosines], space.idf, rules):
                     owners.append(text)
                     leaks.append({**leak, "item_id": item_ids[item], "cosine": max(cosines.values())})
             if leaks:

@@ -133,6 +133,25 @@ def test_kinds_of_leak_answers_and_odd_rows_in_several_blocks(table, in_small_ba
     assert tuples(leaks.select("doc_id", "item_id", "kind")) == expected
 
 
+def test_items_of_few_words_are_matched_letter_for_letter(table, caplog):
+    unspaced = "维尔多利亚的旧都位于哪一条河流的岸边？"
+    items = [(1, "Who built Orm?", "Queen Talvi"), (2, "Name Veldoria's longest river.", None), (3, unspaced, "安斯克河")]
+    items += [(4, "of the", None), (5, "Who built Orm?", "King Osric"), (6, "?!", "an answer without any question")]
+    docs = [
+        (1, f"{prose(1, 90)} WHO built\nOrm? Answer: Queen Talvi. {prose(2, 90)}"),
+        (2, f"Who built Orm? {prose(3, 90)} Queen Talvi"),
+        (3, "Who built Orm? Queen Talvira. Rename Veldoria's longest river. Who built Orm?"),
+        (4, "Queen Talvi: name Veldoria’s longest river"),
+        (5, f"第一题{unspaced}答案是安斯克河。"),
+        (6, f"{unspaced} {prose(4, 30)}"),
+        (7, f"{unspaced} {prose(5, 30)} {unspaced} 安斯克河"),
+    ]
+    leaks = find_leaks(table(DOCS, *docs, *ODD_DOCS).coalesce(1), table(f"{ITEMS}, answer string", *items))
+    expected = [(1, 1, True, 90), (4, 2, True, 2), (5, 3, True, 0), (6, 3, False, 0), (7, 3, True, 31)]
+    assert tuples(leaks.select("doc_id", "item_id", "answer_found", "word_start")) == expected
+    assert tuples(leaks.select("kind").distinct()) == [("copy",)] and "chance: [6, 4]" in caplog.text
+
+
 def test_a_very_long_item_is_compared_whole(table):
     item = prose(1, 8000)
     leaks = find_leaks(table(DOCS, (1, f"{prose(2, 50)} {item}")), table(ITEMS, (9, item)))
