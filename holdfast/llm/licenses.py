@@ -1,5 +1,6 @@
 """Each file's licence: the one that it states, or else that of the nearest folder above it with a licence file."""
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from itertools import repeat
@@ -19,7 +20,9 @@ from holdfast.operators.skew import lookup_join
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][a-z0-9-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 
 _PLAIN = bytes.maketrans((ascii_uppercase + punctuation).encode(), (ascii_lowercase + " " * len(punctuation)).encode())
+_SENTENCE_END = re.compile(rb"[.!?;]\s|\n")
 _MIN_NOTICE_WORDS = 3
+_OPENING_WORDS = 2
 _LINES_TOGETHER = 3
 _PARAGRAPHS_TOGETHER = 5
 _LONG_MATCH_WORDS = 100
@@ -32,13 +35,14 @@ def _terms(words: Sequence[bytes]) -> Counter:
 
 
 def _segments(text: bytes) -> np.ndarray:
-    """The first and stop word of each stretch that could be a notice: the whole text, or a few paragraphs or lines.
+    """The first and stop word of each possible notice: the text, a sentence, a few paragraphs or lines.
 
     Comment marks are punctuation, so a header reads the same in any programming language.
     """
-    borders = bounds_of([0, *(len(line.split()) for line in text.split(b"\n")), 0])
+    borders = bounds_of([0, *(len(line.split()) for line in text.translate(_PLAIN).split(b"\n")), 0])
     lines, paragraphs = np.unique(borders), np.unique(borders[1:][np.diff(borders) == 0])
-    runs = [(lines, n) for n in range(1, _LINES_TOGETHER + 1)]
+    sentences = bounds_of([len(sentence.translate(_PLAIN).split()) for sentence in _SENTENCE_END.split(text)])
+    runs = [(sentences, 1), *((lines, n) for n in range(1, _LINES_TOGETHER + 1))]
     runs += [(paragraphs, n) for n in (*range(1, _PARAGRAPHS_TOGETHER + 1), max(len(paragraphs) - 1, 1))]
     segments = np.hstack([[parts[:-n], parts[n:]] for parts, n in runs])
     return segments[:, segments[1] - segments[0] >= _MIN_NOTICE_WORDS]
@@ -54,7 +58,13 @@ class TemplateIndex:
     def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES):
         templates = sorted(set(templates))
         self.licenses = [identifier for identifier, _ in templates]
-        counts = [_terms(text.encode().translate(_PLAIN).split()) for _, text in templates]
+        wordings = [text.encode().translate(_PLAIN).split() for _, text in templates]
+        self._openings: dict[bytes, set[tuple[int, int]]] = {}
+        for words in wordings:
+            for place, word in enumerate(words[:_OPENING_WORDS]):
+                self._openings.setdefault(word, set()).add((place, len(words) - place))
+
+        counts = [*map(_terms, wordings)]
         uses = {(term, identifier) for own, identifier in zip(counts, self.licenses) for term in own}
         users = Counter(term for term, _ in uses)
         self._rarest = 1 + log(max(len(set(self.licenses)), 1))
@@ -95,6 +105,16 @@ class TemplateIndex:
         postings, _ = self._postings(np.flatnonzero(is_there[self._term_words].all(axis=1)))
         return sqrt(np.bincount(self._templates[postings], self._weights[postings] ** 2).max(initial=0))
 
+    def _windows(self, words: list[bytes]) -> np.ndarray:
+        """The first and stop word of each stretch as long as a template that has one of its opening words in place.
+
+        These ignore lines and sentences. The opening tells "under the MIT License" from a mention of that licence.
+        """
+        openings = self._openings
+        spans = [(at - back, at + on) for at, word in enumerate(words) for back, on in openings.get(word, ())]
+        firsts, stops = windows = np.array(spans, np.int64).reshape(-1, 2).T
+        return windows[:, (firsts >= 0) & (stops <= len(words)) & (stops - firsts >= _MIN_NOTICE_WORDS)]
+
     def _known_shares(self, words: list[bytes], firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Each stretch's share of squared length on the templates' terms, which limits its squared cosine."""
         known, whole = np.zeros((2, len(firsts)))
@@ -111,11 +131,10 @@ class TemplateIndex:
         A long match beats a slightly closer short one, since some licences contain others. Any grant beats a bare
         reservation of rights, with which many licences open.
         """
-        plain = text.translate(_PLAIN)
-        words = plain.split()
+        words = text.translate(_PLAIN).split()
         if round(self.cosine_limit(words), _DIGITS) < min_cosine:
             return None, None
-        segments, matches = _segments(plain), []
+        segments, matches = np.hstack([_segments(text), self._windows(words)]), []
         hopeful = segments.T[self._known_shares(words, *segments).round(_DIGITS) >= min_cosine**2]
         for stretch in {tuple(words[first:stop]) for first, stop in hopeful.tolist()}:
             cosines = self.cosines(stretch).round(_DIGITS)

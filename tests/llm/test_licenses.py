@@ -45,6 +45,19 @@ def test_every_template_is_recognized_as_a_wrapped_comment():
         assert _license_of(f"/*\n{header}\n */\nint main() {{ return 0; }}") == identifier, text
 
 
+@pytest.mark.parametrize("line", ["Copyright 2020 Acme Inc. {}", "{1} {0} {1}"], ids=["holder", "prose"])
+def test_every_template_is_recognized_on_a_shared_line(line):
+    around = " ".join(prose(4, 150).replace(".", "").split())
+    for identifier, text in TEMPLATES:
+        assert INDEX.best_match(line.format(text, around).encode(), 0.7) == (identifier, 1.0), text
+
+
+def test_on_a_shared_line_reworded_notices_count_and_passing_mentions_do_not():
+    assert _license_of("Widget 4 by Acme Inc is available under the MIT license from our home page") == "MIT"
+    assert _license_of("Copyright 2020 Acme Inc. All rights reserved. The MIT License. Ask Jo for help.") == "MIT"
+    assert _license_of("Our lawyers compared the MIT License with several others last spring") is None
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
