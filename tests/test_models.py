@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from holdfast.operators.forest import ChurnForest, ForestSettings
 from holdfast.operators.propensity import adjusted_uplift, with_propensity
@@ -72,6 +73,34 @@ def test_the_same_members_give_the_same_forest_however_they_are_stored(prepared)
     assert first == second
 
 
+def test_only_large_forests_are_batched_and_they_keep_every_tree():
+    deep = ForestSettings(n_trees=497, max_depth=12, min_leaf=10)
+    assert deep.batches(1000) == [deep] and ForestSettings().batches(1_000_000) == [ForestSettings()]
+    batches = deep.batches(100_000)
+    assert sum(batch.n_trees for batch in batches) == 497 and max(batch.n_trees for batch in batches) <= 32
+    assert np.diff([batch.seed for batch in batches]).min() > 100_000
+    assert {replace(batch, n_trees=497, seed=deep.seed) for batch in batches} == {deep}
+
+
+def test_a_batched_forest_averages_all_its_trees_and_survives_saving(spark, planted, monkeypatch, tmp_path):
+    monkeypatch.setattr("holdfast.operators.forest.NODES_PER_BATCH", 50)
+    monkeypatch.setattr("holdfast.operators.forest.ROW_TREES_PER_BATCH", 1)
+    forest = ChurnForest.fit(planted.where("called = 0"), ["kind"], replace(SMALL, class_weight=None), "has_left")
+    assert [model.getNumTrees for model in forest.models] == [3, 3, 4]
+    assert tuples(forest.importances(spark)) == [("kind", pytest.approx(1), 1)]
+
+    kinds, trees = spark.range(3).toDF("kind"), [tree for model in forest.models for tree in model.trees]
+    scores = tuples(forest.with_probability(kinds))
+    expected = [np.mean([tree.predict(Vectors.dense(kind)) for tree in trees]) for kind in range(3)]
+    np.testing.assert_allclose(scores, list(enumerate(expected)))
+    assert expected == pytest.approx([0.5, 0.1, 0.2], abs=0.04)
+
+    forest.save(spark, str(tmp_path))
+    assert tuples(ChurnForest.load(spark, str(tmp_path)).with_probability(kinds)) == scores
+    replace(forest, models=forest.models[:1]).save(spark, str(tmp_path))
+    assert len(ChurnForest.load(spark, str(tmp_path)).models) == 1
+
+
 def test_an_arm_without_churners_is_an_error(planted):
     with pytest.raises(ValueError, match="treated arm .* both classes"):
         UpliftModel.fit(planted.where("called = 0 OR has_left = 0"), ["kind"], SMALL, "has_left", "called")
