@@ -13,8 +13,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers, processors
 from holdfast.functions.text import page_key
 from holdfast.operators import pages
 from holdfast.operators.anchors import AnchorScorer, encode_pages_and_anchors, reading_profiles
-from holdfast.operators.components import fit_principal_axes
-from holdfast.operators.encoders import SentenceModelEncoder, WordVectorEncoder
+from holdfast.operators.components import fit_principal_axes, sum_of_matrices
+from holdfast.operators.encoders import SentenceModelEncoder, WordVectorEncoder, encode_then_score
 from holdfast.operators.personas import PERSONA_FEATURES, cluster_personas
 from holdfast.operators.sentence_models import onnx_sentence_model
 from holdfast.queries import backtests, content
@@ -87,6 +87,24 @@ def test_the_stored_sentence_model_gives_the_vectors_of_running_it_on_each_text_
         np.testing.assert_allclose(row.embedding, total / np.linalg.norm(total), atol=1e-5)
 
 
+def test_pages_are_encoded_and_scored_by_one_python_worker_per_task(spark, table):
+    encoder = WordVectorEncoder(table(WORD_VECTORS, ("x", [3, 1, 0]), ("y", [0, 1, 2]), ("z", [1, 1, 1])))
+    scorer = AnchorScorer.from_phrases(encoder, table("anchor string, phrase string", ("risk", "z")))
+    text = "if(id < 600, '', repeat('x ', int(id % 7)) || repeat('y ', int(id % 5))) AS page_text"
+    texts = spark.range(1500, numPartitions=1).selectExpr("id", text)
+    scored = scorer.score_pages(texts)
+    assert len(re.findall(r"- ArrowEvalPython", physical_plan(scored))) == 1
+    assert tuples(scored) == tuples(encode_then_score(encoder, texts, "page_text", scorer.vectors))
+
+
+def test_wide_rows_are_summed_and_projected_in_small_blocks(spark):
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", "array(double(id), 1D) AS point")
+    sizes = sum_of_matrices(rows, lambda block: np.array([[len(block), len(block) > 512]], dtype=float))
+    assert sizes.tolist() == [[3000, 0]]
+    projected = rows.select("id", fit_principal_axes(rows, "point", 1).project("point")[0])
+    np.testing.assert_allclose(tuples(projected), [(number, number - 1499.5) for number in range(3000)])
+
+
 def test_any_number_of_anchors_is_scored(table):
     phrases = table("anchor string, phrase string", *[(f"concept_{number}", "x") for number in range(40)])
     assert len(AnchorScorer.from_phrases(WordVectorEncoder(table(WORD_VECTORS, ("x", [1]))), phrases).names) == 40
