@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from holdfast.concurrency import run_within
+from holdfast.functions.columns import seeded_uniform
 from holdfast.operators import forest, search, validation
 from holdfast.operators.forest import ChurnForest, ForestSettings
 from holdfast.operators.search import SearchSpace, Trial
@@ -95,6 +96,19 @@ def test_a_bound_on_training_rows_keeps_the_class_ratio_and_every_member_is_stil
     assert len(scored) == 900 and pair_auc(scored.churn_prob, scored.churn) > 0.75
 
 
+@pytest.mark.parametrize("member_id", ["id", "id % 14"], ids=["distinct ids", "repeated ids"])
+def test_the_lowest_draws_of_each_class_are_found_without_gathering_them_in_one_task(spark, member_id):
+    rows = spark.range(60_000, numPartitions=8).selectExpr(f"{member_id} AS member_id", "int(id % 2) AS churn")
+    quotas = {0: 20_000, 1: 10_000}
+    drawn = forest._drawn_by_class(rows, {0: 30_000, 1: 30_000}, quotas, 1, "churn")
+    tasks = drawn.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    ordered = rows.orderBy(seeded_uniform("member_id", 1)).toPandas()
+    for label, quota in quotas.items():
+        lowest = ordered.member_id[ordered.churn == label].head(quota)
+        assert sorted(tasks.member_id[tasks.churn == label]) == sorted(lowest)
+    assert tasks.groupby("task").member_id.nunique().max() < 4000
+
+
 def test_fits_share_the_memory_and_an_oversized_one_runs_alone(spark):
     running, sizes = [], [3, 12, 5, 4, 6, 1]
 
