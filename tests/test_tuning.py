@@ -1,5 +1,6 @@
 """Folds, cross-validation, bounded fits and the settings search."""
 
+import threading
 import time
 from dataclasses import replace
 from functools import partial
@@ -122,6 +123,41 @@ def test_fits_share_the_memory_and_an_oversized_one_runs_alone(spark):
     assert run_within(spark, [(size, partial(fit, size)) for size in sizes], capacity=10) == sizes
 
 
+def test_batches_that_prove_smaller_than_their_estimate_grow_side_by_side(spark, members, monkeypatch):
+    monkeypatch.setattr(forest, "NODES_PER_BATCH", 900)
+    monkeypatch.setattr(forest, "ROW_TREES_PER_BATCH", 1)
+    rows = members.selectExpr("member_id", "int(4 * signal) AS band", "churn")
+    deep = ForestSettings(n_trees=4, max_depth=12)
+    expected = tuples(ChurnForest.fit(rows, ["band"], deep).with_probability(rows))
+
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    monkeypatch.setattr(forest, "SESSION_HEAP_BYTES", heap - 1000 * forest.HEAP_BYTES_PER_NODE)
+    grow, grown, the_rest = forest._grow, [], threading.Barrier(3, timeout=10)
+
+    def grow_the_rest_together(*arguments):
+        if grown:
+            the_rest.wait()
+        grown.append(model := grow(*arguments))
+        return model
+
+    monkeypatch.setattr(forest, "_grow", grow_the_rest_together)
+    assert tuples(ChurnForest.fit(rows, ["band"], deep).with_probability(rows)) == expected and len(grown) == 4
+
+
+def test_fits_that_prove_larger_than_their_estimate_get_more_room(spark):
+    running = []
+
+    def fit(number):
+        running.append(number)
+        time.sleep(0.05)
+        together = len(running)
+        running.remove(number)
+        return together
+
+    together = run_within(spark, [(5, partial(fit, number)) for number in range(5)], capacity=10, size_of=lambda _: 6)
+    assert together[2:] == [1, 1, 1]
+
+
 def test_the_earliest_of_equal_trials_is_best(spark):
     trials = [Trial(replace(ForestSettings(), min_leaf=leaf), auc) for leaf, auc in [(2, 0.6), (3, 0.7), (3, 0.7)]]
     assert [row.is_best for row in search.trial_table(spark, trials).collect()] == [False, True, False]
